@@ -27,6 +27,7 @@ JOBS = {
         station.station_job,
         station.publish_station_features,
         station.publish_current_features,
+        station.publish_watched_features,
         scoring.scoring_job,
         scoring.export_enriched_history,
         scoring.store_enriched_history,
@@ -45,6 +46,7 @@ JOBS = {
         upkeep.merge_catalog,
         upkeep.refresh_books,
         upkeep.compact_orders,
+        upkeep.compact_ledger,
         upkeep.publish_order_versions,
         upkeep.publish_daily_features,
         watchlists.export_turnover_list,
@@ -165,13 +167,13 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
         default=datetime.now(UTC).replace(tzinfo=None),
         help="UTC time that windows and ages are measured from (default: the present)",
     )
-    group.add_argument("--horizons", type=_day_counts, default=DEFAULTS.horizons, help="as in 1,7,30")
+    group.add_argument("--horizons", type=_day_counts, default=DEFAULTS.horizons, help="as in 7,30")
     simple = {each.name: getattr(DEFAULTS, each.name) for each in fields(Settings)}
     simple |= {"broker_fee": DEFAULTS.fees.broker, "sales_tax": DEFAULTS.fees.tax}
     for name, default in simple.items():
         if isinstance(default, int | float | str):
             flag = f"--{name.replace('_', '-')}"
-            group.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            group.add_argument(flag, type=type(default), default=default, help=f"({default})")
 
 
 def _day_counts(text: str) -> tuple[int, ...]:

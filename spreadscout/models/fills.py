@@ -39,7 +39,7 @@ def examples(orders: DataFrame) -> DataFrame:
             *_EXAMPLE_KEY,
             "next_snapshot",
             filled.eqNullSafe(True).alias("filled"),
-            *(F.zeroifnull(value.cast("double")).alias(name) for name, value in _features().items()),
+            *(F.zeroifnull(value.cast("int")).alias(name) for name, value in _features().items()),
         )
     )
 
@@ -77,27 +77,19 @@ def _books(orders: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
+    """Flags and small whole numbers, so that even billions of examples fall into few cases."""
     price = F.log("price")
     behind = F.when(F.col("buy"), F.log("max_buy") - price).otherwise(price - F.log("min_sell"))
-    remaining = F.try_divide("volume", "volume_entered")
-    age = minutes_between(F.col("issued"), F.col("recorded"))
-
-    def capped(value: Column, cap: float) -> Column:
-        return F.least(F.greatest(value, F.lit(0)), F.lit(cap)) / cap
-
+    hours_open = minutes_between(F.col("issued"), F.col("recorded")) / 60
     return {
-        # Several caps let a linear model bend with the distance from the best price.
-        "behind_2_percent": capped(behind, 0.02),
-        "behind_8_percent": capped(behind, 0.08),
-        "behind_30_percent": capped(behind, 0.3),
+        # A flag per step lets a linear model bend with the distance from the best price.
+        **{f"behind_{step}_percent": behind > step / 100 for step in (1, 2, 4, 6, 10, 15, 25)},
         "no_best_price": behind.isNull(),
-        "book_size": F.log("n_orders"),
+        "book_size": F.floor(F.log("n_orders")),
+        "age": F.floor(F.log1p(F.greatest(hours_open, F.lit(0)))),
         "at_hub": F.col("location_id") == F.col("hub_id"),
-        "is_bid": F.col("buy"),
-        "age": F.log1p(F.greatest(age, F.lit(0)) / 60),
         "divisible": F.col("volume") > 1,
-        "untouched": remaining >= 1,
-        "remaining_share": capped(remaining, 1),
+        "untouched": F.col("volume") >= F.col("volume_entered"),
         "just_filled": F.col("just_filled"),
         "just_repriced": F.col("just_repriced"),
     }

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.models.storage import SavedModel, stable
+from spreadscout.session import cached
 
 
 @dataclass(frozen=True)
@@ -24,16 +25,21 @@ class LinearModel(SavedModel):
         return F.round(sum(terms, F.lit(self.intercept)), 9)
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> LinearModel:
-    """Fit a "gaussian" or "binomial" model. Without examples, it predicts zero."""
+def fit_linear(
+    examples: DataFrame, features: Sequence[str], label: Column, family: str
+) -> LinearModel:
+    """Fit a "gaussian" or "binomial" model. Without examples, it predicts zero.
+
+    Equal examples are counted and fitted as one with a weight, so the solver's passes are cheap
+    when the features are coarse.
+    """
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    data = examples.select(vector.alias("features"), label.cast("double").alias("label")).persist()
-    try:
-        if data.count() == 0:
+    distinct = examples.groupBy(*features, label.cast("double").alias("label")).count()
+    # A slight penalty keeps the fit defined when a feature is constant or separates the labels.
+    solver = GeneralizedLinearRegression(family=family, weightCol="count", regParam=1e-4, tol=1e-4)
+    with cached(distinct.select(vector.alias("features"), "label", "count")) as data:
+        if data.isEmpty():
             return LinearModel(0.0, {})
-        # A slight penalty keeps the fit defined when a feature is constant or separates the labels.
-        fitted = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4).fit(data)
-    finally:
-        data.unpersist()
+        fitted = solver.fit(data)
     weights = dict(zip(features, map(stable, fitted.coefficients), strict=True))
     return LinearModel(stable(fitted.intercept), weights)

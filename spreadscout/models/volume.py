@@ -30,10 +30,11 @@ def fit(history: DataFrame, last_known: date, training_weeks: int = 4) -> Linear
 
 def forecast(history: DataFrame, model: LinearModel, last_known: date) -> DataFrame:
     """The seven days after `last_known`, beside the long-run baseline and any actual volume."""
+    predicted = F.expm1(F.col("level") + model.predictor())
     return _weeks_after(history, [last_known]).select(
         "type_id",
         "trade_date",
-        F.greatest(F.expm1(F.col("level") + model.predictor()), F.lit(0.0)).alias("forecast_volume"),
+        F.greatest(predicted, F.lit(0.0)).alias("forecast_volume"),
         F.expm1("level").alias("baseline_volume"),
         "actual_volume",
     )
@@ -62,11 +63,10 @@ def _weeks_after(history: DataFrame, origins: Sequence[date]) -> DataFrame:
             ).alias("week"),
         )
     )
+    weekday = F.weekday("trade_date")
     return (
         items.where(F.col("level").isNotNull())
         .select("*", F.posexplode("week").alias("index", "actual_volume"))
         .withColumn("trade_date", F.date_add("origin", F.col("index") + 1))
-        .withColumns(
-            {f"weekday_{day}": (F.weekday("trade_date") == day).cast("int") for day in range(1, _WEEK)}
-        )
+        .withColumns({f"weekday_{day}": (weekday == day).cast("int") for day in range(1, _WEEK)})
     )

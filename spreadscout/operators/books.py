@@ -116,7 +116,8 @@ def snapshot_freshness(orders: DataFrame, watched_items: DataFrame, now: datetim
             F.max("gap").alias("longest_gap_minutes"),
         )
     )
-    return captures.join(watched_items.withColumn("watched", F.lit(True)), "type_id", "full").select(
+    watched = watched_items.withColumn("watched", F.lit(True))
+    return captures.join(watched, "type_id", "full").select(
         "type_id",
         F.col("watched").isNotNull().alias("watched"),
         F.zeroifnull("n_snapshots").alias("n_snapshots"),

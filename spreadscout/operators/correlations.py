@@ -20,6 +20,7 @@ from spreadscout.session import materialize
 
 # A variance below this share of the mean square is rounding noise: the returns are constant.
 _NOISE = 1e-12
+_ITEMS_PER_MATRIX = 1024
 
 
 def return_correlations(
@@ -47,7 +48,12 @@ def return_correlations(
     # Nested, so that it is sent to the executors whole and they need not import this package.
     def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         y, has_y = shared.value
-        for batch in batches:
+        chunks = (
+            whole.slice(start, _ITEMS_PER_MATRIX)
+            for whole in batches
+            for start in range(0, len(whole), _ITEMS_PER_MATRIX)
+        )
+        for batch in chunks:
             item_ids = batch["type_id"].to_numpy()
             owners = batch["returns"].value_parent_indices().to_numpy()
             days, values = (part.to_numpy() for part in batch["returns"].flatten().flatten())
@@ -114,7 +120,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("type_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(F.broadcast(groups), "component").select("type_id", "group_id", "group_size")
+    grouped = members.join(F.broadcast(groups), "component")
+    return grouped.select("type_id", "group_id", "group_size")
 
 
 def _daily_returns(history: DataFrame) -> DataFrame:

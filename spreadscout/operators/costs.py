@@ -129,10 +129,11 @@ def _compose_within_blocks(steps: DataFrame) -> DataFrame:
         for batch in batches:
             rows = pa.concat_batches([*last_row, batch])
             block, item = rows[BLOCK].to_numpy(), rows["type_id"].to_numpy()
+            group = np.cumsum(np.r_[False, (np.diff(block) != 0) | (np.diff(item) != 0)])
             kept, added = np.array(rows["kept"]), np.array(rows["added"])
             # Each pass doubles the number of earlier trades that a row has taken in.
             reach = 1
-            while (same := (block[reach:] == block[:-reach]) & (item[reach:] == item[:-reach])).any():
+            while (same := group[reach:] == group[:-reach]).any():
                 added[reach:] += np.where(same, kept[reach:] * added[:-reach], 0)
                 kept[reach:] *= np.where(same, kept[:-reach], 1)
                 reach *= 2

@@ -52,7 +52,7 @@ def unseen_trades(pulled: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def reconcile(pulled: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per trade id, how often it is stored and pulled, and whether a load would double or lose it."""
+    """Per trade id, how often it is stored and pulled, and whether it is doubled, new or late."""
     per_pull = pulled.groupBy("transactionid", *PULL_ORDER).agg(F.count("*").alias("n_pulled"))
     stored = ledger.select("transactionid", F.lit(True).alias("is_stored"))
     status = (

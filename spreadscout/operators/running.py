@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadscout.session import materialize
+from spreadscout.session import materialize, no_rows
 
 BLOCK = "_block"
 _WHOLE_TABLE = "_whole_table"
@@ -61,13 +61,15 @@ class OrderedBlocks:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
+    n_blocks: int
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Cut `rows` into blocks. Rows that tie in `order` stay together, so keep ties few."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
         # Range bounds come from a sample, so each further evaluation would cut other blocks.
-        return cls(materialize(ranged), tuple(keys), tuple(order))
+        fixed = materialize(ranged)
+        return cls(fixed, tuple(keys), tuple(order), max(fixed.rdd.getNumPartitions(), 1))
 
     @property
     def earlier_blocks(self) -> WindowSpec:
@@ -90,6 +92,8 @@ class OrderedBlocks:
             .where(F.col("_earlier") > 0)
             .drop("_earlier")
         )
+        if self.n_blocks == 1:
+            carries = no_rows(self.rows.sparkSession, carries.schema)
         placed = self.rows.select("*", place)
         return placed.join(F.broadcast(carries), "_place", "left").drop("_place")
 

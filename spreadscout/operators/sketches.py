@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscout.operators.books import with_capture_date
@@ -28,7 +28,8 @@ def distinct_orders(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     The week's count is the union of the days' HyperLogLog sketches, so the log is read once. The
     standard error is 1.04 / sqrt(2 ** precision_bits), or 0.8 percent by default.
     """
-    week = Window.partitionBy("location_id").orderBy(F.unix_date("capture_date")).rangeBetween(-6, 0)
+    days = Window.partitionBy("location_id").orderBy(F.unix_date("capture_date"))
+    week = days.rangeBetween(-6, 0)
     return (
         with_capture_date(orders)
         .groupBy("location_id", "capture_date")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spreadscout.functions.pricing import turnover
 from spreadscout.functions.times import in_last_days
 from spreadscout.operators.catalog import with_names
-from spreadscout.operators.skew import lookup_join
 from spreadscout.settings import Settings
 from spreadscout.sources import layouts
 
@@ -26,12 +25,6 @@ def listed_items(watchlist: DataFrame, list_name: str) -> DataFrame:
     return watchlist.where(F.col("list_name") == list_name).select("type_id").distinct()
 
 
-def restrict_to_list(rows: DataFrame, watchlist: DataFrame, list_name: str) -> DataFrame:
-    """The rows about the items on one list."""
-    kept = lookup_join(rows, listed_items(watchlist, list_name), ["type_id"], "left_semi")
-    return kept.select(*rows.columns)
-
-
 def weekly_turnover(history: DataFrame, settings: Settings) -> DataFrame:
     """Each item's turnover from a week ago through today, as `volume_isk`."""
     if settings.turnover_statistic not in _STATISTICS:
@@ -75,11 +68,9 @@ def active_items(
     history_files: DataFrame, region_id: int, min_bytes: int = ACTIVE_FILE_BYTES
 ) -> DataFrame:
     """The items whose history file is larger than `min_bytes`, whatever it holds."""
-    size = F.octet_length("body").cast("long")
-    return (
-        history_files.where(layouts.region_history(region_id).matches())
-        .select(layouts.path_item().alias("type_id"), size.alias("file_size"))
-        .where(F.col("file_size") > min_bytes)
+    large = layouts.region_history(region_id).matches() & (F.col("n_bytes") > min_bytes)
+    return history_files.where(large).select(
+        layouts.path_item().alias("type_id"), F.col("n_bytes").alias("file_size")
     )
 
 

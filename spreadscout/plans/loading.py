@@ -11,7 +11,7 @@ from spreadscout import schemas
 from spreadscout.functions.pricing import turnover, volume_split
 from spreadscout.operators import ledger
 from spreadscout.operators.history import DAY_KEY, DAY_VALUES, with_turnover
-from spreadscout.plans.runs import Run, stage
+from spreadscout.plans.runs import Run, side_by_side, stage
 from spreadscout.sources import feeds, layouts
 
 ALL_HISTORY = "all_history"
@@ -26,9 +26,7 @@ class RejectedFilesError(Exception):
 @stage
 def load_market_data(run: Run) -> None:
     """Replace the history, append the order books and append the new trades."""
-    load_history(run)
-    load_orders(run)
-    load_transactions(run)
+    side_by_side(run, load_history, load_orders, load_transactions)
 
 
 @stage

@@ -3,11 +3,13 @@
 import logging
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from spreadscout.settings import DEFAULTS, Settings
@@ -69,3 +71,12 @@ def stage(
         log.info("Run %s: finished %s", run.run_id, name)
 
     return run_once
+
+
+def side_by_side(run: Run, *stages: Callable[[Run], None]) -> None:
+    """Run stages that write different tables at once. All of them end before an error is raised."""
+    spark = run.warehouse.spark
+    with ThreadPoolExecutor(len(stages)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(job), run) for job in stages]
+    for outcome in outcomes:
+        outcome.result()

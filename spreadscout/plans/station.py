@@ -1,31 +1,33 @@
-"""The station job: trading features for every item, as seen from the home station."""
+"""The station job: trading features for every item, as seen from the home station.
+
+Each stage builds the standard features unless it is given another set.
+"""
 
 from pyspark.sql import DataFrame
 
 from spreadscout.operators.books import latest_books
+from spreadscout.operators.catalog import with_names
 from spreadscout.operators.features import FeatureSet, Market, station_features
+from spreadscout.operators.watchlists import TURNOVER, listed_items
 from spreadscout.plans.loading import load_market_data
 from spreadscout.plans.runs import Run, stage
 
 STATION_FEATURES = "station_features"
 CURRENT_FEATURES = "station_features_latest"
+WATCHED_FEATURES = "watchlist_features"
 
 
 @stage
 def station_job(run: Run, features: FeatureSet | None = None) -> None:
     """Load the landed files, then publish the station features."""
     load_market_data(run)
-    publish_station_features(run, features)
+    run.warehouse.table(STATION_FEATURES).replace(_from_whole_log(run, features))
 
 
 @stage
 def publish_station_features(run: Run, features: FeatureSet | None = None) -> None:
-    """Replace the features table, counting the orders of every snapshot in the log.
-
-    The best quotes are left out, since they may come from different snapshots.
-    """
-    table = _build(run, run.warehouse.orders.read(), features).drop("best_ask", "best_bid")
-    run.warehouse.table(STATION_FEATURES).replace(table)
+    """Replace the features table, counting the orders of every snapshot in the log."""
+    run.warehouse.table(STATION_FEATURES).replace(_from_whole_log(run, features))
 
 
 @stage
@@ -35,6 +37,21 @@ def publish_current_features(run: Run, features: FeatureSet | None = None) -> No
     run.warehouse.table(CURRENT_FEATURES).replace(table)
 
 
+@stage
+def publish_watched_features(run: Run, features: FeatureSet | None = None) -> None:
+    """Replace the table that has the name and features of each item on the turnover list."""
+    warehouse = run.warehouse
+    watched = listed_items(warehouse.watchlist.read(), TURNOVER)
+    named = with_names(watched, warehouse.catalog.read())
+    table = named.join(_from_whole_log(run, features), "type_id", "left")
+    warehouse.table(WATCHED_FEATURES).replace(table)
+
+
+def _from_whole_log(run: Run, features: FeatureSet | None) -> DataFrame:
+    """Without the best quotes, which here may come from different snapshots."""
+    return _build(run, run.warehouse.orders.read(), features).drop("best_ask", "best_bid")
+
+
 def _build(run: Run, orders: DataFrame, features: FeatureSet | None) -> DataFrame:
     settings = run.settings
     market = Market.at(orders, run.warehouse.history.read(), settings.station_id, settings.now)

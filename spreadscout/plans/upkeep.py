@@ -56,6 +56,13 @@ def compact_orders(run: Run) -> None:
         run.warehouse.table(COMPACTION_REPORT).replace(books.compaction_report(rows, log.read()))
 
 
+@stage
+def compact_ledger(run: Run) -> None:
+    """Rewrite the ledger's many small appends in id order, so that loads skip its old files."""
+    ledger = run.warehouse.ledger
+    ledger.replace(ledger.read().orderBy("transactionid"))
+
+
 @stage
 def publish_order_versions(run: Run) -> None:
     """Rebuild the table that says when each order's price and volume were valid."""

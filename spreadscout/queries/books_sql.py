@@ -21,7 +21,8 @@ _STEPS = f"""(
 CURRENT_ORDER_BOOKS = f"SELECT * FROM {CURRENT_BOOKS}"
 
 ITEM_ORDER_BOOK = f"""
-SELECT row_number() OVER (ORDER BY price, order_id, buy, volume, location_id, issued) AS book_position,
+SELECT
+    row_number() OVER (ORDER BY price, order_id, buy, volume, location_id, issued) AS book_position,
     price, order_id, buy, volume, location_id, issued
 FROM {CURRENT_BOOKS} WHERE type_id = 500000
 """
@@ -31,7 +32,8 @@ SELECT type_id, bool_or(listed.type_id IS NOT NULL) AS watched, count(recorded)
     max(recorded) AS last_recorded, epoch({NOW} - last_recorded) / 60 AS minutes_stale,
     max(epoch(recorded - previous_recorded)) / 60 AS longest_gap_minutes
 FROM {SNAPSHOTS}
-FULL JOIN (SELECT DISTINCT type_id FROM watchlist WHERE list_name = 'turnover') listed USING (type_id)
+FULL JOIN (SELECT DISTINCT type_id FROM watchlist WHERE list_name = 'turnover') listed
+    USING (type_id)
 GROUP BY 1
 """
 
@@ -89,15 +91,16 @@ WINDOW better AS (PARTITION BY type_id, buy ORDER BY if(buy, -price, price))
 
 FILL_COST = f"""
 WITH wanted AS (
-    SELECT type_id, avg(volume) AS wanted_units FROM market_history WHERE {last_days(7)} GROUP BY ALL),
+    SELECT type_id, avg(volume) AS wanted_units
+    FROM market_history WHERE {last_days(7)} GROUP BY ALL),
 offers AS (
     SELECT *, sum(volume) OVER cheaper - volume AS before,
         greatest(0, least(volume, wanted_units - before)) AS bought
     FROM market_orders JOIN wanted USING (type_id)
     WHERE NOT buy AND price > 0 AND volume > 0 AND wanted_units > 0
     WINDOW cheaper AS (PARTITION BY type_id, recorded ORDER BY price ROWS UNBOUNDED PRECEDING))
-SELECT type_id, recorded, wanted_units, sum(bought) AS filled_units, sum(bought * price) AS cost_isk,
-    cost_isk / filled_units AS mean_price, min(price) AS best_price
+SELECT type_id, recorded, wanted_units, sum(bought) AS filled_units,
+    sum(bought * price) AS cost_isk, cost_isk / filled_units AS mean_price, min(price) AS best_price
 FROM offers GROUP BY type_id, recorded, wanted_units
 """
 
@@ -105,7 +108,8 @@ CROSS_STATION_ARBITRAGE = f"""
 WITH best AS (
     SELECT type_id, location_id, buy, price, sum(volume)::BIGINT AS offered
     FROM {CURRENT_BOOKS} WHERE price > 0 AND volume > 0 GROUP BY type_id, location_id, buy, price
-    QUALIFY rank() OVER (PARTITION BY type_id, location_id, buy ORDER BY if(buy, -price, price)) = 1)
+    QUALIFY rank() OVER (
+        PARTITION BY type_id, location_id, buy ORDER BY if(buy, -price, price)) = 1)
 SELECT type_id, asks.location_id AS from_id, bids.location_id AS to_id, asks.price AS ask,
     bids.price AS bid, bid * 0.988 - ask AS unit_profit, least(asks.offered, bids.offered) AS units,
     unit_profit * units AS profit_isk

@@ -24,7 +24,8 @@ SIGHTINGS = """(
     FROM market_orders WHERE order_id IS NOT NULL GROUP BY ALL)"""
 
 SNAPSHOTS = """(
-    SELECT *, lag(recorded) OVER item AS previous_recorded, lead(recorded) OVER item AS next_recorded
+    SELECT *, lag(recorded) OVER item AS previous_recorded,
+        lead(recorded) OVER item AS next_recorded
     FROM (SELECT DISTINCT type_id, recorded FROM market_orders)
     WINDOW item AS (PARTITION BY type_id ORDER BY recorded))"""
 

@@ -32,7 +32,9 @@ def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs=["low_price", "high_price", "avg_price", "volume"],
         outputs="high_units double, low_units double, split_kind string",
     )
-    return split.select("type_id", "trade_date", "recorded", "high_units", "low_units", "split_kind")
+    return split.select(
+        "type_id", "trade_date", "recorded", "high_units", "low_units", "split_kind"
+    )
 
 
 def _ask_over_average(market: Market) -> DataFrame:

@@ -25,6 +25,7 @@ FROM (
             ELSE 'clamped' END AS split_kind,
         CASE WHEN split_kind = 'even' THEN 0.5
             WHEN split_kind IS NOT NULL
-            THEN least(1, greatest(0, (avg_price - low_price) / (high_price - low_price))) END AS share
+            THEN least(1, greatest(0, (avg_price - low_price) / (high_price - low_price)))
+        END AS share
     FROM market_history)
 """

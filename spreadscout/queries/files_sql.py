@@ -59,7 +59,8 @@ _XML_ROWS = r"""CASE WHEN regexp_matches(body, '</reply>\s*$')
 def json_array(path: str) -> str:
     """The elements of the array at `path` in `body`, or null."""
     return f"""CASE WHEN json_valid(body) THEN
-        CASE WHEN json_type(body, '{path}') = 'ARRAY' THEN json_extract(body, '{path}[*]') END END"""
+        CASE WHEN json_type(body, '{path}') = 'ARRAY' THEN json_extract(body, '{path}[*]') END
+    END"""
 
 
 def _json_value(source: str) -> str:
@@ -128,7 +129,8 @@ LIST_RECORDS = r"""(
     SELECT *, trim(fields[1])::BIGINT AS type_id
     FROM (
         SELECT file_path, modified_at, place, split_part(file_path, '/', 2) AS kind,
-            [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            [nullif(CASE WHEN field LIKE '"%'
+                THEN replace(field[2:-2], '""', '"') ELSE field END, '')
                 FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
         FROM (
             SELECT file_path, modified_at,

@@ -11,7 +11,8 @@ from spreadscout.queries.common_sql import (
 _RETURNS = f"""(
     WITH days AS {PRICED_DAYS}
     SELECT days.type_id, days.trade_date, ln(days.avg_price / eve.avg_price) AS change
-    FROM days JOIN days eve ON eve.type_id = days.type_id AND eve.trade_date = days.trade_date - 1)"""
+    FROM days JOIN days eve
+        ON eve.type_id = days.type_id AND eve.trade_date = days.trade_date - 1)"""
 
 HISTORY_QUALITY_REPORT = """
 SELECT type_id, count(*) AS n_rows, count(DISTINCT trade_date) AS n_days,
@@ -70,7 +71,8 @@ WITH lists AS (
     JOIN market_history ON trade_date BETWEEN list_date - 14 AND list_date
     GROUP BY list_date, type_id QUALIFY item_rank <= 100)
 SELECT lists.*, eve.item_rank AS previous_rank
-FROM lists LEFT JOIN lists eve ON eve.type_id = lists.type_id AND eve.list_date = lists.list_date - 1
+FROM lists LEFT JOIN lists eve
+    ON eve.type_id = lists.type_id AND eve.list_date = lists.list_date - 1
 """
 
 WEEKLY_PRICE_BARS = f"""
@@ -144,7 +146,8 @@ GROUP BY ALL HAVING n_days >= 20 AND correlation >= 0.7 AND isfinite(correlation
 
 COMOVING_ITEM_GROUPS = f"""
 WITH RECURSIVE links AS MATERIALIZED ({RETURN_CORRELATIONS}),
-edges(here, there) AS (SELECT type_id, leader_id FROM links UNION SELECT leader_id, type_id FROM links),
+edges(here, there) AS (
+    SELECT type_id, leader_id FROM links UNION SELECT leader_id, type_id FROM links),
 reach(type_id, reached) AS (
     SELECT here, here FROM edges
     UNION SELECT type_id, there FROM reach JOIN edges ON here = reached)

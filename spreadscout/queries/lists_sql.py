@@ -36,7 +36,8 @@ SELECT type_id, volume_isk,
     CASE WHEN listed.type_id IS NULL THEN 'added' WHEN volume_isk >= 1e9 THEN 'kept'
         ELSE 'dropped' END AS outcome
 FROM {_WEEKLY_TURNOVER}
-FULL JOIN (SELECT DISTINCT type_id FROM watchlist WHERE list_name = 'turnover') listed USING (type_id)
+FULL JOIN (SELECT DISTINCT type_id FROM watchlist WHERE list_name = 'turnover') listed
+    USING (type_id)
 WHERE volume_isk >= 1e9 OR listed.type_id IS NOT NULL
 """
 

@@ -87,19 +87,22 @@ FROM item_types FULL JOIN updates USING (type_id)
 REFRESH_CURRENT_BOOKS = f"""
 WITH newest AS (
     SELECT file_path, path_item, recorded FROM {ORDER_FILES} WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY path_item ORDER BY modified_at DESC, file_path DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY path_item ORDER BY modified_at DESC, file_path DESC) = 1),
 replacing AS (
     SELECT * FROM newest
     WHERE NOT EXISTS (
-        SELECT 1 FROM market_orders log WHERE type_id = path_item AND log.recorded >= newest.recorded))
+        SELECT 1 FROM market_orders log
+        WHERE type_id = path_item AND log.recorded >= newest.recorded))
 SELECT {ORDER_COLUMNS} FROM {CURRENT_BOOKS} WHERE type_id NOT IN (SELECT path_item FROM replacing)
 UNION ALL
 SELECT {ORDER_COLUMNS} FROM {ORDER_RECORDS} WHERE file_path IN (SELECT file_path FROM replacing)
 """
 
 COMPACT_ORDER_LOG = f"""
-SELECT type_id, recorded::DATE AS capture_date, sum(copies)::BIGINT AS rows_in, count(*) AS rows_kept,
-    count(DISTINCT recorded) AS n_snapshots, coalesce(sum(volume), 0)::BIGINT AS units_kept
+SELECT type_id, recorded::DATE AS capture_date, sum(copies)::BIGINT AS rows_in,
+    count(*) AS rows_kept, count(DISTINCT recorded) AS n_snapshots,
+    coalesce(sum(volume), 0)::BIGINT AS units_kept
 FROM (SELECT *, count(*) AS copies FROM {LOADED_ORDERS} GROUP BY ALL)
 GROUP BY ALL
 """

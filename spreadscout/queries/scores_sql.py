@@ -65,6 +65,11 @@ STATION_FEATURES = _without_quotes(_station_features("market_orders", "market_hi
 
 STATION_FEATURES_LATEST = _station_features(CURRENT_BOOKS, "market_history")
 
+WATCHLIST_FEATURES = f"""
+SELECT * FROM (SELECT DISTINCT type_id FROM watchlist WHERE list_name = 'turnover')
+LEFT JOIN item_types USING (type_id) LEFT JOIN ({STATION_FEATURES}) USING (type_id)
+"""
+
 STATION_FEATURES_FROM_FILES = f"""
 WITH loaded AS MATERIALIZED {LOADED_ORDERS}
 {_without_quotes(_station_features("loaded", f"({LOAD_HISTORY_FILES})"))}
@@ -96,7 +101,8 @@ WITH candidates AS (
     FROM {hubs(CURRENT_BOOKS)} JOIN {horizon_averages("market_history")} USING (type_id)
     WHERE max_buy > 0 AND net_return > 0 AND capacity_isk > 0)
 SELECT type_id, row_number() OVER ahead AS priority, net_return, capacity_isk,
-    least(capacity_isk, greatest(0, 5e9 - coalesce(sum(capacity_isk) OVER ahead, 0))) AS allocated_isk,
+    least(capacity_isk, greatest(0, 5e9 - coalesce(sum(capacity_isk) OVER ahead, 0)))
+        AS allocated_isk,
     allocated_isk * net_return AS profit_isk
 FROM candidates
 WINDOW ahead AS (

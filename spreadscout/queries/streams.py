@@ -39,7 +39,8 @@ def stream_hub_margins(
 ) -> DataFrame:
     """The live table of each item's trade hub and margin after fees."""
     run = trial_run(spark, data_dir, settings)
-    orders.follow_hub_margins(run.landing.stream_orders(), run.warehouse, settings).awaitTermination()
+    arriving = run.landing.stream_orders()
+    orders.follow_hub_margins(arriving, run.warehouse, settings).awaitTermination()
     return orders.live_hub_margins(run.warehouse).read()
 
 
@@ -48,7 +49,8 @@ def stream_undercut_alerts(
 ) -> DataFrame:
     """An alert for each time the home station's best ask was undercut or its best bid outbid."""
     run = trial_run(spark, data_dir, settings)
-    orders.follow_undercuts(run.landing.stream_orders(), run.warehouse, settings).awaitTermination()
+    arriving = run.landing.stream_orders()
+    orders.follow_undercuts(arriving, run.warehouse, settings).awaitTermination()
     return orders.undercut_alerts(run.warehouse).read()
 
 

@@ -29,7 +29,8 @@ STREAM_HISTORY_REFRESH = f"""
 WITH newest AS (
     SELECT path_item, file_path, recorded FROM {HISTORY_FILES}
     WHERE reason IS NULL AND ({IS_FLAT} OR {IS_HOME_REGION})
-    QUALIFY row_number() OVER (PARTITION BY path_item ORDER BY modified_at DESC, file_path DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY path_item ORDER BY modified_at DESC, file_path DESC) = 1)
 SELECT newest.path_item AS type_id, file_path, newest.recorded, count(trade_date) AS n_records,
     max(trade_date) AS last_date,
     avg(avg_price * volume) FILTER (trade_date >= '2024-01-25') AS volumeiskavg1week,

@@ -69,7 +69,8 @@ matches AS (
             least(sale.last_unit, lot.last_unit) - greatest(sale.before, lot.before)) AS units
     FROM (SELECT * FROM spans WHERE NOT is_buy) sale
     LEFT JOIN (SELECT * FROM spans WHERE is_buy) lot
-        ON lot.type_id = sale.type_id AND lot.before < sale.last_unit AND sale.before < lot.last_unit)
+        ON lot.type_id = sale.type_id
+        AND lot.before < sale.last_unit AND sale.before < lot.last_unit)
 SELECT transactionid, type_id, quantity, sum(units)::BIGINT AS matched_units,
     count(lot_price) AS n_lots, coalesce(sum(units * lot_price), 0) * 1.026 AS cost_isk,
     matched_units * price * 0.962 AS proceeds_isk, proceeds_isk - cost_isk AS profit_isk
@@ -88,7 +89,8 @@ states(type_id, step, transactionid, stock, cost, uncovered) AS (
         if(is_buy, stock + quantity, greatest(stock - quantity, 0)),
         if(is_buy, (stock * cost + quantity * price) / (stock + quantity), cost),
         if(is_buy, 0, greatest(quantity - stock, 0))
-    FROM states JOIN numbered trade ON trade.type_id = states.type_id AND trade.step = states.step + 1)
+    FROM states JOIN numbered trade
+        ON trade.type_id = states.type_id AND trade.step = states.step + 1)
 SELECT transactionid, type_id, stock AS stock_units, if(stock > 0, cost, NULL) AS average_cost,
     uncovered AS uncovered_units, average_cost * 1.026 / 0.962 AS break_even_price
 FROM states WHERE step > 0
@@ -101,7 +103,8 @@ WITH timed AS (
         ON trade.type_id = snapshot.type_id AND trade.transactiondatetime >= snapshot.recorded)
 SELECT transactionid, trade.type_id, quote_time,
     min(book.price) FILTER (NOT buy AND location_id = stationid) AS best_ask,
-    max(book.price) FILTER (buy AND (location_id = stationid OR order_range = 'region')) AS best_bid,
+    max(book.price) FILTER (buy AND (location_id = stationid OR order_range = 'region'))
+        AS best_bid,
     if(is_buy, best_ask - trade.price, trade.price - best_bid) * quantity AS edge_isk
 FROM timed trade
 LEFT JOIN market_orders book ON book.type_id = trade.type_id AND book.recorded = quote_time
@@ -123,7 +126,8 @@ WITH stock AS (
     SELECT type_id, sum(if(is_buy, quantity, -quantity))::BIGINT AS position_units
     FROM {TRADES} GROUP BY ALL),
 bids AS (
-    SELECT type_id, max(price) AS bid FROM {CURRENT_BOOKS} WHERE {IS_BID} AND price > 0 GROUP BY ALL),
+    SELECT type_id, max(price) AS bid
+    FROM {CURRENT_BOOKS} WHERE {IS_BID} AND price > 0 GROUP BY ALL),
 traded AS (
     SELECT type_id, arg_max(avg_price, trade_date) AS last_price
     FROM {PRICED_DAYS} WHERE trade_date <= '2024-01-31' GROUP BY ALL)

@@ -83,8 +83,8 @@ def parse_xml(body: Column, fields: Sequence[Field]) -> Column:
     parsed = F.from_xml(body, struct(result=ArrayType(result), **{_ERROR: STRING}), options)
     # from_xml stops at the end of the root element. If the text still parses with its last
     # character cut off, something follows the root.
-    cut_short = F.regexp_replace(body, r"\S(?:\s|<!--(?:[^-]|-[^-])*+-->)*+\z", "")
-    ends_at_root = F.from_xml(cut_short, struct(**{_ERROR: STRING}), options)[_ERROR].isNotNull()
+    cut_short = F.from_xml(_without_last_character(body), struct(**{_ERROR: STRING}), options)
+    ends_at_root = cut_short[_ERROR].isNotNull()
 
     def children(parents: Column, name: str) -> Column:
         return F.flatten(F.array_compact(parents[name]))
@@ -115,6 +115,15 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _without_last_character(xml: Column) -> Column:
+    """Cut off the last character that is not white space or in a comment after the root."""
+    trimmed = F.rtrim(xml, F.lit(" \t\r\n"))
+    before_comments = F.regexp_replace(trimmed, r"\S(?:\s*<!--(?:[^-]|-[^-])*+-->)++\z", "")
+    return F.when(trimmed.endswith("-->"), before_comments).otherwise(
+        F.left(trimmed, F.length(trimmed) - 1)
+    )
+
+
 def _json_record(fields: Sequence[Field], bare_types: Sequence[DataType]) -> StructType:
     """The schema of a raw record. Nested values are always text, since their ids come quoted."""
     members: dict[str, DataType] = {}

@@ -73,9 +73,8 @@ def order_book_documents(side_files: DataFrame, items: DataFrame) -> DataFrame:
     joined = F.array_join(F.array_remove(F.array(buys["text"], sells["text"]), ""), ",")
 
     def status(side: Column) -> Column:
-        return (
-            F.when(side.isNull(), "missing").when(side["ids"].isNull(), "unreadable").otherwise("ok")
-        )
+        found = F.when(side["ids"].isNull(), "unreadable").otherwise("ok")
+        return F.when(side.isNull(), "missing").otherwise(found)
 
     return items.join(sides, "type_id", "left").select(
         "type_id",

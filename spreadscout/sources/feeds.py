@@ -85,8 +85,9 @@ def check_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Parse each file. A sound one gets its `records`; any other a `reason` and a `detail`."""
     if feed.wanted:
         files = files.where(feed.wanted.matches() | ~feed.layout.matches())
+    content = F.when(feed.layout.matches(), feed.parse(F.col("body"), feed.fields))
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
-    parse = F.explode(F.array(F.when(feed.layout.matches(), feed.parse(F.col("body"), feed.fields))))
+    parse = F.explode(F.array(content))
     parsed = F.col("parsed")
 
     def refusal(reason: str, detail: Column | str) -> Column:
@@ -103,6 +104,7 @@ def check_files(files: DataFrame, feed: Feed) -> DataFrame:
         .select(
             "file_path",
             "modified_at",
+            "n_bytes",
             "refused.*",
             F.when(F.col("refused").isNotNull(), F.col("body")).alias("body"),
             F.when(F.col("refused").isNull(), parsed["records"]).alias("records"),
@@ -127,7 +129,7 @@ def unsound_files(checked: DataFrame, feed: Feed) -> DataFrame:
         F.lit(feed.layout.name).alias("source_table"),
         "file_path",
         "modified_at",
-        F.zeroifnull(F.octet_length("body")).cast("long").alias("n_bytes"),
+        "n_bytes",
         "reason",
         "detail",
         "body",

@@ -2,35 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spreadscout.sources.tables import Commit, Table
 
+# A log is folded into a single folder whenever it has grown to this many.
+_MAX_FOLDERS = 16
+
 
 class KeyedTable:
     """A table kept as a log of changes, in which each key shows the rows last written for it.
 
-    A key may have several rows, as long as they are few enough for one task. The log is folded
-    into a single folder whenever it has grown to `max_folders`.
+    A key may have several rows, as long as they are few enough for one task.
     """
 
-    def __init__(self, log: Table, keys: Sequence[str], max_folders: int = 16) -> None:
-        self.log = log
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
+        schema = StructType.fromDDL(f"{columns}, _deleted boolean, _revision long")
+        self.log = Table(spark, path, schema)
+        self.columns = schema.names[:-2]
         self.keys = list(keys)
-        self._max_folders = max_folders
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching` in its key columns."""
-        return self._current(matching).drop("_revision", "_deleted")
+        return self._current(matching).select(*self.columns)
 
     def upsert(
         self, rows: DataFrame, commit: Commit | None = None, clearing: DataFrame | None = None
     ) -> None:
         """Replace the rows of every key in `rows`, and remove those of other keys in `clearing`."""
-        if len(self.log.version().folders) >= self._max_folders:
+        if len(self.log.version().folders) >= _MAX_FOLDERS:
             self.log.replace(self._current())
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if clearing is not None:
             removals = clearing.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -42,9 +46,7 @@ class KeyedTable:
         if matching is not None:
             shared = [key for key in self.keys if key in matching.columns]
             changes = changes.join(matching, shared, "left_semi").select(*changes.columns)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-        return (
-            changes.withColumn("_age", F.rank().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .drop("_age")
-        )
+        if len(self.log.version().folders) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return changes.where(~F.col("_deleted"))

@@ -1,19 +1,26 @@
 """The landing area, where downloaders leave their files.
 
 A feed's files lie either loose in its folder or packed into a Parquet table with one row per
-file, which is the form that scales to millions of small files. Both are read as `schemas.FILES`.
+file, which is the form that scales to millions of small files. Both are read as `schemas.FILES`
+plus `n_bytes`, the size of the body.
 """
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadscout import schemas
 from spreadscout.functions.times import instant
+from spreadscout.session import no_rows
 from spreadscout.sources import filesystem
 from spreadscout.sources.layouts import Layout
 
@@ -29,12 +36,13 @@ class Landing:
 
     def files(self, layout: Layout) -> DataFrame:
         """One row per landed file of a feed, packed or loose. Bodies are read only if used."""
-        files = self.spark.createDataFrame([], schemas.FILES).limit(0)
+        parts = []
         if filesystem.exists(self.spark, self._packed(layout)):
-            files = files.union(self.spark.read.schema(schemas.FILES).parquet(self._packed(layout)))
+            packed = self.spark.read.schema(schemas.FILES).parquet(self._packed(layout))
+            parts.append(_with_size(packed))
         if filesystem.exists(self.spark, self._folder(layout)):
-            files = files.union(self._loose_files(layout))
-        return files
+            parts.append(self._loose_files(layout))
+        return reduce(DataFrame.union, parts or [_with_size(no_rows(self.spark, schemas.FILES))])
 
     def stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
         """A feed's files as they land: the packed ones if it has any, else the loose ones.
@@ -42,13 +50,13 @@ class Landing:
         Spark reads each path once, so every capture must land under a path of its own.
         """
         if filesystem.exists(self.spark, self._packed(layout)):
-            return self._stream_parquet(layout.name, schemas.FILES, files_per_batch)
+            return _with_size(self._stream_parquet(layout.name, schemas.FILES, files_per_batch))
         scan = self.spark.readStream.load(
             self._folder(layout),
             "binaryFile",
             _BINARY_FILE,
             recursiveFileLookup=True,
-            **_batch_limit(files_per_batch),
+            **_stream_options(files_per_batch),
         )
         return self._as_files(scan)
 
@@ -70,12 +78,6 @@ class Landing:
 
         # Nested, so that it is sent to the executors whole and they need not import this package.
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import posixpath
-            import uuid
-            from urllib.parse import quote
-
-            from pyarrow import fs
-
             uri = quote(root.replace("s3a://", "s3://"), safe=":/@")
             files, base = fs.FileSystem.from_uri(uri)
             for batch in batches:
@@ -102,7 +104,7 @@ class Landing:
     def _stream_parquet(
         self, name: str, schema: StructType, files_per_batch: int | None
     ) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).options(**_batch_limit(files_per_batch))
+        reader = self.spark.readStream.schema(schema).options(**_stream_options(files_per_batch))
         # Written as a pattern, the path may be a single file as well as a folder of them.
         return reader.parquet(f"{self.root}/{{{name}}}.parquet")
 
@@ -116,7 +118,7 @@ class Landing:
             .select(self._relative(F.col("uri")).alias("file_path"), F.lit("").alias("body"))
             .join(files, "file_path", "left_anti")
         )
-        return files.unionByName(empty, allowMissingColumns=True)
+        return files.unionByName(_with_size(empty), allowMissingColumns=True)
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
@@ -124,6 +126,7 @@ class Landing:
             self._relative(F.col("_metadata.file_path")).alias("file_path"),
             (instant(datetime(1970, 1, 1)) + since_epoch).alias("modified_at"),
             F.col("content").cast("string").alias("body"),
+            F.col("length").alias("n_bytes"),
         )
 
     def _relative(self, uri: Column) -> Column:
@@ -133,5 +136,11 @@ class Landing:
         return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("n_bytes", F.zeroifnull(F.octet_length("body")).cast("long"))
+
+
+def _stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    options = {"maxFileAge": "36500d"}
+    return {**options, "maxFilesPerTrigger": files_per_batch} if files_per_batch else options

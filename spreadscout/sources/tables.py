@@ -10,12 +10,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spreadscout.session import no_rows
 from spreadscout.sources import filesystem
 
 
@@ -109,16 +110,20 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         folders = [path for path in version.folders if since is None or path not in since.folders]
-        if not folders:
-            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in version.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.load(
-            folders,
-            self._format.name,
-            version.schema,
-            recursiveFileLookup=True,
+        load = partial(
+            self.spark.read.load,
+            format=self._format.name,
+            schema=version.schema,
             **self._format.read_options,
         )
+        # Plain data may keep columns in its folder names, so it gets a scan that looks for them.
+        plain = [path for path in folders if path.endswith(f".{self._format.name}")]
+        scans = [load(path) for path in plain]
+        if written := [path for path in folders if path not in plain]:
+            scans.append(load(written, recursiveFileLookup=True))
+        if not scans:
+            return no_rows(self.spark, version.schema)
+        return reduce(DataFrame.union, (scan.select(*version.schema.names) for scan in scans))
 
     def replace(self, rows: DataFrame, folder_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. `folder_by` columns name subfolders and aren't stored."""

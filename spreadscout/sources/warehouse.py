@@ -1,5 +1,6 @@
 """The folder of tables that the jobs read and write."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from spreadscout import schemas
 from spreadscout.sources import filesystem
+from spreadscout.sources.keyed_tables import KeyedTable
 from spreadscout.sources.tables import CSV, Table
 
 
@@ -54,9 +56,13 @@ class Warehouse:
         """The named item lists in force."""
         return self._core_table("watchlist", schemas.WATCHLIST)
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
-        """A table that a job publishes. Given a `schema`, it reads as empty until then."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str) -> Table:
+        """A table that a job publishes."""
+        return Table(self.spark, f"{self.root}/{name}")
+
+    def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+        """A table that a stream updates key by key. `columns` is its schema in DDL form."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys)
 
     def export(self, name: str) -> Table:
         """A table kept as CSV with a header, for other tools to pick up."""

@@ -1,5 +1,8 @@
 """Loading files as they land. Each function takes a stream from `Landing.stream`."""
 
+import time
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +22,15 @@ from spreadscout.streaming.batches import start_batches
 
 def live_history(warehouse: Warehouse) -> KeyedTable:
     """Each item's history according to its newest file."""
-    return KeyedTable(warehouse.table("live_history"), ["type_id"])
+    return warehouse.keyed_table("live_history", schemas.HISTORY.toDDL(), ["type_id"])
 
 
 def live_volume_features(warehouse: Warehouse) -> KeyedTable:
     """Each item's newest history file, and the weekly volume features computed from it."""
-    return KeyedTable(warehouse.table("live_volume_features"), ["type_id"])
+    columns = """
+        type_id long, file_path string, modified_at timestamp_ntz, recorded timestamp_ntz,
+        n_records long, last_date date, volumeiskavg1week double, volumeunitsavg1week double"""
+    return warehouse.keyed_table("live_volume_features", columns, ["type_id"])
 
 
 def follow_order_files(
@@ -59,11 +65,16 @@ def follow_wallet_files(
 def follow_history_files(
     files: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Replace an item's `live_history` and `live_volume_features` when a newer file lands."""
+    """Replace an item's `live_history` and `live_volume_features` when a newer file lands.
+
+    The week ends at `settings.now`. A stream that keeps running moves it on as time passes.
+    """
+    started = time.monotonic()
     history, features = live_history(warehouse), live_volume_features(warehouse)
     feed = feeds.HISTORY.only(layouts.home_history(settings.region_id))
 
     def refresh_items(batch: DataFrame, commit: Commit) -> None:
+        now = settings.now + timedelta(seconds=time.monotonic() - started if every else 0)
         with (
             feeds.screened(feeds.on_all_cores(batch), feed, warehouse, commit) as sound,
             cached(_newer_than_stored(feeds.newest_per_item(sound), features)) as newer,
@@ -71,14 +82,12 @@ def follow_history_files(
             items = newer.withColumnRenamed("path_item", "type_id")
             history.upsert(feeds.history_rows(newer), commit, clearing=items)
             # Written last, because it decides which files count as newer if the batch is replayed.
-            features.upsert(_volume_features(items, settings), commit)
+            features.upsert(_volume_features(items, now), commit)
 
     return start_batches(files, warehouse, "history_files", refresh_items, every)
 
 
 def _newer_than_stored(files: DataFrame, features: KeyedTable) -> DataFrame:
-    if not features.log.exists():
-        return files
     age = F.struct("modified_at", "file_path")
     stored = features.read(matching=files.select(F.col("path_item").alias("type_id"))).select(
         F.col("type_id").alias("path_item"), age.alias("stored")
@@ -87,9 +96,9 @@ def _newer_than_stored(files: DataFrame, features: KeyedTable) -> DataFrame:
     return files.join(stored, "path_item", "left").where(newer).drop("stored")
 
 
-def _volume_features(files: DataFrame, settings: Settings) -> DataFrame:
+def _volume_features(files: DataFrame, now: datetime) -> DataFrame:
     file = ["type_id", "file_path", "modified_at", "recorded"]
-    recent = in_past_week(settings.now)
+    recent = in_past_week(now)
     return (
         files.select(*file, F.inline_outer("records"))
         .groupBy(*file)

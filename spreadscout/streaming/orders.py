@@ -23,32 +23,48 @@ _QUOTE_KEY = ["type_id", "buy", "recorded"]
 
 def live_hub_margins(warehouse: Warehouse) -> KeyedTable:
     """Each item's trade hub and margin after fees in its latest snapshot."""
-    return KeyedTable(warehouse.table("live_hub_margins"), ["type_id"])
+    columns = """
+        type_id long, recorded timestamp_ntz, n_orders long, hub_id long, max_buy double,
+        min_sell double, margin_actual double"""
+    return warehouse.keyed_table("live_hub_margins", columns, ["type_id"])
+
+
+def live_station_totals(warehouse: Warehouse) -> KeyedTable:
+    """The orders and best prices at each station in each item's latest snapshot."""
+    columns = """
+        type_id long, recorded timestamp_ntz, location_id long, n_orders long,
+        n_active_orders long, best_ask double, best_bid double"""
+    return warehouse.keyed_table("live_station_totals", columns, ["type_id"])
+
+
+def home_quotes(warehouse: Warehouse) -> KeyedTable:
+    """The home station's best price on each side of each snapshot."""
+    columns = "type_id long, buy boolean, recorded timestamp_ntz, best_price double"
+    return warehouse.keyed_table("home_quotes", columns, _QUOTE_KEY)
 
 
 def undercut_alerts(warehouse: Warehouse) -> KeyedTable:
     """The snapshots in which the home station's best ask fell or its best bid rose."""
-    return KeyedTable(warehouse.table("undercut_alerts"), _QUOTE_KEY)
+    columns = """
+        type_id long, buy boolean, recorded timestamp_ntz, best_price double,
+        previous_recorded timestamp_ntz, previous_price double"""
+    return warehouse.keyed_table("undercut_alerts", columns, _QUOTE_KEY)
 
 
 def follow_hub_margins(
     orders: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `live_hub_margins` current. Only the latest snapshot's station totals are remembered."""
-    margins = live_hub_margins(warehouse)
-    remembered = KeyedTable(warehouse.table("live_station_totals"), ["type_id"])
+    """Keep `live_hub_margins` current, remembering only the `live_station_totals`."""
+    margins, totals = live_hub_margins(warehouse), live_station_totals(warehouse)
 
     def update_items(batch: DataFrame, commit: Commit) -> None:
-        stations = quotes.station_summaries(batch)
-        if remembered.log.exists():
-            known = remembered.read(matching=batch.select("type_id").distinct())
-            stations = stations.unionByName(known, allowMissingColumns=True)
+        known = totals.read(matching=batch.select("type_id").distinct())
+        stations = quotes.station_summaries(batch).select(*known.columns).union(known)
         with cached(quotes.keep_latest(_add_up(stations))) as current:
-            hubs = quotes.with_margins(quotes.hub_quotes(current, quotes.SNAPSHOT_KEY), settings.fees)
-            shown = ["n_orders", "hub_id", "max_buy", "min_sell", "margin_actual"]
-            margins.upsert(hubs.select(*quotes.SNAPSHOT_KEY, *shown), commit)
+            hubs = quotes.hub_quotes(current, quotes.SNAPSHOT_KEY)
+            margins.upsert(quotes.with_margins(hubs, settings.fees), commit)
             # Written last, so that a replayed batch is never added to totals that contain it.
-            remembered.upsert(current, commit)
+            totals.upsert(current, commit)
 
     return start_batches(orders, warehouse, "hub_margins", update_items, every)
 
@@ -57,17 +73,15 @@ def follow_undercuts(
     orders: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
     """Keep `undercut_alerts` current. Late rows correct or withdraw the alerts after them."""
-    alerts, quote_log = undercut_alerts(warehouse), warehouse.table("home_quotes")
+    alerts, known_quotes = undercut_alerts(warehouse), home_quotes(warehouse)
     competes = is_ask_at(settings.station_id) | is_bid_at(settings.station_id)
+    improved = best_first("best_price") < best_first("previous_price")
 
     def update_alerts(batch: DataFrame, commit: Commit) -> None:
-        with cached(_best_quotes(batch)) as arrived:
-            quote_log.append(arrived, commit)
-            touched = arrived.groupBy(*_SIDE_KEY).agg(F.min("recorded").alias("changed_from"))
-            series = _best_quotes(quote_log.read().join(touched, _SIDE_KEY), "changed_from")
-            moves = _with_previous(series).where(F.col("recorded") >= F.col("changed_from"))
-            improved = best_first("best_price") < best_first("previous_price")
-            alerts.upsert(moves.where(improved).drop("changed_from"), commit, clearing=moves)
+        known = known_quotes.read(matching=batch.select(*_SIDE_KEY).distinct())
+        with cached(_affected_quotes(batch, known)) as affected:
+            alerts.upsert(affected.where(improved), commit, clearing=affected.where("was_known"))
+            known_quotes.upsert(affected.where("has_arrivals"), commit)
 
     competing = orders.where(competes & (F.col("price") > 0)).select(*_QUOTE_KEY, "price")
     return start_batches(competing, warehouse, "undercuts", update_alerts, every)
@@ -83,15 +97,23 @@ def _add_up(stations: DataFrame) -> DataFrame:
     )
 
 
-def _best_quotes(prices: DataFrame, *carried: str) -> DataFrame:
-    return prices.groupBy(*_QUOTE_KEY, *carried).agg(best_price().alias("price"))
-
-
-def _with_previous(best_quotes: DataFrame) -> DataFrame:
+def _affected_quotes(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """Each side's quotes from its earliest arrival on, every one beside the quote before it."""
     timeline = Window.partitionBy(*_SIDE_KEY).orderBy("recorded")
-    return best_quotes.withColumns(
-        {
-            "previous_recorded": F.lag("recorded").over(timeline),
-            "previous_price": F.lag("price").over(timeline),
-        }
-    ).withColumnRenamed("price", "best_price")
+    prices = arrivals.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
+    return (
+        prices.groupBy(*_QUOTE_KEY)
+        .agg(
+            best_price().alias("best_price"),
+            F.bool_or("is_new").alias("has_arrivals"),
+            F.bool_or(~F.col("is_new")).alias("was_known"),
+        )
+        .withColumns(
+            {
+                "previous_recorded": F.lag("recorded").over(timeline),
+                "previous_price": F.lag("best_price").over(timeline),
+                "is_affected": F.bool_or("has_arrivals").over(timeline),
+            }
+        )
+        .where("is_affected")
+    )

@@ -20,12 +20,19 @@ from spreadscout.streaming.batches import start_batches
 
 def hourly_bars(warehouse: Warehouse) -> KeyedTable:
     """The account's trades per item, side and hour."""
-    return KeyedTable(warehouse.table("hourly_bars"), ["type_id", "transactiontype", "hour_start"])
+    columns = """
+        type_id long, transactiontype string, hour_start timestamp_ntz, n_trades long, units long,
+        value_isk double, low_price double, high_price double, last_price double"""
+    keys = ["type_id", "transactiontype", "hour_start"]
+    return warehouse.keyed_table("hourly_bars", columns, keys)
 
 
 def trading_sessions(warehouse: Warehouse) -> KeyedTable:
     """The account's bursts of trading in each item."""
-    return KeyedTable(warehouse.table("trading_sessions"), ["type_id", "first_trade"])
+    columns = """
+        type_id long, first_trade timestamp_ntz, last_trade timestamp_ntz, n_trades long,
+        bought_units long, sold_units long"""
+    return warehouse.keyed_table("trading_sessions", columns, ["type_id", "first_trade"])
 
 
 def follow_hourly_bars(
@@ -60,8 +67,6 @@ def follow_sessions(
 
 def _within_reach(table: KeyedTable, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored sessions that were not yet over at their item's earliest arriving trade."""
-    if not table.log.exists():
-        return arrived.limit(0)
     earliest = arrived.groupBy("type_id").agg(F.min("first_trade").alias("earliest"))
     return (
         table.read(matching=earliest)

@@ -5,7 +5,8 @@ import pytest
 
 from spreadscout import Landing, Run, Warehouse, build_session
 from spreadscout.session import ROWS_PER_TASK
-from tests.support import session_conf
+from spreadscout.sources import filesystem
+from tests.support import Stopped, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,12 @@ def spark():
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run many tiny jobs, which favours a JVM that warms up quickly.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
@@ -59,3 +66,20 @@ def landing_dir(tmp_path):
 @pytest.fixture
 def run(spark, landing_dir, warehouse):
     return Run("first", Landing(spark, landing_dir), warehouse)
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """`stop_before(text)` kills a job once, as it is about to create a file with that in its path.
+
+    Table manifests and stage markers are such files, so this stops a job between any two steps.
+    """
+    create_text, armed = filesystem.create_text, []
+
+    def create_or_stop(spark, path, content):
+        if armed and armed[0] in path:
+            raise Stopped(armed.pop())
+        create_text(spark, path, content)
+
+    monkeypatch.setattr(filesystem, "create_text", create_or_stop)
+    return armed.append

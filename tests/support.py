@@ -7,6 +7,10 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 @contextmanager
 def session_conf(spark, conf):
     before = {key: spark.conf.get(key, None) for key in conf}
@@ -15,7 +19,7 @@ def session_conf(spark, conf):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
@@ -27,6 +31,11 @@ def rows_of(frame, *columns):
     return [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
 
 
+def values_of(frame, column):
+    """One column's values, sorted."""
+    return sorted(value for (value,) in rows_of(frame, column))
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order, floats being equal up to rounding."""
     actual, expected = (
