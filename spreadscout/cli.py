@@ -93,15 +93,17 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings)
     if arguments.extra_fields:
         declared = StructType.fromDDL(arguments.extra_fields)
         options["extra_fields"] = {each.name: each.dataType for each in declared}
+    if arguments.extra_attributes:
+        options["extra_attributes"] = arguments.extra_attributes
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.name} has no option for {', '.join(sorted(unknown))}")
-    landing, warehouse = Landing(spark, arguments.landing), Warehouse(spark, arguments.warehouse)
-    job(Run(arguments.run_id, landing, warehouse, settings), **options)
+    landing = Landing.existing(spark, arguments.landing)
+    job(Run(arguments.run_id, landing, Warehouse(spark, arguments.warehouse), settings), **options)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
     follow, source = STREAMS[arguments.name]
-    landing, limit = Landing(spark, arguments.landing), arguments.files_per_batch
+    landing, limit = Landing.existing(spark, arguments.landing), arguments.files_per_batch
     arriving = source(landing, limit) if callable(source) else landing.stream(source, limit)
     options = {"settings": settings} if "settings" in inspect.signature(follow).parameters else {}
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -142,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="make validate_files fail on rejects")
     run.add_argument("--features", help="module:function that turns Settings into a FeatureSet")
     run.add_argument("--extra-fields", help="more fields for load_orders, as in 'escrow double'")
+    run.add_argument("--extra-attributes", nargs="+", help="more text for stage_transactions")
 
     followers = {name: follow for name, (follow, _) in STREAMS.items()}
     stream = add_command(_stream, "keep tables current as data lands", followers)

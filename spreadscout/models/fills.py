@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.functions.times import instant, minutes_between
-from spreadscout.models.linear import LinearModel, fit_linear
+from spreadscout.models.linear import LinearModel, fit_logistic
 from spreadscout.operators.lifecycles import ORDER_KEY, item_timeline, order_timeline, sightings
 from spreadscout.operators.quotes import SNAPSHOT_KEY, hub_quotes, station_summaries
 from spreadscout.operators.skew import lookup_join
@@ -48,7 +48,7 @@ def fit(examples: DataFrame, cutoff: datetime) -> LinearModel:
     """Fit a logistic model on the examples whose outcome was known before `cutoff`."""
     known = examples.where(F.col("next_snapshot") < instant(cutoff))
     features = examples.drop(*_EXAMPLE_KEY, *_OUTCOME).columns
-    return fit_linear(known, features, F.col("filled"), "binomial")
+    return fit_logistic(known, features, F.col("filled"))
 
 
 def predict(examples: DataFrame, model: LinearModel, cutoff: datetime) -> DataFrame:

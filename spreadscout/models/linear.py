@@ -1,15 +1,21 @@
 """Linear and logistic models, fitted by Spark ML and applied as plain column expressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.models.storage import SavedModel, stable
-from spreadscout.session import cached
+from spreadscout.session import materialize
+
+# A slight ridge penalty keeps a fit defined when a feature is constant or separates the labels.
+_PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
@@ -20,26 +26,38 @@ class LinearModel(SavedModel):
     weights: dict[str, float]
 
     def predictor(self) -> Column:
-        """The weighted sum, rounded so that it does not depend on the order of earlier sums."""
+        """The intercept plus the weighted features."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())
-        return F.round(sum(terms, F.lit(self.intercept)), 9)
+        return sum(terms, F.lit(self.intercept))
+
 
+def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+    """Fit `label` in one pass. Without examples, the model predicts zero."""
+    data = materialize(examples.select(_vector(features), label.alias("label")))
+    if data.isEmpty():
+        return LinearModel(0.0, {})
+    return _from_spark(GeneralizedLinearRegression(regParam=_PENALTY).fit(data), features)
 
-def fit_linear(
-    examples: DataFrame, features: Sequence[str], label: Column, family: str
-) -> LinearModel:
-    """Fit a "gaussian" or "binomial" model. Without examples, it predicts zero.
 
-    Equal examples are counted and fitted as one with a weight, so the solver's passes are cheap
-    when the features are coarse.
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+    """Fit the log odds that `label` is true.
+
+    Equal examples are counted and fitted as one with a weight. With coarse features the examples
+    are therefore read once, and the solver's many passes run over a small table.
     """
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    distinct = examples.groupBy(*features, label.cast("double").alias("label")).count()
-    # A slight penalty keeps the fit defined when a feature is constant or separates the labels.
-    solver = GeneralizedLinearRegression(family=family, weightCol="count", regParam=1e-4, tol=1e-4)
-    with cached(distinct.select(vector.alias("features"), "label", "count")) as data:
-        if data.isEmpty():
-            return LinearModel(0.0, {})
-        fitted = solver.fit(data)
+    cases = materialize(examples.groupBy(*features, label.cast("double").alias("label")).count())
+    totals = dict(cases.groupBy("label").sum("count").collect())
+    if len(totals) < 2:
+        odds = (totals.get(1, 0) + _PENALTY) / (totals.get(0, 0) + _PENALTY)
+        return LinearModel(stable(math.log(odds)), {})
+    solver = LogisticRegression(weightCol="count", regParam=_PENALTY)
+    return _from_spark(solver.fit(cases.select(_vector(features), "label", "count")), features)
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+
+
+def _from_spark(fitted: Model, features: Sequence[str]) -> LinearModel:
     weights = dict(zip(features, map(stable, fitted.coefficients), strict=True))
     return LinearModel(stable(fitted.intercept), weights)

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadscout.models.linear import LinearModel, fit_linear
+from spreadscout.models.linear import LinearModel, fit_least_squares
 from spreadscout.operators.history import latest_captures
 
 _WEEK = 7
@@ -25,7 +25,7 @@ def fit(history: DataFrame, last_known: date, training_weeks: int = 4) -> Linear
     """Learn from the forecasts that could have been made in the weeks up to `last_known`."""
     origins = [last_known - timedelta(weeks=back) for back in range(1, training_weeks + 1)]
     examples = _weeks_after(history, origins).where(F.col("actual_volume").isNotNull())
-    return fit_linear(examples, _FEATURES, F.log1p("actual_volume") - F.col("level"), "gaussian")
+    return fit_least_squares(examples, _FEATURES, F.log1p("actual_volume") - F.col("level"))
 
 
 def forecast(history: DataFrame, model: LinearModel, last_known: date) -> DataFrame:
@@ -44,7 +44,7 @@ def _weeks_after(history: DataFrame, origins: Sequence[date]) -> DataFrame:
     """Per item, origin and day of the following week, the features known at the origin."""
     days = latest_captures(history.where(F.col("trade_date") <= max(origins) + timedelta(_WEEK)))
     age, size = F.datediff("origin", "trade_date"), F.log1p("volume")
-    level = F.round(F.avg(F.when(age >= 0, size)), 11)
+    level = F.avg(F.when(age >= 0, size))
 
     def momentum(half_life: int) -> Column:
         weight = F.when(age >= 0, F.pow(0.5, age / half_life))
@@ -56,8 +56,9 @@ def _weeks_after(history: DataFrame, origins: Sequence[date]) -> DataFrame:
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .groupBy("type_id", "origin")
         .agg(
-            level.alias("level"),
-            *(momentum(days).alias(f"momentum_{days}") for days in _HALF_LIVES),
+            # The last digits of a sum depend on its order, and must not show in the forecasts.
+            F.round(level, 11).alias("level"),
+            *(F.round(momentum(days), 6).alias(f"momentum_{days}") for days in _HALF_LIVES),
             F.array(
                 *(F.max(F.when(age == -ahead, F.col("volume"))) for ahead in range(1, _WEEK + 1))
             ).alias("week"),

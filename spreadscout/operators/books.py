@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscout.functions.times import instant, minutes_between
-from spreadscout.operators.quotes import SNAPSHOT_KEY
+from spreadscout.operators.quotes import SNAPSHOT_KEY, latest_times
 from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import lookup_join
 from spreadscout.session import rows_per_task
 
 
-def latest_times(orders: DataFrame) -> DataFrame:
-    """Each item's latest `recorded`."""
-    return orders.groupBy("type_id").agg(F.max("recorded").alias("recorded"))
-
-
 def latest_books(orders: DataFrame) -> DataFrame:
     """The rows of each item's latest snapshot.
 

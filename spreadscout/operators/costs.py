@@ -121,7 +121,10 @@ def _trades(ledger: DataFrame) -> DataFrame:
 
 
 def _compose_within_blocks(steps: DataFrame) -> DataFrame:
-    """Make each trade's `kept` and `added` stand for all its item's trades so far in its block."""
+    """Make each trade's `kept` and `added` stand for all its item's trades so far in its block.
+
+    `steps` come straight from a block scan, which leaves those trades together in one partition.
+    """
 
     # Nested, so that it is sent to the executors whole and they need not import this package.
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +147,5 @@ def _compose_within_blocks(steps: DataFrame) -> DataFrame:
             yield rows.slice(len(rows) - len(batch))
             last_row = [rows[-1:]]
 
-    in_order = steps.repartition(BLOCK, "type_id").sortWithinPartitions(
-        BLOCK, "type_id", *TRADE_ORDER
-    )
+    in_order = steps.sortWithinPartitions("type_id", BLOCK, *TRADE_ORDER)
     return in_order.mapInArrow(compose, steps.schema)

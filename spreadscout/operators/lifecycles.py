@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadscout.functions.aggregates import sum_if
-from spreadscout.operators.books import latest_times
-from spreadscout.operators.quotes import SNAPSHOT_KEY
+from spreadscout.operators.quotes import SNAPSHOT_KEY, latest_times
 from spreadscout.operators.skew import lookup_join
 
 ORDER_KEY = ("type_id", "order_id")

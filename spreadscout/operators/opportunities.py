@@ -32,7 +32,7 @@ def score_top_items(
 
     books = for_top_items(orders, top)
     if "recorded" in books.columns:
-        stations = quotes.current_stations(books)
+        stations = quotes.keep_latest(quotes.station_summaries(books))
     else:
         stations = quotes.station_summaries(books, book_key=["type_id"])
     margins = quotes.with_margins(quotes.hub_quotes(stations), settings.fees)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spreadscout.functions import pricing
 from spreadscout.functions.aggregates import sum_if
 from spreadscout.functions.sides import is_ask_at, is_bid_at, is_region_bid
+from spreadscout.operators.skew import prefilter
 from spreadscout.session import materialize
 from spreadscout.settings import Fees
 
@@ -36,6 +37,11 @@ def station_summaries(orders: DataFrame, book_key: Sequence[str] = SNAPSHOT_KEY)
     )
 
 
+def latest_times(orders: DataFrame) -> DataFrame:
+    """Each item's latest `recorded`."""
+    return orders.groupBy("type_id").agg(F.max("recorded").alias("recorded"))
+
+
 def keep_latest(summaries: DataFrame) -> DataFrame:
     """Of rows that summarise snapshots, each item's newest. For raw orders see `latest_books`."""
     age = F.rank().over(Window.partitionBy("type_id").orderBy(F.desc("recorded")))
@@ -44,7 +50,7 @@ def keep_latest(summaries: DataFrame) -> DataFrame:
 
 def current_stations(orders: DataFrame) -> DataFrame:
     """The station summaries of each item's current book."""
-    return keep_latest(station_summaries(orders))
+    return keep_latest(station_summaries(prefilter(orders, latest_times(orders))))
 
 
 def hub_quotes(stations: DataFrame, book_key: Sequence[str] = ("type_id",)) -> DataFrame:

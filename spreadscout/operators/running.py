@@ -62,6 +62,7 @@ class OrderedBlocks:
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     n_blocks: int
+    scanned: bool = False
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -106,14 +107,17 @@ class OrderedBlocks:
             f"_carry_{name}": run.aggregate(f"_total_{name}").over(self.earlier_blocks)
             for name, run in columns.items()
         }
-        in_block = Window.partitionBy(BLOCK, *self.keys).orderBy(*self.order)
+        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
         results = {}
         for name, run in columns.items():
             so_far = in_block.rowsBetween(Window.unboundedPreceding, run.last_row)
             here = run.aggregate(run.value).over(so_far)
             results[name] = run.combine(F.col(f"_carry_{name}"), here)
-        rows = self.with_carry(totals, carried).withColumns(results).drop(*carried)
-        return replace(self, rows=rows)
+        rows = self.with_carry(totals, carried)
+        if not self.scanned:
+            # One task per block. The window's own hashing would now and then give a task several.
+            rows = rows.repartitionById(self.n_blocks, BLOCK)
+        return replace(self, rows=rows.withColumns(results).drop(*carried), scanned=True)
 
 
 def with_running(

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,17 @@ def lookup_join(
     return _salted_join(facts, lookup, list(on), how, limit)
 
 
+def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the facts that match none of the `keys`, if those are few enough to be broadcast.
+
+    Otherwise all facts stay, so this only saves work and the caller must still filter them.
+    """
+    keys = materialize(keys)
+    if keys.count() > rows_per_task(facts.sparkSession):
+        return facts
+    return facts.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_piece: int
 ) -> DataFrame:

@@ -47,11 +47,9 @@ def load_orders(run: Run, extra_fields: Mapping[str, DataType] | None = None) ->
 @stage
 def stage_transactions(run: Run, extra_attributes: Sequence[str] = ("note",)) -> None:
     """Export the trades of all wallet pulls as typed CSV, with `extra_attributes` as text."""
-    feed = feeds.WALLET.with_fields(dict.fromkeys(extra_attributes, schemas.STRING))
-    with run.sound_files(feed) as files:
-        run.warehouse.export(STAGED_TRANSACTIONS).replace(
-            feeds.trade_rows(files, *extra_attributes)
-        )
+    extra = {name.lower(): schemas.STRING for name in extra_attributes}
+    with run.sound_files(feeds.WALLET.with_fields(extra)) as files:
+        run.warehouse.export(STAGED_TRANSACTIONS).replace(feeds.trade_rows(files, *extra))
 
 
 @stage

@@ -18,6 +18,13 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR = "_corrupt_record"
 _ISO_DATE_LENGTH = len("2024-01-31")
 
+# Captures the inside of a row's start tag. Comments, CDATA and instructions match without a
+# capture, so that nothing within them is taken for a row.
+_XML_ROW_TAG = (
+    r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>"
+    r"""|(row(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+))"""
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -73,28 +80,22 @@ def parse_json(body: Column, fields: Sequence[Field], under: str | None = None)
 
 
 def parse_xml(body: Column, fields: Sequence[Field]) -> Column:
-    """Like `parse_json`, for the attributes of the `result/rowset/row` elements below the root.
+    """Like `parse_json`, for the attributes of the document's `row` elements.
 
     Attribute names match in any case, and an empty attribute counts as absent.
     """
-    row = struct(**{f"_{field.source}": STRING for field in fields})
-    result = struct(rowset=ArrayType(struct(row=ArrayType(row))))
-    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _ERROR}
-    parsed = F.from_xml(body, struct(result=ArrayType(result), **{_ERROR: STRING}), options)
-    # from_xml stops at the end of the root element. If the text still parses with its last
-    # character cut off, something follows the root.
-    cut_short = F.from_xml(_without_last_character(body), struct(**{_ERROR: STRING}), options)
-    ends_at_root = cut_short[_ERROR].isNotNull()
+    schema = struct(row=ArrayType(struct(**{f"_{field.source}": STRING for field in fields})))
 
-    def children(parents: Column, name: str) -> Column:
-        return F.flatten(F.array_compact(parents[name]))
+    # A schema fixes the depth of its elements, so the rows are first lifted out of their wrappers.
+    def rows(tags: Column) -> Column:
+        flat = F.concat(F.lit("<rows><"), F.array_join(tags, "/><"), F.lit("/></rows>"))
+        parsed = F.from_xml(flat, schema, {"ignoreSurroundingSpaces": "false"})
+        return F.when(F.size(tags) > 0, parsed["row"]).otherwise(F.array())
 
-    def rows(root: Column) -> Column:
-        found = F.coalesce(children(children(root["result"], "rowset"), "row"), F.array())
-        return F.when(root.isNotNull() & root[_ERROR].isNull() & ends_at_root, found)
-
-    records = _evaluated_once(parsed, rows)
-    return _evaluated_once(records, lambda raw: _convert(raw, fields, _xml_value))
+    tags = F.array_remove(F.regexp_extract_all(body, F.lit(_XML_ROW_TAG), 1), "")
+    records = _evaluated_once(tags, rows)
+    converted = _evaluated_once(records, lambda raw: _convert(raw, fields, _xml_value))
+    return F.when(_is_one_xml_document(body), converted)
 
 
 def read_as(value: Column, data_type: DataType) -> Column:
@@ -115,13 +116,20 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _without_last_character(xml: Column) -> Column:
-    """Cut off the last character that is not white space or in a comment after the root."""
-    trimmed = F.rtrim(xml, F.lit(" \t\r\n"))
-    before_comments = F.regexp_replace(trimmed, r"\S(?:\s*<!--(?:[^-]|-[^-])*+-->)++\z", "")
-    return F.when(trimmed.endswith("-->"), before_comments).otherwise(
-        F.left(trimmed, F.length(trimmed) - 1)
-    )
+def _is_one_xml_document(body: Column) -> Column:
+    def parses(text: Column) -> Column:
+        root = F.from_xml(text, struct(**{_ERROR: STRING}), {"columnNameOfCorruptRecord": _ERROR})
+        return root.isNotNull() & root[_ERROR].isNull()
+
+    # from_xml stops at the end of the root element. If the text still parses with its last
+    # character cut off, something other than comments follows the root.
+    def ends_at_root(text: Column) -> Column:
+        before_comments = F.regexp_replace(text, r"\S(?:\s*<!--(?:[^-]|-[^-])*+-->)++\z", "")
+        before_end = F.left(text, F.length(text) - 1)
+        cut_short = F.when(text.endswith("-->"), before_comments).otherwise(before_end)
+        return parses(text) & ~parses(cut_short)
+
+    return _evaluated_once(F.trim(body, F.lit("\N{BYTE ORDER MARK} \t\r\n")), ends_at_root)
 
 
 def _json_record(fields: Sequence[Field], bare_types: Sequence[DataType]) -> StructType:
@@ -149,21 +157,24 @@ def _convert(
     raw_records: Column, fields: Sequence[Field], value_of: Callable[[Column, Field], Column]
 ) -> Column:
     def typed(raw: Column) -> Column:
-        columns, problems = [], []
+        return F.struct(
+            *(read_as(value_of(raw, each), each.data_type).alias(each.column) for each in fields)
+        )
+
+    def problem(raw: Column, record: Column) -> Column:
+        found = []
         for field in fields:
-            value = value_of(raw, field)
-            converted = read_as(value, field.data_type)
-            columns.append(converted.alias(field.column))
+            missing = record[field.column].isNull()
             if field.required:
-                problems.append(F.when(converted.isNull(), f"no readable {field.source}"))
+                found.append(F.when(missing, f"no readable {field.source}"))
             elif not field.lenient and field.data_type != STRING:
-                unreadable = value.isNotNull() & converted.isNull()
-                problems.append(F.when(unreadable, f"unreadable {field.source}"))
-        return F.struct(*columns, F.coalesce(*problems).alias("_problem"))
+                unreadable = missing & value_of(raw, field).isNotNull()
+                found.append(F.when(unreadable, f"unreadable {field.source}"))
+        return F.coalesce(*found)
 
     def verdict(records: Column) -> Column:
-        problem = F.get(F.array_compact(records["_problem"]), 0)
-        found = F.struct(records.alias("records"), problem.alias("problem"))
+        first_problem = F.get(F.array_compact(F.zip_with(raw_records, records, problem)), 0)
+        found = F.struct(records.alias("records"), first_problem.alias("problem"))
         return F.when(records.isNotNull(), found)
 
     return _evaluated_once(F.transform(raw_records, typed), verdict)

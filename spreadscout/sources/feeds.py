@@ -153,7 +153,7 @@ def screened(
 def records(sound: DataFrame) -> DataFrame:
     """One row per record, with its file's columns and its `position` in that file."""
     exploded = sound.select("*", F.posexplode("records").alias("position", "record"))
-    return exploded.select("*", "record.*").drop("records", "record", "_problem")
+    return exploded.select("*", "record.*").drop("records", "record")
 
 
 def history_rows(sound: DataFrame, *also: str) -> DataFrame:

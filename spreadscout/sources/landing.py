@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
+from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from spreadscout.sources import filesystem
 from spreadscout.sources.layouts import Layout
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_BATCH_BYTES = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 class Landing:
@@ -34,6 +36,13 @@ class Landing:
         self.spark = spark
         self.root = filesystem.absolute(spark, str(root)).rstrip("/")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """Open a landing area to load from it. A mistyped folder fails instead of looking empty."""
+        if not filesystem.exists(spark, str(root)):
+            raise FileNotFoundError(f"There is no landing area at {root}")
+        return cls(spark, root)
+
     def files(self, layout: Layout) -> DataFrame:
         """One row per landed file of a feed, packed or loose. Bodies are read only if used."""
         parts = []
@@ -141,6 +150,7 @@ def _with_size(files: DataFrame) -> DataFrame:
 
 
 def _stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options under which no file is too late, and a long backlog is taken in several batches."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_BYTES
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    options = {"maxFileAge": "36500d"}
-    return {**options, "maxFilesPerTrigger": files_per_batch} if files_per_batch else options
+    return {"maxFileAge": "36500d", **limit}

@@ -95,6 +95,7 @@ def test_wallet_pulls_are_judged_whole(run, landing_dir):
     cases = [
         (None, good),
         (None, good + "<!-- cached -->\n"),
+        (None, "\ufeff" + good),
         (None, pull_document()),
         (None, pull_document({"quantity": "", "price": None})),
         (None, '<reply><error code="17">Wallet is busy</error></reply>'),
@@ -115,9 +116,8 @@ def test_wallet_pulls_are_judged_whole(run, landing_dir):
 
 def test_a_load_quarantines_stray_paths_but_skips_other_layouts(run, landing_dir):
     stray = ["history_07.json", "history_x.json", "history_7.json.tmp", f"history_{10**18}.json"]
-    bodies = {
-        f"market_history/{name}": items_document() for name in [*stray, "history_7.json", "5/7.json"]
-    }
+    names = [*stray, "history_7.json", "5/7.json"]
+    bodies = {f"market_history/{name}": items_document() for name in names}
     files = checked(run, landing_dir, feeds.HISTORY.only(layouts.FLAT_HISTORY), bodies)
     assert dict(rows_of(files, "file_path", "reason")) == {
         "market_history/history_7.json": None,
@@ -127,16 +127,19 @@ def test_a_load_quarantines_stray_paths_but_skips_other_layouts(run, landing_dir
 
 def test_packed_and_loose_files_read_alike(run, landing_dir):
     body = items_document(history_record(volume=str(2**40), lowPrice=None))
-    packed = {"file_path": "market_history/5/8.json", "modified_at": at("31 11:30:45"), "body": body}
+    modified = at("31 11:30:45")
+    packed = {"file_path": "market_history/5/8.json", "modified_at": modified, "body": body}
     land_rows(landing_dir, "history_files", schemas.FILES, [packed])
     files = checked(run, landing_dir, feeds.HISTORY, {"market_history/history_7.json": body})
     values = (date(2024, 1, 30), None, 20, 12.5, 2**40, 5, at("31 11:30"))
     assert_same_rows(feeds.history_rows(feeds.sound_files(files)), [(7, *values), (8, *values)])
-    assert rows_of(files, "modified_at", "n_bytes") == [(at("31 11:30:45"), len(body))] * 2
+    assert rows_of(files, "modified_at", "n_bytes") == [(modified, len(body))] * 2
 
 
 def test_extra_order_fields_never_reject_a_file(run, landing_dir):
-    body = book_document(order_record(1, escrow=2.5), order_record(2, escrow="n/a"), order_record(3))
+    body = book_document(
+        order_record(1, escrow=2.5), order_record(2, escrow="n/a"), order_record(3)
+    )
     feed = feeds.ORDERS.with_fields({"escrow": schemas.DOUBLE})
     files = checked(run, landing_dir, feed, {"market_orders/pull/orders_1.json": body})
     rows = feeds.order_rows(feeds.sound_files(files), "escrow")
@@ -152,10 +155,10 @@ def test_attributes_match_in_any_case_and_keep_their_text(run, landing_dir):
 
 
 def test_item_lists_in_all_three_forms(run, landing_dir):
-    turnover = 'type_id,volume_isk,typeName\r\n1,2.5,"a, ""b""\r\nc"\r\n\r\n2,x, 5" \\ d \r\ntbd,1,e'
-    land(landing_dir, "lists/turnover/a.csv", turnover)
+    turnover = '1,2.5,"a, ""b""\r\nc"\r\n\r\n2,x, 5" \\ d \r\ntbd,1,e'
+    land(landing_dir, "lists/turnover/a.csv", f"type_id,volume_isk,typeName\r\n{turnover}")
     land(landing_dir, "lists/active/a.csv", "type_id, file_size\n3,41000\n3,\n4\n")
-    land(landing_dir, "lists/ids/a.csv", "﻿5\n 006 \n  \n-7\n")
+    land(landing_dir, "lists/ids/a.csv", "\ufeff5\n 006 \n  \n-7\n")
     land(landing_dir, "lists/catalog/a.csv", "typeID,groupID,typeName,description\n9,1,Coil,\n")
     records = lists.csv_records(run.landing.files(layouts.ITEM_LISTS), layouts.ITEM_LISTS)
     assert_same_rows(

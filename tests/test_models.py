@@ -50,7 +50,9 @@ def test_the_forecast_falls_back_on_the_average_when_history_is_short(spark):
     assert_same_rows(forecast, expected)
 
 
-def test_fill_chances_rank_and_match_the_real_fills(sample, data_root):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_fill_chances_rank_and_match_the_real_fills(spark, data_root, size):
+    sample = trial_run(spark, str(data_root / size))
     learning.predict_fills(sample)
     published = sample.warehouse.table(learning.FILL_CHANCES).read()
     outcomes = """
@@ -63,7 +65,7 @@ def test_fill_chances_rank_and_match_the_real_fills(sample, data_root):
         FROM seen a LEFT JOIN seen b
             ON a.type_id = b.type_id AND a.order_id = b.order_id AND b.step = a.step + 1
         WHERE a.order_id IS NOT NULL AND a.recorded >= '2024-01-29' AND a.recorded < a.newest"""
-    assert_same_rows(published.drop("fill_probability"), run_sql(outcomes, data_root / "sf0.01")[1])
+    assert_same_rows(published.drop("fill_probability"), run_sql(outcomes, data_root / size)[1])
 
     rated = published.toPandas()
     hits, misses = rated.filled.sum(), (~rated.filled).sum()

@@ -54,7 +54,9 @@ def test_only_varying_returns_with_enough_shared_days_correlate(spark):
 
 
 def test_groups_follow_chains_of_links(spark):
-    links = pa.table({"type_id": [7, 7, 8, 8, 9, 9, 3, 50], "leader_id": [40, 30, 20, 10, 20, 30, 40, 60]})
+    links = pa.table(
+        {"type_id": [7, 7, 8, 8, 9, 9, 3, 50], "leader_id": [40, 30, 20, 10, 20, 30, 40, 60]}
+    )
     groups = correlations.linked_groups(spark.createDataFrame(links))
     chain = [(item, 3, 8) for item in (3, 7, 8, 9, 10, 20, 30, 40)]
     assert_same_rows(groups, [*chain, (50, 50, 2), (60, 50, 2)])

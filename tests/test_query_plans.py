@@ -12,7 +12,8 @@ from tests.support import session_conf
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
     def explain(query):
-        frame = QUERIES[query](spark, str(data_root / "sf0.001")) if isinstance(query, str) else query
+        data_dir = str(data_root / "sf0.001")
+        frame = QUERIES[query](spark, data_dir) if isinstance(query, str) else query
         with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             frame.explain()
         return capsys.readouterr().out
@@ -26,8 +27,9 @@ def test_all_horizons_come_from_one_filtered_scan_and_one_shuffle(plan_of):
     assert "GreaterThanOrEqual(trade_date,2024-01-01)" in plan
 
 
-def test_hub_margins_read_the_log_once_and_none_of_its_text(plan_of):
+def test_hub_margins_read_no_text_and_shuffle_no_older_snapshot(plan_of):
     plan = plan_of("hub_margins")
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning")
     assert plan.count("FileScan") == 1
     assert ":string" not in plan
 

@@ -26,13 +26,15 @@ def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, data_di
         for level, price in zip((0.05, 0.5, 0.95), bands, strict=True):
             cheaper, not_dearer = bisect_left(prices, price), bisect_right(prices, price)
             assert cheaper < not_dearer
-            assert cheaper <= (level + 0.01) * count + 1 and not_dearer >= (level - 0.01) * count - 1
+            assert cheaper <= (level + 0.01) * count + 1
+            assert not_dearer >= (level - 0.01) * count - 1
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sql = """
-        SELECT location_id, day, count(*) FILTER (age = 0), count(DISTINCT order_id) FILTER (age = 0),
-            count(DISTINCT type_id) FILTER (age = 0), count(DISTINCT order_id)
+        SELECT location_id, day, count(*) FILTER (age = 0),
+            count(DISTINCT order_id) FILTER (age = 0), count(DISTINCT type_id) FILTER (age = 0),
+            count(DISTINCT order_id)
         FROM (
             SELECT *, day - recorded::DATE AS age
             FROM (SELECT DISTINCT location_id, recorded::DATE AS day FROM market_orders)
@@ -56,8 +58,8 @@ def test_the_busiest_books_are_all_found(spark, data_dir):
 
 
 def test_orders_without_ids_or_prices(spark):
-    rows = [ask(None, None), ask(1, 0.0, recorded=at("25 00:00")), ask(2, 0.0, recorded=at("24 23:59"))]
-    orders = orders_of(spark, rows)
+    earlier = [ask(1, 0.0, recorded=at("25 00:00")), ask(2, 0.0, recorded=at("24 23:59"))]
+    orders = orders_of(spark, [ask(None, None), *earlier])
     today = sketches.distinct_orders(orders).where("capture_date = '2024-01-31'")
     assert_same_rows(today, [(HOME, days_ago(0), 1, 0, 1, 1)])
     assert_same_rows(sketches.price_quantiles(orders), [(1, False, 2, 0, 0, 0)])
