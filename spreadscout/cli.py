@@ -20,6 +20,7 @@ from spreadscout.sources import layouts
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.warehouse import Warehouse
 from spreadscout.streaming import files, orders, trades
+from spreadscout.streaming.inputs import arriving_orders, arriving_trades
 
 JOBS = {
     job.__name__: job
@@ -37,6 +38,7 @@ JOBS = {
         loading.load_market_data,
         loading.load_history,
         loading.load_orders,
+        loading.load_side_books,
         loading.stage_transactions,
         loading.load_transactions,
         loading.sync_ledger,
@@ -67,10 +69,10 @@ STREAMS = {
     "order_files": (files.follow_order_files, layouts.ORDERS),
     "wallet_files": (files.follow_wallet_files, layouts.WALLET),
     "history_files": (files.follow_history_files, layouts.HISTORY),
-    "hub_margins": (orders.follow_hub_margins, Landing.stream_orders),
-    "undercuts": (orders.follow_undercuts, Landing.stream_orders),
-    "hourly_bars": (trades.follow_hourly_bars, Landing.stream_ledger),
-    "sessions": (trades.follow_sessions, Landing.stream_ledger),
+    "hub_margins": (orders.follow_hub_margins, arriving_orders),
+    "undercuts": (orders.follow_undercuts, arriving_orders),
+    "hourly_bars": (trades.follow_hourly_bars, arriving_trades),
+    "sessions": (trades.follow_sessions, arriving_trades),
 }
 
 

@@ -11,11 +11,13 @@ from spreadscout import schemas
 from spreadscout.functions.pricing import turnover, volume_split
 from spreadscout.operators import ledger
 from spreadscout.operators.history import DAY_KEY, DAY_VALUES, with_turnover
+from spreadscout.operators.skew import lookup_join
 from spreadscout.plans.runs import Run, side_by_side, stage
-from spreadscout.sources import feeds, layouts
+from spreadscout.sources import feeds, layouts, side_books
 
 ALL_HISTORY = "all_history"
 REJECTED_FILES = "rejected_files"
+SIDE_BOOKS = "side_books"
 STAGED_TRANSACTIONS = "transactions"
 
 
@@ -44,6 +46,15 @@ def load_orders(run: Run, extra_fields: Mapping[str, DataType] | None = None) ->
         run.warehouse.orders.append(feeds.order_rows(files, *extra_fields), run.commit)
 
 
+@stage
+def load_side_books(run: Run) -> None:
+    """Replace the table of every item's present book, built from its buy and sell files."""
+    names = run.warehouse.catalog.read().select(*schemas.CATALOG.names)
+    with run.sound_files(feeds.SIDES) as files:
+        named = lookup_join(side_books.whole_books(files), names, ["type_id"], "left")
+        run.warehouse.table(SIDE_BOOKS).replace(named.select(*side_books.BOOK_COLUMNS))
+
+
 @stage
 def stage_transactions(run: Run, extra_attributes: Sequence[str] = ("note",)) -> None:
     """Export the trades of all wallet pulls as typed CSV, with `extra_attributes` as text."""

@@ -8,32 +8,38 @@ from pyspark.sql import DataFrame
 from spreadscout.operators.books import latest_books
 from spreadscout.operators.catalog import with_names
 from spreadscout.operators.features import FeatureSet, Market, station_features
+from spreadscout.operators.skew import lookup_join
 from spreadscout.operators.watchlists import TURNOVER, listed_items
 from spreadscout.plans.loading import load_market_data
 from spreadscout.plans.runs import Run, stage
+from spreadscout.settings import Settings
 
 STATION_FEATURES = "station_features"
 CURRENT_FEATURES = "station_features_latest"
 WATCHED_FEATURES = "watchlist_features"
 
+# Not published for the whole log, where the two may come from different snapshots.
+_BEST_QUOTES = ("best_ask", "best_bid")
+
 
 @stage
 def station_job(run: Run, features: FeatureSet | None = None) -> None:
     """Load the landed files, then publish the station features."""
     load_market_data(run)
-    run.warehouse.table(STATION_FEATURES).replace(_from_whole_log(run, features))
+    _publish_from_whole_log(run, features)
 
 
 @stage
 def publish_station_features(run: Run, features: FeatureSet | None = None) -> None:
     """Replace the features table, counting the orders of every snapshot in the log."""
-    run.warehouse.table(STATION_FEATURES).replace(_from_whole_log(run, features))
+    _publish_from_whole_log(run, features)
 
 
 @stage
 def publish_current_features(run: Run, features: FeatureSet | None = None) -> None:
     """Replace the table of features and best quotes that counts only the current books."""
-    table = _build(run, latest_books(run.warehouse.orders.read()), features)
+    books = latest_books(run.warehouse.orders.read())
+    table = _build(books, run.warehouse.history.read(), run.settings, features)
     run.warehouse.table(CURRENT_FEATURES).replace(table)
 
 
@@ -42,17 +48,23 @@ def publish_watched_features(run: Run, features: FeatureSet | None = None) -> No
     """Replace the table that has the name and features of each item on the turnover list."""
     warehouse = run.warehouse
     watched = listed_items(warehouse.watchlist.read(), TURNOVER)
+    orders, history = (
+        lookup_join(table.read(), watched, ["type_id"], "left_semi")
+        for table in (warehouse.orders, warehouse.history)
+    )
+    table = _build(orders, history, run.settings, features).drop(*_BEST_QUOTES)
     named = with_names(watched, warehouse.catalog.read())
-    table = named.join(_from_whole_log(run, features), "type_id", "left")
-    warehouse.table(WATCHED_FEATURES).replace(table)
+    warehouse.table(WATCHED_FEATURES).replace(named.join(table, "type_id", "left"))
 
 
-def _from_whole_log(run: Run, features: FeatureSet | None) -> DataFrame:
-    """Without the best quotes, which here may come from different snapshots."""
-    return _build(run, run.warehouse.orders.read(), features).drop("best_ask", "best_bid")
+def _publish_from_whole_log(run: Run, features: FeatureSet | None) -> None:
+    warehouse = run.warehouse
+    table = _build(warehouse.orders.read(), warehouse.history.read(), run.settings, features)
+    warehouse.table(STATION_FEATURES).replace(table.drop(*_BEST_QUOTES))
 
 
-def _build(run: Run, orders: DataFrame, features: FeatureSet | None) -> DataFrame:
-    settings = run.settings
-    market = Market.at(orders, run.warehouse.history.read(), settings.station_id, settings.now)
+def _build(
+    orders: DataFrame, history: DataFrame, settings: Settings, features: FeatureSet | None
+) -> DataFrame:
+    market = Market.at(orders, history, settings.station_id, settings.now)
     return (features or station_features(settings.now)).build(market)

@@ -35,6 +35,13 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.orders.read()
 
 
+def load_side_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named order book of every item whose buy and sell files are both sound."""
+    run = trial_run(spark, data_dir)
+    loading.load_side_books(run)
+    return run.warehouse.table(loading.SIDE_BOOKS).read()
+
+
 def enriched_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

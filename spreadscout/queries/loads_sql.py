@@ -2,12 +2,16 @@
 
 from spreadscout.queries.common_sql import CURRENT_BOOKS, DAY_VALUES, ORDER_COLUMNS, enriched
 from spreadscout.queries.files_sql import (
+    HISTORY_FILES,
     HISTORY_RECORDS,
     IS_FLAT,
     IS_HOME_REGION,
     LIST_RECORDS,
     ORDER_FILES,
     ORDER_RECORDS,
+    SIDE_FILES,
+    SIDE_RECORDS,
+    WALLET_FILES,
 )
 from spreadscout.queries.wallet_sql import LEDGER_HIGH_WATER_APPEND
 
@@ -26,6 +30,14 @@ SELECT {ORDER_COLUMNS},
 FROM {ORDER_RECORDS} JOIN (SELECT file_path, records FROM {ORDER_FILES}) files USING (file_path)
 """
 
+LOAD_SIDE_FILES = f"""
+SELECT order_id, type_id, item_types.type_name, buy, price, volume, volume_entered, min_volume,
+    duration, order_range, issued, location_id
+FROM {SIDE_RECORDS} LEFT JOIN item_types USING (type_id)
+WHERE path_item IN (
+    SELECT path_item FROM {SIDE_FILES} WHERE reason IS NULL GROUP BY ALL HAVING count(*) = 2)
+"""
+
 LOAD_MARKET_DATA = f"""
 WITH loaded(table_name, type_id, n, price, moment) AS (
     SELECT 'history', type_id, volume, avg_price, recorded FROM ({LOAD_HISTORY_FILES})
@@ -54,6 +66,17 @@ SELECT 'region' AS layout, split_part(file_path, '/', 2)::BIGINT AS region_id, t
 FROM records WHERE NOT {IS_FLAT}
 """
 
+# The rejected files without their `detail`, which is free text.
+REJECTION_REASONS = f"""
+SELECT source_table, file_path, modified_at, coalesce(strlen(body), 0) AS n_bytes, reason
+FROM (
+    SELECT 'history_files' AS source_table, * EXCLUDE (records) FROM {HISTORY_FILES}
+    UNION ALL SELECT 'order_files', * EXCLUDE (records) FROM {ORDER_FILES}
+    UNION ALL SELECT 'side_files', * EXCLUDE (records) FROM {SIDE_FILES}
+    UNION ALL SELECT 'wallet_files', * EXCLUDE (records) FROM {WALLET_FILES})
+WHERE reason IS NOT NULL
+"""
+
 UPSERT_HISTORY = f"""
 WITH candidates AS (
     SELECT *, true AS is_stored FROM market_history

@@ -10,8 +10,12 @@ from spreadscout.queries.common_sql import (
     hubs,
     most_traded,
 )
-from spreadscout.queries.files_sql import SIDE_FILES, SIDE_RECORDS
-from spreadscout.queries.loads_sql import ENRICHED_HISTORY, LOAD_HISTORY_FILES, LOADED_ORDERS
+from spreadscout.queries.loads_sql import (
+    ENRICHED_HISTORY,
+    LOAD_HISTORY_FILES,
+    LOAD_SIDE_FILES,
+    LOADED_ORDERS,
+)
 
 
 def _station_features(orders: str, history: str) -> str:
@@ -40,14 +44,7 @@ def _without_quotes(features: str) -> str:
 
 
 def _top_books(history: str) -> str:
-    return f"""
-SELECT order_id, type_id, item_types.type_name, buy, price, volume, volume_entered, min_volume,
-    duration, order_range, issued, location_id
-FROM {SIDE_RECORDS} LEFT JOIN item_types USING (type_id)
-WHERE path_item IN (SELECT type_id FROM {most_traded(history, 30)})
-    AND path_item IN (
-        SELECT path_item FROM {SIDE_FILES} WHERE reason IS NULL GROUP BY ALL HAVING count(*) = 2)
-"""
+    return f"{LOAD_SIDE_FILES} AND path_item IN (SELECT type_id FROM {most_traded(history, 30)})"
 
 
 def _opportunities(history: str, books: str) -> str:

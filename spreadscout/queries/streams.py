@@ -7,6 +7,7 @@ from spreadscout.queries.trials import trial_run
 from spreadscout.settings import DEFAULTS, Settings
 from spreadscout.sources import layouts
 from spreadscout.streaming import files, orders, trades
+from spreadscout.streaming.inputs import arriving_orders, arriving_trades
 
 
 def stream_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def stream_hub_margins(
 ) -> DataFrame:
     """The live table of each item's trade hub and margin after fees."""
     run = trial_run(spark, data_dir, settings)
-    arriving = run.landing.stream_orders()
+    arriving = arriving_orders(run.landing)
     orders.follow_hub_margins(arriving, run.warehouse, settings).awaitTermination()
     return orders.live_hub_margins(run.warehouse).read()
 
@@ -49,7 +50,7 @@ def stream_undercut_alerts(
 ) -> DataFrame:
     """An alert for each time the home station's best ask was undercut or its best bid outbid."""
     run = trial_run(spark, data_dir, settings)
-    arriving = run.landing.stream_orders()
+    arriving = arriving_orders(run.landing)
     orders.follow_undercuts(arriving, run.warehouse, settings).awaitTermination()
     return orders.undercut_alerts(run.warehouse).read()
 
@@ -57,12 +58,12 @@ def stream_undercut_alerts(
 def stream_hourly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars of the account's trades per item and side."""
     run = trial_run(spark, data_dir)
-    trades.follow_hourly_bars(run.landing.stream_ledger(), run.warehouse).awaitTermination()
+    trades.follow_hourly_bars(arriving_trades(run.landing), run.warehouse).awaitTermination()
     return trades.hourly_bars(run.warehouse).read()
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's bursts of trading in each item."""
     run = trial_run(spark, data_dir)
-    trades.follow_sessions(run.landing.stream_ledger(), run.warehouse).awaitTermination()
+    trades.follow_sessions(arriving_trades(run.landing), run.warehouse).awaitTermination()
     return trades.trading_sessions(run.warehouse).read()

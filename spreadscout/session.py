@@ -16,6 +16,11 @@ ROWS_PER_TASK = "spark.spreadscout.rowsPerTask"
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The ledger streams remember every trade id, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -65,10 +70,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` now and keep them for the block. Spark recomputes any that it loses."""
+    """Keep `rows` for the length of the block. Spark recomputes any that an executor loses."""
     rows = rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

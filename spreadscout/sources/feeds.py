@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,15 @@ from pyspark.sql.types import DataType
 from spreadscout import schemas
 from spreadscout.functions.times import floor_minutes
 from spreadscout.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP
+from spreadscout.session import cached
 from spreadscout.sources import layouts
 from spreadscout.sources.documents import Field, parse_json, parse_xml
 from spreadscout.sources.layouts import Layout
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
 
+Parser = Callable[[Column, Sequence[Field]], Column]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,7 +29,7 @@ class Feed:
 
     layout: Layout
     fields: tuple[Field, ...]
-    parse: Callable[[Column, Sequence[Field]], Column]
+    parse: Parser
     wanted: Layout | None = None
 
     def only(self, wanted: Layout) -> Self:
@@ -85,7 +88,7 @@ def check_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Parse each file. A sound one gets its `records`; any other a `reason` and a `detail`."""
     if feed.wanted:
         files = files.where(feed.wanted.matches() | ~feed.layout.matches())
-    content = F.when(feed.layout.matches(), feed.parse(F.col("body"), feed.fields))
+    content = F.when(feed.layout.matches(), _parsed_body(feed.parse, feed.fields))
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
     parse = F.explode(F.array(content))
     parsed = F.col("parsed")
@@ -141,13 +144,10 @@ def screened(
     files: DataFrame, feed: Feed, warehouse: Warehouse, commit: Commit
 ) -> Iterator[DataFrame]:
     """Quarantine the unsound files and offer the sound ones, parsing each file only once."""
-    checked = check_files(files, feed).persist()
-    try:
+    with cached(check_files(files, feed)) as checked:
         rejects = unsound_files(checked, feed).hint("rebalance")
         warehouse.quarantine(feed.layout.name).append(rejects, commit)
         yield sound_files(checked)
-    finally:
-        checked.unpersist()
 
 
 def records(sound: DataFrame) -> DataFrame:
@@ -176,3 +176,9 @@ def newest_per_item(sound: DataFrame) -> DataFrame:
     """Each item's most recent file, ties going to the greatest path."""
     newest = F.max_by(F.struct(*sound.columns), F.struct("modified_at", "file_path"))
     return sound.groupBy("path_item").agg(newest.alias("file")).select("file.*")
+
+
+@cache
+def _parsed_body(parse: Parser, fields: tuple[Field, ...]) -> Column:
+    """Built once, since the expression is large and a stream needs it for every batch."""
+    return parse(F.col("body"), fields)

@@ -46,9 +46,9 @@ class Landing:
     def files(self, layout: Layout) -> DataFrame:
         """One row per landed file of a feed, packed or loose. Bodies are read only if used."""
         parts = []
-        if filesystem.exists(self.spark, self._packed(layout)):
-            packed = self.spark.read.schema(schemas.FILES).parquet(self._packed(layout))
-            parts.append(_with_size(packed))
+        if self.has_table(layout.name):
+            reader = self.spark.read.schema(schemas.FILES)
+            parts.append(_with_size(reader.parquet(f"{self.root}/{layout.name}.parquet")))
         if filesystem.exists(self.spark, self._folder(layout)):
             parts.append(self._loose_files(layout))
         return reduce(DataFrame.union, parts or [_with_size(no_rows(self.spark, schemas.FILES))])
@@ -58,8 +58,8 @@ class Landing:
 
         Spark reads each path once, so every capture must land under a path of its own.
         """
-        if filesystem.exists(self.spark, self._packed(layout)):
-            return _with_size(self._stream_parquet(layout.name, schemas.FILES, files_per_batch))
+        if self.has_table(layout.name):
+            return _with_size(self.stream_table(layout.name, schemas.FILES, files_per_batch))
         scan = self.spark.readStream.load(
             self._folder(layout),
             "binaryFile",
@@ -69,13 +69,17 @@ class Landing:
         )
         return self._as_files(scan)
 
-    def stream_orders(self, files_per_batch: int | None = None) -> DataFrame:
-        """Order rows that land already typed, as Parquet files in `market_orders.parquet`."""
-        return self._stream_parquet("market_orders", schemas.ORDERS, files_per_batch)
+    def has_table(self, name: str) -> bool:
+        """Whether Parquet data has landed as `<name>.parquet`."""
+        return filesystem.exists(self.spark, f"{self.root}/{name}.parquet")
 
-    def stream_ledger(self, files_per_batch: int | None = None) -> DataFrame:
-        """Ledger rows that land already typed, as Parquet files in `wallet_ledger.parquet`."""
-        return self._stream_parquet("wallet_ledger", schemas.LEDGER, files_per_batch)
+    def stream_table(
+        self, name: str, schema: StructType, files_per_batch: int | None = None
+    ) -> DataFrame:
+        """The rows of the Parquet files in `<name>.parquet`, as they land."""
+        reader = self.spark.readStream.schema(schema).options(**_stream_options(files_per_batch))
+        # Written as a pattern, the path may be a single file as well as a folder of them.
+        return reader.parquet(f"{self.root}/{{{name}}}.parquet")
 
     def write(self, documents: DataFrame) -> None:
         """Have the executors write each `body` to its `file_path`, unless that file exists.
@@ -104,19 +108,9 @@ class Landing:
 
         documents.select("file_path", "body").mapInArrow(write_files, "file_path string").count()
 
-    def _packed(self, layout: Layout) -> str:
-        return f"{self.root}/{layout.name}.parquet"
-
     def _folder(self, layout: Layout) -> str:
         return f"{self.root}/{layout.folder}"
 
-    def _stream_parquet(
-        self, name: str, schema: StructType, files_per_batch: int | None
-    ) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).options(**_stream_options(files_per_batch))
-        # Written as a pattern, the path may be a single file as well as a folder of them.
-        return reader.parquet(f"{self.root}/{{{name}}}.parquet")
-
     def _loose_files(self, layout: Layout) -> DataFrame:
         scan = self.spark.read.load(self._folder(layout), "binaryFile", recursiveFileLookup=True)
         files = self._as_files(scan)

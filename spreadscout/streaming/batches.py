@@ -1,22 +1,13 @@
 """Running a stream into warehouse tables so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
 
-# The ledger streams remember every trade id, which must not have to fit in the executors' heaps.
-_STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_batches(
     stream: DataFrame,
@@ -32,29 +23,18 @@ def start_batches(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        own_session = batch.sparkSession
+        # Otherwise a small cached batch is written as one tiny file per shuffle partition.
+        own_session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # Batch numbers restart with a new checkpoint, and the query id changes along with them.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = own_session.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, Commit(f"{name}/{query_id}", batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(stream.sparkSession, _STATE_STORE_CONF):
-        return (
-            stream.writeStream.foreachBatch(run_batch)
-            .outputMode("update")
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-            .trigger(**trigger)
-            .start()
-        )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks. A stream keeps those that it was started under."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return (
+        stream.writeStream.foreachBatch(run_batch)
+        .outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**trigger)
+        .start()
+    )

@@ -42,9 +42,8 @@ def follow_hourly_bars(
     bars = hourly_bars(warehouse)
 
     def upsert_hours(batch: DataFrame, commit: Commit) -> None:
-        # A batch has to be computed for its state to be saved, even if its write is skipped.
-        with cached(batch) as changed:
-            bars.upsert(changed, commit)
+        if not _replayed(batch, bars, commit):
+            bars.upsert(batch, commit)
 
     changes = sessions.hourly_bars(valid_trades(ledger))
     return start_batches(changes, warehouse, "hourly_bars", upsert_hours, every)
@@ -57,6 +56,8 @@ def follow_sessions(
     table = trading_sessions(warehouse)
 
     def extend_sessions(batch: DataFrame, commit: Commit) -> None:
+        if _replayed(batch, table, commit):
+            return
         with cached(sessions.bursts(batch, gap_minutes)) as arrived:
             reopened = _within_reach(table, arrived, gap_minutes)
             merged = sessions.merge_sessions(arrived.unionByName(reopened), gap_minutes)
@@ -65,6 +66,14 @@ def follow_sessions(
     return start_batches(valid_trades(ledger), warehouse, "sessions", extend_sessions, every)
 
 
+def _replayed(batch: DataFrame, table: KeyedTable, commit: Commit) -> bool:
+    """Whether the table has this batch already. It is then still computed, to save its state."""
+    replayed = table.log.version().includes(commit)
+    if replayed:
+        batch.write.format("noop").mode("append").save()
+    return replayed
+
+
 def _within_reach(table: KeyedTable, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored sessions that were not yet over at their item's earliest arriving trade."""
     earliest = arrived.groupBy("type_id").agg(F.min("first_trade").alias("earliest"))

@@ -124,6 +124,7 @@ def pull_document(*rows):
         "transactionID": 1,
         "transactionDateTime": "2024-01-30 09:15:00",
         "typeID": 1,
+        "transactionType": "buy",
         "quantity": 3,
         "price": 12.5,
     }

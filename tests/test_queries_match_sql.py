@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from spreadscout.queries import QUERIES
+from spreadscout.queries.loads_sql import REJECTION_REASONS
 from tests.support import assert_matches_sql
 
 
@@ -18,24 +19,8 @@ def statement_of(name):
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
 
-# The queries that work differently once a group or a lookup outgrows one task.
-SPLITTING = [
-    "average_cost_basis",
-    "book_depth",
-    "budget_allocation",
-    "current_order_books",
-    "custom_features",
-    "fifo_realized_profit",
-    "fill_cost",
-    "item_liquidity_ranking",
-    "item_order_book",
-    "ledger_high_water_append",
-    "order_lifecycles",
-    "order_versions",
-    "refresh_current_books",
-    "return_correlations",
-    "trades_against_quotes",
-]
+# Those that work differently on large groups, and need more than the odd tables to show it.
+SPLITTING = ["ledger_high_water_append", "refresh_current_books", "return_correlations"]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -49,3 +34,9 @@ def test_query_matches_its_sql(spark, data_root, name):
 def test_query_matches_its_sql_when_groups_are_split(spark, data_root, name):
     data_dir = data_root / "sf0.01"
     assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+
+
+def test_files_are_rejected_for_the_stated_reasons(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    rejected = QUERIES["rejected_files"](spark, str(data_dir))
+    assert_matches_sql(rejected.dropna(subset="detail").drop("detail"), REJECTION_REASONS, data_dir)

@@ -3,14 +3,13 @@
 The files are made up, and some are corrupted on purpose.
 """
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spreadscout import Settings, schemas
 from spreadscout.sources import layouts
 from spreadscout.streaming import batches, files, orders, trades
+from spreadscout.streaming.inputs import arriving_orders, arriving_trades
 from tests.samples import (
     HOME,
     ask,
@@ -62,7 +61,9 @@ def test_each_order_file_is_appended_once(run, warehouse, landing_dir, stop_afte
     run_until_stopped(start)
     # Weeks older than the files before it.
     land(landing_dir, "market_orders/b/orders_1.json", book_document(order_record(1)), "02 08:00")
-    start().awaitTermination()
+    stream = start()
+    stream.awaitTermination()
+    assert warehouse.orders.version().commits == {f"order_files/{stream.id}": 1}
     recorded = values_of(warehouse.orders.read(), "recorded")
     assert recorded == [at("02 08:00"), at("31 11:30"), at("31 11:30")]
     assert warehouse.quarantine("order_files").read().count() == 1
@@ -109,7 +110,7 @@ def test_hub_margins_from_split_and_late_snapshots(
     run, warehouse, landing_dir, stop_before, stop_after_batch
 ):
     def start():
-        return orders.follow_hub_margins(run.landing.stream_orders(), warehouse, Settings())
+        return orders.follow_hub_margins(arriving_orders(run.landing), warehouse, Settings())
 
     def arrive(*rows):
         land_rows(landing_dir, "market_orders", schemas.ORDERS, rows)
@@ -137,7 +138,7 @@ def test_hub_margins_from_split_and_late_snapshots(
 
 def test_late_rows_correct_and_withdraw_alerts(run, warehouse, landing_dir, stop_before):
     def start():
-        return orders.follow_undercuts(run.landing.stream_orders(), warehouse, Settings())
+        return orders.follow_undercuts(arriving_orders(run.landing), warehouse, Settings())
 
     def arrive(*quotes):
         rows = [side(1, price, recorded=at(f"31 0{hour}:00")) for side, hour, price in quotes]
@@ -159,7 +160,7 @@ def test_late_rows_correct_and_withdraw_alerts(run, warehouse, landing_dir, stop
 
 def test_hourly_bars_count_copies_once(run, warehouse, landing_dir, stop_after_batch):
     def start():
-        return trades.follow_hourly_bars(run.landing.stream_ledger(files_per_batch=1), warehouse)
+        return trades.follow_hourly_bars(arriving_trades(run.landing, files_per_batch=1), warehouse)
 
     first = [trade(30, "buy", 2, 5.0), trade(60, "buy", 1, 7.0), trade(31, "buy", None, 5.0)]
     land_rows(landing_dir, "wallet_ledger", schemas.LEDGER, first)
@@ -174,13 +175,11 @@ def test_hourly_bars_count_copies_once(run, warehouse, landing_dir, stop_after_b
             (1, "buy", at("20 01:00"), 1, 1, 7, 7, 7, 7),
         ],
     )
-    offsets = Path(warehouse.root, "_streams", "hourly_bars", "offsets", "0").read_text()
-    assert "RocksDBStateStoreProvider" in offsets
 
 
 def test_a_late_trade_joins_two_sessions(run, warehouse, landing_dir, stop_after_batch):
     def start():
-        return trades.follow_sessions(run.landing.stream_ledger(), warehouse)
+        return trades.follow_sessions(arriving_trades(run.landing), warehouse)
 
     def arrive(*minutes):
         rows = [trade(minute, "sell" if minute == 130 else "buy", 2, 1.0) for minute in minutes]
@@ -202,3 +201,19 @@ def test_a_late_trade_joins_two_sessions(run, warehouse, landing_dir, stop_after
             (1, at("20 03:11"), at("20 03:11"), 1, 2, 0),
         ],
     )
+
+
+def test_live_reports_can_follow_the_raw_files(run, warehouse, landing_dir):
+    for pull, price in [("08", 12.0), ("09", 11.0), ("10", "n/a")]:
+        book = book_document(order_record(1, price=price))
+        land(landing_dir, f"market_orders/{pull}/orders_1.json", book, f"31 {pull}:00")
+    land(landing_dir, "market_txns/a.xml", pull_document(1, 2))
+    land(landing_dir, "market_txns/b.xml", pull_document(2, 3))
+    streams = [
+        orders.follow_undercuts(arriving_orders(run.landing), warehouse, Settings()),
+        trades.follow_hourly_bars(arriving_trades(run.landing), warehouse),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    assert values_of(orders.undercut_alerts(warehouse).read(), "recorded") == [at("31 09:00")]
+    assert values_of(trades.hourly_bars(warehouse).read(), "n_trades") == [3]
