@@ -1,4 +1,4 @@
-"""The command line: run a batch job, follow a stream, or show a query."""
+"""The command line: run a batch job, follow a stream, or look at a query or a table."""
 
 import argparse
 import inspect
@@ -7,8 +7,9 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spreadscout.plans import documents, learning, loading, scoring, station, upkeep, watchlists
@@ -75,19 +76,31 @@ STREAMS = {
     "sessions": (trades.follow_sessions, arriving_trades),
 }
 
+LIVE_TABLES = {
+    table.__name__: table
+    for table in (
+        files.live_history,
+        files.live_volume_features,
+        orders.live_hub_margins,
+        orders.live_station_totals,
+        orders.home_quotes,
+        orders.undercut_alerts,
+        trades.hourly_bars,
+        trades.trading_sessions,
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in `argv`, or in the process's own arguments."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spreadscout").setLevel(logging.INFO)
-    given = {each.name: getattr(arguments, each.name, None) for each in fields(Settings)}
-    settings = Settings(**{**given, "fees": Fees(arguments.broker_fee, arguments.sales_tax)})
-    arguments.command(build_session(), arguments, settings)
+    arguments.command(build_session(), arguments)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    job, options = JOBS[arguments.name], {}
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job, settings, options = JOBS[arguments.name], _settings(arguments), {}
     if arguments.strict:
         options["strict"] = True
     if arguments.features:
@@ -103,23 +116,46 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, settings: Settings)
     job(Run(arguments.run_id, landing, Warehouse(spark, arguments.warehouse), settings), **options)
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follow, source = STREAMS[arguments.name]
     landing, limit = Landing.existing(spark, arguments.landing), arguments.files_per_batch
     arriving = source(landing, limit) if callable(source) else landing.stream(source, limit)
-    options = {"settings": settings} if "settings" in inspect.signature(follow).parameters else {}
     warehouse = Warehouse(spark, arguments.warehouse)
-    follow(arriving, warehouse, every=arguments.every, **options).awaitTermination()
+    _configured(follow, arguments)(arriving, warehouse, every=arguments.every).awaitTermination()
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(_configured(QUERIES[arguments.name], arguments)(spark, arguments.data), arguments)
+
+
+def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse, name = Warehouse.existing(spark, arguments.warehouse), arguments.name
+    if name in LIVE_TABLES:
+        table = LIVE_TABLES[name](warehouse)
+    elif name.startswith("exports/"):
+        table = warehouse.export(name.removeprefix("exports/"))
+    else:
+        table = warehouse.table(name)
+    _deliver(table.read(), arguments)
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace, settings: Settings) -> None:
-    query = QUERIES[arguments.name]
-    options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
-    result = query(spark, arguments.data, **options)
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(arguments.rows, truncate=False)
+        result.show(arguments.rows, truncate=80)
+
+
+def _settings(arguments: argparse.Namespace) -> Settings:
+    given = {each.name: getattr(arguments, each.name, None) for each in fields(Settings)}
+    return Settings(**{**given, "fees": Fees(arguments.broker_fee, arguments.sales_tax)})
+
+
+def _configured(function: Callable, arguments: argparse.Namespace) -> Callable:
+    """`function` with the given settings, if it depends on any."""
+    if "settings" in inspect.signature(function).parameters:
+        return partial(function, settings=_settings(arguments))
+    return function
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,8 +195,15 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add_command(_query, "show or save the result of a query", QUERIES)
     query.add_argument("--data", required=True, help="folder of tables; it is not changed")
-    query.add_argument("--output", help="new folder to save the whole result in, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    show = commands.add_parser("show", help="show or save a table of the warehouse")
+    show.set_defaults(command=_show)
+    show.add_argument("name", help="as in station_features or quarantine/order_files")
+    show.add_argument("--warehouse", required=True, help="folder of tables")
+
+    for reader in (query, show):
+        reader.add_argument("--output", help="new folder to save all rows in, as Parquet")
+        reader.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 

@@ -94,9 +94,7 @@ class FeatureSet:
         # Stacking the parts and folding them per item is an outer join of them all in one shuffle.
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         values = stacked.drop("type_id").columns
-        table = stacked.groupBy("type_id").agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in values)
-        )
+        table = stacked.groupBy("type_id").agg(*map(_only_value, values))
         for name, formula in self._formulas.items():
             table = table.withColumn(name, formula)
         return table.select("type_id", *self._names)
@@ -133,3 +131,9 @@ def _named(name: str, feature: DataFrame) -> DataFrame:
     if "type_id" not in feature.columns or len(values) != 1:
         raise ValueError(f"{name} must return type_id and one value, not {feature.columns}")
     return feature.withColumnRenamed(values[0], name)
+
+
+def _only_value(name: str) -> Column:
+    ambiguous = F.raise_error(f"{name} has several values for one item")
+    value = F.first(name, ignorenulls=True)
+    return F.when(F.count(name) > 1, ambiguous).otherwise(value).alias(name)

@@ -84,15 +84,18 @@ def spikes(
     history: DataFrame, days: int = 30, min_baseline: int = 10, factor: float = 1.5
 ) -> DataFrame:
     """The days whose price is more than `factor` away from the median of the `days` before."""
-    baseline = F.sort_array(F.collect_list("avg_price").over(days_around(-days, -1)))
-    size = F.size("baseline")
-    lower, upper = (F.get("baseline", F.shiftright(end, 1)) for end in (size - 1, size))
-    price, median = F.col("avg_price"), F.col("median_price")
+    price, median, size = F.col("avg_price"), F.col("median_price"), F.size("baseline")
+    # The median lies between the extremes, which rule out most days without any sorting.
+    possible = (price > factor * F.array_min("baseline")) | (
+        F.array_max("baseline") > factor * price
+    )
+    in_order = F.sort_array("baseline")
+    lower, upper = (F.get(in_order, (end / 2).cast("int")) for end in (size - 1, size))
     direction = F.when(price > factor * median, "up").when(median > factor * price, "down")
     return (
         with_day_number(priced_days(history))
-        .withColumn("baseline", baseline)
-        .where(size >= min_baseline)
+        .withColumn("baseline", F.collect_list("avg_price").over(days_around(-days, -1)))
+        .where((size >= min_baseline) & possible)
         .select(
             *DAY_KEY,
             "avg_price",
@@ -106,13 +109,14 @@ def spikes(
 
 def smoothed_prices(history: DataFrame, fast_span: int = 7, slow_span: int = 30) -> DataFrame:
     """Exponential moving averages of each item's prices, starting from its first."""
-    if min(fast_span, slow_span) < 2:
-        raise ValueError("A smoothing span is at least two days")
-    days = priced_days(history).select(
-        *DAY_KEY, "avg_price", (F.row_number().over(price_series()) - 1).alias("step")
+    fast_in_run, fast = _moving_average(fast_span, "fast_in_run")
+    slow_in_run, slow = _moving_average(slow_span, "slow_in_run")
+    return (
+        priced_days(history)
+        .withColumn("step", F.row_number().over(price_series()) - 1)
+        .select("*", fast_in_run, slow_in_run)
+        .select(*DAY_KEY, "avg_price", fast.alias("fast_price"), slow.alias("slow_price"))
     )
-    days = _with_moving_average(days, "fast_price", fast_span)
-    return _with_moving_average(days, "slow_price", slow_span).drop("step")
 
 
 def trends(history: DataFrame, today: date, days: int = 30, min_days: int = 5) -> DataFrame:
@@ -131,29 +135,26 @@ def trends(history: DataFrame, today: date, days: int = 30, min_days: int = 5) -
     )
 
 
-def _with_moving_average(days: DataFrame, name: str, span: int) -> DataFrame:
-    """Solve `average = gain * price + decay * previous average` with window sums.
+def _moving_average(span: int, in_run: str) -> tuple[Column, Column]:
+    """Solve `average = gain * price + decay * previous average` in two steps of windows.
 
-    Within a run of days the recurrence unrolls into a sum of prices with power weights. What each
-    finished run contributed is then folded into the value that the current run started from.
+    Within a run of days the recurrence unrolls into a sum of prices with power weights. That is
+    the first column, named `in_run`. The second adds what is left of the value that the run
+    started from, which is folded together from the finished runs.
     """
+    if span < 2:
+        raise ValueError("A smoothing span is at least two days")
     gain = 2 / (span + 1)
     decay = 1 - gain
     offset = F.col("step") % _SMOOTHING_RUN
     run = Window.partitionBy("type_id", F.col("step") - offset).orderBy("step")
     weighted = F.sum(gain * F.col("avg_price") * F.pow(decay, -offset)).over(run)
-    run_ends = F.collect_list(F.when(offset == _SMOOTHING_RUN - 1, F.col("in_run")))
-    start = F.aggregate(
-        "run_ends", "first_price", lambda value, added: value * decay**_SMOOTHING_RUN + added
-    )
+
     earlier = price_series().rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        days.withColumn("in_run", weighted * F.pow(decay, offset))
-        .withColumns(
-            {
-                "run_ends": run_ends.over(earlier),
-                "first_price": F.first("avg_price").over(price_series()),
-            }
-        )
-        .select(*days.columns, (start * F.pow(decay, offset + 1) + F.col("in_run")).alias(name))
+    start = F.aggregate(
+        F.collect_list(F.when(offset == _SMOOTHING_RUN - 1, F.col(in_run))).over(earlier),
+        F.first("avg_price").over(price_series()),
+        lambda value, run_end: value * decay**_SMOOTHING_RUN + run_end,
     )
+    average = start * F.pow(decay, offset + 1) + F.col(in_run)
+    return (weighted * F.pow(decay, offset)).alias(in_run), average

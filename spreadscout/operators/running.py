@@ -56,7 +56,10 @@ def running_min(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedBlocks:
-    """Rows grouped by `keys`, ordered by `order` and numbered by block in the `BLOCK` column."""
+    """Rows grouped by `keys`, ordered by `order` and numbered by block in the `BLOCK` column.
+
+    Once `scanned`, each block lies in a partition of its own and further scans need no shuffle.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
+# Top lists are broadcast, so their length is bounded. Full rankings are separate queries.
+MAX_TOP_N = 1000
+
 
 @dataclass(frozen=True)
 class Fees:
@@ -57,6 +60,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.now.tzinfo is not None:
             raise ValueError("now must be a UTC time without a zone")
+        if not 1 <= self.top_n <= MAX_TOP_N:
+            raise ValueError(f"top_n must be between 1 and {MAX_TOP_N}")
 
     @property
     def today(self) -> date:

@@ -42,11 +42,12 @@ class KeyedTable:
         self.log.append(changes.withColumn("_revision", revision), commit)
 
     def _current(self, matching: DataFrame | None = None) -> DataFrame:
-        changes = self.log.read()
+        version = self.log.version()
+        changes = self.log.read_version(version)
         if matching is not None:
             shared = [key for key in self.keys if key in matching.columns]
             changes = changes.join(matching, shared, "left_semi").select(*changes.columns)
-        if len(self.log.version().folders) > 1:
+        if len(version.folders) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return changes.where(~F.col("_deleted"))

@@ -9,7 +9,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import NamedTuple, Self
 
@@ -105,11 +105,15 @@ class Table:
         return bool(self.version().folders)
 
     def read(self, since: Version | None = None) -> DataFrame:
-        """The rows as they are now, or those written after `since`. Later writes don't show."""
-        version = self.version()
+        """The rows as they are now, or those appended after `since`. Later writes don't show."""
+        version, earlier = self.version(), set(since.folders if since else ())
+        folders = tuple(folder for folder in version.folders if folder not in earlier)
+        return self.read_version(replace(version, folders=folders))
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows that the table had at `version`."""
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        folders = [path for path in version.folders if since is None or path not in since.folders]
         load = partial(
             self.spark.read.load,
             format=self._format.name,
@@ -117,9 +121,9 @@ class Table:
             **self._format.read_options,
         )
         # Plain data may keep columns in its folder names, so it gets a scan that looks for them.
-        plain = [path for path in folders if path.endswith(f".{self._format.name}")]
+        plain = [path for path in version.folders if path.endswith(f".{self._format.name}")]
         scans = [load(path) for path in plain]
-        if written := [path for path in folders if path not in plain]:
+        if written := [path for path in version.folders if path not in plain]:
             scans.append(load(written, recursiveFileLookup=True))
         if not scans:
             return no_rows(self.spark, version.schema)

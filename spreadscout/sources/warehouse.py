@@ -4,13 +4,20 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from spreadscout import schemas
 from spreadscout.sources import filesystem
 from spreadscout.sources.keyed_tables import KeyedTable
 from spreadscout.sources.tables import CSV, Table
 
+_CORE_TABLES = {
+    "market_orders": schemas.ORDERS,
+    "market_history": schemas.HISTORY,
+    "wallet_ledger": schemas.LEDGER,
+    "item_types": schemas.CATALOG,
+    "watchlist": schemas.WATCHLIST,
+}
+
 
 class Warehouse:
     """The tables under `root`. A folder of plain `<table>.parquet` data is a warehouse as it is.
@@ -34,31 +41,33 @@ class Warehouse:
     @property
     def orders(self) -> Table:
         """The log of order-book snapshots."""
-        return self._core_table("market_orders", schemas.ORDERS)
+        return self.table("market_orders")
 
     @property
     def history(self) -> Table:
         """Daily prices and volumes in the home region."""
-        return self._core_table("market_history", schemas.HISTORY)
+        return self.table("market_history")
 
     @property
     def ledger(self) -> Table:
         """The account's own trades."""
-        return self._core_table("wallet_ledger", schemas.LEDGER)
+        return self.table("wallet_ledger")
 
     @property
     def catalog(self) -> Table:
         """Item ids and names."""
-        return self._core_table("item_types", schemas.CATALOG)
+        return self.table("item_types")
 
     @property
     def watchlist(self) -> Table:
         """The named item lists in force."""
-        return self._core_table("watchlist", schemas.WATCHLIST)
+        return self.table("watchlist")
 
     def table(self, name: str) -> Table:
-        """A table that a job publishes."""
-        return Table(self.spark, f"{self.root}/{name}")
+        """A core table, which is empty until it is written, or one that a job publishes."""
+        schema = _CORE_TABLES.get(name)
+        origin = self._origin.table(name) if self._origin and schema else None
+        return Table(self.spark, f"{self.root}/{name}", schema, origin=origin)
 
     def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
         """A table that a stream updates key by key. `columns` is its schema in DDL form."""
@@ -75,7 +84,3 @@ class Warehouse:
     def model(self, name: str) -> Table:
         """The parameters of a fitted model."""
         return self.table(f"models/{name}")
-
-    def _core_table(self, name: str, schema: StructType) -> Table:
-        origin = self._origin._core_table(name, schema) if self._origin else None
-        return Table(self.spark, f"{self.root}/{name}", schema, origin=origin)

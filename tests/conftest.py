@@ -21,7 +21,6 @@ def spark():
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
-            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -47,6 +47,19 @@ def test_a_query_reads_what_a_stream_loaded(spark, folders, warehouse, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "min_sell") == [(12,)]
 
 
+def test_every_kind_of_table_can_be_shown(folders, warehouse, capsys):
+    cli.main(["run", "store_enriched_history", "--run-id=a", "--region-id=77", *folders])
+    cli.main(["stream", "history_files", "--region-id=77", *folders])
+    for name in ("enriched_history", "exports/enriched_history", "live_volume_features"):
+        cli.main(["show", name, "--warehouse", warehouse.root])
+        assert "1250.0" in capsys.readouterr().out
+
+
+def test_a_mistyped_landing_folder_does_not_empty_the_history(folders, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.main(["run", "load_history", "--run-id=a", *folders, f"--landing={tmp_path}/typo"])
+
+
 @pytest.mark.parametrize("command", ["run", "stream", "query"])
 def test_help_describes_every_name(command, capsys):
     with pytest.raises(SystemExit):

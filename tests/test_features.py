@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spreadscout import FeatureSet, Fees, Settings
@@ -154,6 +155,9 @@ def test_mistakes_in_a_feature_set_are_named(market):
         FeatureSet().aggregate("n", "trades", F.count("*"))
     with pytest.raises(ValueError, match="one value"):
         FeatureSet().register("everything", lambda seen: seen.orders).build(market)
+    every_price = FeatureSet().register("price", lambda seen: seen.asks.select("type_id", "price"))
+    with pytest.raises(SparkRuntimeException, match="several values"):
+        every_price.build(market).collect()
 
 
 def test_row_rules_may_be_expressions_or_pandas(history):
