@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadscout import schemas
 from spreadscout.functions.times import instant, minutes_between
 from spreadscout.operators.quotes import SNAPSHOT_KEY, latest_times
 from spreadscout.operators.running import running_sum, with_running
@@ -72,6 +73,17 @@ def with_capture_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("capture_date", F.col("recorded").cast("date"))
 
 
+def compact(orders: DataFrame) -> DataFrame:
+    """Each distinct order row once, with its `capture_date`, partitioned for writing.
+
+    Even ranges give a quiet date one file and split a busy one. Sorting by item lets a reader of
+    single items skip most of each file.
+    """
+    layout = ["capture_date", "type_id", "recorded", "order_id", "price"]
+    distinct = with_capture_date(orders.dropDuplicates(schemas.ORDERS.names))
+    return distinct.repartitionByRange(*layout).sortWithinPartitions(*layout)
+
+
 def compaction_report(original: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per item and capture date, how many rows went into a compaction and what came out."""
     kept = F.col("kept")

@@ -6,17 +6,32 @@ from pyspark.sql import functions as F
 from spreadscout.functions.times import floor_minutes, minutes_between
 from spreadscout.operators.trades import trade_value, transaction_type, units_by_side
 
+BAR_KEY = ("type_id", "transactiontype", "hour_start")
+
 
 def hourly_bars(trades: DataFrame) -> DataFrame:
-    """Per item, side and clock hour, the totals and prices of `valid_trades`. Works on a stream."""
-    hour_start = floor_minutes("traded_at", 60).alias("hour_start")
-    return trades.groupBy("type_id", transaction_type(), hour_start).agg(
-        F.count("*").alias("n_trades"),
-        F.sum("quantity").alias("units"),
-        F.sum(trade_value()).alias("value_isk"),
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
-        F.max_by("price", F.struct("traded_at", "transactionid")).alias("last_price"),
+    """Per item, side and clock hour, the totals and prices of `valid_trades`."""
+    single_trades = trades.select(
+        "type_id",
+        transaction_type(),
+        floor_minutes("traded_at", 60).alias("hour_start"),
+        F.lit(1).alias("n_trades"),
+        F.col("quantity").alias("units"),
+        trade_value().alias("value_isk"),
+        *(F.col("price").alias(name) for name in ("low_price", "high_price", "last_price")),
+        F.struct("traded_at", "transactionid").alias("last_trade"),
+    )
+    return merge_bars(single_trades)
+
+
+def merge_bars(pieces: DataFrame) -> DataFrame:
+    """Combine bars that each cover some of the trades of an hour."""
+    return pieces.groupBy(*BAR_KEY).agg(
+        *(F.sum(name).alias(name) for name in ("n_trades", "units", "value_isk")),
+        F.min("low_price").alias("low_price"),
+        F.max("high_price").alias("high_price"),
+        F.max_by("last_price", "last_trade").alias("last_price"),
+        F.max("last_trade").alias("last_trade"),
     )
 
 

@@ -13,29 +13,28 @@ from spreadscout.operators.running import as_of_join
 from spreadscout.settings import Fees, Settings
 
 
-def valid_trades(ledger: DataFrame) -> DataFrame:
-    """Each real trade once, from a ledger table or stream: a known side, units and a price."""
-    # Holding no text lets Spark drop the copies by hashing instead of sorting.
-    return (
-        ledger.where(
-            (F.col("quantity") > 0)
-            & (F.col("price") > 0)
-            & F.col("transactiontype").isin("buy", "sell")
-        )
-        .select(
-            "transactionid",
-            F.col("typeid").alias("type_id"),
-            F.col("transactiondatetime").alias("traded_at"),
-            (F.col("transactiontype") == "buy").alias("buy"),
-            "quantity",
-            "price",
-            "clientid",
-            "stationid",
-        )
-        .dropDuplicates(["transactionid"])
+def real_trades(ledger: DataFrame) -> DataFrame:
+    """The rows of a ledger table or stream that have a known side, units and a price."""
+    side = F.col("transactiontype")
+    is_real = (F.col("quantity") > 0) & (F.col("price") > 0) & side.isin("buy", "sell")
+    # Holding no text lets Spark aggregate these rows by hashing instead of sorting.
+    return ledger.where(is_real).select(
+        "transactionid",
+        F.col("typeid").alias("type_id"),
+        F.col("transactiondatetime").alias("traded_at"),
+        (side == "buy").alias("buy"),
+        "quantity",
+        "price",
+        "clientid",
+        "stationid",
     )
 
 
+def valid_trades(ledger: DataFrame) -> DataFrame:
+    """Each of the `real_trades` once."""
+    return real_trades(ledger).dropDuplicates(["transactionid"])
+
+
 def transaction_type() -> Column:
     """A trade's side, as the ledger spells it."""
     return F.when(F.col("buy"), "buy").otherwise("sell").alias("transactiontype")

@@ -1,7 +1,5 @@
 """Keeping stored tables current and tidy: merges, compaction and derived tables."""
 
-from pyspark.sql import functions as F
-
 from spreadscout import schemas
 from spreadscout.operators import books, catalog, history, lifecycles, liquidity
 from spreadscout.plans.loading import by_date
@@ -50,9 +48,7 @@ def compact_orders(run: Run) -> None:
     log = run.warehouse.orders
     with run.sound_files(feeds.ORDERS) as files:
         rows = log.read().unionByName(feeds.order_rows(files), allowMissingColumns=True)
-        distinct = books.with_capture_date(rows.dropDuplicates(schemas.ORDERS.names))
-        # Rebalancing gives each date few files, but splits a date that is too large for one.
-        log.replace(distinct.hint("rebalance", F.col("capture_date")), folder_by=["capture_date"])
+        log.replace(books.compact(rows), folder_by=["capture_date"])
         run.warehouse.table(COMPACTION_REPORT).replace(books.compaction_report(rows, log.read()))
 
 

@@ -59,7 +59,7 @@ def stream_hourly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars of the account's trades per item and side."""
     run = trial_run(spark, data_dir)
     trades.follow_hourly_bars(arriving_trades(run.landing), run.warehouse).awaitTermination()
-    return trades.hourly_bars(run.warehouse).read()
+    return trades.hourly_bars(run.warehouse).read().drop("last_trade")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

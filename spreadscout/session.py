@@ -16,7 +16,7 @@ ROWS_PER_TASK = "spark.spreadscout.rowsPerTask"
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The ledger streams remember every trade id, which must not have to fit in the heap.
+    # The ledger streams remember every trade, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,7 +1,7 @@
 """Live hourly bars and trading sessions from a stream of ledger rows.
 
-No trade may be dropped for being late, so there is no watermark: the state store keeps the id of
-every trade, to recognise its copies.
+No trade may be dropped for being late, so there is no watermark: the state store remembers every
+trade, to recognise its copies.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadscout.functions.times import minutes_between
 from spreadscout.operators import sessions
-from spreadscout.operators.trades import valid_trades
+from spreadscout.operators.trades import real_trades
 from spreadscout.session import cached
 from spreadscout.sources.keyed_tables import KeyedTable
 from spreadscout.sources.tables import Commit
@@ -22,9 +22,9 @@ def hourly_bars(warehouse: Warehouse) -> KeyedTable:
     """The account's trades per item, side and hour."""
     columns = """
         type_id long, transactiontype string, hour_start timestamp_ntz, n_trades long, units long,
-        value_isk double, low_price double, high_price double, last_price double"""
-    keys = ["type_id", "transactiontype", "hour_start"]
-    return warehouse.keyed_table("hourly_bars", columns, keys)
+        value_isk double, low_price double, high_price double, last_price double,
+        last_trade struct<traded_at: timestamp_ntz, transactionid: long>"""
+    return warehouse.keyed_table("hourly_bars", columns, sessions.BAR_KEY)
 
 
 def trading_sessions(warehouse: Warehouse) -> KeyedTable:
@@ -42,11 +42,13 @@ def follow_hourly_bars(
     bars = hourly_bars(warehouse)
 
     def upsert_hours(batch: DataFrame, commit: Commit) -> None:
-        if not _replayed(batch, bars, commit):
-            bars.upsert(batch, commit)
+        if _replayed(batch, bars, commit):
+            return
+        with cached(sessions.hourly_bars(batch)) as arrived:
+            pieces = arrived.unionByName(bars.read(matching=arrived))
+            bars.upsert(sessions.merge_bars(pieces), commit)
 
-    changes = sessions.hourly_bars(valid_trades(ledger))
-    return start_batches(changes, warehouse, "hourly_bars", upsert_hours, every)
+    return start_batches(_first_arrivals(ledger), warehouse, "hourly_bars", upsert_hours, every)
 
 
 def follow_sessions(
@@ -63,7 +65,23 @@ def follow_sessions(
             merged = sessions.merge_sessions(arrived.unionByName(reopened), gap_minutes)
             table.upsert(merged, commit, clearing=reopened)
 
-    return start_batches(valid_trades(ledger), warehouse, "sessions", extend_sessions, every)
+    return start_batches(_first_arrivals(ledger), warehouse, "sessions", extend_sessions, every)
+
+
+def _first_arrivals(ledger: DataFrame) -> DataFrame:
+    """Each real trade once, in the batch that it first arrives in.
+
+    A stream's `dropDuplicates` would shuffle every copy of a trade to one task. An aggregate
+    combines them beforehand, and a trade is new as long as all its copies share one batch time.
+    """
+    trades = real_trades(ledger).drop("clientid", "stationid")
+    return (
+        trades.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*trades.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _replayed(batch: DataFrame, table: KeyedTable, commit: Commit) -> bool:

@@ -169,7 +169,7 @@ def test_hourly_bars_count_copies_once(run, warehouse, landing_dir, stop_after_b
     run_until_stopped(start)
     start().awaitTermination()
     assert_same_rows(
-        trades.hourly_bars(warehouse).read(),
+        trades.hourly_bars(warehouse).read().drop("last_trade"),
         [
             (1, "buy", at("20 00:00"), 2, 5, 28, 5, 6, 5),
             (1, "buy", at("20 01:00"), 1, 1, 7, 7, 7, 7),
