@@ -1,6 +1,4 @@
-"""The lists of items to follow, and the files that those items still lack."""
-
-from functools import reduce
+"""The lists of items to follow."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +7,10 @@ from spreadscout.functions.pricing import turnover
 from spreadscout.functions.times import in_last_days
 from spreadscout.operators.catalog import with_names
 from spreadscout.settings import Settings
-from spreadscout.sources import layouts
 
 TURNOVER = "turnover"
 ACTIVE = "active"
 
-# A history document this large holds most of a year of trading days.
-ACTIVE_FILE_BYTES = 40 * 1024
-
 _STATISTICS = {"sum": F.sum, "mean": F.avg}
 
 
@@ -62,54 +56,3 @@ def apply_changes(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
     others = watchlist.where(F.col("list_name") != TURNOVER).select("type_id", "list_name")
     members = changes.where(F.col("outcome") != "dropped").select("type_id", F.lit(TURNOVER))
     return others.union(members)
-
-
-def active_items(
-    history_files: DataFrame, region_id: int, min_bytes: int = ACTIVE_FILE_BYTES
-) -> DataFrame:
-    """The items whose history file is larger than `min_bytes`, whatever it holds."""
-    large = layouts.region_history(region_id).matches() & (F.col("n_bytes") > min_bytes)
-    return history_files.where(large).select(
-        layouts.path_item().alias("type_id"), F.col("n_bytes").alias("file_size")
-    )
-
-
-def missing_files(
-    watchlist: DataFrame, history_files: DataFrame, order_files: DataFrame, region_id: int
-) -> DataFrame:
-    """Each listed item and `feed` for which no file has landed. No body is read."""
-    feeds = {
-        "history": (TURNOVER, history_files, layouts.FLAT_HISTORY),
-        "orders": (TURNOVER, order_files, layouts.ORDERS),
-        "region_history": (ACTIVE, history_files, layouts.region_history(region_id)),
-    }
-    needed, landed = [], []
-    for name, (list_name, files, layout) in feeds.items():
-        feed = F.lit(name).alias("feed")
-        needed.append(watchlist.where(F.col("list_name") == list_name).select("type_id", feed))
-        landed.append(files.where(layout.matches()).select(layouts.path_item(), feed))
-    return reduce(DataFrame.union, needed).distinct().subtract(
-        reduce(DataFrame.union, landed).distinct()
-    )
-
-
-def download_batch(watchlist: DataFrame, history_files: DataFrame, size: int) -> DataFrame:
-    """The first `size` active items by id, with their history path and whether it has landed."""
-    batch = (
-        listed_items(watchlist, ACTIVE)
-        .orderBy("type_id")
-        .limit(size)
-        .agg(F.sort_array(F.collect_list("type_id")).alias("items"))
-        .select(F.posexplode("items").alias("index", "type_id"))
-        .select(
-            "type_id",
-            (F.col("index") + 1).alias("list_position"),
-            layouts.flat_history_path().alias("file_path"),
-        )
-    )
-    # Both broadcasts hold at most `size` rows.
-    landed = history_files.join(F.broadcast(batch), "file_path", "left_semi")
-    marks = landed.select("file_path", F.lit(True).alias("landed")).distinct()
-    return batch.join(F.broadcast(marks), "file_path", "left").select(
-        *batch.columns, F.col("landed").isNotNull().alias("landed")
-    )

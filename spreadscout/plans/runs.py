@@ -12,7 +12,7 @@ from typing import Concatenate, ParamSpec
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from spreadscout.settings import DEFAULTS, Settings
+from spreadscout.settings import Settings
 from spreadscout.sources import feeds, filesystem
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.tables import Commit
@@ -30,7 +30,7 @@ class Run:
     run_id: str
     landing: Landing
     warehouse: Warehouse
-    settings: Settings = DEFAULTS
+    settings: Settings
     stage_name: str = ""
 
     def __post_init__(self) -> None:

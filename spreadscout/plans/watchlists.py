@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from spreadscout.operators import watchlists
 from spreadscout.operators.liquidity import by_turnover
 from spreadscout.plans.runs import Run, stage
-from spreadscout.sources import layouts, lists
+from spreadscout.sources import downloads, layouts, lists
 
 ACTIVE_ITEMS = "active_items"
 SUPPLIED_LISTS = "supplied_lists"
@@ -27,7 +27,7 @@ def export_turnover_list(run: Run) -> None:
 @stage
 def export_active_items(run: Run) -> None:
     """Export the items with a large history file as CSV, by ascending id."""
-    items = watchlists.active_items(run.landing.files(layouts.HISTORY), run.settings.region_id)
+    items = downloads.active_items(run.landing.files(layouts.HISTORY), run.settings.region_id)
     # The sort samples its input. The shuffle before it keeps that from reading all files twice.
     run.warehouse.export(ACTIVE_ITEMS).replace(items.hint("rebalance").orderBy("type_id"))
 

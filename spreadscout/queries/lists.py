@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadscout.operators.watchlists import download_batch, missing_files
 from spreadscout.plans import watchlists
 from spreadscout.queries.trials import trial_run
 from spreadscout.settings import DEFAULTS, Settings
 from spreadscout.sources import layouts
+from spreadscout.sources.downloads import download_batch, missing_files
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.warehouse import Warehouse
 

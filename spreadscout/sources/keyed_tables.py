@@ -1,4 +1,4 @@
-"""Tables whose rows are replaced key by key, at a cost that follows the size of the change."""
+"""Tables whose rows are replaced key by key, writing only what has changed."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spreadscout.operators.skew import lookup_join
 from spreadscout.sources.tables import Commit, Table
 
 # A log is folded into a single folder whenever it has grown to this many.
@@ -44,9 +45,9 @@ class KeyedTable:
     def _current(self, matching: DataFrame | None = None) -> DataFrame:
         version = self.log.version()
         changes = self.log.read_version(version)
-        if matching is not None:
+        if matching is not None and version.folders:
             shared = [key for key in self.keys if key in matching.columns]
-            changes = changes.join(matching, shared, "left_semi").select(*changes.columns)
+            changes = lookup_join(changes, matching.select(*shared).distinct(), shared, "left_semi")
         if len(version.folders) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

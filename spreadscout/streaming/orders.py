@@ -58,7 +58,7 @@ def follow_hub_margins(
     margins, totals = live_hub_margins(warehouse), live_station_totals(warehouse)
 
     def update_items(batch: DataFrame, commit: Commit) -> None:
-        known = totals.read(matching=batch.select("type_id").distinct())
+        known = totals.read(matching=batch)
         stations = quotes.station_summaries(batch).select(*known.columns).union(known)
         with cached(quotes.keep_latest(_add_up(stations))) as current:
             hubs = quotes.hub_quotes(current, quotes.SNAPSHOT_KEY)
@@ -78,7 +78,7 @@ def follow_undercuts(
     improved = best_first("best_price") < best_first("previous_price")
 
     def update_alerts(batch: DataFrame, commit: Commit) -> None:
-        known = known_quotes.read(matching=batch.select(*_SIDE_KEY).distinct())
+        known = known_quotes.read(matching=batch.select(*_SIDE_KEY))
         with cached(_affected_quotes(batch, known)) as affected:
             alerts.upsert(affected.where(improved), commit, clearing=affected.where("was_known"))
             known_quotes.upsert(affected.where("has_arrivals"), commit)

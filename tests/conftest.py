@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from spreadscout import Landing, Run, Warehouse, build_session
+from spreadscout import Landing, Run, Settings, Warehouse, build_session
 from spreadscout.session import ROWS_PER_TASK
 from spreadscout.sources import filesystem
 from tests.support import Stopped, session_conf
@@ -64,7 +64,7 @@ def landing_dir(tmp_path):
 
 @pytest.fixture
 def run(spark, landing_dir, warehouse):
-    return Run("first", Landing(spark, landing_dir), warehouse)
+    return Run("first", Landing(spark, landing_dir), warehouse, Settings())
 
 
 @pytest.fixture

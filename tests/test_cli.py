@@ -1,5 +1,7 @@
 """The command line, on a few made-up files."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,12 @@ def test_help_describes_every_name(command, capsys):
     names = {"run": cli.JOBS, "stream": cli.STREAMS, "query": cli.QUERIES}[command]
     shown = capsys.readouterr().out
     assert all(f"  {name}\n" in shown for name in names)
+
+
+@pytest.mark.parametrize(
+    ("page", "names"),
+    [("jobs.md", [*cli.JOBS, *cli.STREAMS, *cli.LIVE_TABLES]), ("queries.md", cli.QUERIES)],
+)
+def test_the_docs_list_every_name(page, names):
+    text = (Path(__file__).parents[1] / "docs" / page).read_text()
+    assert [name for name in names if f"`{name}`" not in text] == []
