@@ -50,7 +50,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) ->
     if len(totals) < 2:
         odds = (totals.get(1, 0) + _PENALTY) / (totals.get(0, 0) + _PENALTY)
         return LinearModel(stable(math.log(odds)), {})
-    solver = LogisticRegression(weightCol="count", regParam=_PENALTY)
+    solver = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-5)
     return _from_spark(solver.fit(cases.select(_vector(features), "label", "count")), features)
 
 

@@ -10,7 +10,7 @@ from spreadscout.functions.times import instant, minutes_between
 from spreadscout.operators.quotes import SNAPSHOT_KEY, latest_times
 from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import lookup_join
-from spreadscout.session import rows_per_task
+from spreadscout.session import materialize, rows_per_task
 
 
 def latest_books(orders: DataFrame) -> DataFrame:
@@ -51,21 +51,17 @@ def replace_books(stored: DataFrame, captures: DataFrame) -> DataFrame:
     A capture has `type_id`, `recorded` and an array of `records`. It replaces the stored book only
     if it is strictly newer, and then even if it is empty.
     """
-    candidates = (
-        stored.select(*SNAPSHOT_KEY, F.lit(True).alias("is_stored"))
-        .union(captures.select(*SNAPSHOT_KEY, F.lit(False)))
-        .groupBy("type_id")
-        .agg(
-            F.max(F.when(F.col("is_stored"), F.col("recorded"))).alias("recorded"),
-            F.max("recorded").alias("newest"),
-        )
+    captured = captures.select("type_id", F.col("recorded").alias("captured"))
+    still_current = materialize(
+        latest_times(stored)
+        .join(captured, "type_id", "left")
+        .where(F.col("captured").isNull() | (F.col("captured") <= F.col("recorded")))
+        .drop("captured")
     )
-    still_current = candidates.where(F.col("recorded") == F.col("newest")).select(*SNAPSHOT_KEY)
     kept = lookup_join(stored, still_current, SNAPSHOT_KEY, "left_semi")
-    fresh = captures.join(still_current, "type_id", "left_anti").select(
-        F.inline("records"), "recorded"
-    )
-    return kept.unionByName(fresh, allowMissingColumns=True).select(*stored.columns)
+    replacing = captures.join(still_current, "type_id", "left_anti")
+    fresh = replacing.select(F.inline("records"), "recorded")
+    return kept.unionByName(fresh).select(*stored.columns)
 
 
 def with_capture_date(orders: DataFrame) -> DataFrame:

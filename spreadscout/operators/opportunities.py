@@ -56,8 +56,10 @@ def expected_profit_history(orders: DataFrame, history: DataFrame, fees: Fees) -
     snapshots = quotes.with_margins(hubs, fees).withColumn(
         "trade_date", F.col("recorded").cast("date")
     )
+    first_needed = orders.agg(F.date_sub(F.min("recorded"), PROFIT_DAYS + 1)).scalar()
+    days = liquidity.daily_totals(history.where(F.col("trade_date") >= first_needed))
     # Snapshots and trading days share one timeline per item, which spares a range join.
-    timeline = snapshots.unionByName(liquidity.daily_totals(history), allowMissingColumns=True)
+    timeline = snapshots.unionByName(days, allowMissingColumns=True)
     completed_days = liquidity.days_around(-PROFIT_DAYS - 1, -1)
     return (
         liquidity.with_day_number(timeline)

@@ -140,8 +140,9 @@ def against_quotes(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     `edge_isk` is what the trade gained over taking the opposite quote at once.
     """
     station_quote = F.struct("location_id", F.struct("best_ask", "best_bid"))
+    last_trade = ledger.agg(F.max("transactiondatetime")).scalar()
     snapshots = (
-        quotes.station_summaries(orders)
+        quotes.station_summaries(orders.where(F.col("recorded") <= last_trade))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.max("best_region_bid").alias("region_bid"),

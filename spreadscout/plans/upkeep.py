@@ -38,7 +38,8 @@ def refresh_books(run: Run) -> None:
     table = run.warehouse.table(CURRENT_BOOKS)
     stored = (table if table.exists() else run.warehouse.orders).read()
     with run.sound_files(feeds.ORDERS) as files:
-        captures = feeds.newest_per_item(files).withColumnRenamed("path_item", "type_id")
+        newest = feeds.chosen_files(files, feeds.newest_per_item(files))
+        captures = newest.withColumnRenamed("path_item", "type_id")
         table.replace(books.replace_books(stored.select(*schemas.ORDERS.names), captures))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from spreadscout import schemas
 from spreadscout.functions.times import floor_minutes
+from spreadscout.operators.skew import lookup_join
 from spreadscout.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP
 from spreadscout.session import cached
 from spreadscout.sources import layouts
@@ -173,9 +174,17 @@ def trade_rows(sound: DataFrame, *also: str) -> DataFrame:
 
 
 def newest_per_item(sound: DataFrame) -> DataFrame:
-    """Each item's most recent file, ties going to the greatest path."""
-    newest = F.max_by(F.struct(*sound.columns), F.struct("modified_at", "file_path"))
-    return sound.groupBy("path_item").agg(newest.alias("file")).select("file.*")
+    """The time and path of each item's most recent file, ties going to the greatest path."""
+    return (
+        sound.groupBy(F.col("path_item").alias("type_id"))
+        .agg(F.max(F.struct("modified_at", "file_path")).alias("file"))
+        .select("type_id", "file.*")
+    )
+
+
+def chosen_files(sound: DataFrame, choice: DataFrame) -> DataFrame:
+    """The files whose path is in `choice`. Choosing by path first keeps their records in place."""
+    return lookup_join(sound, choice.select("file_path"), ["file_path"], "left_semi")
 
 
 @cache

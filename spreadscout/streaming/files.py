@@ -11,7 +11,6 @@ from spreadscout import schemas
 from spreadscout.functions.pricing import turnover
 from spreadscout.functions.times import in_past_week
 from spreadscout.operators.ledger import not_in_ledger
-from spreadscout.session import cached
 from spreadscout.settings import Settings
 from spreadscout.sources import feeds, layouts
 from spreadscout.sources.keyed_tables import KeyedTable
@@ -75,10 +74,9 @@ def follow_history_files(
 
     def refresh_items(batch: DataFrame, commit: Commit) -> None:
         now = settings.now + timedelta(seconds=time.monotonic() - started if every else 0)
-        with (
-            feeds.screened(feeds.on_all_cores(batch), feed, warehouse, commit) as sound,
-            cached(_newer_than_stored(feeds.newest_per_item(sound), features)) as newer,
-        ):
+        with feeds.screened(feeds.on_all_cores(batch), feed, warehouse, commit) as sound:
+            choice = _newer_than_stored(feeds.newest_per_item(sound), features)
+            newer = feeds.chosen_files(sound, choice)
             items = newer.withColumnRenamed("path_item", "type_id")
             history.upsert(feeds.history_rows(newer), commit, clearing=items)
             # Written last, because it decides which files count as newer if the batch is replayed.
@@ -89,11 +87,9 @@ def follow_history_files(
 
 def _newer_than_stored(files: DataFrame, features: KeyedTable) -> DataFrame:
     age = F.struct("modified_at", "file_path")
-    stored = features.read(matching=files.select(F.col("path_item").alias("type_id"))).select(
-        F.col("type_id").alias("path_item"), age.alias("stored")
-    )
+    stored = features.read(matching=files).select("type_id", age.alias("stored"))
     newer = F.col("stored").isNull() | (age > F.col("stored"))
-    return files.join(stored, "path_item", "left").where(newer).drop("stored")
+    return files.join(stored, "type_id", "left").where(newer)
 
 
 def _volume_features(files: DataFrame, now: datetime) -> DataFrame:
