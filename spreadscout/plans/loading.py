@@ -104,9 +104,17 @@ def load_all_history(run: Run) -> None:
         run.warehouse.table(ALL_HISTORY).replace(by_date(rows))
 
 
-@stage
 def validate_files(run: Run, strict: bool = False) -> None:
     """List every unsound JSON and XML file in one quarantine table; if `strict`, fail on any."""
+    find_rejected_files(run)
+    quarantine = run.warehouse.quarantine(REJECTED_FILES)
+    if strict and (count := quarantine.read().count()):
+        raise RejectedFilesError(f"{count} files were rejected; see {quarantine.path}")
+
+
+@stage
+def find_rejected_files(run: Run) -> None:
+    """Replace the table of all feeds' unsound files."""
     rejects = [
         feeds.unsound_files(
             feeds.check_files(feeds.on_all_cores(run.landing.files(feed.layout)), feed), feed
@@ -115,8 +123,6 @@ def validate_files(run: Run, strict: bool = False) -> None:
     ]
     quarantine = run.warehouse.quarantine(REJECTED_FILES)
     quarantine.replace(reduce(DataFrame.union, rejects).hint("rebalance"))
-    if strict and (count := quarantine.read().count()):
-        raise RejectedFilesError(f"{count} files were rejected; see {quarantine.path}")
 
 
 def by_date(history: DataFrame) -> DataFrame:

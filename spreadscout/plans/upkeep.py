@@ -14,7 +14,10 @@ ORDER_VERSIONS = "order_versions"
 
 @stage
 def merge_history(run: Run) -> None:
-    """Merge the home region's history files into the history table, losing no stored day."""
+    """Merge the home region's history files into the history table, losing no stored day.
+
+    The table's `outcome` column then says what this merge did to each day.
+    """
     table = run.warehouse.history
     feed = feeds.HISTORY.only(layouts.home_history(run.settings.region_id))
     with run.sound_files(feed) as files:
@@ -25,7 +28,10 @@ def merge_history(run: Run) -> None:
 
 @stage
 def merge_catalog(run: Run) -> None:
-    """Merge the names in the supplied catalog files into the item catalog."""
+    """Merge the names in the supplied catalog files into the item catalog.
+
+    The table's `outcome` column then says what this merge did to each item.
+    """
     records = lists.csv_records(run.landing.files(layouts.CATALOGS), layouts.CATALOGS)
     run.warehouse.quarantine(layouts.CATALOGS.name).append(lists.bad_records(records), run.commit)
     table = run.warehouse.catalog

@@ -4,16 +4,15 @@ from pathlib import Path
 import pytest
 
 from spreadscout import Landing, Run, Settings, Warehouse, build_session
-from spreadscout.session import ROWS_PER_TASK
 from spreadscout.sources import filesystem
-from tests.support import Stopped, session_conf
+from tests.support import AS_IF_LARGE, Stopped, session_conf
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # The tests run many tiny jobs, which favours a JVM that warms up quickly.
@@ -37,15 +36,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many blocks, salting, no broadcasts."""
-    conf = {
-        ROWS_PER_TASK: "40",
-        "spark.sql.shuffle.partitions": "7",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
-    }
-    with session_conf(spark, conf):
+    with session_conf(spark, AS_IF_LARGE):
         yield
 
 

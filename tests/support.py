@@ -1,11 +1,24 @@
-"""Comparing results, and changing the session for one test."""
+"""Running queries, comparing results, and changing the session for a while."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from spreadscout.queries import QUERIES
+from spreadscout.session import ROWS_PER_TASK
+
+# Makes small inputs take the paths of large ones: many blocks, salting, no broadcasts.
+AS_IF_LARGE = {
+    ROWS_PER_TASK: "40",
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -47,10 +60,32 @@ def assert_same_rows(actual, expected):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    columns, rows = run_sql(sql, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(frame, rows)
+def result_of(frame):
+    return frame.columns, rows_of(frame)
+
+
+def run_selected_queries(request, spark, data_dir):
+    """For a fixture: a finished future of each query that its selected tests `name`.
+
+    Small queries spend most of their time being planned on one thread, so several run at once.
+    """
+    names = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    }
+
+    def compute(name):
+        return result_of(QUERIES[name](spark, str(data_dir)))
+
+    with ThreadPoolExecutor(5) as threads:
+        return {name: threads.submit(compute, name) for name in sorted(names)}
+
+
+def assert_matches_sql(result, sql, data_dir):
+    (columns, rows), (expected_columns, expected_rows) = result, run_sql(sql, data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 def run_sql(sql, data_dir):

@@ -131,9 +131,10 @@ def test_the_scoring_job_resumes_and_reports_items_without_a_book(
     )
 
 
-def test_strict_validation_fails_after_quarantining(run, warehouse, landing_dir):
+def test_strict_validation_fails_even_after_a_lenient_one(run, warehouse, landing_dir):
     land(landing_dir, "market_sides/buy/1.json", "é")
     land(landing_dir, "market_txns/a.xml", pull_document(1))
+    loading.validate_files(run)
     with pytest.raises(loading.RejectedFilesError, match="1 files"):
         loading.validate_files(run, strict=True)
     rejects = warehouse.quarantine(loading.REJECTED_FILES).read()

@@ -67,6 +67,17 @@ def test_running_aggregates_carry_across_blocks(table, groups):
     assert_same_rows(result, expected)
 
 
+def test_blocks_stay_the_same_when_the_executors_lose_their_data(spark, table):
+    blocks = OrderedBlocks.split(table, ["key"], ["step"]).with_running(total=running_sum("value"))
+    before = rows_of(blocks.rows)
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in context.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_same_rows(blocks.rows, before)
+
+
 def test_a_whole_table_is_ranked(spark):
     ranked = with_running(spark.range(300), [], [F.desc("id")], place=running_count())
     assert_same_rows(ranked, [(number, 300 - number) for number in range(300)])

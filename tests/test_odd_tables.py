@@ -6,9 +6,8 @@ from datetime import timedelta
 import pytest
 
 from spreadscout import Settings, schemas
-from spreadscout.queries import QUERIES
 from tests.samples import HOME, at, day, days_ago, land_rows, order, trade
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, run_selected_queries, session_conf
 from tests.test_queries_match_sql import STATEMENTS
 
 ON_STORED_TABLES = [name for name, sql in STATEMENTS.items() if "_files" not in sql]
@@ -82,7 +81,12 @@ def odd_dir(tmp_path_factory):
     return folder
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir):
+    with session_conf(spark, AS_IF_LARGE):
+        return run_selected_queries(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", ON_STORED_TABLES)
-def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), STATEMENTS[name], odd_dir)
+def test_query_matches_its_sql_on_odd_tables(outcomes, odd_dir, name):
+    assert_matches_sql(outcomes[name].result(), STATEMENTS[name], odd_dir)

@@ -7,7 +7,13 @@ import pytest
 
 from spreadscout.queries import QUERIES
 from spreadscout.queries.loads_sql import REJECTION_REASONS
-from tests.support import assert_matches_sql
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    result_of,
+    run_selected_queries,
+    session_conf,
+)
 
 
 def statement_of(name):
@@ -19,24 +25,55 @@ def statement_of(name):
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
 
-# Those that work differently on large groups, and need more than the odd tables to show it.
-SPLITTING = ["ledger_high_water_append", "refresh_current_books", "return_correlations"]
+# The queries that work differently once a group or a lookup outgrows one task.
+SPLITTING = [
+    "average_cost_basis",
+    "book_depth",
+    "budget_allocation",
+    "current_order_books",
+    "custom_features",
+    "fifo_realized_profit",
+    "fill_cost",
+    "item_liquidity_ranking",
+    "item_order_book",
+    "ledger_high_water_append",
+    "load_side_files",
+    "order_lifecycles",
+    "order_versions",
+    "refresh_current_books",
+    "return_correlations",
+    "stream_history_refresh",
+    "trades_against_quotes",
+    "watchlist_features",
+]
+
+
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def split_outcomes(request, spark, data_dir):
+    with session_conf(spark, AS_IF_LARGE):
+        return run_selected_queries(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(outcomes, data_dir, name):
+    assert_matches_sql(outcomes[name].result(), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SPLITTING)
-def test_query_matches_its_sql_when_groups_are_split(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql_when_groups_are_split(split_outcomes, data_dir, name):
+    assert_matches_sql(split_outcomes[name].result(), STATEMENTS[name], data_dir)
 
 
-def test_files_are_rejected_for_the_stated_reasons(spark, data_root):
-    data_dir = data_root / "sf0.01"
-    rejected = QUERIES["rejected_files"](spark, str(data_dir))
-    assert_matches_sql(rejected.dropna(subset="detail").drop("detail"), REJECTION_REASONS, data_dir)
+def test_files_are_rejected_for_the_stated_reasons(spark, data_dir):
+    explained = QUERIES["rejected_files"](spark, str(data_dir)).dropna(subset="detail")
+    assert_matches_sql(result_of(explained.drop("detail")), REJECTION_REASONS, data_dir)

@@ -1,5 +1,7 @@
 """Properties of the physical plans that the queries rely on to scale."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from spreadscout import Landing
@@ -60,3 +62,9 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     }
     with session_conf(spark, conf):
         assert shared_folder(spark) == str(tmp_path)
+
+
+def test_a_cluster_is_never_given_a_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
