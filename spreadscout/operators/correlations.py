@@ -4,7 +4,7 @@ Items are compared with the few most traded ones, the leaders, so the work grows
 of items and not with its square.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 import numpy as np
@@ -37,60 +37,15 @@ def return_correlations(
     multiplies its items' returns by it, so no row is made for a pair and date.
     """
     leaders = most_traded(history, today, leader_days, n_leaders).dropna(subset="volume_isk")
-    observed = _daily_returns(for_top_items(history, leaders)).toArrow()
-    leader_ids, columns = np.unique(observed["type_id"].to_numpy(), return_inverse=True)
-    dates, rows = np.unique(observed["day"].to_numpy(), return_inverse=True)
-    matrices = np.zeros((2, len(dates), len(leader_ids)))
-    matrices[0, rows, columns] = observed["value"].to_numpy()
-    matrices[1, rows, columns] = 1
-    shared = history.sparkSession.sparkContext.broadcast(matrices)
-
-    # Nested, so that it is sent to the executors whole and they need not import this package.
-    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        y, has_y = shared.value
-        chunks = (
-            whole.slice(start, _ITEMS_PER_MATRIX)
-            for whole in batches
-            for start in range(0, len(whole), _ITEMS_PER_MATRIX)
-        )
-        for batch in chunks:
-            item_ids = batch["type_id"].to_numpy()
-            owners = batch["returns"].value_parent_indices().to_numpy()
-            days, values = (part.to_numpy() for part in batch["returns"].flatten().flatten())
-            usable = np.isin(days, dates)
-            cells = owners[usable], np.searchsorted(dates, days[usable])
-            x, has_x = np.zeros((2, len(item_ids), len(dates)))
-            x[cells], has_x[cells] = values[usable], 1
-
-            n = has_x @ has_y
-            sum_x, sum_y = x @ has_y, has_x @ y
-            square_x, square_y = n * (x**2 @ has_y), n * (has_x @ y**2)
-            spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
-            with np.errstate(divide="ignore", invalid="ignore"):
-                correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-            item, leader = np.nonzero(
-                (n >= min_days)
-                & (correlation >= min_correlation)
-                & (spread_x > _NOISE * square_x)
-                & (spread_y > _NOISE * square_y)
-                & (item_ids[:, None] != leader_ids)
-            )
-            yield pa.record_batch(
-                {
-                    "type_id": item_ids[item],
-                    "leader_id": leader_ids[leader],
-                    "n_days": n[item, leader].astype(np.int64),
-                    "correlation": np.minimum(correlation[item, leader], 1),
-                }
-            )
-
-    series = (
+    leader_returns = _daily_returns(for_top_items(history, leaders))
+    return (
         _daily_returns(history)
         .groupBy("type_id")
         .agg(F.collect_list(F.struct("day", "value")).alias("returns"))
-    )
-    return series.mapInArrow(
-        correlate, "type_id long, leader_id long, n_days long, correlation double"
+        .mapInArrow(
+            _correlator(leader_returns, min_days, min_correlation),
+            "type_id long, leader_id long, n_days long, correlation double",
+        )
     )
 
 
@@ -105,6 +60,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         .groupBy("type_id")
         .agg(F.min("leader_id").alias("anchor"), F.collect_set("leader_id").alias("leaders"))
     )
+    # At most one row per pair of leaders.
     bridges = items.select("anchor", F.explode("leaders")).distinct().collect()
     components = _components(bridges)
     labels = links.sparkSession.createDataFrame(
@@ -132,6 +88,60 @@ def _daily_returns(history: DataFrame) -> DataFrame:
     )
 
 
+def _as_matrices(leader_returns: DataFrame) -> tuple[np.ndarray, ...]:
+    """The leaders, their dates, and per date and leader the return and whether there is one."""
+    observed = leader_returns.toArrow()
+    leaders, columns = np.unique(observed["type_id"].to_numpy(), return_inverse=True)
+    dates, rows = np.unique(observed["day"].to_numpy(), return_inverse=True)
+    values, present = np.zeros((2, len(dates), len(leaders)))
+    values[rows, columns], present[rows, columns] = observed["value"].to_numpy(), 1
+    return leaders, dates, values, present
+
+
+def _correlator(
+    leader_returns: DataFrame, min_days: int, min_correlation: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of items' `returns` to their links with the leaders."""
+    shared = leader_returns.sparkSession.sparkContext.broadcast(_as_matrices(leader_returns))
+
+    # Nested, so that they are sent to the executors whole, which need not import this package.
+    def links(items: pa.RecordBatch) -> pa.RecordBatch:
+        leader_ids, dates, y, has_y = shared.value
+        item_ids = items["type_id"].to_numpy()
+        owners = items["returns"].value_parent_indices().to_numpy()
+        days, values = (part.to_numpy() for part in items["returns"].flatten().flatten())
+        usable = np.isin(days, dates)
+        cells = owners[usable], np.searchsorted(dates, days[usable])
+        x, has_x = np.zeros((2, len(item_ids), len(dates)))
+        x[cells], has_x[cells] = values[usable], 1
+
+        # Each product is one of Pearson's sums, for every pair over the dates that it shares.
+        n = has_x @ has_y
+        sum_x, sum_y = x @ has_y, has_x @ y
+        square_x, square_y = n * (x**2 @ has_y), n * (has_x @ y**2)
+        spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        varies = (spread_x > _NOISE * square_x) & (spread_y > _NOISE * square_y)
+        strong = varies & (n >= min_days) & (correlation >= min_correlation)
+        item, leader = np.nonzero(strong & (item_ids[:, None] != leader_ids))
+        return pa.record_batch(
+            {
+                "type_id": item_ids[item],
+                "leader_id": leader_ids[leader],
+                "n_days": n[item, leader].astype(np.int64),
+                "correlation": np.minimum(correlation[item, leader], 1),
+            }
+        )
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ITEMS_PER_MATRIX):
+                yield links(batch.slice(start, _ITEMS_PER_MATRIX))
+
+    return correlate
+
+
 def _components(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Each node of a small graph, mapped to the lowest node that it is connected to."""
     reach: dict[int, frozenset[int]] = {}

@@ -10,9 +10,9 @@ from spreadscout.queries.common_sql import (
 
 _RETURNS = f"""(
     WITH days AS {PRICED_DAYS}
-    SELECT days.type_id, days.trade_date, ln(days.avg_price / eve.avg_price) AS change
-    FROM days JOIN days eve
-        ON eve.type_id = days.type_id AND eve.trade_date = days.trade_date - 1)"""
+    SELECT days.type_id, days.trade_date, ln(days.avg_price / day_before.avg_price) AS change
+    FROM days JOIN days day_before
+        ON day_before.type_id = days.type_id AND day_before.trade_date = days.trade_date - 1)"""
 
 HISTORY_QUALITY_REPORT = """
 SELECT type_id, count(*) AS n_rows, count(DISTINCT trade_date) AS n_days,
@@ -70,9 +70,9 @@ WITH lists AS (
     FROM (SELECT DISTINCT trade_date AS list_date FROM market_history)
     JOIN market_history ON trade_date BETWEEN list_date - 14 AND list_date
     GROUP BY list_date, type_id QUALIFY item_rank <= 100)
-SELECT lists.*, eve.item_rank AS previous_rank
-FROM lists LEFT JOIN lists eve
-    ON eve.type_id = lists.type_id AND eve.list_date = lists.list_date - 1
+SELECT lists.*, day_before.item_rank AS previous_rank
+FROM lists LEFT JOIN lists day_before
+    ON day_before.type_id = lists.type_id AND day_before.list_date = lists.list_date - 1
 """
 
 WEEKLY_PRICE_BARS = f"""

@@ -32,7 +32,8 @@ def test_smoothing_stays_accurate_over_ten_years(spark):
         assert found == pytest.approx(expected, rel=1e-11)
 
 
-def test_only_varying_returns_with_enough_shared_days_correlate(spark):
+def test_only_varying_returns_with_enough_shared_days_correlate(spark, monkeypatch):
+    monkeypatch.setattr(correlations, "_ITEMS_PER_MATRIX", 1)
     chance = random.Random(6)
     moves = [chance.gauss(0, 0.05) for _ in range(25)]
     echoes = [move + chance.gauss(0, 0.01) for move in moves]
