@@ -73,7 +73,8 @@ class OrderedBlocks:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
         # Range bounds come from a sample, so each further evaluation would cut other blocks.
         fixed = materialize(ranged)
-        return cls(fixed, tuple(keys), tuple(order), max(fixed.rdd.getNumPartitions(), 1))
+        last_row = fixed.select(BLOCK).tail(1)
+        return cls(fixed, tuple(keys), tuple(order), last_row[0][0] + 1 if last_row else 1)
 
     @property
     def earlier_blocks(self) -> WindowSpec:

@@ -4,52 +4,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from spreadscout.session import materialize, rows_per_task
+from spreadscout.session import materialize, rows_per_task, shuffle_partitions
 
-# Any key beyond this many of the largest holds less than a ten-thousandth of the rows.
-_MAX_SALTED_KEYS = 10_000
+# A broadcast may hold as many bytes as `rows_per_task` rows of this size.
+_NARROW_ROW_BYTES = 32
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sized_by: str | None = None,
 ) -> DataFrame:
     """Join many `facts` to a narrow `lookup` that has one row per key.
 
-    The lookup is computed and counted first. A small one is broadcast, so that the facts are not
+    The lookup is computed and measured first. A small one is broadcast, so that the facts are not
     shuffled at all; left to adaptive execution, that would be found out only after their shuffle.
-    A large one is joined by shuffle, with the hot keys spread over many tasks.
+    A large one is joined by `salted_join`. `sized_by` names a column of the lookup that says about
+    how many facts have each key, which saves counting them. It is left out of the result.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup join keeps or drops facts, so it cannot be {how!r}")
+    _check_kind(how)
     lookup = materialize(lookup)
-    limit = rows_per_task(facts.sparkSession)
-    if lookup.count() <= limit:
+    sizes = lookup.select(*on, F.col(sized_by).alias("count")) if sized_by else None
+    lookup = lookup.drop(sized_by) if sized_by else lookup
+    if _size_in_bytes(lookup) <= rows_per_task(facts.sparkSession) * _NARROW_ROW_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, list(on), how, limit)
+    return salted_join(facts, lookup, on, how, sizes)
 
 
-def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the facts that match none of the `keys`, if those are few enough to be broadcast.
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join by shuffle, spreading each hot key over as many tasks as its facts would fill.
 
-    Otherwise all facts stay, so this only saves work and the caller must still filter them.
+    A key is hot if it holds more than one shuffle partition's share of the facts. There are fewer
+    such keys than partitions, so their list is safe to broadcast. `sizes` has the keys and the
+    `count` of their facts. Without it the facts are computed once more, to count them.
     """
-    keys = materialize(keys)
-    if keys.count() > rows_per_task(facts.sparkSession):
-        return facts
-    return facts.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_piece: int
-) -> DataFrame:
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *on)
-        .limit(_MAX_SALTED_KEYS)
-    )
+    _check_kind(how)
+    on = list(on)
+    sizes = facts.groupBy(*on).count() if sizes is None else sizes
+    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
+    tasks_filled = F.ceil(share * shuffle_partitions(facts.sparkSession))
+    hot_keys = sizes.select(*on, tasks_filled.alias("_pieces")).where(F.col("_pieces") > 1)
+    hot_keys = F.broadcast(materialize(hot_keys))
     pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition also spreads identical rows, and a retried task salts alike.
     salted = facts.join(hot_keys, on, "left").withColumn("_salt", F.spark_partition_id() % pieces)
@@ -57,3 +63,19 @@ def _salted_join(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     return salted.drop("_pieces").join(copies.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
+
+
+def _check_kind(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup join keeps or drops facts, so it cannot be {how!r}")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes for each value, plus the text of those that have no fixed width."""
+    texts = [
+        F.zeroifnull(F.octet_length(rows[column.name].cast("string")))
+        for column in rows.schema
+        if isinstance(column.dataType, _VARIABLE_WIDTH)
+    ]
+    row_bytes = sum(texts, F.lit(8 * len(rows.columns)).cast("long"))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

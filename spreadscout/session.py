@@ -41,6 +41,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows, before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and none owns."""
     context = spark.sparkContext

@@ -1,6 +1,8 @@
 """Small files and folder listings, on whichever file system the cluster reads its data from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,3 +46,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below `parent`, which is removed with its content when the block ends."""
+    path = f"{parent.rstrip('/')}/spreadscout-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    if files.exists(location) or not files.mkdirs(location):
+        raise FileExistsError(path)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
