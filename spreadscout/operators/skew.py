@@ -19,6 +19,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     sized_by: str | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Join many `facts` to a narrow `lookup` that has one row per key.
 
@@ -26,12 +27,15 @@ def lookup_join(
     shuffled at all; left to adaptive execution, that would be found out only after their shuffle.
     A large one is joined by `salted_join`. `sized_by` names a column of the lookup that says about
     how many facts have each key, which saves counting them. It is left out of the result.
+    With `most_rows`, the caller vouches for the lookup's length, which may save measuring it.
     """
     _check_kind(how)
-    lookup = materialize(lookup)
+    limit = rows_per_task(facts.sparkSession)
+    is_small = most_rows is not None and most_rows <= limit
+    lookup = lookup if is_small else materialize(lookup)
     sizes = lookup.select(*on, F.col(sized_by).alias("count")) if sized_by else None
     lookup = lookup.drop(sized_by) if sized_by else lookup
-    if _size_in_bytes(lookup) <= rows_per_task(facts.sparkSession) * _NARROW_ROW_BYTES:
+    if is_small or _size_in_bytes(lookup) <= limit * _NARROW_ROW_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, sizes)
 
@@ -47,15 +51,16 @@ def salted_join(
 
     A key is hot if it holds more than one shuffle partition's share of the facts. There are fewer
     such keys than partitions, so their list is safe to broadcast. `sizes` has the keys and the
-    `count` of their facts. Without it the facts are computed once more, to count them.
+    `count` of their facts. Without it the facts are counted, so they should be cheap to reread.
     """
     _check_kind(how)
     on = list(on)
+    total = facts.agg(F.count("*")) if sizes is None else sizes.agg(F.sum("count"))
     sizes = facts.groupBy(*on).count() if sizes is None else sizes
-    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
+    share = F.try_divide("count", total.scalar())
     tasks_filled = F.ceil(share * shuffle_partitions(facts.sparkSession))
     hot_keys = sizes.select(*on, tasks_filled.alias("_pieces")).where(F.col("_pieces") > 1)
-    hot_keys = F.broadcast(materialize(hot_keys))
+    hot_keys = F.broadcast(materialize(hot_keys.repartition(1)))
     pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition also spreads identical rows, and a retried task salts alike.
     salted = facts.join(hot_keys, on, "left").withColumn("_salt", F.spark_partition_id() % pieces)
@@ -65,6 +70,11 @@ def salted_join(
     return salted.drop("_pieces").join(copies.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Narrow `rows` whose number is known not to exceed `most_rows`, broadcast if that is few."""
+    return F.broadcast(rows) if most_rows <= rows_per_task(rows.sparkSession) else rows
+
+
 def _check_kind(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops facts, so it cannot be {how!r}")
