@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 # Texts are handled in slices of about this size, which keeps the working arrays small.
 SLICE_BYTES = 1 << 19
 # The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -64,12 +64,36 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, SLICE_BYTES)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space, end to end, and the number of the text of each."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     words = pieces.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word).dictionary_encode(), owners_of(list_lengths(pieces))[is_word]
+    return words.filter(is_word), owners_of(list_lengths(pieces))[is_word]
+
+
+def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts, and how many each has."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there as a number. Zeros follow the last byte."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some texts that are not empty."""
+    data, sizes = end_to_end(words)
+    n_parts = (sizes + 7) >> 3
+    left = np.repeat(sizes, n_parts) - 8 * ranges(0, n_parts)
+    parts = eight_bytes_at(data)[np.repeat(np.cumsum(sizes), n_parts) - left]
+    # The shift drops the bytes beyond a word's end.
+    parts <<= (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    return np.add.reduceat(combine_hashes(parts, left.view(np.uint64)), bounds_of(n_parts)[:-1])
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
@@ -84,7 +108,7 @@ def nest(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit values."""
-    mixed = first + _GOLDEN
+    mixed = first + GOLDEN
     mixed ^= mixed >> np.uint64(30)
     mixed *= _MIX_1
     mixed ^= mixed >> np.uint64(27)

@@ -21,7 +21,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -276,11 +275,9 @@ def _join_tiles(
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, ascending, and whose text each is."""
     words, owners = arrays.split_words(pc.ascii_lower(texts))
-    vocabulary = words.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
     # Blanks after each text fill up the one shingle of a short text.
     padded = np.zeros(len(words) + width * len(texts), dtype=np.uint64)
-    padded[np.arange(len(words)) + width * owners] = hashes[words.indices.to_numpy()]
+    padded[np.arange(len(words)) + width * owners] = arrays.hash_words(words)
     shingles = padded
     for ahead in range(1, width):
         shingles = arrays.combine_hashes(shingles[:-1], padded[ahead:])

@@ -130,8 +130,7 @@ def _common_prefixes(left: np.ndarray, right: np.ndarray, ranks: list[np.ndarray
 
 def _measure(texts: pa.Array, rules: Rules) -> dict[str, np.ndarray]:
     words, owners = arrays.split_words(texts)
-    numbers = words.indices.to_numpy()
-    chars = pc.utf8_length(words.dictionary).to_numpy()[numbers]
+    numbers, chars = words.dictionary_encode().indices.to_numpy(), pc.utf8_length(words).to_numpy()
     lengths = repeat_lengths(numbers, owners)
     # A repeat is maximal unless it is the tail of one that starts a word earlier.
     is_maximal = lengths >= np.append(0, lengths[:-1])
