@@ -4,7 +4,7 @@ A *window* is `length` consecutive bytes of a text. No machine can hold a suffix
 corpus, so the windows are dealt into small buckets in such a way that equal windows always meet,
 and each bucket gets a suffix array of its own (see `lyndon`):
 
-1. A window's *core* is its substring of about a third of its length with the smallest hash.
+1. A window's *core* is the third of it whose first bytes have the lowest hash.
    Consecutive windows mostly share their core, and travel together as one *piece* of text.
 2. A piece whose core occurs once in the corpus holds no repeat, and stays where it is.
 3. The other pieces go to the bucket of their core, equal pieces combined on the way. Equal windows
@@ -173,7 +173,7 @@ def _all_windows(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _originals_in(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Sort each bucket's suffixes, and keep the earliest of every run that shares a window."""
-    data, sizes = _end_to_end(pieces["data"])
+    data, sizes = arrays.end_to_end(pieces["data"])
     first_pieces, _ = arrays.runs(pieces["bucket"].to_numpy())
     suffixes = lyndon.suffix_arrays(data, np.add.reduceat(sizes, first_pieces))
     piece, within = arrays.owners_of(sizes), arrays.ranges(0, sizes)
@@ -190,46 +190,45 @@ def _originals_in(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _core_length(length: int) -> int:
-    """The largest power of two within a third of a window, but at least one machine word."""
-    return max(1 << ((length // 3).bit_length() - 1), 8)
-
-
-def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the texts, and how many each has."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+    """The whole machine words within a third of a window, but at least one."""
+    return 8 * max(length // 24, 1)
 
 
 def _pieces_of(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     """Per piece: its `text`, its `start` there, `n_windows`, and its `core`'s place and `hash`."""
-    data, sizes = _end_to_end(texts)
-    data = np.append(data, np.zeros(length, np.uint8))
-    hashes, span = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy(), 8
-    if _core_length(length) == span:
-        hashes = arrays.combine_hashes(hashes, hashes)
-    while span < _core_length(length):
-        hashes, span = arrays.combine_hashes(hashes[:-span], hashes[span:]), 2 * span
-    # With its place in the low half, the smallest hash of a window is also the leftmost.
-    smallest, reach = hashes.view(np.int64) >> 32 << 32 | np.arange(len(hashes)), 1
-    while step := min(reach, length - span + 1 - reach):
-        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    data, sizes = arrays.end_to_end(texts)
+    words = arrays.eight_bytes_at(data)
+    cores = _core_places(words, length - _core_length(length) + 1)
     text_starts = arrays.bounds_of(sizes)[:-1]
-    windows = arrays.ranges(text_starts, np.maximum(sizes - length + 1, 0))
-    firsts, n_windows = arrays.runs(smallest[windows])
-    starts = windows[firsts]
-    cores = smallest[starts] & 0xFFFFFFFF
-    text = np.searchsorted(text_starts, starts, side="right") - 1
+    window_ends = text_starts + np.maximum(sizes - length + 1, 0)
+    is_edge = np.append(arrays.run_heads(cores), True)
+    is_edge[text_starts] = is_edge[window_ends] = True
+    edges = np.flatnonzero(is_edge)
+    text = np.searchsorted(text_starts, edges[:-1], side="right") - 1
+    is_piece = edges[:-1] < window_ends[text]
+    text, starts = text[is_piece], edges[:-1][is_piece]
+    parts = (words[cores[starts] + at] for at in range(0, _core_length(length), 8))
     return {
         "text": text,
         "start": starts - text_starts[text],
-        "n_windows": n_windows,
-        "core": cores - starts,
-        "hash": hashes[cores],
+        "n_windows": np.diff(edges)[is_piece],
+        "core": cores[starts] - starts,
+        "hash": reduce(arrays.combine_hashes, parts, np.zeros(len(starts), np.uint64)),
     }
 
 
+def _core_places(words: np.ndarray, n_choices: int) -> np.ndarray:
+    """For each position, which of the `n_choices` from there has the word with the lowest hash."""
+    # With its place in the low half, the lowest of equal hashes is the leftmost.
+    lowest = words * arrays.GOLDEN
+    lowest.view(np.uint32)[::2] = np.arange(len(words), dtype=np.uint32)
+    spare, reach = lowest.copy(), 1
+    while step := min(reach, n_choices - reach):
+        np.minimum(lowest[:-step], lowest[step:], out=spare[:-step])
+        lowest, spare, reach = spare, lowest, reach + step
+    return lowest.view(np.uint32)[::2]
+
+
 def _doubted_pieces(block: pa.RecordBatch, frequencies: Frequencies, length: int) -> pa.Table:
     """Per text, the ranges of windows that are `doubted` because their core occurs elsewhere.
 
@@ -244,7 +243,7 @@ def _doubted_pieces(block: pa.RecordBatch, frequencies: Frequencies, length: int
             found[name][is_doubted] for name in ("text", "start", "n_windows", "core")
         )
         encoded, new = texts.cast(pa.large_binary()).to_pylist(), {}
-        cuts = np.column_stack([text, start, start + n_windows + length - 1]).tolist()
+        cuts = zip(*np.stack([text, start, start + n_windows + length - 1]).tolist(), strict=True)
         for number, (owner, first, end) in enumerate(cuts):
             if (data := encoded[owner][first:end]) not in seen:
                 seen.add(data)
