@@ -156,7 +156,7 @@ def _connect(
     roots = connected_components(store(links))
     # The star has compared all sets of a list that lies in one or two chunks.
     wide_lists = parts.where(F.col("n_parts") > 2)
-    unsettled = store(wide_lists.select(F.explode("ids").alias("id")).distinct())
+    unsettled = store(_members(wide_lists, "chunk").drop("chunk"))
     if unsettled.isEmpty():
         return roots
     labels = unsettled.join(roots.withColumnRenamed("node", "id"), "id", "left")
@@ -264,14 +264,20 @@ def _join_tiles(
         ids = sets["id"].to_numpy()
         return pa.table({"left": ids[left], "right": ids[right], "overlap": overlap})
 
-    guests = visits.select("chunk", "other_chunk", F.explode("ids").alias("id")).distinct()
     return (
-        guests.join(chunked.drop("chunk"), "id")
+        _members(visits, "chunk", "other_chunk")
+        .join(chunked.drop("chunk"), "id")
         .groupBy("chunk", "other_chunk")
         .applyInArrow(join, "left long, right long, overlap long")
     )
 
 
+def _members(lists: DataFrame, *chunks: str) -> DataFrame:
+    """Each `id` in the lists of a chunk or tile, once. Their size bounds what is gathered."""
+    united = F.array_distinct(F.flatten(F.collect_set("ids")))
+    return lists.groupBy(*chunks).agg(F.explode(united).alias("id"))
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, ascending, and whose text each is."""
     words, owners = arrays.split_words(pc.ascii_lower(texts))
