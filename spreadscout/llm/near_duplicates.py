@@ -30,9 +30,10 @@ from spreadscout.llm.corpus import Corpus, Frequencies, join_by_text
 from spreadscout.llm.expressions import digest, or_empty
 from spreadscout.llm.scratch import Store, keep, temporary_tables
 from spreadscout.llm.signatures import Similarity, Tile
-from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import lookup_join, salted_join
 
+# A subset is a row to shuffle, which costs about as much as checking this many list entries.
+_SUBSET_COST = 8
 # A longer inverted list is charged as this long, since the star of tiles settles most of it.
 _CHARGED_LIST_LENGTH = 32
 _POSTINGS_PER_BATCH = 1 << 19
@@ -335,7 +336,7 @@ def _describe(
             "prefix": arrays.nest(shingles[prefix], prefix_lengths),
             "shared": arrays.nest(shingles[order], n_shared),
             "family": np.append(shingles, 0)[starts],
-            "light_cost": prefix_lengths * (prefix_lengths - 1) // 2,
+            "light_cost": _SUBSET_COST * prefix_lengths * (prefix_lengths - 1) // 2,
             "heavy_cost": scanned.astype(np.int64),
         }
     )
