@@ -1,11 +1,16 @@
 """Connected components of a graph that fits on no single machine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.operators.skew import lookup_join
 from spreadscout.session import materialize
 
+# How many steps towards smaller nodes an edge takes in one round.
+_JUMPS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` between `left` and `right`: each `node` with the smallest one it can reach.
@@ -14,28 +19,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbours of its ends, while each node stays tied to its own. So paths shorten by a
     factor per round, and the graph ends up as stars. No step gathers a node's neighbours.
     """
-    edges = _distinct_edges(links)
-    while not _are_stars(edges):
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        of_root = parents.toDF("root", "grandparent")
-        moved = lookup_join(lookup_join(edges, parents, ["node"]), of_root, ["root"], "left")
+    edges = _distinct_edges(links.withColumn("moved", F.lit(True)))
+    while True:
+        n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        if not n_moved:
+            return edges.drop("moved")
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        look_up = partial(lookup_join, how="left", most_rows=n_edges)
+        hooked = look_up(edges.withColumn("top", F.col("root")), parents, ["node"])
+        for _ in range(_JUMPS):
+            above = look_up(hooked, parents.toDF("top", "above"), ["top"])
+            hooked = above.withColumn("top", F.coalesce("above", "top")).drop("above")
         is_tie = F.col("root") == F.col("parent")
         edges = _distinct_edges(
-            moved.select(
+            hooked.select(
                 F.when(is_tie, F.col("node")).otherwise(F.col("parent")).alias("left"),
-                F.coalesce("grandparent", "root").alias("right"),
+                F.col("top").alias("right"),
+                (~is_tie | (F.col("top") != F.col("root"))).alias("moved"),
             )
         )
-    return edges
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ends = (F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    return materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has that one edge and no other."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).count() == 0
+    proper = links.where(F.col("left") != F.col("right"))
+    return materialize(proper.groupBy(*ends).agg(F.max("moved").alias("moved")))

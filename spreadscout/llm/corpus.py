@@ -8,24 +8,26 @@ reaches its bucket only once per block.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spreadscout.llm import arrays
 from spreadscout.llm.expressions import digest, or_empty
 from spreadscout.llm.scratch import Store
-from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import salted_join
 from spreadscout.session import shuffle_partitions
 
 _BLOCK_BYTES = 8 << 20
+# Leaves room for half a million partitions of 16 TB each.
+_PARTITION_SPAN = 1 << 44
 
 # Gives the 64-bit fingerprints of some texts, each as often as it is to be counted.
 Fingerprints = Callable[[pa.Array], np.ndarray]
@@ -38,8 +40,8 @@ class Corpus:
     """The distinct texts of some documents. A null text counts as empty.
 
     `catalog` has each text's `digest`, its number of `copies`, their smallest `doc_id` as
-    `first_id`, and its `offset`. That is where the text would begin if all were laid end to end,
-    a byte apart, by `first_id` with nulls last and then by digest. It serves as the text's id.
+    `first_id`, and its `offset`. That is where the text begins when all are laid out in a line,
+    at least a byte apart, by `first_id` with nulls last and then by digest. It is the text's id.
     `texts` has `block`, `offset` and `text`.
     """
 
@@ -59,7 +61,7 @@ class Corpus:
             F.max(F.octet_length("text") + 1).cast("long").alias("size"),
         )
         order = [F.asc_nulls_last("first_id"), "digest"]
-        catalog = store(with_running(distinct, [], order, offset=running_sum("size").before()))
+        catalog = store(with_offsets(distinct, order, "size"))
         # With a multiple of the partitions, the shuffle by digest leaves every block in one piece.
         n_partitions = shuffle_partitions(docs.sparkSession)
         total_bytes = catalog.agg(F.sum("size")).first()[0] or 1
@@ -96,12 +98,35 @@ class Corpus:
             (block,) = texts.sort_by("offset").combine_chunks().to_batches()
             return describe(block, _frequency_table(replies, n_buckets))
 
+        def by(rows: DataFrame, number: str) -> GroupedData:
+            # One task for each. Hashing the numbers would now and then give a task several.
+            return rows.repartitionById(n_buckets, number).groupBy(number)
+
         tallies = self.texts.select("block", "text").mapInArrow(announce, _TALLY)
-        replies = self.store(tallies.groupBy("bucket").applyInArrow(_count_bucket, _TALLY))
-        informed = self.texts.groupBy("block").cogroup(replies.groupBy("block"))
+        replies = self.store(by(tallies, "bucket").applyInArrow(_count_bucket, _TALLY))
+        informed = by(self.texts, "block").cogroup(by(replies, "block"))
         return informed.applyInArrow(apply, schema)
 
 
+def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
+    """Add the `offset` at which each row begins when the rows are laid out by `size` in `order`.
+
+    Every partition starts at a round number of its own, so it needs no total of the others. The
+    gaps depend on a sample, so the result has to be stored before it is used twice.
+    """
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = end = TaskContext.get().partitionId() * _PARTITION_SPAN
+        for batch in batches:
+            bounds = end + arrays.bounds_of(batch[size].to_numpy())
+            if (end := bounds[-1]) - start > _PARTITION_SPAN:
+                raise OverflowError("Too much text in one partition; use more shuffle partitions")
+            yield batch.append_column("offset", pa.array(bounds[:-1]))
+
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(lay_out, f"{rows.schema.toNullable().toDDL()}, offset long")
+
+
 def join_by_text(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Give each row of `docs` the `findings` for its `digest`, which has that many `copies`."""
     sizes = findings.select("digest", F.col("copies").alias("count"))
@@ -109,7 +134,7 @@ def join_by_text(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 # Fingerprints of one block in one bucket: their residues and their counts, both packed as uint32.
-_TALLY = "block int, bucket long, residues binary, counts binary"
+_TALLY = "block int, bucket int, residues binary, counts binary"
 
 
 def _census_keys(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -127,7 +152,7 @@ def _tally(block: pa.RecordBatch, fingerprints: Fingerprints, n_buckets: int) ->
     return pa.record_batch(
         {
             "block": pa.repeat(block["block"][0], len(starts)),
-            "bucket": keys[starts] >> 32,
+            "bucket": (keys[starts] >> 32).astype(np.int32),
             "residues": _pack(keys, lengths),
             "counts": _pack(counts, lengths),
         }
@@ -153,7 +178,7 @@ def _count_bucket(tallies: pa.Table) -> pa.Table:
 def _frequency_table(replies: pa.Table, n_buckets: int) -> Frequencies:
     replies = replies.sort_by("bucket")
     residues, rows = _unpack(replies["residues"])
-    keys = (replies["bucket"].to_numpy()[rows] << 32) | residues
+    keys = (replies["bucket"].to_numpy().astype(np.int64)[rows] << 32) | residues
     order = np.argsort(keys, kind="stable")
     # A last key above all others gives every search a place to land.
     keys = np.append(keys[order], np.iinfo(np.int64).max)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spreadscout.llm import arrays
 from spreadscout.llm.components import connected_components
-from spreadscout.llm.corpus import Corpus, Frequencies, join_by_text
+from spreadscout.llm.corpus import Corpus, Frequencies, join_by_text, with_offsets
 from spreadscout.llm.expressions import digest, or_empty
 from spreadscout.llm.scratch import Store, keep, temporary_tables
 from spreadscout.llm.signatures import Similarity, Tile
@@ -170,16 +170,17 @@ def _connect(
 
 def _in_chunks(sets: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
     """The sets that can link, each with its `chunk`. Sets with one `label` are known to connect."""
-    sets = sets.where(F.col("n_shared") > 0)
-    order = ["family", "label", "id"]
-    sizes = sets.select(*order, "n_shared")
-    placed = with_running(sizes, [], order, through=running_sum("n_shared"))
-    chunks = placed.select("id", F.floor(F.col("through") / chunk_shingles).alias("chunk"))
-    return store(sets.drop("family", "light_cost", "heavy_cost").join(chunks, "id"))
+    linkable = sets.where(F.col("n_shared") > 0).drop("light_cost", "heavy_cost")
+    placed = with_offsets(linkable, ["family", "label", "id"], "n_shared")
+    chunk = F.expr(f"offset div {chunk_shingles:d}")
+    return store(placed.withColumn("chunk", chunk).drop("family", "offset"))
 
 
 def _list_parts(chunked: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The inverted lists that can give a new link, as one row per `signature` and `chunk`."""
+    """The inverted lists that can give a new link, as one row per `signature` and `chunk`.
+
+    Each of these parts also knows the list's number of parts, and its first one as its `hub`.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +209,7 @@ def _list_parts(chunked: DataFrame, similarity: Similarity, store: Store) -> Dat
         .withColumns(
             {
                 "n_parts": F.count("*").over(whole),
-                "hub": F.min("chunk").over(whole),
+                "hub": F.min(F.struct("chunk", "ids")).over(whole),
                 "open": is_open,
             }
         )
@@ -219,12 +220,9 @@ def _list_parts(chunked: DataFrame, similarity: Similarity, store: Store) -> Dat
 
 def _star_visits(parts: DataFrame) -> DataFrame:
     """Pairs each part of a list with the list's first part, or with itself if it is alone."""
-    is_hub = F.col("chunk") == F.col("hub")
-    spokes = parts.where(~is_hub).select("signature", "hub", "chunk")
-    hubs = parts.where(is_hub & (F.col("n_parts") > 1)).select("signature", "ids")
-    visits = parts.where(~is_hub | (F.col("n_parts") == 1)).select("hub", "chunk", "ids")
-    returns = salted_join(spokes, hubs, ["signature"]).select("hub", "chunk", "ids")
-    return visits.union(returns).toDF("chunk", "other_chunk", "ids")
+    spokes = parts.where((F.col("chunk") != F.col("hub.chunk")) | (F.col("n_parts") == 1))
+    visits = spokes.select("hub.chunk", "chunk", F.array_union("hub.ids", "ids"))
+    return visits.toDF("chunk", "other_chunk", "ids")
 
 
 def _all_visits(parts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -234,7 +232,7 @@ def _all_visits(parts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     label = F.when(F.col("low") == F.col("high"), F.col("low"))
     is_inside = label == F.mode(label, deterministic=True).over(Window.partitionBy("signature"))
-    parts = parts.withColumn("inside", is_inside.eqNullSafe(True))
+    parts = parts.drop("hub").withColumn("inside", is_inside.eqNullSafe(True))
     outside = parts.where(~F.col("inside")).select("signature", F.struct("*").alias("other"))
     other = F.col("other")
     return (

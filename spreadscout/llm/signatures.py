@@ -98,20 +98,23 @@ class Tile:
                 yield row, partner, overlap
 
     def spanning_links(self, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Just enough links to connect what all links would. Rows of a label are connected already.
+        """Ties each row that links reach to the first row of its group, with an overlap of 0.
 
-        The rows of the largest group need not search, as their links are found from the other end.
+        Rows with one label are connected already. The rows of the largest group need not search,
+        as their links are found from the other end.
         """
-        _, groups = np.unique(labels, return_inverse=True)
+        _, firsts, numbers = np.unique(labels, return_index=True, return_inverse=True)
+        groups = firsts[numbers]
         unsearched = np.ones(len(groups), dtype=bool)
         while (waiting := unsearched & (groups != np.bincount(groups).argmax())).any():
             row = waiting.argmax()
             unsearched[row] = False
-            partners, overlaps = self._partners(row, unsearched & (groups != groups[row]))
+            partners, _ = self._partners(row, unsearched & (groups != groups[row]))
             if len(partners):
-                joined, firsts = np.unique(groups[partners], return_index=True)
-                groups[np.isin(groups, joined)] = groups[row]
-                yield from ((row, partners[first], overlaps[first]) for first in firsts)
+                is_joined = np.zeros(len(groups), dtype=bool)
+                is_joined[groups[partners]] = is_joined[groups[row]] = True
+                groups[is_joined[groups]] = is_joined.argmax()
+        return ((groups[row], row, 0) for row in firsts[groups[firsts] != firsts])
 
     def _partners(self, row: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The eligible rows that link with `row`, and their overlaps with it."""
