@@ -11,6 +11,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """Microseconds since 1970 as a UTC timestamp without a zone."""
+    return instant(datetime(1970, 1, 1)) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def floor_minutes(timestamp: str, minutes: int = 1) -> Column:
     """`timestamp` cut down to a multiple of `minutes` since midnight."""
     elapsed = F.hour(timestamp) * 60 + F.minute(timestamp)

@@ -4,6 +4,7 @@ A document is judged within its own row. Dropping a bad file whole therefore nee
 the verdict cannot depend on which columns a later query happens to read.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,11 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from spreadscout.functions.times import from_epoch_micros
 from spreadscout.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 
+# The column in which a record keeps its undeclared fields, as a JSON object of texts.
+EXTRAS = "extra_fields"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR = "_corrupt_record"
 _ISO_DATE_LENGTH = len("2024-01-31")
+_DECIMAL = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# Everything up to the next number outside a JSON string, and that number.
+_JSON_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)"""
+# Begins the strings that stand in for numbers. Being random, it occurs in no document.
+_NUMBER_MARK = f"n{uuid.uuid4().hex[:11]}"
 
 # Captures the inside of a row's start tag. Comments, CDATA and instructions match without a
 # capture, so that nothing within them is taken for a row.
@@ -25,6 +35,8 @@ _XML_ROW_TAG = (
     r"""|(row(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+))"""
 )
 
+_XML_ATTRIBUTE = r"""\s([^\s=]++)\s*+=\s*+("[^"]*+"|'[^']*+')"""
+
 
 @dataclass(frozen=True)
 class Field:
@@ -52,16 +64,30 @@ def json_records(body: Column, record: DataType, under: str | None) -> Column:
         {**_STRICT_JSON, "columnNameOfCorruptRecord": _ERROR},
     )
 
+    # A body could close the envelope's array itself, but not that and an object as well.
+    fits_in_object = F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}"))).isNotNull()
+
     def unwrap(envelope: Column) -> Column:
         documents = envelope["documents"]
         whole = envelope[_ERROR].isNull() & envelope["closed"] & (F.size(documents) == 1)
-        return F.when(whole, documents[0][under] if under else documents[0])
+        return F.when(whole & fits_in_object, documents[0][under] if under else documents[0])
 
     return _evaluated_once(parsed, unwrap)
 
 
-def parse_json(body: Column, fields: Sequence[Field], under: str | None = None) -> Column:
-    """A struct of typed `records` and the first `problem` among them; null for a bad document."""
+def json_text(body: Column, path: str) -> Column:
+    """The JSON at `path` in a well-formed `body`, with every number exactly as it is written."""
+    return _unquote_numbers(F.get_json_object(_quote_numbers(body), path))
+
+
+def parse_json(
+    body: Column, fields: Sequence[Field], extras: bool = False, under: str | None = None
+) -> Column:
+    """A struct of typed `records` and the first `problem` among them; null for a bad document.
+
+    With `extras`, each record also has its undeclared top-level fields, but for links and the
+    `_str` twins of numbers.
+    """
 
     def attempt(bare_types: Sequence[DataType]) -> Column:
         records = json_records(body, _json_record(fields, bare_types), under)
@@ -72,40 +98,50 @@ def parse_json(body: Column, fields: Sequence[Field], under: str | None = None)
     )
     # Parsing numbers directly is twice as fast as casting their text, which only the few
     # documents with quoted or unreadable numbers need.
-    return F.coalesce(
+    parsed = F.coalesce(
         attempt(bare_types=(BOOLEAN, DOUBLE, INT, LONG)),
         attempt(bare_types=()),
         F.when(json_records(body, STRING, under).isNotNull(), misshapen),
     )
+    return _with_extras(parsed, _json_extras(body, fields, under)) if extras else parsed
 
 
-def parse_xml(body: Column, fields: Sequence[Field]) -> Column:
-    """Like `parse_json`, for the attributes of the document's `row` elements.
+def parse_xml(body: Column, fields: Sequence[Field], extras: bool = False) -> Column:
+    """Like `parse_json`, for the attributes of the document's `row` elements, at any depth.
 
-    Attribute names match in any case, and an empty attribute counts as absent.
+    Attribute names are lower-cased, and an empty attribute counts as absent.
     """
-    schema = struct(row=ArrayType(struct(**{f"_{field.source}": STRING for field in fields})))
 
-    # A schema fixes the depth of its elements, so the rows are first lifted out of their wrappers.
-    def rows(tags: Column) -> Column:
-        flat = F.concat(F.lit("<rows><"), F.array_join(tags, "/><"), F.lit("/></rows>"))
-        parsed = F.from_xml(flat, schema, {"ignoreSurroundingSpaces": "false"})
-        return F.when(F.size(tags) > 0, parsed["row"]).otherwise(F.array())
+    def attributes(tag: Column) -> Column:
+        names = F.regexp_extract_all(F.lower(tag), F.lit(_XML_ATTRIBUTE), 1)
+        values = F.transform(F.regexp_extract_all(tag, F.lit(_XML_ATTRIBUTE), 2), _attribute_text)
+        return F.struct(names.alias("names"), values.alias("values"))
+
+    def convert(raw: Column) -> Column:
+        parsed = _convert(raw, fields, _xml_value)
+        undeclared = F.transform(raw, lambda record: _xml_extras(record, fields))
+        return _with_extras(parsed, undeclared) if extras else parsed
 
     tags = F.array_remove(F.regexp_extract_all(body, F.lit(_XML_ROW_TAG), 1), "")
-    records = _evaluated_once(tags, rows)
-    converted = _evaluated_once(records, lambda raw: _convert(raw, fields, _xml_value))
+    converted = _evaluated_once(F.transform(tags, attributes), convert)
     return F.when(_is_one_xml_document(body), converted)
 
 
 def read_as(value: Column, data_type: DataType) -> Column:
-    """`value` as `data_type`, or null. Stricter than a cast, which takes "NaN", "y" or a year."""
+    """`value` as `data_type`, or null.
+
+    This is stricter than a cast, which takes "NaN", "12d", "y" or a year. A time with a zone is
+    converted to UTC, where a cast would drop the zone.
+    """
     if data_type in (DATE, TIMESTAMP):
-        moment = F.when(F.length(value) >= _ISO_DATE_LENGTH, value.try_cast("timestamp_ntz"))
-        return moment.cast(data_type.simpleString())
+        has_zone = F.substr(value, F.lit(_ISO_DATE_LENGTH + 2)).rlike("[-+A-Za-z]")
+        in_utc = from_epoch_micros(F.unix_micros(value.try_cast("timestamp")))
+        moment = F.when(has_zone, in_utc).otherwise(value.try_cast("timestamp_ntz"))
+        return F.when(F.length(value) >= _ISO_DATE_LENGTH, moment).cast(data_type.simpleString())
     converted = value.try_cast(data_type.simpleString())
     if data_type == DOUBLE:
-        return F.when(F.abs(converted) < float("inf"), converted)
+        is_number = (F.typeof(value) != "string") | value.cast("string").rlike(_DECIMAL)
+        return F.when(is_number & (F.abs(converted) < float("inf")), converted)
     if data_type == BOOLEAN:
         return F.when(value.cast("string").isin("true", "false"), converted)
     return converted
@@ -149,8 +185,64 @@ def _json_value(record: Column, field: Field) -> Column:
 
 
 def _xml_value(record: Column, field: Field) -> Column:
-    text = record[f"_{field.source}"]
-    return F.when(text != "", text)
+    return _attribute(record, F.lit(field.source))
+
+
+def _attribute(record: Column, name: Column) -> Column:
+    return F.get(record["values"], F.array_position(record["names"], name).cast("int") - 1)
+
+
+def _attribute_text(quoted: Column) -> Column:
+    """The text of a quoted value, or null if it is empty. Few values need the XML parser."""
+    element = F.concat(F.lit("<a v="), quoted, F.lit("/>"))
+    resolved = F.from_xml(element, struct(_v=STRING), {"ignoreSurroundingSpaces": "false"})["_v"]
+    plain = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+    return F.when(quoted.rlike(r"[&\t\r\n]"), resolved).when(F.length(quoted) > 2, plain)
+
+
+def _quote_numbers(json: Column) -> Column:
+    """Turn numbers into marked strings, which Spark's JSON functions pass on without rounding."""
+    return F.regexp_replace(json, _JSON_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    """The inverse of `_quote_numbers`, for JSON or for the text of a single value."""
+    return F.regexp_replace(text, rf'"{_NUMBER_MARK}([^"]*)"|\A{_NUMBER_MARK}', "$1")
+
+
+def _declared(fields: Sequence[Field]) -> list[str]:
+    return sorted({field.source.partition(".")[0] for field in fields if not field.lenient})
+
+
+def _json_extras(body: Column, fields: Sequence[Field], under: str | None) -> Column:
+    def is_extra(name: Column, value: Column) -> Column:
+        is_known = name.isin("href", *_declared(fields)) | name.contains("_str")
+        return ~is_known & value.isNotNull()
+
+    def extras_of(record: Column) -> Column:
+        found = F.map_filter(record, is_extra)
+        return F.transform_values(found, lambda _, value: _unquote_numbers(value))
+
+    quoted = _quote_numbers(body)
+    records = F.get_json_object(quoted, f"$.{under}") if under else quoted
+    return F.transform(F.from_json(records, "array<map<string, string>>"), extras_of)
+
+
+def _xml_extras(record: Column, fields: Sequence[Field]) -> Column:
+    names = F.array_except(record["names"], F.lit(_declared(fields)))
+    entries = F.transform(names, lambda name: F.struct(name, _attribute(record, name)))
+    return F.map_filter(F.map_from_entries(entries), lambda _, value: value.isNotNull())
+
+
+def _with_extras(parsed: Column, extras: Column) -> Column:
+    """Give each record of a parsed document its map in the array of `extras`, as JSON."""
+
+    def extend(record: Column, found: Column) -> Column:
+        return record.withField(EXTRAS, F.when(F.size(found) > 0, F.to_json(found)))
+
+    return _evaluated_once(
+        parsed, lambda it: it.withField("records", F.zip_with(it["records"], extras, extend))
+    )
 
 
 def _convert(

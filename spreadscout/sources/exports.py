@@ -7,7 +7,7 @@ from spreadscout.operators.history import DAY_KEY, DAY_VALUES
 from spreadscout.operators.skew import lookup_join
 from spreadscout.schemas import STRING
 from spreadscout.sources import feeds, layouts
-from spreadscout.sources.documents import json_records
+from spreadscout.sources.documents import json_records, json_text
 
 
 def history_documents(history: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def order_book_documents(side_files: DataFrame, items: DataFrame) -> DataFrame:
     )
     records = json_records(F.col("body"), STRING, under="items")
     order_ids = F.transform(records, lambda text: F.get_json_object(text, "$.id").try_cast("long"))
-    elements = F.regexp_replace(F.get_json_object("body", "$.items"), r"\A\[|]\z", "")
+    elements = F.regexp_replace(json_text(F.col("body"), "$.items"), r"\A\[|]\z", "")
     content = F.struct(order_ids.alias("ids"), elements.alias("text"))
     sides = (
         wanted.select("type_id", layouts.path_subfolder().alias("side"), content.alias("content"))

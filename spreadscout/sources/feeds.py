@@ -21,7 +21,7 @@ from spreadscout.sources.layouts import Layout
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
 
-Parser = Callable[[Column, Sequence[Field]], Column]
+Parser = Callable[[Column, Sequence[Field], bool], Column]
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class Feed:
     fields: tuple[Field, ...]
     parse: Parser
     wanted: Layout | None = None
+    extras: bool = False
 
     def only(self, wanted: Layout) -> Self:
         """This feed, skipping files whose path is valid but not among the `wanted` ones."""
@@ -42,6 +43,10 @@ class Feed:
         added = (Field(name, name, kind, lenient=True) for name, kind in extra.items())
         return replace(self, fields=(*self.fields, *added))
 
+    def with_extras(self) -> Self:
+        """This feed with whatever else its records hold, in the column `documents.EXTRAS`."""
+        return replace(self, extras=True)
+
 
 # The feeds' field names, beside the columns they become.
 _HISTORY_FIELDS = (
@@ -89,7 +94,7 @@ def check_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Parse each file. A sound one gets its `records`; any other a `reason` and a `detail`."""
     if feed.wanted:
         files = files.where(feed.wanted.matches() | ~feed.layout.matches())
-    content = F.when(feed.layout.matches(), _parsed_body(feed.parse, feed.fields))
+    content = F.when(feed.layout.matches(), _parsed_body(feed.parse, feed.fields, feed.extras))
     # Filters are not pushed through a generator, so each body is parsed once whatever follows.
     parse = F.explode(F.array(content))
     parsed = F.col("parsed")
@@ -188,6 +193,6 @@ def chosen_files(sound: DataFrame, choice: DataFrame) -> DataFrame:
 
 
 @cache
-def _parsed_body(parse: Parser, fields: tuple[Field, ...]) -> Column:
+def _parsed_body(parse: Parser, fields: tuple[Field, ...], extras: bool) -> Column:
     """Built once, since the expression is large and a stream needs it for every batch."""
-    return parse(F.col("body"), fields)
+    return parse(F.col("body"), fields, extras)
