@@ -1,89 +1,35 @@
 """Fair prices by sigma clipping: drop outlying log prices, pass after pass, until none is left."""
 
-from collections.abc import Iterator
+import math
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.operators.skew import lookup_join
-from spreadscout.session import materialize, rows_per_task
+from spreadscout.session import materialize
 
 # Added to the allowed distance, so that rounding noise never splits equal prices.
 _SLACK = 1e-6
 
-_RESULT = (
-    "type_id long, n_prices long, n_kept long, n_rounds int, "
-    "fair_price double, lowest_kept double, highest_kept double"
-)
-
 
 def clipped_fair_prices(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each item's geometric mean price, without those more than `deviations` from the rest.
 
-    Orders are first counted per distinct price. Items with few enough prices then run all their
-    passes within a task. The others stay spread over the cluster, at the cost of a job per pass.
+    Orders are first counted per distinct price. The kept prices always form an interval, so a pass
+    is one aggregate that narrows each item's bounds. Settled items leave the later passes.
     """
     levels = materialize(
         orders.where(F.col("price") > 0).groupBy("type_id", "price").agg(F.count("*").alias("n"))
     )
-    sizes = levels.groupBy("type_id").count()
-    large = sizes.where(F.col("count") > rows_per_task(orders.sparkSession)).select("type_id")
-    if large.isEmpty():
-        return _clip_in_tasks(levels, deviations)
-    marked = lookup_join(levels, large.withColumn("large", F.lit(True)), ["type_id"], "left")
-    return _clip_in_tasks(marked.where(F.col("large").isNull()), deviations).unionByName(
-        _clip_across_tasks(marked.where("large").drop("large"), deviations)
-    )
-
-
-def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
-    # Nested, so that it is sent to the executors whole and they need not import this package.
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item = batch["levels"].value_parent_indices().to_numpy()
-            price, n = (part.to_numpy() for part in batch["levels"].flatten().flatten())
-            starts = np.searchsorted(item, np.arange(len(batch)))
-            value, kept = np.log(price), n.copy()
-            passes = np.zeros(len(batch), np.int32)
-            while True:
-                n_kept = np.add.reduceat(kept, starts)
-                mean = np.add.reduceat(kept * value, starts) / n_kept
-                distance = np.abs(value - mean[item])
-                spread = np.sqrt(np.add.reduceat(kept * distance**2, starts) / n_kept)
-                outlying = (kept > 0) & (distance > deviations * spread[item] + _SLACK)
-                if not outlying.any():
-                    break
-                kept[outlying] = 0
-                passes += np.logical_or.reduceat(outlying, starts)
-            kept_price = np.where(kept > 0, price, np.nan)
-            yield pa.record_batch(
-                {
-                    "type_id": batch["type_id"],
-                    "n_prices": np.add.reduceat(n, starts),
-                    "n_kept": n_kept,
-                    "n_rounds": passes,
-                    "fair_price": np.exp(mean),
-                    "lowest_kept": np.fmin.reduceat(kept_price, starts),
-                    "highest_kept": np.fmax.reduceat(kept_price, starts),
-                }
-            )
-
-    items = levels.groupBy("type_id").agg(F.collect_list(F.struct("price", "n")).alias("levels"))
-    return items.mapInArrow(clip, _RESULT)
-
-
-def _clip_across_tasks(levels: DataFrame, deviations: float) -> DataFrame:
-    """The kept prices always form an interval, so a pass only narrows each item's bounds."""
     n, value, center = F.col("n"), F.log("price"), F.col("center")
     bounds = levels.groupBy("type_id").agg(
         F.sum(n).alias("n_prices"),
         (F.sum(n * value) / F.sum(n)).alias("center"),
-        F.lit(-np.inf).alias("floor"),
-        F.lit(np.inf).alias("ceiling"),
+        F.lit(-math.inf).alias("floor"),
+        F.lit(math.inf).alias("ceiling"),
+        F.count("*").alias("n_levels"),
     )
     # Moments are taken around the previous mean, which keeps the variance accurate.
     shift = F.sum(n * (value - center)) / F.sum(n)
@@ -93,11 +39,15 @@ def _clip_across_tasks(levels: DataFrame, deviations: float) -> DataFrame:
 
     results = []
     for passes in count():
+        kept = materialize(
+            lookup_join(levels, bounds, ["type_id"], sized_by="n_levels").where(
+                value.between(F.col("floor"), F.col("ceiling"))
+            )
+        )
+        levels = kept.select("type_id", "price", "n")
         items = materialize(
-            lookup_join(levels, bounds, ["type_id"])
-            .where(value.between(F.col("floor"), F.col("ceiling")))
-            .groupBy(*bounds.columns)
-            .agg(
+            kept.groupBy("type_id", "n_prices", "center").agg(
+                F.count("*").alias("n_levels"),
                 F.sum(n).alias("n_kept"),
                 (center + shift).alias("mean"),
                 (deviations * F.sqrt(F.greatest(variance, F.lit(0))) + _SLACK).alias("reach"),
@@ -120,8 +70,9 @@ def _clip_across_tasks(levels: DataFrame, deviations: float) -> DataFrame:
             "type_id",
             "n_prices",
             mean.alias("center"),
-            F.greatest("floor", mean - reach).alias("floor"),
-            F.least("ceiling", mean + reach).alias("ceiling"),
+            (mean - reach).alias("floor"),
+            (mean + reach).alias("ceiling"),
+            "n_levels",
         )
         if bounds.isEmpty():
             return reduce(DataFrame.union, results)

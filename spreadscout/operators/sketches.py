@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from spreadscout.operators.books import with_capture_date
 
+# A busy station has a sketch from every input split. So many are merged at first, then those.
+_SKETCHES_PER_MERGE = 1000
+
 
 def price_quantiles(orders: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The usual price band of each item and side: its 5th, 50th and 95th percentile."""
@@ -32,12 +35,18 @@ def distinct_orders(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     week = days.rangeBetween(-6, 0)
     return (
         with_capture_date(orders)
-        .groupBy("location_id", "capture_date")
+        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("location_id", "capture_date", "branch")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("order_id", precision_bits).alias("orders"),
             F.hll_sketch_agg("type_id", precision_bits).alias("items"),
         )
+        .groupBy("location_id", "capture_date")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.hll_union_agg(name).alias(name) for name in ("orders", "items")),
+        )
         .select(
             "location_id",
             "capture_date",
@@ -52,21 +61,12 @@ def distinct_orders(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
 def busiest_books(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The item and station pairs that hold at least `min_share` of the log's rows.
 
-    A frequent-items sketch miscounts by less than a quarter of `min_share`. Cutting at three
-    quarters therefore finds every such pair, and none with less than half that share.
+    Counts are combined within each task and then spread over all reducers, so they are exact and no
+    task has to merge a summary of every input split. The total is read from the files' footers.
     """
-    candidates, tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
-    pair = F.concat_ws(" ", "type_id", "location_id")
-    frequent = F.call_function("approx_top_k", pair, F.lit(candidates), F.lit(tracked))
-    ids = F.split("item", " ").cast("array<long>")
     return (
-        orders.agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent"), "total_rows")
-        .where(F.col("count") >= 0.75 * min_share * F.col("total_rows"))
-        .select(
-            ids[0].alias("type_id"),
-            ids[1].alias("location_id"),
-            F.col("count").alias("n_rows"),
-            "total_rows",
-        )
+        orders.groupBy("type_id", "location_id")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("total_rows", orders.agg(F.count("*")).scalar())
+        .where(F.col("n_rows") >= min_share * F.col("total_rows"))
     )
