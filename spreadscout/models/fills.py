@@ -35,7 +35,7 @@ def examples(orders: DataFrame) -> DataFrame:
     )
     filled = F.col("shrinks") & (F.col("next_sighting") == F.col("next_snapshot"))
     return materialize(
-        lookup_join(seen, _books(orders), SNAPSHOT_KEY).select(
+        lookup_join(seen, _books(orders), SNAPSHOT_KEY, sized_by="n_rows").select(
             *_EXAMPLE_KEY,
             "next_snapshot",
             filled.eqNullSafe(True).alias("filled"),
@@ -68,6 +68,7 @@ def _books(orders: DataFrame) -> DataFrame:
             *SNAPSHOT_KEY,
             "hub_id",
             "n_orders",
+            F.col("n_orders").alias("n_rows"),
             "max_buy",
             "min_sell",
             F.lead("recorded").over(item_timeline()).alias("next_snapshot"),

@@ -1,6 +1,8 @@
 """Whole order books: taking them out of the snapshot log, replacing and compacting them."""
 
+from bisect import bisect_right
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,17 +11,40 @@ from spreadscout import schemas
 from spreadscout.functions.times import instant, minutes_between
 from spreadscout.operators.quotes import SNAPSHOT_KEY, latest_times
 from spreadscout.operators.running import running_sum, with_running
-from spreadscout.operators.skew import lookup_join
+from spreadscout.operators.skew import lookup_join, salted_join
 from spreadscout.session import materialize, rows_per_task
 
 
 def latest_books(orders: DataFrame) -> DataFrame:
     """The rows of each item's latest snapshot.
 
-    This is a join and not a ranking window, which would send an item's whole book to one task.
+    This is a join and not a ranking window, which would send an item's whole book to one task. It
+    reads least if `orders` come with their partition column, `capture_date`, which is left out.
     """
-    current = lookup_join(orders, latest_times(orders), SNAPSHOT_KEY, "left_semi")
-    return current.select(*orders.columns)
+    return _rows_of_snapshots(orders, materialize(latest_times(orders)))
+
+
+def _rows_of_snapshots(orders: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The orders in the `wanted` snapshots, which are a stored result of `latest_times`.
+
+    Dates without a wanted snapshot are not read. The oldest snapshots, as many as may be
+    broadcast, are picked out while the log is scanned. That covers the few stale books, so only the
+    recent dates, where most books lie, are ever shuffled.
+    """
+    columns, date = orders.drop("capture_date").columns, F.col("capture_date")
+    log = orders if "capture_date" in orders.columns else with_capture_date(orders)
+    wanted = with_capture_date(wanted.dropna(subset="recorded"))
+    # One row per calendar date.
+    per_date = sorted(wanted.groupBy(date).count().collect())
+    dates, totals = [day for day, _ in per_date], list(accumulate(n for _, n in per_date))
+    n_old = bisect_right(totals, rows_per_task(orders.sparkSession))
+    is_old, is_recent, key = date.isin(dates[:n_old]), date.isin(dates[n_old:]), list(SNAPSHOT_KEY)
+    found = log.where(is_old).join(F.broadcast(wanted.where(is_old)), key, "left_semi")
+    if n_old < len(dates):
+        recent = wanted.where(is_recent).select(*key, F.col("n_rows").alias("count"))
+        shuffled = salted_join(log.where(is_recent), recent, key, "left_semi", sizes=recent)
+        found = found.unionByName(shuffled)
+    return found.select(*columns)
 
 
 def item_book(orders: DataFrame, type_id: int) -> DataFrame:
@@ -58,10 +83,10 @@ def replace_books(stored: DataFrame, captures: DataFrame) -> DataFrame:
         .where(F.col("captured").isNull() | (F.col("captured") <= F.col("recorded")))
         .drop("captured")
     )
-    kept = lookup_join(stored, still_current, SNAPSHOT_KEY, "left_semi")
+    kept = _rows_of_snapshots(stored, still_current)
     replacing = captures.join(still_current, "type_id", "left_anti")
     fresh = replacing.select(F.inline("records"), "recorded")
-    return kept.unionByName(fresh).select(*stored.columns)
+    return kept.unionByName(fresh)
 
 
 def with_capture_date(orders: DataFrame) -> DataFrame:
@@ -80,6 +105,17 @@ def compact(orders: DataFrame) -> DataFrame:
     return distinct.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
 
+def not_in_log(landed: DataFrame, log: DataFrame) -> DataFrame:
+    """The distinct `landed` rows that the log lacks. Only their own snapshots are compared."""
+    row = F.struct(*schemas.ORDERS.names)
+    earliest = landed.agg(F.min("recorded")).scalar()
+    recent = log.where(F.col("recorded") >= earliest)
+    stored = lookup_join(recent, landed.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
+    known = stored.select(row.alias("_row")).distinct()
+    distinct = landed.withColumn("_row", row).dropDuplicates(["_row"])
+    return distinct.join(known, "_row", "left_anti").drop("_row")
+
+
 def compaction_report(original: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per item and capture date, how many rows went into a compaction and what came out."""
     kept = F.col("kept")

@@ -11,6 +11,7 @@ from spreadscout.operators.books import latest_books
 from spreadscout.operators.quotes import SNAPSHOT_KEY
 from spreadscout.operators.running import running_count, running_sum, with_running
 from spreadscout.operators.skew import lookup_join
+from spreadscout.session import materialize
 from spreadscout.settings import Fees
 
 
@@ -55,7 +56,7 @@ def fill_cost(orders: DataFrame, history: DataFrame, today: date, days: int = 7)
     )
     offers = price_levels(orders.where(~F.col("buy")), *SNAPSHOT_KEY).drop("n_orders")
     ladder = with_running(
-        lookup_join(offers, wanted, ["type_id"]),
+        lookup_join(materialize(offers), wanted, ["type_id"]),
         keys=SNAPSHOT_KEY,
         order=["price"],
         cheaper_units=running_sum("units").before(),

@@ -24,6 +24,7 @@ class Market:
         history: Every history row, with its turnover as `volume_isk`.
         asks: The sell orders at the station.
         bids: The buy orders that reach the station.
+        competing: The asks and the bids together.
         past_week: The history of the last seven days.
     """
 
@@ -31,6 +32,7 @@ class Market:
     history: DataFrame
     asks: DataFrame
     bids: DataFrame
+    competing: DataFrame
     past_week: DataFrame
 
     @classmethod
@@ -42,12 +44,15 @@ class Market:
             history=history,
             asks=orders.where(is_ask_at(station_id)),
             bids=orders.where(is_bid_at(station_id)),
+            competing=orders.where(is_ask_at(station_id) | is_bid_at(station_id)),
             past_week=history.where(in_past_week(now)),
         )
 
 
 FeatureFunction = Callable[[Market], DataFrame]
 
+_IS_BUY = {"asks": False, "bids": True}
+
 
 class FeatureSet:
     """Named per-item features, built into one table with a column for each.
@@ -58,18 +63,19 @@ class FeatureSet:
 
     def __init__(self) -> None:
         self._names: list[str] = []
-        self._aggregates: dict[str, list[Column]] = {}
+        self._aggregates: dict[str, dict[str, Column]] = {}
         self._functions: dict[str, FeatureFunction] = {}
         self._formulas: dict[str, Column] = {}
 
     def aggregate(self, name: str, source: str, value: Column) -> Self:
         """Add an aggregate over each item's rows in the `Market` attribute `source`.
 
-        This is the cheapest kind of feature: all those over one source share a single pass.
+        This is the cheapest kind of feature: all those over one source share a single pass, and
+        so do those over `asks` and `bids`.
         """
         if source not in Market.__annotations__:
             raise ValueError(f"source must be one of {list(Market.__annotations__)}")
-        self._aggregates.setdefault(source, []).append(value.alias(self._claim(name)))
+        self._aggregates.setdefault(source, {})[self._claim(name)] = value
         return self
 
     def derive(self, name: str, value: Column) -> Self:
@@ -85,9 +91,19 @@ class FeatureSet:
     def build(self, market: Market) -> DataFrame:
         """Compute all features."""
         parts = [
-            getattr(market, source).groupBy("type_id").agg(*values)
+            getattr(market, source).groupBy("type_id").agg(*_aliased(values))
             for source, values in self._aggregates.items()
+            if source not in _IS_BUY
         ]
+        # Grouped by side, one scan serves both. Each aggregate is kept only for its own side.
+        of_a_side = {
+            name: F.when(F.col("buy") == is_buy, value)
+            for source, is_buy in _IS_BUY.items()
+            for name, value in self._aggregates.get(source, {}).items()
+        }
+        if of_a_side:
+            sides = market.competing.groupBy("type_id", "buy").agg(*_aliased(of_a_side))
+            parts.append(sides.select("type_id", *of_a_side))
         parts += [_named(name, function(market)) for name, function in self._functions.items()]
         if not parts:
             raise ValueError("There are no features to build")
@@ -126,6 +142,10 @@ def station_features(now: datetime) -> FeatureSet:
     )
 
 
+def _aliased(values: dict[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def _named(name: str, feature: DataFrame) -> DataFrame:
     values = feature.drop("type_id").columns
     if "type_id" not in feature.columns or len(values) != 1:

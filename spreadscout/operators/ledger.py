@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.operators.running import running_max, with_running
+from spreadscout.operators.skew import lookup_join
+from spreadscout.session import materialize
 
 PULL_ORDER = ("modified_at", "file_path")
 
@@ -36,10 +38,11 @@ def above_high_water(pulled: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def not_in_ledger(trades: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of `trades`, which have distinct ids, that the ledger lacks."""
-    # Ids rise with time, so this bound spares shuffling all but the recent end of the ledger.
-    lowest = trades.agg(F.min("transactionid")).scalar()
-    stored = ledger.where(F.col("transactionid") >= lowest).select("transactionid").distinct()
-    return trades.join(stored, "transactionid", "left_anti")
+    # Ids rise with time, so this bound usually spares reading all but the ledger's recent end.
+    ids = materialize(trades.select("transactionid"))
+    recent = ledger.where(F.col("transactionid") >= ids.agg(F.min("transactionid")).scalar())
+    stored = lookup_join(recent.select("transactionid"), ids, ["transactionid"], "left_semi")
+    return trades.join(stored.distinct(), "transactionid", "left_anti")
 
 
 def unseen_trades(pulled: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def order_lifecycles(orders: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup_join(lives, latest_times(orders), ["type_id"])
+        lookup_join(lives, latest_times(orders), ["type_id"], sized_by="n_rows")
         .withColumn("still_open", F.col("last_seen") == F.col("recorded"))
         .drop("recorded")
     )
@@ -77,12 +77,13 @@ def order_versions(orders: DataFrame) -> DataFrame:
             }
         )
     )
-    next_snapshots = _snapshots(orders).select(
-        "type_id",
-        F.col("recorded").alias("last_seen"),
-        F.lead("recorded").over(item_timeline()).alias("gone_at"),
+    next_snapshots = (
+        orders.groupBy(*SNAPSHOT_KEY)
+        .count()
+        .withColumn("gone_at", F.lead("recorded").over(item_timeline()))
+        .withColumnRenamed("recorded", "last_seen")
     )
-    return lookup_join(versions, next_snapshots, ["type_id", "last_seen"]).select(
+    return lookup_join(versions, next_snapshots, ["type_id", "last_seen"], sized_by="count").select(
         *ORDER_KEY,
         "version_no",
         "price",

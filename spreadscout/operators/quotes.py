@@ -37,8 +37,10 @@ def station_summaries(orders: DataFrame, book_key: Sequence[str] = SNAPSHOT_KEY)
 
 
 def latest_times(orders: DataFrame) -> DataFrame:
-    """Each item's latest `recorded`."""
-    return orders.groupBy("type_id").agg(F.max("recorded").alias("recorded"))
+    """Each item's latest `recorded`, and its `n_rows` over all snapshots."""
+    return orders.groupBy("type_id").agg(
+        F.max("recorded").alias("recorded"), F.count("*").alias("n_rows")
+    )
 
 
 def keep_latest(summaries: DataFrame) -> DataFrame:
