@@ -5,23 +5,31 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spreadscout.plans import documents, learning, loading, scoring, station, upkeep, watchlists
+from spreadscout.plans import (
+    documents,
+    learning,
+    loading,
+    publishing,
+    scoring,
+    station,
+    upkeep,
+    watchlists,
+)
 from spreadscout.plans.runs import Run
 from spreadscout.queries import QUERIES
 from spreadscout.session import build_session
 from spreadscout.settings import DEFAULTS, Fees, Settings
-from spreadscout.sources import layouts
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.warehouse import Warehouse
 from spreadscout.streaming import files, orders, trades
-from spreadscout.streaming.inputs import arriving_orders, arriving_trades
+from spreadscout.streaming.batches import Pace, stream_folder
 
 JOBS = {
     job.__name__: job
@@ -37,6 +45,7 @@ JOBS = {
         scoring.store_top_books,
         scoring.publish_opportunities,
         loading.load_market_data,
+        loading.load_orders_and_trades,
         loading.load_history,
         loading.load_orders,
         loading.load_side_books,
@@ -44,7 +53,9 @@ JOBS = {
         loading.load_transactions,
         loading.sync_ledger,
         loading.load_all_history,
+        loading.publish_regional_gaps,
         loading.validate_files,
+        publishing.publish_exports,
         upkeep.merge_history,
         upkeep.merge_catalog,
         upkeep.refresh_books,
@@ -56,6 +67,7 @@ JOBS = {
         watchlists.export_active_items,
         watchlists.load_supplied_lists,
         watchlists.update_watchlist,
+        watchlists.apply_watchlists,
         documents.land_history,
         documents.land_order_books,
         learning.forecast_volume,
@@ -65,21 +77,20 @@ JOBS = {
     )
 }
 
-# Each stream's job, and the landed input that it follows.
+# Each stream's job, and the table that it follows. Those without one follow the landed files.
 STREAMS = {
-    "order_files": (files.follow_order_files, layouts.ORDERS),
-    "wallet_files": (files.follow_wallet_files, layouts.WALLET),
-    "history_files": (files.follow_history_files, layouts.HISTORY),
-    "hub_margins": (orders.follow_hub_margins, arriving_orders),
-    "undercuts": (orders.follow_undercuts, arriving_orders),
-    "hourly_bars": (trades.follow_hourly_bars, arriving_trades),
-    "sessions": (trades.follow_sessions, arriving_trades),
+    "order_files": (files.follow_order_files, None),
+    "wallet_files": (files.follow_wallet_files, None),
+    "history_files": (files.follow_history_files, None),
+    "hub_margins": (orders.follow_hub_margins, "market_orders"),
+    "undercuts": (orders.follow_undercuts, "market_orders"),
+    "hourly_bars": (trades.follow_hourly_bars, "wallet_ledger"),
+    "sessions": (trades.follow_sessions, "wallet_ledger"),
 }
 
 LIVE_TABLES = {
     table.__name__: table
     for table in (
-        files.live_history,
         files.live_volume_features,
         orders.live_hub_margins,
         orders.live_station_totals,
@@ -100,7 +111,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, settings, options = JOBS[arguments.name], _settings(arguments), {}
+    job, options = JOBS[arguments.name], {}
+    landing = Landing.existing(spark, arguments.landing)
+    run = Run.resumed(arguments.run_id, landing, Warehouse(spark, arguments.warehouse), _present())
+    settings = _settings(arguments, run.settings)
+    if arguments.export_to:
+        options["folder"] = arguments.export_to
     if arguments.strict:
         options["strict"] = True
     if arguments.features:
@@ -112,20 +128,24 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options["extra_attributes"] = arguments.extra_attributes
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.name} has no option for {', '.join(sorted(unknown))}")
-    landing = Landing.existing(spark, arguments.landing)
-    job(Run(arguments.run_id, landing, Warehouse(spark, arguments.warehouse), settings), **options)
+    job(replace(run, settings=settings), **options)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    follow, source = STREAMS[arguments.name]
-    landing, limit = Landing.existing(spark, arguments.landing), arguments.files_per_batch
-    arriving = source(landing, limit) if callable(source) else landing.stream(source, limit)
+    follow, table = STREAMS[arguments.name]
+    if not table and not arguments.landing:
+        raise SystemExit(f"{arguments.name} needs --landing")
     warehouse = Warehouse(spark, arguments.warehouse)
-    _configured(follow, arguments)(arriving, warehouse, every=arguments.every).awaitTermination()
+    source = warehouse.table(table) if table else Landing.existing(spark, arguments.landing)
+    stored = warehouse.stored_settings(stream_folder(warehouse, arguments.name))
+    follow = _configured(follow, _settings(arguments, stored or _present()))
+    pace = Pace(arguments.every, arguments.files_per_batch)
+    follow(source, warehouse, pace=pace).awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(_configured(QUERIES[arguments.name], arguments)(spark, arguments.data), arguments)
+    query = _configured(QUERIES[arguments.name], _settings(arguments, _present()))
+    _deliver(query(spark, arguments.data), arguments)
 
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -146,15 +166,22 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=80)
 
 
-def _settings(arguments: argparse.Namespace) -> Settings:
-    given = {each.name: getattr(arguments, each.name, None) for each in fields(Settings)}
-    return Settings(**{**given, "fees": Fees(arguments.broker_fee, arguments.sales_tax)})
+def _present() -> Settings:
+    return Settings(now=datetime.now(UTC).replace(tzinfo=None))
+
 
+def _settings(arguments: argparse.Namespace, usual: Settings) -> Settings:
+    """The `usual` settings, but for those that the command gives."""
+    given = vars(arguments)
+    fees = Fees(given.get("broker_fee", usual.fees.broker), given.get("sales_tax", usual.fees.tax))
+    names = given.keys() & {each.name for each in fields(Settings)}
+    return replace(usual, fees=fees, **{name: given[name] for name in names})
 
-def _configured(function: Callable, arguments: argparse.Namespace) -> Callable:
-    """`function` with the given settings, if it depends on any."""
+
+def _configured(function: Callable, settings: Settings) -> Callable:
+    """`function` with the settings, if it depends on any."""
     if "settings" in inspect.signature(function).parameters:
-        return partial(function, settings=_settings(arguments))
+        return partial(function, settings=settings)
     return function
 
 
@@ -180,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command(_run, "run a batch job, after the stages that it needs", JOBS)
     run.add_argument("--run-id", required=True, help="give the same id again to resume a run")
     run.add_argument("--strict", action="store_true", help="make validate_files fail on rejects")
+    run.add_argument("--export-to", help="folder that publish_exports writes to")
     run.add_argument("--features", help="module:function that turns Settings into a FeatureSet")
     run.add_argument("--extra-fields", help="more fields for load_orders, as in 'escrow double'")
     run.add_argument("--extra-attributes", nargs="+", help="more text for stage_transactions")
@@ -190,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     for writer in (run, stream):
-        writer.add_argument("--landing", required=True, help="folder of landed files")
+        writer.add_argument("--landing", required=writer is run, help="folder of landed files")
         writer.add_argument("--warehouse", required=True, help="folder of tables")
 
     query = add_command(_query, "show or save the result of a query", QUERIES)
@@ -208,20 +236,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:
-    group = parser.add_argument_group("settings")
+    group = parser.add_argument_group(
+        "settings",
+        "A resumed run keeps the settings that it was started with.",
+        argument_default=argparse.SUPPRESS,
+    )
     group.add_argument(
         "--now",
         type=datetime.fromisoformat,
-        default=datetime.now(UTC).replace(tzinfo=None),
         help="UTC time that windows and ages are measured from (default: the present)",
     )
-    group.add_argument("--horizons", type=_day_counts, default=DEFAULTS.horizons, help="as in 7,30")
+    group.add_argument("--horizons", type=_day_counts, help="as in 7,30")
+    group.add_argument("--new-files-only", action="store_true", help="skip files taken before")
     simple = {each.name: getattr(DEFAULTS, each.name) for each in fields(Settings)}
     simple |= {"broker_fee": DEFAULTS.fees.broker, "sales_tax": DEFAULTS.fees.tax}
     for name, default in simple.items():
-        if isinstance(default, int | float | str):
+        if type(default) in (int, float, str):
             flag = f"--{name.replace('_', '-')}"
-            group.add_argument(flag, type=type(default), default=default, help=f"({default})")
+            group.add_argument(flag, type=type(default), help=f"({default})")
 
 
 def _day_counts(text: str) -> tuple[int, ...]:

@@ -22,6 +22,25 @@ def volume_split() -> dict[str, Column]:
     return {"high_vol": at_high, "low_vol": volume - at_high}
 
 
+def clamped_split(low: Column, high: Column, average: Column, volume: Column) -> Column:
+    """A volume split that stays within the day's units: `high_units`, `low_units`, `split_kind`."""
+
+    def split(kind: str, share: Column | float) -> Column:
+        return F.struct(
+            (volume * share).alias("high_units"),
+            (volume * (1 - share)).alias("low_units"),
+            F.lit(kind).alias("split_kind"),
+        )
+
+    return (
+        F.when(low.isNull() | high.isNull() | average.isNull() | volume.isNull(), None)
+        .when(high <= low, split("even", 0.5))
+        .when(average < low, split("clamped", 0.0))
+        .when(average > high, split("clamped", 1.0))
+        .otherwise(split("solved", (average - low) / (high - low)))
+    )
+
+
 def gross_margin(ask: Column, bid: Column) -> Column:
     """The spread as a fraction of the bid."""
     return F.try_divide(ask - bid, bid)

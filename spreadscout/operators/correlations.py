@@ -37,7 +37,7 @@ def return_correlations(
     multiplies its items' returns by it, so no row is made for a pair and date.
     """
     leaders = most_traded(history, today, leader_days, n_leaders).dropna(subset="volume_isk")
-    leader_returns = _daily_returns(for_top_items(history, leaders))
+    leader_returns = _daily_returns(for_top_items(history, leaders, n_leaders))
     return (
         _daily_returns(history)
         .groupBy("type_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spreadscout.functions.pricing import expected_daily_profit
 from spreadscout.operators import liquidity, quotes
-from spreadscout.operators.catalog import for_top_items, with_top_names
+from spreadscout.operators.catalog import for_top_items, with_names
 from spreadscout.operators.quotes import SNAPSHOT_KEY
 from spreadscout.operators.running import running_count, running_sum, with_running
 from spreadscout.session import materialize
@@ -28,16 +28,18 @@ def score_top_items(
         liquidity.most_traded(history, today, settings.score_days, settings.top_n).select("type_id")
     )
     horizons = sorted({*settings.horizons, settings.score_days, PROFIT_DAYS})
-    averages = liquidity.horizon_averages(for_top_items(history, top), today, horizons)
+    days, books, names = (
+        for_top_items(rows, top, settings.top_n) for rows in (history, orders, catalog)
+    )
+    averages = liquidity.horizon_averages(days, today, horizons)
 
-    books = for_top_items(orders, top)
     if "recorded" in books.columns:
         stations = quotes.keep_latest(quotes.station_summaries(books))
     else:
         stations = quotes.station_summaries(books, book_key=["type_id"])
     margins = quotes.with_margins(quotes.hub_quotes(stations), settings.fees)
 
-    return with_top_names(averages.join(margins, "type_id", "left"), catalog, top).select(
+    return with_names(averages.join(margins, "type_id", "left"), names).select(
         "type_id",
         "type_name",
         *averages.drop("type_id").columns,

@@ -56,3 +56,22 @@ def apply_changes(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
     others = watchlist.where(F.col("list_name") != TURNOVER).select("type_id", "list_name")
     members = changes.where(F.col("outcome") != "dropped").select("type_id", F.lit(TURNOVER))
     return others.union(members)
+
+
+def list_replacements(entries: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """What putting `entries` (`list_name`, `type_id`, `file_path`) in force does to each item.
+
+    The `outcome` is `added`, `kept` or `dropped`, and `n_files` counts the files that list the
+    item. A list for which there are no entries stays as it is.
+    """
+    stored = watchlist.select("list_name", "type_id", F.lit(True).alias("listed"))
+    items = (
+        entries.unionByName(stored, allowMissingColumns=True)
+        .groupBy("list_name", "type_id")
+        .agg(F.count_distinct("file_path").alias("n_files"), F.max("listed").alias("listed"))
+    )
+    # At most the two lists that files can supply.
+    replaced = entries.agg(F.collect_set("list_name")).scalar()
+    is_dropped = (F.col("n_files") == 0) & F.array_contains(replaced, F.col("list_name"))
+    outcome = F.when(F.isnull("listed"), "added").when(is_dropped, "dropped").otherwise("kept")
+    return items.select("list_name", "type_id", outcome.alias("outcome"), "n_files")

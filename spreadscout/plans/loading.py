@@ -9,13 +9,15 @@ from pyspark.sql.types import DataType
 
 from spreadscout import schemas
 from spreadscout.functions.pricing import turnover, volume_split
-from spreadscout.operators import ledger
+from spreadscout.operators import ledger, regions
 from spreadscout.operators.history import DAY_KEY, DAY_VALUES, with_turnover
 from spreadscout.operators.skew import lookup_join
 from spreadscout.plans.runs import Run, side_by_side, stage
 from spreadscout.sources import feeds, layouts, side_books
+from spreadscout.sources.documents import EXTRAS
 
 ALL_HISTORY = "all_history"
+REGIONAL_GAPS = "regional_price_gaps"
 REJECTED_FILES = "rejected_files"
 SIDE_BOOKS = "side_books"
 STAGED_TRANSACTIONS = "transactions"
@@ -28,7 +30,13 @@ class RejectedFilesError(Exception):
 @stage
 def load_market_data(run: Run) -> None:
     """Replace the history, append the order books and append the new trades."""
-    side_by_side(run, load_history, load_orders, load_transactions)
+    side_by_side(run, load_history, load_orders_and_trades)
+
+
+@stage
+def load_orders_and_trades(run: Run) -> None:
+    """Append the order books and the new trades, leaving the history as it is."""
+    side_by_side(run, load_orders, load_transactions)
 
 
 @stage
@@ -40,10 +48,13 @@ def load_history(run: Run) -> None:
 
 @stage
 def load_orders(run: Run, extra_fields: Mapping[str, DataType] | None = None) -> None:
-    """Append every landed book to the snapshot log, with any `extra_fields` of its records."""
+    """Append every landed book to the snapshot log.
+
+    Undeclared fields are kept as JSON. Any `extra_fields` become typed columns as well.
+    """
     extra_fields = extra_fields or {}
-    with run.sound_files(feeds.ORDERS.with_fields(extra_fields)) as files:
-        run.warehouse.orders.append(feeds.order_rows(files, *extra_fields), run.commit)
+    with run.files_to_append(feeds.ORDERS.with_fields(extra_fields).with_extras()) as files:
+        run.warehouse.orders.append(feeds.order_rows(files, *extra_fields, EXTRAS), run.commit)
 
 
 @stage
@@ -57,10 +68,14 @@ def load_side_books(run: Run) -> None:
 
 @stage
 def stage_transactions(run: Run, extra_attributes: Sequence[str] = ("note",)) -> None:
-    """Export the trades of all wallet pulls as typed CSV, with `extra_attributes` as text."""
+    """Export the trades of all wallet pulls as typed CSV.
+
+    Undeclared attributes are kept as JSON. Any `extra_attributes` become text columns as well.
+    """
     extra = {name.lower(): schemas.STRING for name in extra_attributes}
-    with run.sound_files(feeds.WALLET.with_fields(extra)) as files:
-        run.warehouse.export(STAGED_TRANSACTIONS).replace(feeds.trade_rows(files, *extra))
+    with run.sound_files(feeds.WALLET.with_fields(extra).with_extras()) as files:
+        trades = feeds.trade_rows(files, *extra, EXTRAS)
+        run.warehouse.export(STAGED_TRANSACTIONS).replace(trades, run.commit)
 
 
 @stage
@@ -70,23 +85,23 @@ def load_transactions(run: Run) -> None:
     staged = run.warehouse.export(STAGED_TRANSACTIONS).read()
     new = ledger.above_high_water(staged, run.warehouse.ledger.read())
     run.warehouse.ledger.append(
-        new.select(*schemas.LEDGER.names, "file_path", "high_water"), run.commit
+        new.select(*schemas.LEDGER.names, "file_path", "high_water", EXTRAS), run.commit
     )
 
 
 @stage
 def sync_ledger(run: Run) -> None:
     """Append the pulled trades that the ledger lacks, late ones included."""
-    with run.sound_files(feeds.WALLET) as files:
-        new = ledger.unseen_trades(feeds.trade_rows(files), run.warehouse.ledger.read())
-        run.warehouse.ledger.append(new.select(*schemas.LEDGER.names), run.commit)
+    with run.files_to_append(feeds.WALLET.with_extras()) as files:
+        new = ledger.unseen_trades(feeds.trade_rows(files, EXTRAS), run.warehouse.ledger.read())
+        run.warehouse.ledger.append(new.select(*schemas.LEDGER.names, EXTRAS), run.commit)
 
 
 @stage
 def load_all_history(run: Run) -> None:
     """Put the history files of both layouts and all regions into one table, side by side."""
     flat = layouts.FLAT_HISTORY.matches()
-    region = F.when(flat, run.settings.region_id).otherwise(layouts.path_subfolder().cast("long"))
+    region = layouts.history_region(run.settings.region_id)
     with run.sound_files(feeds.HISTORY) as files:
         placed = files.withColumns(
             {"layout": F.when(flat, "flat").otherwise("region"), "region_id": region}
@@ -104,6 +119,17 @@ def load_all_history(run: Run) -> None:
         run.warehouse.table(ALL_HISTORY).replace(by_date(rows))
 
 
+@stage
+def publish_regional_gaps(run: Run) -> None:
+    """Replace the table of each item's price gaps between regions, from all history files."""
+    settings = run.settings
+    with run.sound_files(feeds.HISTORY) as files:
+        placed = files.withColumn("region_id", layouts.history_region(settings.region_id))
+        records = feeds.history_rows(placed, "region_id", "modified_at", "file_path", "position")
+        gaps = regions.price_gaps(records, settings.today, settings.gap_days, settings.fees)
+        run.warehouse.table(REGIONAL_GAPS).replace(gaps)
+
+
 def validate_files(run: Run, strict: bool = False) -> None:
     """List every unsound JSON and XML file in one quarantine table; if `strict`, fail on any."""
     find_rejected_files(run)

@@ -7,13 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import wraps
-from typing import Concatenate, ParamSpec
+from typing import Concatenate, ParamSpec, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from spreadscout.settings import Settings
 from spreadscout.sources import feeds, filesystem
+from spreadscout.sources.intake import take_new_files
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
@@ -25,7 +26,10 @@ Options = ParamSpec("Options")
 
 @dataclass(frozen=True)
 class Run:
-    """One pass over the landed files. Starting again under the same `run_id` resumes it."""
+    """One pass over the landed files. Starting again under the same `run_id` resumes it.
+
+    The settings are stored when the first stage starts, and any others are refused from then on.
+    """
 
     run_id: str
     landing: Landing
@@ -37,6 +41,17 @@ class Run:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.run_id):
             raise ValueError(f"A run id must be usable as a folder name, unlike {self.run_id!r}")
 
+    @classmethod
+    def resumed(cls, run_id: str, landing: Landing, warehouse: Warehouse, usual: Settings) -> Self:
+        """The run with the settings that it was started with, or a new one with the `usual`."""
+        run = cls(run_id, landing, warehouse, usual)
+        return replace(run, settings=warehouse.stored_settings(run.folder) or usual)
+
+    @property
+    def folder(self) -> str:
+        """Where the run's settings and the markers of its finished stages are kept."""
+        return f"{self.warehouse.root}/_runs/{self.run_id}"
+
     @property
     def commit(self) -> Commit:
         """Names the current stage's appends, so that repeating the stage does not repeat them."""
@@ -50,6 +65,13 @@ class Run:
             files = feeds.on_all_cores(self.landing.files(feed.layout))
         return feeds.screened(files, feed, self.warehouse, self.commit)
 
+    def files_to_append(self, feed: feeds.Feed) -> AbstractContextManager[DataFrame]:
+        """Like `sound_files`, but only the new ones if the settings say so."""
+        files = feeds.on_all_cores(self.landing.files(feed.layout))
+        if self.settings.new_files_only:
+            files = take_new_files(files, self.warehouse, feed.layout.name, self.commit)
+        return self.sound_files(feed, files)
+
 
 def stage(
     job: Callable[Concatenate[Run, Options], None],
@@ -62,7 +84,8 @@ def stage(
     @wraps(job)
     def run_once(run: Run, *args: Options.args, **kwargs: Options.kwargs) -> None:
         spark, name = run.warehouse.spark, job.__name__
-        marker = f"{run.warehouse.root}/_runs/{run.run_id}/{name}.done"
+        run.warehouse.hold_to_settings(run.folder, run.settings)
+        marker = f"{run.folder}/{name}.done"
         if filesystem.exists(spark, marker):
             log.info("Run %s: %s is done already", run.run_id, name)
             return

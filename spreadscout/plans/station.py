@@ -38,7 +38,7 @@ def publish_station_features(run: Run, features: FeatureSet | None = None) -> No
 @stage
 def publish_current_features(run: Run, features: FeatureSet | None = None) -> None:
     """Replace the table of features and best quotes that counts only the current books."""
-    books = latest_books(run.warehouse.orders.read())
+    books = latest_books(run.warehouse.orders.read_partitioned())
     table = _build(books, run.warehouse.history.read(), run.settings, features)
     run.warehouse.table(CURRENT_FEATURES).replace(table)
 

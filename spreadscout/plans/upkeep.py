@@ -1,14 +1,21 @@
 """Keeping stored tables current and tidy: merges, compaction and derived tables."""
 
+from pyspark.sql import DataFrame
+
 from spreadscout import schemas
 from spreadscout.operators import books, catalog, history, lifecycles, liquidity
 from spreadscout.plans.loading import by_date
 from spreadscout.plans.runs import Run, stage
+from spreadscout.session import cached
 from spreadscout.sources import feeds, layouts, lists
+from spreadscout.sources.documents import EXTRAS
+from spreadscout.sources.tables import Table
 
+CATALOG_REPORT = "catalog_merge_report"
 COMPACTION_REPORT = "compaction_report"
 CURRENT_BOOKS = "current_books"
 DAILY_FEATURES = "daily_features"
+HISTORY_REPORT = "history_merge_report"
 ORDER_VERSIONS = "order_versions"
 
 
@@ -16,47 +23,55 @@ ORDER_VERSIONS = "order_versions"
 def merge_history(run: Run) -> None:
     """Merge the home region's history files into the history table, losing no stored day.
 
-    The table's `outcome` column then says what this merge did to each day.
+    Its report has the merged rows, and the `outcome` for each day.
     """
     table = run.warehouse.history
     feed = feeds.HISTORY.only(layouts.home_history(run.settings.region_id))
     with run.sound_files(feed) as files:
         downloaded = feeds.history_rows(files, "file_path", "position")
         merged = history.merge_history(table.read().select(*schemas.HISTORY.names), downloaded)
-        table.replace(by_date(history.with_turnover(merged)))
+        _report_and_store(run, by_date(history.with_turnover(merged)), HISTORY_REPORT, table)
 
 
 @stage
 def merge_catalog(run: Run) -> None:
     """Merge the names in the supplied catalog files into the item catalog.
 
-    The table's `outcome` column then says what this merge did to each item.
+    Its report has the merged rows, and the `outcome` for each item.
     """
     records = lists.csv_records(run.landing.files(layouts.CATALOGS), layouts.CATALOGS)
     run.warehouse.quarantine(layouts.CATALOGS.name).append(lists.bad_records(records), run.commit)
     table = run.warehouse.catalog
-    table.replace(catalog.merge_catalog(table.read(), lists.catalog_updates(records)))
+    merged = catalog.merge_catalog(table.read(), lists.catalog_updates(records))
+    _report_and_store(run, merged, CATALOG_REPORT, table)
 
 
 @stage
 def refresh_books(run: Run) -> None:
     """Replace each current book for which a newer file has landed. The log supplies the first."""
     table = run.warehouse.table(CURRENT_BOOKS)
-    stored = (table if table.exists() else run.warehouse.orders).read()
+    stored = (table if table.exists() else run.warehouse.orders).read_partitioned()
+    stored = stored.select(*schemas.ORDERS.names, *{"capture_date"}.intersection(stored.columns))
     with run.sound_files(feeds.ORDERS) as files:
         newest = feeds.chosen_files(files, feeds.newest_per_item(files))
         captures = newest.withColumnRenamed("path_item", "type_id")
-        table.replace(books.replace_books(stored.select(*schemas.ORDERS.names), captures))
+        table.replace(books.replace_books(stored, captures))
 
 
 @stage
 def compact_orders(run: Run) -> None:
     """Fold the landed books into the log, drop repeated rows, and lay it out by capture date."""
-    log = run.warehouse.orders
-    with run.sound_files(feeds.ORDERS) as files:
-        rows = log.read().unionByName(feeds.order_rows(files), allowMissingColumns=True)
-        log.replace(books.compact(rows), folder_by=["capture_date"])
-        run.warehouse.table(COMPACTION_REPORT).replace(books.compaction_report(rows, log.read()))
+    log, stored = run.warehouse.orders, run.warehouse.orders.read()
+    with run.sound_files(feeds.ORDERS.with_extras()) as files:
+        landed = feeds.order_rows(files, EXTRAS)
+        rows = stored.unionByName(landed, allowMissingColumns=True)
+        draft = log.draft(books.compact(rows))
+        # Written once and before the log changes, so that a restart cannot alter it.
+        report = books.compaction_report(rows, log.read_draft(draft))
+        run.warehouse.table(COMPACTION_REPORT).replace(report, run.commit)
+        # Streams follow appends and not rewrites, so they are told of the new rows first.
+        log.append(books.not_in_log(landed, stored), run.commit)
+        log.publish(log.version(), draft)
 
 
 @stage
@@ -78,3 +93,10 @@ def publish_daily_features(run: Run) -> None:
     """Rebuild the 7-day and 30-day liquidity averages of every past trading day."""
     averages = liquidity.rolling_averages(run.warehouse.history.read())
     run.warehouse.table(DAILY_FEATURES).replace(averages)
+
+
+def _report_and_store(run: Run, merged: DataFrame, report: str, table: Table) -> None:
+    """Merging again gives the same rows but other outcomes, so those are written first and once."""
+    with cached(merged) as rows:
+        run.warehouse.table(report).replace(rows, run.commit)
+        table.replace(rows.drop("outcome"), run.commit)

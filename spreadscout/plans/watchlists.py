@@ -8,6 +8,7 @@ from spreadscout.plans.runs import Run, stage
 from spreadscout.sources import downloads, layouts, lists
 
 ACTIVE_ITEMS = "active_items"
+LIST_REPLACEMENTS = "list_replacements"
 SUPPLIED_LISTS = "supplied_lists"
 TURNOVER_LIST = "turnover_watchlist"
 WATCHLIST_CHANGES = "watchlist_changes"
@@ -21,7 +22,7 @@ def export_turnover_list(run: Run) -> None:
         warehouse.history.read(), warehouse.catalog.read(), run.settings
     )
     listed = items.select("type_id", "volume_isk", F.col("type_name").alias("typeName"))
-    warehouse.export(TURNOVER_LIST).replace(listed.orderBy(*by_turnover()))
+    warehouse.export(TURNOVER_LIST).replace(listed.orderBy(*by_turnover()), run.commit)
 
 
 @stage
@@ -29,7 +30,8 @@ def export_active_items(run: Run) -> None:
     """Export the items with a large history file as CSV, by ascending id."""
     items = downloads.active_items(run.landing.files(layouts.HISTORY), run.settings.region_id)
     # The sort samples its input. The shuffle before it keeps that from reading all files twice.
-    run.warehouse.export(ACTIVE_ITEMS).replace(items.hint("rebalance").orderBy("type_id"))
+    in_order = items.hint("rebalance").orderBy("type_id")
+    run.warehouse.export(ACTIVE_ITEMS).replace(in_order, run.commit)
 
 
 @stage
@@ -56,3 +58,30 @@ def update_watchlist(run: Run) -> None:
     find_watchlist_changes(run)
     table, changes = run.warehouse.watchlist, run.warehouse.table(WATCHLIST_CHANGES).read()
     table.replace(watchlists.apply_changes(table.read(), changes))
+
+
+@stage
+def find_list_replacements(run: Run) -> None:
+    """Record what the supplied lists and the active items would change in the watchlist."""
+    load_supplied_lists(run)
+    export_active_items(run)
+    warehouse = run.warehouse
+    is_turnover = F.col("kind") == watchlists.TURNOVER
+    list_name = F.when(is_turnover, watchlists.TURNOVER).otherwise(watchlists.ACTIVE)
+    supplied = warehouse.table(SUPPLIED_LISTS).read().withColumn("list_name", list_name)
+    # An item is active by exactly one history file, so any name for that file counts alike.
+    active = warehouse.export(ACTIVE_ITEMS).read()
+    entries = supplied.select("list_name", "type_id", "file_path").union(
+        active.select(F.lit(watchlists.ACTIVE), "type_id", F.lit(layouts.HISTORY.folder))
+    )
+    changes = watchlists.list_replacements(entries, warehouse.watchlist.read())
+    warehouse.table(LIST_REPLACEMENTS).replace(changes)
+
+
+@stage
+def apply_watchlists(run: Run) -> None:
+    """Put the supplied lists, and the items with a large history file, in force."""
+    find_list_replacements(run)
+    changes = run.warehouse.table(LIST_REPLACEMENTS).read()
+    listed = changes.where(F.col("outcome") != "dropped")
+    run.warehouse.watchlist.replace(listed.select("type_id", "list_name"), run.commit)

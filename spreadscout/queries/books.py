@@ -11,7 +11,7 @@ from spreadscout.sources.warehouse import Warehouse
 
 def current_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest snapshot."""
-    return books.latest_books(Warehouse.existing(spark, data_dir).orders.read())
+    return books.latest_books(Warehouse.existing(spark, data_dir).orders.read_partitioned())
 
 
 def item_order_book(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,7 +59,7 @@ def spread_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and money available up to each price level of the current books."""
-    return depth.depth_ladder(Warehouse.existing(spark, data_dir).orders.read())
+    return depth.depth_ladder(Warehouse.existing(spark, data_dir).orders.read_partitioned())
 
 
 def fill_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,7 +72,7 @@ def cross_station_arbitrage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Items that can be bought at one station and sold at once at another, for a profit."""
-    orders = Warehouse.existing(spark, data_dir).orders.read()
+    orders = Warehouse.existing(spark, data_dir).orders.read_partitioned()
     return depth.cross_station_arbitrage(orders, settings.fees)
 
 

@@ -1,8 +1,9 @@
 """Worked examples of the two extension points: features and row rules of one's own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadscout.functions.pricing import clamped_split
 from spreadscout.operators.features import FeatureSet, Market
 from spreadscout.operators.medians import exact_median
 from spreadscout.operators.row_rules import apply_row_rule
@@ -28,7 +29,7 @@ def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's rule applied to every history row: a volume split that stays within bounds."""
     split = apply_row_rule(
         Warehouse.existing(spark, data_dir).history.read(),
-        _clamped_split,
+        clamped_split,
         inputs=["low_price", "high_price", "avg_price", "volume"],
         outputs="high_units double, low_units double, split_kind string",
     )
@@ -41,20 +42,3 @@ def _ask_over_average(market: Market) -> DataFrame:
     asks = market.asks.groupBy("type_id").agg(F.min("price").alias("ask"))
     traded = market.history.groupBy("type_id").agg(F.avg("avg_price").alias("average"))
     return asks.join(traded, "type_id").select("type_id", F.try_divide("ask", "average"))
-
-
-def _clamped_split(low: Column, high: Column, average: Column, volume: Column) -> Column:
-    def split(kind: str, share: Column | float) -> Column:
-        return F.struct(
-            (volume * share).alias("high_units"),
-            (volume * (1 - share)).alias("low_units"),
-            F.lit(kind).alias("split_kind"),
-        )
-
-    return (
-        F.when(low.isNull() | high.isNull() | average.isNull() | volume.isNull(), None)
-        .when(high <= low, split("even", 0.5))
-        .when(average < low, split("clamped", 0.0))
-        .when(average > high, split("clamped", 1.0))
-        .otherwise(split("solved", (average - low) / (high - low)))
-    )

@@ -86,7 +86,7 @@ def return_correlations(
 ) -> DataFrame:
     """For all items, the most traded items that their price moves with."""
     history = Warehouse.existing(spark, data_dir).history.read()
-    return correlations.return_correlations(history, settings.today, settings.top_n)
+    return correlations.return_correlations(history, settings.today, settings.n_leaders)
 
 
 def comoving_item_groups(

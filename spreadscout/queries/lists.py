@@ -44,6 +44,15 @@ def watchlist_changes(
     return run.warehouse.table(watchlists.WATCHLIST_CHANGES).read()
 
 
+def apply_watchlists(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What putting the supplied lists and the active items in force adds, keeps and drops."""
+    run = trial_run(spark, data_dir, settings)
+    watchlists.apply_watchlists(run)
+    return run.warehouse.table(watchlists.LIST_REPLACEMENTS).read()
+
+
 def items_not_landed(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -58,3 +58,20 @@ FROM (
     FROM watchlist WHERE list_name = 'active' GROUP BY type_id)
 WHERE list_position <= 100
 """
+
+APPLY_WATCHLISTS = f"""
+WITH new AS (
+    SELECT list_name, type_id, count(DISTINCT file_path) AS n_files
+    FROM (
+        SELECT if(kind = 'turnover', kind, 'active') AS list_name, type_id, file_path
+        FROM ({READ_WATCHLISTS})
+        UNION ALL SELECT 'active', type_id, 'history' FROM ({ACTIVE_ITEMS}))
+    GROUP BY ALL),
+old AS (SELECT DISTINCT list_name, type_id, true AS was_listed FROM watchlist)
+SELECT list_name, type_id,
+    CASE WHEN was_listed IS NULL THEN 'added'
+        WHEN new.n_files IS NULL AND old.list_name IN (SELECT list_name FROM new) THEN 'dropped'
+        ELSE 'kept' END AS outcome,
+    coalesce(new.n_files, 0) AS n_files
+FROM new FULL JOIN old USING (list_name, type_id)
+"""

@@ -1,15 +1,18 @@
 """What loading the landed files does to the warehouse."""
 
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadscout import schemas
-from spreadscout.plans import documents, loading, scoring, upkeep
+from spreadscout.plans import documents, loading, publishing, scoring, upkeep
 from spreadscout.queries.trials import trial_run
 from spreadscout.session import scratch_folder
 from spreadscout.settings import DEFAULTS, Settings
+from spreadscout.sources.documents import EXTRAS
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.warehouse import Warehouse
 
@@ -32,7 +35,25 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty snapshot log after the landed books are appended, with their escrow field."""
     run = trial_run(spark, data_dir, empty=True)
     loading.load_orders(run, extra_fields={"escrow": schemas.DOUBLE})
-    return run.warehouse.orders.read()
+    return run.warehouse.orders.read().drop(EXTRAS)
+
+
+def load_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undeclared fields that the loaded orders and trades have brought into the warehouse."""
+    run = trial_run(spark, data_dir)
+    orders, ledger = run.warehouse.orders, run.warehouse.ledger
+    orders_before, ledger_before = orders.version(), ledger.version()
+    loading.load_orders_and_trades(run)
+    new_orders = orders.read(since=orders_before).select(
+        F.lit("orders"), "order_id", "type_id", "recorded", EXTRAS
+    )
+    new_trades = ledger.read(since=ledger_before).select(
+        F.lit("transactions"), "transactionid", "typeid", "transactiondatetime", EXTRAS
+    )
+    record = ["table_name", "record_id", "type_id", "record_time"]
+    fields = F.explode_outer(F.from_json(EXTRAS, "map<string, string>"))
+    appended = new_orders.union(new_trades).toDF(*record, EXTRAS)
+    return appended.select(*record, fields.alias("field_name", "field_value"))
 
 
 def load_side_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +81,15 @@ def union_history_layouts(
     return run.warehouse.table(loading.ALL_HISTORY).read()
 
 
+def regional_price_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What buying each item in one region and selling it in another would earn."""
+    run = trial_run(spark, data_dir, settings)
+    loading.publish_regional_gaps(run)
+    return run.warehouse.table(loading.REGIONAL_GAPS).read()
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed JSON and XML files that the loads exclude, and why."""
     run = trial_run(spark, data_dir)
@@ -71,14 +101,14 @@ def upsert_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The history table after the landed files are merged in, with each day's outcome."""
     run = trial_run(spark, data_dir, settings)
     upkeep.merge_history(run)
-    return run.warehouse.history.read().drop("volume_isk")
+    return run.warehouse.table(upkeep.HISTORY_REPORT).read().drop("volume_isk")
 
 
 def upsert_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the supplied catalog files are merged in, with each item's outcome."""
     run = trial_run(spark, data_dir)
     upkeep.merge_catalog(run)
-    return run.warehouse.catalog.read()
+    return run.warehouse.table(upkeep.CATALOG_REPORT).read()
 
 
 def refresh_current_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +137,41 @@ def land_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.land_order_books(trial_run(spark, data_dir), target)
 
 
+def publish_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The CSV exports after editions as of three days ago and as of now, summed up per item."""
+    run, folder = trial_run(spark, data_dir, settings), scratch_folder(spark)
+    earlier = datetime.combine(settings.today - timedelta(days=3), time.min)
+    publishing.publish_exports(replace(run, run_id="earlier"), folder, before=earlier)
+    publishing.publish_exports(run, folder)
+    editions = []
+    for name, export in publishing.published_exports(spark, folder).items():
+        superseded = export.superseded()
+        editions += [_edition(name, number, False, export.read(number)) for number in superseded]
+        editions.append(_edition(name, len(superseded) + 1, True, export.read()))
+    return (
+        reduce(DataFrame.union, editions)
+        .groupBy("export_name", "edition", "type_id", "is_current")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.zeroifnull(F.sum("units")).alias("units"),
+            F.zeroifnull(F.sum(F.col("price") * F.col("units"))).alias("value_isk"),
+            F.zeroifnull(F.sum(F.octet_length("name"))).alias("name_bytes"),
+        )
+    )
+
+
+def _edition(export_name: str, number: int, is_current: bool, rows: DataFrame) -> DataFrame:
+    """An export's rows under the names that all three exports share."""
+    columns = {
+        "history": ["type_id", "volume", "avg_price", F.lit("")],
+        "orders": ["type_id", "volume", "price", "type_name"],
+        "transactions": ["typeid", "quantity", "price", "clientname"],
+    }
+    labelled = rows.select(*map(F.lit, (export_name, number, is_current)), *columns[export_name])
+    labels = ["export_name", "edition", "is_current"]
+    return labelled.toDF(*labels, "type_id", "units", "price", "name")
+
+
 def _contents(warehouse: Warehouse) -> DataFrame:
     """Rows, units, value and newest time per loaded table and item."""
     history = warehouse.history.read().select("type_id", "volume", "avg_price", "recorded")

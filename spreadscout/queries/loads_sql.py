@@ -129,3 +129,38 @@ SELECT type_id, recorded::DATE AS capture_date, sum(copies)::BIGINT AS rows_in,
 FROM (SELECT *, count(*) AS copies FROM {LOADED_ORDERS} GROUP BY ALL)
 GROUP BY ALL
 """
+
+REGIONAL_PRICE_GAPS = f"""
+WITH latest AS (
+    SELECT *, if({IS_FLAT}, 10000030, TRY_CAST(split_part(file_path, '/', 2) AS BIGINT)) AS region
+    FROM {HISTORY_RECORDS} WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+    QUALIFY row_number() OVER (
+        PARTITION BY region, type_id, trade_date
+        ORDER BY modified_at DESC, file_path DESC, place DESC) = 1),
+days AS (SELECT * FROM latest WHERE avg_price > 0 AND volume > 0)
+SELECT type_id, a.region AS from_region, b.region AS to_region, count(*) AS n_days,
+    sum(a.avg_price * a.volume) / sum(a.volume) AS from_price,
+    sum(b.avg_price * b.volume) / sum(b.volume) AS to_price,
+    to_price * 0.962 - from_price * 1.026 AS unit_profit,
+    unit_profit / (from_price * 1.026) AS net_return,
+    avg(least(a.volume, b.volume)) AS daily_units, unit_profit * daily_units AS profit_isk
+FROM days a JOIN days b USING (type_id, trade_date) WHERE a.region <> b.region
+GROUP BY type_id, a.region, b.region
+"""
+
+PUBLISH_EXPORTS = """
+WITH editions(edition, cutoff) AS (VALUES (1, TIMESTAMP '2024-01-28'), (2, NULL)),
+exported AS (
+    SELECT 'history' AS export_name, edition, type_id, volume AS n, avg_price AS price, '' AS name
+    FROM market_history, editions WHERE cutoff IS NULL OR recorded < cutoff
+    UNION ALL SELECT 'transactions', edition, typeid, quantity, price, clientname
+    FROM wallet_ledger, editions WHERE cutoff IS NULL OR transactiondatetime < cutoff
+    UNION ALL (
+        SELECT 'orders', edition, type_id, volume, price, type_name
+        FROM market_orders, editions WHERE cutoff IS NULL OR recorded < cutoff
+        QUALIFY recorded = max(recorded) OVER (PARTITION BY edition, type_id)))
+SELECT export_name, edition, type_id, edition = 2 AS is_current, count(*) AS n_rows,
+    coalesce(sum(n), 0)::BIGINT AS units, coalesce(sum(price * n), 0) AS value_isk,
+    coalesce(sum(strlen(name)), 0)::BIGINT AS name_bytes
+FROM exported GROUP BY export_name, edition, type_id
+"""

@@ -4,6 +4,7 @@ from spreadscout.queries.common_sql import (
     CURRENT_BOOKS,
     IS_ASK,
     IS_BID,
+    LATEST_CAPTURES,
     NOW,
     enriched,
     horizon_averages,
@@ -105,3 +106,30 @@ FROM candidates
 WINDOW ahead AS (
     ORDER BY round(net_return, 9) DESC, type_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+STRATEGY_BACKTEST = f"""
+WITH plans AS (
+    SELECT *, recorded::DATE + 1 AS trade_date, margin_isk_7day AS expected_isk
+    FROM ({EXPECTED_PROFIT_HISTORY})
+    QUALIFY recorded = max(recorded) OVER (PARTITION BY type_id, recorded::DATE)),
+days AS (
+    SELECT *, volume * CASE WHEN low_price + high_price + avg_price IS NULL THEN NULL
+            WHEN high_price <= low_price THEN 0.5
+            ELSE least(1, greatest(0, (avg_price - low_price) / (high_price - low_price)))
+        END AS high_units, volume - high_units AS low_units
+    FROM {LATEST_CAPTURES}),
+picks AS (
+    SELECT trade_date, type_id, expected_isk,
+        if(low_price <= max_buy AND low_units IS NOT NULL, least(limit_vol_7day, low_units), 0)
+            AS bought_units,
+        if(high_price >= min_sell AND high_units IS NOT NULL, least(bought_units, high_units), 0)
+            AS sold_units,
+        if(bought_units = 0, 0, sold_units * min_sell * 0.962 - bought_units * max_buy * 1.026
+            + (bought_units - sold_units) * low_price * 0.988) AS realized_isk
+    FROM plans LEFT JOIN days USING (type_id, trade_date)
+    WHERE trade_date <= DATE '2024-01-31' AND max_buy > 0 AND limit_vol_7day > 0
+        AND expected_isk >= 1)
+SELECT trade_date, type_id, row_number() OVER best AS pick_rank, expected_isk, bought_units,
+    sold_units, realized_isk, sum(realized_isk) OVER best AS top_realized_isk
+FROM picks WINDOW best AS (PARTITION BY trade_date ORDER BY round(expected_isk) DESC, type_id)
+"""

@@ -5,23 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadscout import schemas
 from spreadscout.queries.trials import trial_run
 from spreadscout.settings import DEFAULTS, Settings
-from spreadscout.sources import layouts
+from spreadscout.sources.warehouse import Warehouse
 from spreadscout.streaming import files, orders, trades
-from spreadscout.streaming.inputs import arriving_orders, arriving_trades
 
 
 def stream_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty snapshot log after every order file has been appended as it landed."""
     run = trial_run(spark, data_dir, empty=True)
-    files.follow_order_files(run.landing.stream(layouts.ORDERS), run.warehouse).awaitTermination()
-    return run.warehouse.orders.read()
+    files.follow_order_files(run.landing, run.warehouse).awaitTermination()
+    return run.warehouse.orders.read().select(*schemas.ORDERS.names)
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that landing wallet pulls add to the ledger, each exactly once."""
     run = trial_run(spark, data_dir)
     before = run.warehouse.ledger.version()
-    files.follow_wallet_files(run.landing.stream(layouts.WALLET), run.warehouse).awaitTermination()
+    files.follow_wallet_files(run.landing, run.warehouse).awaitTermination()
     return run.warehouse.ledger.read(since=before).select(*schemas.LEDGER.names)
 
 
@@ -30,8 +29,7 @@ def stream_history_refresh(
 ) -> DataFrame:
     """Each item's weekly volume features, from the newest history file that has landed."""
     run = trial_run(spark, data_dir, settings)
-    arriving = run.landing.stream(layouts.HISTORY)
-    files.follow_history_files(arriving, run.warehouse, settings).awaitTermination()
+    files.follow_history_files(run.landing, run.warehouse, settings).awaitTermination()
     return files.live_volume_features(run.warehouse).read().drop("modified_at")
 
 
@@ -40,8 +38,8 @@ def stream_hub_margins(
 ) -> DataFrame:
     """The live table of each item's trade hub and margin after fees."""
     run = trial_run(spark, data_dir, settings)
-    arriving = arriving_orders(run.landing)
-    orders.follow_hub_margins(arriving, run.warehouse, settings).awaitTermination()
+    log = Warehouse(spark, data_dir).orders
+    orders.follow_hub_margins(log, run.warehouse, settings).awaitTermination()
     return orders.live_hub_margins(run.warehouse).read()
 
 
@@ -50,20 +48,22 @@ def stream_undercut_alerts(
 ) -> DataFrame:
     """An alert for each time the home station's best ask was undercut or its best bid outbid."""
     run = trial_run(spark, data_dir, settings)
-    arriving = arriving_orders(run.landing)
-    orders.follow_undercuts(arriving, run.warehouse, settings).awaitTermination()
+    log = Warehouse(spark, data_dir).orders
+    orders.follow_undercuts(log, run.warehouse, settings).awaitTermination()
     return orders.undercut_alerts(run.warehouse).read()
 
 
 def stream_hourly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars of the account's trades per item and side."""
     run = trial_run(spark, data_dir)
-    trades.follow_hourly_bars(arriving_trades(run.landing), run.warehouse).awaitTermination()
+    ledger = Warehouse(spark, data_dir).ledger
+    trades.follow_hourly_bars(ledger, run.warehouse).awaitTermination()
     return trades.hourly_bars(run.warehouse).read().drop("last_trade")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's bursts of trading in each item."""
     run = trial_run(spark, data_dir)
-    trades.follow_sessions(arriving_trades(run.landing), run.warehouse).awaitTermination()
+    ledger = Warehouse(spark, data_dir).ledger
+    trades.follow_sessions(ledger, run.warehouse).awaitTermination()
     return trades.trading_sessions(run.warehouse).read()

@@ -9,6 +9,7 @@ from spreadscout.plans import loading
 from spreadscout.queries.trials import trial_run
 from spreadscout.settings import DEFAULTS, Settings
 from spreadscout.sources import feeds, layouts
+from spreadscout.sources.documents import EXTRAS
 from spreadscout.sources.landing import Landing
 from spreadscout.sources.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ def stage_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of all wallet pulls, as read back from their staged CSV."""
     run = trial_run(spark, data_dir)
     loading.stage_transactions(run)
-    return run.warehouse.export(loading.STAGED_TRANSACTIONS).read().drop("modified_at")
+    return run.warehouse.export(loading.STAGED_TRANSACTIONS).read().drop("modified_at", EXTRAS)
 
 
 def sync_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def ledger_high_water_append(spark: SparkSession, data_dir: str) -> DataFrame:
     run = trial_run(spark, data_dir)
     before = run.warehouse.ledger.version()
     loading.load_transactions(run)
-    return run.warehouse.ledger.read(since=before)
+    return run.warehouse.ledger.read(since=before).drop(EXTRAS)
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

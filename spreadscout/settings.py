@@ -1,10 +1,12 @@
 """The business parameters of the jobs."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, fields
 from datetime import date, datetime
+from typing import Self
 
-# Top lists are broadcast, so their length is bounded. Full rankings are separate queries.
-MAX_TOP_N = 1000
+# The leaders' returns are broadcast as one matrix, so their number is bounded.
+MAX_LEADERS = 1000
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,17 @@ class Settings:
         region_id: The home region, whose history the warehouse holds.
         fees: Broker fee and sales tax.
         top_n: How many items the top lists hold.
+        n_leaders: How many of the most traded items all items are correlated with.
         book_days: Turnover window that picks the items whose books are stored.
         score_days: Turnover window that picks the items that are scored.
+        gap_days: Window over which regions' prices are compared.
         horizons: Window lengths, in days, of the liquidity averages.
         min_turnover: Weekly turnover that puts an item on the turnover watchlist.
         turnover_statistic: Whether that is the week's "sum" or its daily "mean".
         budget: Money to spread over the items with the best return.
         item_id: The item that single-item reports show.
+        new_files_only: Whether `load_orders` and `sync_ledger` skip the files that they, or
+            their streams, have taken before.
     """
 
     now: datetime = datetime(2024, 1, 31, 12)
@@ -49,24 +55,53 @@ class Settings:
     region_id: int = 10000030
     fees: Fees = Fees()
     top_n: int = 100
+    n_leaders: int = 100
     book_days: int = 30
     score_days: int = 14
+    gap_days: int = 30
     horizons: tuple[int, ...] = (1, 7, 14, 30)
     min_turnover: float = 1e9
     turnover_statistic: str = "sum"
     budget: float = 5e9
     item_id: int = 500000
+    new_files_only: bool = False
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is not None:
             raise ValueError("now must be a UTC time without a zone")
-        if not 1 <= self.top_n <= MAX_TOP_N:
-            raise ValueError(f"top_n must be between 1 and {MAX_TOP_N}")
+        if self.top_n < 1:
+            raise ValueError("top_n must be at least 1")
+        if not 1 <= self.n_leaders <= MAX_LEADERS:
+            raise ValueError(f"n_leaders must be between 1 and {MAX_LEADERS}")
 
     @property
     def today(self) -> date:
         """The calendar date of `now`."""
         return self.now.date()
 
+    def to_json(self) -> str:
+        """The settings as text, to be stored with a run."""
+        return json.dumps(asdict(self), default=datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The inverse of `to_json`."""
+        values = json.loads(text)
+        values["now"] = datetime.fromisoformat(values["now"])
+        values["fees"] = Fees(**values["fees"])
+        values["horizons"] = tuple(values["horizons"])
+        return cls(**values)
+
+    def require_same(self, started_with: Self) -> None:
+        """Refuse to go on with work that was started under other settings."""
+        ours = Settings.from_json(self.to_json())
+        changed = [
+            f"{each.name}={getattr(started_with, each.name)}"
+            for each in fields(self)
+            if getattr(ours, each.name) != getattr(started_with, each.name)
+        ]
+        if changed:
+            raise ValueError(f"This was started with {', '.join(changed)}, and must resume so")
+
 
 DEFAULTS = Settings()

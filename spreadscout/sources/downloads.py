@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadscout.operators.skew import broadcast_if_few
 from spreadscout.operators.watchlists import ACTIVE, TURNOVER, listed_items
 from spreadscout.sources import layouts
 
@@ -46,17 +47,14 @@ def download_batch(watchlist: DataFrame, history_files: DataFrame, size: int) ->
         listed_items(watchlist, ACTIVE)
         .orderBy("type_id")
         .limit(size)
-        .agg(F.sort_array(F.collect_list("type_id")).alias("items"))
-        .select(F.posexplode("items").alias("index", "type_id"))
         .select(
             "type_id",
-            (F.col("index") + 1).alias("list_position"),
+            F.row_number().over(Window.orderBy("type_id")).alias("list_position"),
             layouts.flat_history_path().alias("file_path"),
         )
     )
-    # Both broadcasts hold at most `size` rows.
-    landed = history_files.join(F.broadcast(batch), "file_path", "left_semi")
+    landed = history_files.join(broadcast_if_few(batch, size), "file_path", "left_semi")
     marks = landed.select("file_path", F.lit(True).alias("landed")).distinct()
-    return batch.join(F.broadcast(marks), "file_path", "left").select(
+    return batch.join(broadcast_if_few(marks, size), "file_path", "left").select(
         *batch.columns, F.col("landed").isNotNull().alias("landed")
     )

@@ -1,7 +1,8 @@
 """Small files and folder listings, on whichever file system the cluster reads its data from."""
 
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    files, location = _locate(spark, path)
+    return files.isDirectory(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the folders directly below `path`."""
+    files, location = _locate(spark, path)
+    entries = files.listStatus(location)
+    return [f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many paths exist that are numbered from 1 without gaps. Probes replace a long listing."""
+
+    def missing(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is free. It is no error if someone else just did."""
+    files, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if not files.exists(target):
+        files.rename(location, target)
+    if files.exists(location) or not files.exists(target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small text file."""
     files, location = _locate(spark, path)
@@ -48,6 +84,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def keep_text(spark: SparkSession, path: str, text: str) -> str:
+    """The content of a small text file, which is created with `text` if it is not there yet."""
+    if exists(spark, path):
+        return read_text(spark, path)
+    create_text(spark, path, text)
+    return text
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder below `parent`, which is removed with its content when the block ends."""

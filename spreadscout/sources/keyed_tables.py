@@ -1,54 +1,135 @@
-"""Tables whose rows are replaced key by key, writing only what has changed."""
+"""Tables whose rows are replaced key by key, at the cost of only what is touched."""
 
+import posixpath
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadscout.operators.skew import lookup_join
-from spreadscout.sources.tables import Commit, Table
+from spreadscout.sources import filesystem
+from spreadscout.sources.tables import Commit, Partitioning, Table, Version
 
-# A log is folded into a single folder whenever it has grown to this many.
-_MAX_FOLDERS = 16
+# A partition is folded into one folder whenever it has been written this often.
+_MAX_WRITES = 16
+
+BY_ITEM = Partitioning("item_bucket", "pmod(hash(type_id), 32)")
+
+
+def by_date_of(column: str) -> Partitioning:
+    """One partition per calendar date of a timestamp."""
+    return Partitioning("date", f"CAST({column} AS DATE)")
 
 
 class KeyedTable:
     """A table kept as a log of changes, in which each key shows the rows last written for it.
 
-    A key may have several rows, as long as they are few enough for one task.
+    The log is partitioned by an expression of the keys. A change reads, writes and folds only the
+    partitions of its keys. A key may have several rows, as long as they are few enough for a task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        partitioning: Partitioning = BY_ITEM,
+    ) -> None:
         schema = StructType.fromDDL(f"{columns}, _deleted boolean, _revision long")
-        self.log = Table(spark, path, schema)
+        self.log = Table(spark, path, schema, partitioning=partitioning)
         self.columns = schema.names[:-2]
         self.keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching` in its key columns."""
-        return self._current(matching).select(*self.columns)
+        """The current rows, or those that agree with a row of `matching` in its key columns.
+
+        `matching` needs at least the keys that the table is partitioned by.
+        """
+        version = self.log.version()
+        changes = self.log.read_partitioned(version)
+        if matching is not None and version.folders:
+            column, expression = self.log.partitioning
+            shared = [key for key in self.keys if key in matching.columns]
+            # One value per bucket or calendar date.
+            touched = [value for (value,) in matching.selectExpr(expression).distinct().collect()]
+            changes = changes.where(F.col(column).isin(touched) | F.isnull(column))
+            changes = lookup_join(changes, matching.select(*shared).distinct(), shared, "left_semi")
+        if len(version.folders) > 1:
+            changes = self._latest(changes)
+        return changes.where(~F.col("_deleted")).select(*self.columns)
+
+    def written_keys(self) -> DataFrame:
+        """Every key that has been given rows or been cleared."""
+        return self.log.read().select(*self.keys).distinct()
 
     def upsert(
         self, rows: DataFrame, commit: Commit | None = None, clearing: DataFrame | None = None
     ) -> None:
         """Replace the rows of every key in `rows`, and remove those of other keys in `clearing`."""
-        if len(self.log.version().folders) >= _MAX_FOLDERS:
-            self.log.replace(self._current())
+        self._fold_crowded_partitions()
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if clearing is not None:
             removals = clearing.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         revision = F.lit(self.log.version().number + 1).cast("long")
-        self.log.append(changes.withColumn("_revision", revision), commit)
+        self.log.append(self._in_few_files(changes.withColumn("_revision", revision)), commit)
 
-    def _current(self, matching: DataFrame | None = None) -> DataFrame:
+    def _fold_crowded_partitions(self) -> None:
         version = self.log.version()
-        changes = self.log.read_version(version)
-        if matching is not None and version.folders:
-            shared = [key for key in self.keys if key in matching.columns]
-            changes = lookup_join(changes, matching.select(*shared).distinct(), shared, "left_semi")
-        if len(version.folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return changes.where(~F.col("_deleted"))
+        if len(version.folders) < _MAX_WRITES:
+            return
+        pieces = [piece for folder in version.folders for piece in self._partition_folders(folder)]
+        writes = Counter(map(posixpath.basename, pieces))
+        crowded = [piece for piece in pieces if writes[posixpath.basename(piece)] >= _MAX_WRITES]
+        if crowded:
+            folded = self._latest(self.log.read_version(replace(version, folders=tuple(crowded))))
+            kept = sorted(set(pieces) - set(crowded))
+            self.log.publish(version, self.log.draft(self._in_few_files(folded)), kept)
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        """After a fold, the log names single partitions of its older folders."""
+        is_partition = "=" in posixpath.basename(folder)
+        return [folder] if is_partition else filesystem.subfolders(self.log.spark, folder)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _in_few_files(self, changes: DataFrame) -> DataFrame:
+        column, expression = self.log.partitioning
+        return changes.withColumn(column, F.expr(expression)).hint("rebalance", column)
+
+
+class ItemTable(Table):
+    """A table in which single items' rows can be replaced without rewriting the others.
+
+    The replacements are kept beside the table, and laid over it when it is read. They end with
+    the next `replace` of the whole table, which therefore also serves to fold them in.
+    """
+
+    def replace_items(self, rows: DataFrame, items: DataFrame, commit: Commit) -> None:
+        """Make `rows` all that the table has about `items`, unless `commit` was made before."""
+        self.replacements().upsert(rows, commit, clearing=items)
+
+    def replacements(self) -> KeyedTable:
+        """The items that were replaced since the whole table was."""
+        first = posixpath.basename(next(iter(self.version().folders), ""))
+        base = first if first.startswith("data-") else "start"
+        path = f"{self.path}/items-since-{base}"
+        return KeyedTable(self.spark, path, self._schema.toDDL(), ["type_id"])
+
+    def read(self, since: Version | None = None) -> DataFrame:
+        """The rows as they are now, or those appended after `since`."""
+        if since:
+            return super().read(since)
+        is_inherited = self._origin is not None and self.version().number == 0
+        rows = self._origin.read() if is_inherited else super().read()
+        replacements = self.replacements()
+        if not replacements.log.exists():
+            return rows
+        others = lookup_join(rows, replacements.written_keys(), ["type_id"], "left_anti")
+        return others.select(*replacements.columns).union(replacements.read())

@@ -1,15 +1,18 @@
 """The landing area, where downloaders leave their files.
 
-A feed's files lie either loose in its folder or packed into a Parquet table with one row per
-file, which is the form that scales to millions of small files. Both are read as `schemas.FILES`
-plus `n_bytes`, the size of the body.
+A feed's files lie loose in its folder, or packed into a Parquet table with one row per file, which
+is the form that scales to millions of small files. The two may be mixed. Both are read as
+`schemas.FILES` plus `n_bytes`, the size of the body, and `is_packed`.
+
+Loose files are read by Spark. Those that it passes over, because they are empty or their names
+begin with an underscore, are found by the executors through PyArrow. Only names that begin with a
+dot are ignored: they are checksums, or files still being written.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import reduce
 from typing import Self
 from urllib.parse import quote
 
@@ -17,16 +20,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spreadscout import schemas
-from spreadscout.functions.times import instant
+from spreadscout.functions.times import from_epoch_micros, instant
+from spreadscout.operators.skew import lookup_join
 from spreadscout.session import no_rows
-from spreadscout.sources import filesystem
+from spreadscout.sources import file_streams, filesystem
 from spreadscout.sources.layouts import Layout
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_BATCH_BYTES = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 class Landing:
@@ -35,6 +37,7 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = filesystem.absolute(spark, str(root)).rstrip("/")
+        self._uri = quote(self.root.replace("s3a://", "s3://"), safe=":/@")
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -43,43 +46,80 @@ class Landing:
             raise FileNotFoundError(f"There is no landing area at {root}")
         return cls(spark, root)
 
-    def files(self, layout: Layout) -> DataFrame:
-        """One row per landed file of a feed, packed or loose. Bodies are read only if used."""
+    def files(self, layout: Layout, paths: Sequence[str] | None = None) -> DataFrame:
+        """One row per landed file of a feed, or of those at `paths`. Bodies are read only if used.
+
+        Of a file that is both packed and loose, the newer counts, or else the packed one.
+        """
+        wanted = F.lit(True) if paths is None else F.col("file_path").isin(list(paths))
         parts = []
-        if self.has_table(layout.name):
-            reader = self.spark.read.schema(schemas.FILES)
-            parts.append(_with_size(reader.parquet(f"{self.root}/{layout.name}.parquet")))
-        if filesystem.exists(self.spark, self._folder(layout)):
-            parts.append(self._loose_files(layout))
-        return reduce(DataFrame.union, parts or [_with_size(no_rows(self.spark, schemas.FILES))])
+        if filesystem.exists(self.spark, self._table(layout)):
+            packed = self.spark.read.schema(schemas.FILES).parquet(self._table(layout))
+            parts.append(_as_packed(packed).where(wanted))
+        if filesystem.exists(self.spark, folder := self._folder(layout)):
+            scan = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+            parts.append(self._as_loose(scan).union(self.overlooked(layout)).where(wanted))
+        if len(parts) < 2:
+            return parts[0] if parts else self._no_files()
+        files = DataFrame.union(*parts)
+        outdated = (
+            files.groupBy("file_path")
+            .agg(F.min(precedence())["is_packed"].alias("is_packed"), F.count("*").alias("n"))
+            .where(F.col("n") > 1)
+            .drop("n")
+        )
+        return lookup_join(files, outdated, outdated.columns, "left_anti").select(*files.columns)
 
     def stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-        """A feed's files as they land: the packed ones if it has any, else the loose ones.
+        """A feed's packed and loose files as they land, but for the `overlooked` ones.
 
-        Spark reads each path once, so every capture must land under a path of its own.
+        Spark reads each path once, so every capture must land under a path of its own or in a new
+        file of the packed table. A file that is both packed and loose comes twice.
         """
-        if self.has_table(layout.name):
-            return _with_size(self.stream_table(layout.name, schemas.FILES, files_per_batch))
-        scan = self.spark.readStream.load(
-            self._folder(layout),
-            "binaryFile",
-            _BINARY_FILE,
-            recursiveFileLookup=True,
-            **_stream_options(files_per_batch),
+        table = self._table(layout)
+        packed = file_streams.parquet(self.spark, table, schemas.FILES, files_per_batch)
+        loose = file_streams.reader(self.spark, _BINARY_FILE, files_per_batch).load(
+            file_streams.as_pattern(self._folder(layout)), "binaryFile", recursiveFileLookup=True
         )
-        return self._as_files(scan)
+        return _as_packed(packed).union(self._as_loose(loose))
+
+    def overlooked(self, layout: Layout) -> DataFrame:
+        """The loose files that Spark's file sources pass over. A task lists each subfolder."""
+        if not filesystem.exists(self.spark, self._folder(layout)):
+            return self._no_files()
+        uri, top = self._uri, layout.folder
 
-    def has_table(self, name: str) -> bool:
-        """Whether Parquet data has landed as `<name>.parquet`."""
-        return filesystem.exists(self.spark, f"{self.root}/{name}.parquet")
+        # Nested, so that they are sent to the executors whole, which need not import this package.
+        def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = fs.FileSystem.from_uri(uri)
+            entries = files.get_file_info(fs.FileSelector(f"{base}/{top}"))
+            below = [f"{top}/{entry.base_name}" for entry in entries if not entry.is_file]
+            yield pa.record_batch({"folder": [top, *below]})
 
-    def stream_table(
-        self, name: str, schema: StructType, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The rows of the Parquet files in `<name>.parquet`, as they land."""
-        reader = self.spark.readStream.schema(schema).options(**_stream_options(files_per_batch))
-        # Written as a pattern, the path may be a single file as well as a folder of them.
-        return reader.parquet(f"{self.root}/{{{name}}}.parquet")
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = fs.FileSystem.from_uri(uri)
+            for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+                selector = fs.FileSelector(f"{base}/{folder}", True, recursive=folder != top)
+                for entry in files.get_file_info(selector):
+                    path = entry.path.removeprefix(f"{base}/")
+                    if entry.is_file and "/." not in path and (not entry.size or "/_" in path):
+                        with files.open_input_file(entry.path) as stream:
+                            found = {"path": path, "time": entry.mtime_ns, "content": stream.read()}
+                        yield pa.RecordBatch.from_pylist([found])
+
+        return (
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(list_folders, "folder string")
+            .repartition(self.spark.sparkContext.defaultParallelism, "folder")
+            .mapInArrow(read_files, "path string, time long, content binary")
+            .select(
+                F.col("path").alias("file_path"),
+                from_epoch_micros(F.expr("time div 1000000 * 1000")).alias("modified_at"),
+                F.col("content").cast("string").alias("body"),
+                F.octet_length("content").cast("long").alias("n_bytes"),
+                F.lit(False).alias("is_packed"),
+            )
+        )
 
     def write(self, documents: DataFrame) -> None:
         """Have the executors write each `body` to its `file_path`, unless that file exists.
@@ -87,11 +127,10 @@ class Landing:
         Spark's writers cannot name their files, and the feeds are recognised by name. A file is
         written under a hidden name first, so readers never see part of one.
         """
-        root = self.root
+        uri = self._uri
 
         # Nested, so that it is sent to the executors whole and they need not import this package.
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            uri = quote(root.replace("s3a://", "s3://"), safe=":/@")
             files, base = fs.FileSystem.from_uri(uri)
             for batch in batches:
                 for document in batch.to_pylist():
@@ -111,26 +150,22 @@ class Landing:
     def _folder(self, layout: Layout) -> str:
         return f"{self.root}/{layout.folder}"
 
-    def _loose_files(self, layout: Layout) -> DataFrame:
-        scan = self.spark.read.load(self._folder(layout), "binaryFile", recursiveFileLookup=True)
-        files = self._as_files(scan)
-        # Spark lists files of length zero but never scans them. They have landed all the same.
-        listed = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        empty = (
-            self.spark.createDataFrame(listed)
-            .select(self._relative(F.col("uri")).alias("file_path"), F.lit("").alias("body"))
-            .join(files, "file_path", "left_anti")
-        )
-        return files.unionByName(_with_size(empty), allowMissingColumns=True)
+    def _table(self, layout: Layout) -> str:
+        return f"{self.root}/{layout.name}.parquet"
+
+    def _no_files(self) -> DataFrame:
+        return _as_packed(no_rows(self.spark, schemas.FILES))
 
-    def _as_files(self, scan: DataFrame) -> DataFrame:
-        since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-        return scan.select(
+    def _as_loose(self, scan: DataFrame) -> DataFrame:
+        files = scan.select(
             self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            (instant(datetime(1970, 1, 1)) + since_epoch).alias("modified_at"),
+            from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
             F.col("content").cast("string").alias("body"),
             F.col("length").alias("n_bytes"),
+            F.lit(False).alias("is_packed"),
         )
+        # Spark does read a few names with an underscore, such as `_a=b`, which must not come twice.
+        return files.where(~F.col("file_path").contains("/_") & (F.col("n_bytes") > 0))
 
     def _relative(self, uri: Column) -> Column:
         """The part of a file's URI below the root, however many slashes follow the scheme."""
@@ -139,12 +174,12 @@ class Landing:
         return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def _with_size(files: DataFrame) -> DataFrame:
-    return files.withColumn("n_bytes", F.zeroifnull(F.octet_length("body")).cast("long"))
+def precedence() -> Column:
+    """Orders the captures of one path. Packing may round a time, so whole seconds are compared."""
+    second = (F.col("modified_at") - instant(datetime(1970, 1, 1))).cast("long")
+    return F.struct(F.zeroifnull(second).alias("second"), "is_packed")
 
 
-def _stream_options(files_per_batch: int | None) -> dict[str, str | int]:
-    """Options under which no file is too late, and a long backlog is taken in several batches."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_BYTES
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    return {"maxFileAge": "36500d", **limit}
+def _as_packed(files: DataFrame) -> DataFrame:
+    size = F.zeroifnull(F.octet_length("body")).cast("long")
+    return files.withColumns({"n_bytes": size, "is_packed": F.lit(True)})

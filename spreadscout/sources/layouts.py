@@ -62,3 +62,13 @@ def flat_history_path() -> Column:
 def order_book_path(pull: str) -> Column:
     """Where the book of the item `type_id` lands in the given pull."""
     return F.format_string(f"{ORDERS.folder}/%s/orders_%s.json", F.lit(pull), "type_id")
+
+
+def side_paths(type_id: int) -> list[str]:
+    """Where the two sides of an item's book land."""
+    return [f"{SIDES.folder}/{side}/{type_id}.json" for side in ("buy", "sell")]
+
+
+def history_region(home_region_id: int) -> Column:
+    """The region of a history file. The flat layout is that of the home region."""
+    return F.when(FLAT_HISTORY.matches(), home_region_id).otherwise(path_subfolder().cast("long"))

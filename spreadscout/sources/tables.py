@@ -3,54 +3,47 @@
 Spark's own `overwrite` and `append` modes give neither guarantee on plain files. So every write
 goes to a new folder, and a small numbered manifest then names the folders that make up the table.
 Nothing is ever deleted. A table takes one writer at a time.
+
+A folder is called `draft-*` until its manifest exists, and `added-*` or `data-*` from then on. So
+Spark's file stream can follow the appends without ever seeing a draft or a rewrite.
 """
 
 import json
+import posixpath
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadscout.session import no_rows
-from spreadscout.sources import filesystem
+from spreadscout.sources import file_streams, filesystem
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file source, with options under which rows survive a write and a read unchanged."""
+class Commit(NamedTuple):
+    """Names a write so that it happens once: the `sequence`-th write of `writer`."""
 
-    name: str
-    write_options: Mapping[str, str | bool] = field(default_factory=dict)
-    read_options: Mapping[str, str | bool] = field(default_factory=dict)
+    writer: str
+    sequence: int = 0
 
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+class Partitioning(NamedTuple):
+    """A column that is derived by an SQL `expression` and kept only in the names of subfolders."""
 
-PARQUET = FileFormat("parquet")
-CSV = FileFormat(
-    "csv",
-    write_options={**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-    # With a null marker that never occurs, a bare empty field is null but a quoted one is text.
-    read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": "\0null\0"},
-)
+    column: str
+    expression: str
 
 
-class Commit(NamedTuple):
-    """Names a write so that it happens once: the `sequence`-th write of `writer`."""
+class Draft(NamedTuple):
+    """Rows that are written but not yet part of a table."""
 
-    writer: str
-    sequence: int = 0
+    folder: str
+    schema: StructType
 
 
 @dataclass(frozen=True)
@@ -66,9 +59,29 @@ class Version:
         """Whether that write has been made already."""
         return commit is not None and self.commits.get(commit.writer, -1) >= commit.sequence
 
+    def after(self, folders: Sequence[str], schema: StructType, commit: Commit | None) -> Self:
+        """The version that follows this one."""
+        commits = {**self.commits, **dict([commit] if commit else [])}
+        return type(self)(self.number + 1, tuple(folders), schema, commits)
+
+    def to_json(self, base: str) -> str:
+        """Folders below `base` are named relative to it, so that it can be moved."""
+        folders = [folder.removeprefix(f"{base}/") for folder in self.folders]
+        return json.dumps(
+            {"folders": folders, "schema": self.schema.jsonValue(), "commits": self.commits}
+        )
+
+    @classmethod
+    def from_json(cls, number: int, text: str, base: str) -> Self:
+        """The inverse of `to_json`."""
+        manifest = json.loads(text)
+        folders = (name if ":/" in name else f"{base}/{name}" for name in manifest["folders"])
+        schema = StructType.fromJson(manifest["schema"])
+        return cls(number, tuple(folders), schema, manifest["commits"])
+
 
 class Table:
-    """A table kept under `path`.
+    """A Parquet table kept under `path`.
 
     Until its first write it shows the rows of `origin` or else of plain Parquet data at
     `<path>.parquet`, which are used where they lie. With neither, it is empty.
@@ -79,30 +92,29 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        file_format: FileFormat = PARQUET,
         origin: Self | None = None,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.path = filesystem.absolute(spark, path)
+        self.partitioning = partitioning
         self._schema = schema
-        self._format = file_format
         self._origin = origin
 
-    def version(self) -> Version:
-        """The table's current state."""
-        number = self._count_manifests()
+    def version(self, number: int | None = None) -> Version:
+        """The table's current state, or that after `number` writes."""
+        number = self._count_manifests() if number is None else number
         if number == 0:
             return self._initial_version()
-        manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(number)))
-        folders = tuple(
-            folder if "/" in folder else f"{self.path}/{folder}" for folder in manifest["folders"]
-        )
-        schema = StructType.fromJson(manifest["schema"])
-        return Version(number, folders, schema, manifest["commits"])
+        manifest = filesystem.read_text(self.spark, self._manifest_path(number))
+        version = Version.from_json(number, manifest, self.path)
+        self._rename_draft(version)
+        return version
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return bool(self.version().folders)
+        version = self.version()
+        return bool(version.number or version.folders)
 
     def read(self, since: Version | None = None) -> DataFrame:
         """The rows as they are now, or those appended after `since`. Later writes don't show."""
@@ -112,28 +124,54 @@ class Table:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that the table had at `version`."""
+        return self.read_partitioned(version).select(*version.schema.names)
+
+    def read_partitioned(self, version: Version | None = None) -> DataFrame:
+        """The rows with their partition column, a filter on which skips whole folders."""
+        version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        load = partial(
-            self.spark.read.load,
-            format=self._format.name,
-            schema=version.schema,
-            **self._format.read_options,
-        )
+        names, by = version.schema.names, self.partitioning
+        derived = [F.expr(by.expression).alias(by.column)] if by else []
+        empty = no_rows(self.spark, version.schema).select("*", *derived)
         # Plain data may keep columns in its folder names, so it gets a scan that looks for them.
-        plain = [path for path in version.folders if path.endswith(f".{self._format.name}")]
+        plain = [path for path in version.folders if path.endswith(".parquet")]
+        divided = [path for path in version.folders if by and f"-by-{by.column}" in path]
+        load = self.spark.read.schema(version.schema).parquet
         scans = [load(path) for path in plain]
-        if written := [path for path in version.folders if path not in plain]:
-            scans.append(load(written, recursiveFileLookup=True))
-        if not scans:
-            return no_rows(self.spark, version.schema)
+        if others := [path for path in version.folders if path not in {*plain, *divided}]:
+            scans.append(load(*others, recursiveFileLookup=True))
+        scans = [scan.select(*names, *derived) for scan in scans]
+        scans += [self._discover(list(paths), empty.schema) for _, paths in groupby(divided, _home)]
+        return reduce(DataFrame.union, scans or [empty])
+
+    def stream(self, start: int, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of version `start` and of every later append, as a stream.
+
+        A later `replace`, such as a compaction, does not show. A stream that resumes from its
+        checkpoint has to be given the same `start`.
+        """
+        version = self.version(start)
+        added = [path for path in version.folders if path.startswith(f"{self.path}/added-")]
+        others = [path for path in version.folders if path not in added]
+        if start == 0 and self._origin is None:
+            others = [f"{self.path}.parquet"]
+        scans = [
+            file_streams.parquet(self.spark, path, version.schema, files_per_batch)
+            for path in others
+        ]
+        appends = file_streams.reader(self.spark, version.schema, files_per_batch).parquet(
+            f"{self.path}/added-*", recursiveFileLookup=True
+        )
+        number = F.regexp_extract("_metadata.file_path", r".*/added-(\d+)-", 1).try_cast("long")
+        scans.append(appends.where(number > start - len(added)))
         return reduce(DataFrame.union, (scan.select(*version.schema.names) for scan in scans))
 
-    def replace(self, rows: DataFrame, folder_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table. `folder_by` columns name subfolders and aren't stored."""
+    def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
+        """Make `rows` the whole table, unless `commit` was made before."""
         version = self.version()
-        folder = self._write(rows, folder_by)
-        self._publish(version, [folder], rows.drop(*folder_by).schema, None)
+        if not version.includes(commit):
+            self.publish(version, self.draft(rows), commit=commit)
 
     def append(self, rows: DataFrame, commit: Commit | None = None) -> None:
         """Add `rows`, unless `commit` was made before. Columns new to the table are added."""
@@ -142,42 +180,67 @@ class Table:
             return
         known = version.schema or StructType()
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        self._publish(version, [*version.folders, self._write(rows)], schema, commit)
-
-    def _write(self, rows: DataFrame, folder_by: Sequence[str] = ()) -> str:
-        folder = f"{self.path}/data-{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*folder_by) if folder_by else rows.write
-        writer.save(folder, self._format.name, **self._format.write_options)
-        return folder
-
-    def _publish(
-        self, previous: Version, folders: list[str], schema: StructType, commit: Commit | None
+        draft = self.draft(rows)._replace(schema=schema)
+        self.publish(version, draft, version.folders, commit, kind="added")
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write `rows` where no reader of the table sees them yet."""
+        folder, writer = f"{self.path}/draft-{uuid.uuid4().hex}", rows.write
+        if by := self.partitioning:
+            if by.column not in rows.columns:
+                writer = rows.withColumn(by.column, F.expr(by.expression)).write
+            folder, writer = f"{folder}-by-{by.column}", writer.partitionBy(by.column)
+            rows = rows.drop(by.column)
+        writer.parquet(folder)
+        return Draft(folder, rows.schema)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, until it is published."""
+        return self.read_version(Version(0, (draft.folder,), draft.schema))
+
+    def publish(
+        self,
+        previous: Version,
+        draft: Draft,
+        kept: Sequence[str] = (),
+        commit: Commit | None = None,
+        kind: str = "data",
     ) -> None:
-        manifest = {
-            "folders": [folder.removeprefix(f"{self.path}/") for folder in folders],
-            "schema": schema.jsonValue(),
-            "commits": {**previous.commits, **dict([commit] if commit else [])},
-        }
-        path = self._manifest_path(previous.number + 1)
-        filesystem.create_text(self.spark, path, json.dumps(manifest))
+        """Make the table the `kept` folders and the draft. Fails if `previous` is out of date."""
+        name = posixpath.basename(draft.folder).removeprefix("draft-")
+        folder = f"{self.path}/{kind}-{previous.number + 1}-{name}"
+        version = previous.after([*kept, folder], draft.schema, commit)
+        manifest = version.to_json(self.path)
+        filesystem.create_text(self.spark, self._manifest_path(version.number), manifest)
+        self._rename_draft(version)
+
+    def _discover(self, folders: list[str], schema: StructType) -> DataFrame:
+        """One scan of partitioned folders, or of single partitions, that one table has written."""
+        # Without the second option, Spark wants all partitions to lie in the same folder.
+        options = {"basePath": _home(folders[0]), "ignoreInvalidPartitionPaths": True}
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
+
+    def _rename_draft(self, version: Version) -> None:
+        """Give a version's newest folder its name, also if its writer stopped before doing so."""
+        folder = version.folders[-1]
+        draft = f"{self.path}/draft-{posixpath.basename(folder).split('-', 2)[-1]}"
+        if filesystem.exists(self.spark, draft):
+            filesystem.rename(self.spark, draft, folder)
 
     def _initial_version(self) -> Version:
         if self._origin is not None:
             inherited = self._origin.version()
             return Version(0, inherited.folders, inherited.schema)
-        plain = f"{self.path}.{self._format.name}"
+        plain = f"{self.path}.parquet"
         return Version(0, (plain,) if filesystem.exists(self.spark, plain) else (), self._schema)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_version-{number:09d}.json"
 
     def _count_manifests(self) -> int:
-        """Manifests are numbered without gaps, so a few probes replace a long listing."""
+        return filesystem.count_numbered(self.spark, self._manifest_path)
 
-        def missing(number: int) -> bool:
-            return not filesystem.exists(self.spark, self._manifest_path(number))
 
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+def _home(folder: str) -> str:
+    """The path of the table that wrote a partitioned folder."""
+    return posixpath.dirname(folder.rpartition("-by-")[0])

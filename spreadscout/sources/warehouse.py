@@ -6,9 +6,11 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from spreadscout import schemas
+from spreadscout.settings import Settings
 from spreadscout.sources import filesystem
-from spreadscout.sources.keyed_tables import KeyedTable
-from spreadscout.sources.tables import CSV, Table
+from spreadscout.sources.csv_exports import CsvExport
+from spreadscout.sources.keyed_tables import BY_ITEM, ItemTable, KeyedTable
+from spreadscout.sources.tables import Partitioning, Table
 
 _CORE_TABLES = {
     "market_orders": schemas.ORDERS,
@@ -17,6 +19,7 @@ _CORE_TABLES = {
     "item_types": schemas.CATALOG,
     "watchlist": schemas.WATCHLIST,
 }
+_PARTITIONINGS = {"market_orders": Partitioning("capture_date", "CAST(recorded AS DATE)")}
 
 
 class Warehouse:
@@ -44,7 +47,7 @@ class Warehouse:
         return self.table("market_orders")
 
     @property
-    def history(self) -> Table:
+    def history(self) -> ItemTable:
         """Daily prices and volumes in the home region."""
         return self.table("market_history")
 
@@ -67,15 +70,18 @@ class Warehouse:
         """A core table, which is empty until it is written, or one that a job publishes."""
         schema = _CORE_TABLES.get(name)
         origin = self._origin.table(name) if self._origin and schema else None
-        return Table(self.spark, f"{self.root}/{name}", schema, origin=origin)
+        kind = ItemTable if name == "market_history" else Table
+        return kind(self.spark, f"{self.root}/{name}", schema, origin, _PARTITIONINGS.get(name))
 
-    def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, columns: str, keys: Sequence[str], partitioning: Partitioning = BY_ITEM
+    ) -> KeyedTable:
         """A table that a stream updates key by key. `columns` is its schema in DDL form."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys)
+        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys, partitioning)
 
-    def export(self, name: str) -> Table:
-        """A table kept as CSV with a header, for other tools to pick up."""
-        return Table(self.spark, f"{self.root}/exports/{name}", file_format=CSV)
+    def export(self, name: str) -> CsvExport:
+        """CSV with a header for other tools, whose newest edition is `exports/<name>/current`."""
+        return CsvExport(self.spark, f"{self.root}/exports/{name}")
 
     def quarantine(self, name: str) -> Table:
         """Input that a job refused, with the reason."""
@@ -84,3 +90,14 @@ class Warehouse:
     def model(self, name: str) -> Table:
         """The parameters of a fitted model."""
         return self.table(f"models/{name}")
+
+    def stored_settings(self, folder: str) -> Settings | None:
+        """The settings that the run or stream with this folder was started with, if it was."""
+        if not filesystem.exists(self.spark, path := f"{folder}.settings"):
+            return None
+        return Settings.from_json(filesystem.read_text(self.spark, path))
+
+    def hold_to_settings(self, folder: str, settings: Settings) -> None:
+        """Store the settings of a run or stream as it first starts, and refuse others later."""
+        stored = filesystem.keep_text(self.spark, f"{folder}.settings", settings.to_json())
+        settings.require_same(Settings.from_json(stored))

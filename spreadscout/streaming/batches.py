@@ -1,6 +1,7 @@
 """Running a stream into warehouse tables so that each batch takes effect exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +10,36 @@ from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is cut into batches.
+
+    Attributes:
+        every: The time between batches, as in "5 minutes". Without it, a stream ends once it has
+            used up the waiting input.
+        files_per_batch: How many files a batch takes at most from each of its sources.
+    """
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps its checkpoint."""
+    return f"{warehouse.root}/_streams/{name}"
+
+
 def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply: Callable[[DataFrame, Commit], None],
-    every: str | None = None,
+    pace: Pace,
 ) -> StreamingQuery:
-    """Call `apply` for each batch: `every` so often, or else until the waiting input is used up.
+    """Call `apply` for each batch of the stream.
 
     After a stop, Spark replays the unfinished batch. It gets the same commit as before, so the
     writes that had gone through are skipped.
@@ -30,11 +53,11 @@ def start_batches(
         query_id = own_session.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, Commit(f"{name}/{query_id}", batch_id))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run_batch)
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", stream_folder(warehouse, name))
         .trigger(**trigger)
         .start()
     )

@@ -1,7 +1,6 @@
-"""Loading files as they land. Each function takes a stream from `Landing.stream`."""
+"""Loading files into the core tables as they land."""
 
-import time
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,13 @@ from spreadscout.functions.times import in_past_week
 from spreadscout.operators.ledger import not_in_ledger
 from spreadscout.settings import Settings
 from spreadscout.sources import feeds, layouts
+from spreadscout.sources.documents import EXTRAS
 from spreadscout.sources.keyed_tables import KeyedTable
+from spreadscout.sources.landing import Landing
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
-from spreadscout.streaming.batches import start_batches
-
-
-def live_history(warehouse: Warehouse) -> KeyedTable:
-    """Each item's history according to its newest file."""
-    return warehouse.keyed_table("live_history", schemas.HISTORY.toDDL(), ["type_id"])
+from spreadscout.streaming.batches import CATCH_UP, Pace, stream_folder
+from spreadscout.streaming.inputs import follow_feed
 
 
 def live_volume_features(warehouse: Warehouse) -> KeyedTable:
@@ -33,56 +30,54 @@ def live_volume_features(warehouse: Warehouse) -> KeyedTable:
 
 
 def follow_order_files(
-    files: DataFrame, warehouse: Warehouse, every: str | None = None
+    landing: Landing, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each landing order book to the snapshot log."""
 
-    def append_books(batch: DataFrame, commit: Commit) -> None:
-        with feeds.screened(feeds.on_all_cores(batch), feeds.ORDERS, warehouse, commit) as sound:
-            warehouse.orders.append(feeds.order_rows(sound), commit)
+    def append_books(sound: DataFrame, commit: Commit) -> None:
+        warehouse.orders.append(feeds.order_rows(sound, EXTRAS), commit)
 
-    return start_batches(files, warehouse, "order_files", append_books, every)
+    return follow_feed(landing, feeds.ORDERS.with_extras(), warehouse, append_books, pace)
 
 
 def follow_wallet_files(
-    files: DataFrame, warehouse: Warehouse, every: str | None = None
+    landing: Landing, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Add each trade of the landing pulls to the ledger once.
 
     The ledger itself says which ids are known. There is no watermark, so no trade is too late.
     """
 
-    def append_trades(batch: DataFrame, commit: Commit) -> None:
-        with feeds.screened(feeds.on_all_cores(batch), feeds.WALLET, warehouse, commit) as sound:
-            pulled = feeds.trade_rows(sound).select(*schemas.LEDGER.names)
-            new = not_in_ledger(pulled.dropDuplicates(["transactionid"]), warehouse.ledger.read())
-            warehouse.ledger.append(new, commit)
+    def append_trades(sound: DataFrame, commit: Commit) -> None:
+        pulled = feeds.records(sound).select(*schemas.LEDGER.names, EXTRAS)
+        new = not_in_ledger(pulled.dropDuplicates(["transactionid"]), warehouse.ledger.read())
+        warehouse.ledger.append(new, commit)
 
-    return start_batches(files, warehouse, "wallet_files", append_trades, every)
+    return follow_feed(landing, feeds.WALLET.with_extras(), warehouse, append_trades, pace)
 
 
 def follow_history_files(
-    files: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
+    landing: Landing, warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Replace an item's `live_history` and `live_volume_features` when a newer file lands.
+    """Replace an item's history and its `live_volume_features` when a newer file lands.
 
-    The week ends at `settings.now`. A stream that keeps running moves it on as time passes.
+    The stream keeps the settings that it first started with, so a restart changes no result. The
+    week of its features therefore stays where it is; the batch jobs measure the refreshed history
+    from any moment.
     """
-    started = time.monotonic()
-    history, features = live_history(warehouse), live_volume_features(warehouse)
+    features = live_volume_features(warehouse)
     feed = feeds.HISTORY.only(layouts.home_history(settings.region_id))
+    warehouse.hold_to_settings(stream_folder(warehouse, feed.layout.name), settings)
+
+    def refresh_items(sound: DataFrame, commit: Commit) -> None:
+        choice = _newer_than_stored(feeds.newest_per_item(sound), features)
+        newer = feeds.chosen_files(sound, choice)
+        items = newer.withColumnRenamed("path_item", "type_id")
+        warehouse.history.replace_items(feeds.history_rows(newer), items, commit)
+        # Written last, because it decides which files count as newer if the batch is replayed.
+        features.upsert(_volume_features(items, settings.now), commit)
 
-    def refresh_items(batch: DataFrame, commit: Commit) -> None:
-        now = settings.now + timedelta(seconds=time.monotonic() - started if every else 0)
-        with feeds.screened(feeds.on_all_cores(batch), feed, warehouse, commit) as sound:
-            choice = _newer_than_stored(feeds.newest_per_item(sound), features)
-            newer = feeds.chosen_files(sound, choice)
-            items = newer.withColumnRenamed("path_item", "type_id")
-            history.upsert(feeds.history_rows(newer), commit, clearing=items)
-            # Written last, because it decides which files count as newer if the batch is replayed.
-            features.upsert(_volume_features(items, now), commit)
-
-    return start_batches(files, warehouse, "history_files", refresh_items, every)
+    return follow_feed(landing, feed, warehouse, refresh_items, pace)
 
 
 def _newer_than_stored(files: DataFrame, features: KeyedTable) -> DataFrame:

@@ -1,25 +1,43 @@
-"""The streams of rows that the live reports follow."""
+"""What the streams follow: the files that land, and the rows that are appended to a table."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from spreadscout import schemas
-from spreadscout.sources import feeds
+from spreadscout.sources import feeds, filesystem
+from spreadscout.sources.intake import take_new_files
 from spreadscout.sources.landing import Landing
+from spreadscout.sources.tables import Commit, Table
+from spreadscout.sources.warehouse import Warehouse
+from spreadscout.streaming import batches
+from spreadscout.streaming.batches import Pace, stream_folder
+
+Apply = Callable[[DataFrame, Commit], None]
+
 
+def follow_feed(
+    landing: Landing, feed: feeds.Feed, warehouse: Warehouse, apply: Apply, pace: Pace
+) -> StreamingQuery:
+    """Call `apply` with each batch of newly landed sound files, and quarantine the others.
 
-def arriving_orders(landing: Landing, files_per_batch: int | None = None) -> DataFrame:
-    """The rows that land in `market_orders.parquet` or, without that, in sound order files."""
-    if landing.has_table("market_orders"):
-        return landing.stream_table("market_orders", schemas.ORDERS, files_per_batch)
-    return feeds.order_rows(_sound_files(landing, feeds.ORDERS, files_per_batch))
+    A file counts once, whether it lands loose, packed, or first one and then the other. Those that
+    Spark's stream overlooks are added to the next batch.
+    """
+    name = feed.layout.name
 
+    def screen(batch: DataFrame, commit: Commit) -> None:
+        landed = feeds.on_all_cores(batch).union(landing.overlooked(feed.layout))
+        new = take_new_files(landed, warehouse, name, commit)
+        with feeds.screened(new, feed, warehouse, commit) as sound:
+            apply(sound, commit)
 
-def arriving_trades(landing: Landing, files_per_batch: int | None = None) -> DataFrame:
-    """The rows that land in `wallet_ledger.parquet` or, without that, in sound wallet pulls."""
-    if landing.has_table("wallet_ledger"):
-        return landing.stream_table("wallet_ledger", schemas.LEDGER, files_per_batch)
-    return feeds.trade_rows(_sound_files(landing, feeds.WALLET, files_per_batch))
+    arriving = landing.stream(feed.layout, pace.files_per_batch)
+    return batches.start_batches(arriving, warehouse, name, screen, pace)
 
 
-def _sound_files(landing: Landing, feed: feeds.Feed, files_per_batch: int | None) -> DataFrame:
-    return feeds.sound_files(feeds.check_files(landing.stream(feed.layout, files_per_batch), feed))
+def table_rows(table: Table, warehouse: Warehouse, name: str, pace: Pace) -> DataFrame:
+    """The rows that `table` had when the stream `name` first started, and all appended since."""
+    path = f"{stream_folder(warehouse, name)}.start"
+    start = filesystem.keep_text(warehouse.spark, path, str(table.version().number))
+    return table.stream(int(start), pace.files_per_batch)

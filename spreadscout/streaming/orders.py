@@ -1,4 +1,4 @@
-"""Live margins and alerts from a stream of order rows.
+"""Live margins and alerts from the snapshot log, read as a stream.
 
 Rows may come in any order, and a snapshot may be spread over batches. Each batch is reduced to a
 few rows per item before it meets what is stored, and only the items that it touches are rewritten.
@@ -12,10 +12,12 @@ from spreadscout.functions.sides import best_first, best_price, is_ask_at, is_bi
 from spreadscout.operators import quotes
 from spreadscout.session import cached
 from spreadscout.settings import Settings
-from spreadscout.sources.keyed_tables import KeyedTable
-from spreadscout.sources.tables import Commit
+from spreadscout.sources.keyed_tables import KeyedTable, by_date_of
+from spreadscout.sources.tables import Commit, Table
 from spreadscout.sources.warehouse import Warehouse
-from spreadscout.streaming.batches import start_batches
+from spreadscout.streaming import batches
+from spreadscout.streaming.batches import CATCH_UP, Pace
+from spreadscout.streaming.inputs import table_rows
 
 _SIDE_KEY = ["type_id", "buy"]
 _QUOTE_KEY = ["type_id", "buy", "recorded"]
@@ -48,11 +50,11 @@ def undercut_alerts(warehouse: Warehouse) -> KeyedTable:
     columns = """
         type_id long, buy boolean, recorded timestamp_ntz, best_price double,
         previous_recorded timestamp_ntz, previous_price double"""
-    return warehouse.keyed_table("undercut_alerts", columns, _QUOTE_KEY)
+    return warehouse.keyed_table("undercut_alerts", columns, _QUOTE_KEY, by_date_of("recorded"))
 
 
 def follow_hub_margins(
-    orders: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
+    log: Table, warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `live_hub_margins` current, remembering only the `live_station_totals`."""
     margins, totals = live_hub_margins(warehouse), live_station_totals(warehouse)
@@ -66,11 +68,12 @@ def follow_hub_margins(
             # Written last, so that a replayed batch is never added to totals that contain it.
             totals.upsert(current, commit)
 
-    return start_batches(orders, warehouse, "hub_margins", update_items, every)
+    orders = table_rows(log, warehouse, "hub_margins", pace)
+    return batches.start_batches(orders, warehouse, "hub_margins", update_items, pace)
 
 
 def follow_undercuts(
-    orders: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None
+    log: Table, warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `undercut_alerts` current. Late rows correct or withdraw the alerts after them."""
     alerts, known_quotes = undercut_alerts(warehouse), home_quotes(warehouse)
@@ -83,8 +86,9 @@ def follow_undercuts(
             alerts.upsert(affected.where(improved), commit, clearing=affected.where("was_known"))
             known_quotes.upsert(affected.where("has_arrivals"), commit)
 
+    orders = table_rows(log, warehouse, "undercuts", pace)
     competing = orders.where(competes & (F.col("price") > 0)).select(*_QUOTE_KEY, "price")
-    return start_batches(competing, warehouse, "undercuts", update_alerts, every)
+    return batches.start_batches(competing, warehouse, "undercuts", update_alerts, pace)
 
 
 def _add_up(stations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live hourly bars and trading sessions from a stream of ledger rows.
+"""Live hourly bars and trading sessions from the ledger, read as a stream.
 
 No trade may be dropped for being late, so there is no watermark: the state store remembers every
 trade, to recognise its copies.
@@ -12,10 +12,12 @@ from spreadscout.functions.times import minutes_between
 from spreadscout.operators import sessions
 from spreadscout.operators.trades import real_trades
 from spreadscout.session import cached
-from spreadscout.sources.keyed_tables import KeyedTable
-from spreadscout.sources.tables import Commit
+from spreadscout.sources.keyed_tables import KeyedTable, by_date_of
+from spreadscout.sources.tables import Commit, Table
 from spreadscout.sources.warehouse import Warehouse
-from spreadscout.streaming.batches import start_batches
+from spreadscout.streaming import batches
+from spreadscout.streaming.batches import CATCH_UP, Pace
+from spreadscout.streaming.inputs import table_rows
 
 
 def hourly_bars(warehouse: Warehouse) -> KeyedTable:
@@ -24,7 +26,7 @@ def hourly_bars(warehouse: Warehouse) -> KeyedTable:
         type_id long, transactiontype string, hour_start timestamp_ntz, n_trades long, units long,
         value_isk double, low_price double, high_price double, last_price double,
         last_trade struct<traded_at: timestamp_ntz, transactionid: long>"""
-    return warehouse.keyed_table("hourly_bars", columns, sessions.BAR_KEY)
+    return warehouse.keyed_table("hourly_bars", columns, sessions.BAR_KEY, by_date_of("hour_start"))
 
 
 def trading_sessions(warehouse: Warehouse) -> KeyedTable:
@@ -36,7 +38,7 @@ def trading_sessions(warehouse: Warehouse) -> KeyedTable:
 
 
 def follow_hourly_bars(
-    ledger: DataFrame, warehouse: Warehouse, every: str | None = None
+    ledger: Table, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `hourly_bars` current, writing only the hours that changed."""
     bars = hourly_bars(warehouse)
@@ -48,11 +50,12 @@ def follow_hourly_bars(
             pieces = arrived.unionByName(bars.read(matching=arrived))
             bars.upsert(sessions.merge_bars(pieces), commit)
 
-    return start_batches(_first_arrivals(ledger), warehouse, "hourly_bars", upsert_hours, every)
+    arrivals = _first_arrivals(table_rows(ledger, warehouse, "hourly_bars", pace))
+    return batches.start_batches(arrivals, warehouse, "hourly_bars", upsert_hours, pace)
 
 
 def follow_sessions(
-    ledger: DataFrame, warehouse: Warehouse, every: str | None = None, gap_minutes: int = 30
+    ledger: Table, warehouse: Warehouse, pace: Pace = CATCH_UP, gap_minutes: int = 30
 ) -> StreamingQuery:
     """Keep `trading_sessions` current. A pause of more than `gap_minutes` ends a session."""
     table = trading_sessions(warehouse)
@@ -65,7 +68,8 @@ def follow_sessions(
             merged = sessions.merge_sessions(arrived.unionByName(reopened), gap_minutes)
             table.upsert(merged, commit, clearing=reopened)
 
-    return start_batches(_first_arrivals(ledger), warehouse, "sessions", extend_sessions, every)
+    arrivals = _first_arrivals(table_rows(ledger, warehouse, "sessions", pace))
+    return batches.start_batches(arrivals, warehouse, "sessions", extend_sessions, pace)
 
 
 def _first_arrivals(ledger: DataFrame) -> DataFrame:

@@ -38,6 +38,14 @@ def test_extra_fields_and_features_can_be_named(folders, warehouse):
     assert rows_of(table, "askunits", "minutessincesellupdate") == [(40, 1.5)]
 
 
+def test_a_run_is_resumed_with_the_settings_that_it_started_with(folders, warehouse):
+    cli.main(["run", "load_orders", "--run-id=a", *folders])
+    cli.main(["run", "publish_station_features", "--run-id=a", *folders[:-1]])
+    assert rows_of(warehouse.table("station_features").read(), "minutessincesellupdate") == [(1.5,)]
+    with pytest.raises(ValueError, match="fees="):
+        cli.main(["run", "station_job", "--run-id=a", "--broker-fee=0.5", *folders])
+
+
 def test_an_option_of_another_job_is_refused(folders):
     with pytest.raises(SystemExit, match="strict"):
         cli.main(["run", "load_orders", "--run-id=a", "--strict", *folders])

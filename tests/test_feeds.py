@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from spreadscout import schemas
 from spreadscout.sources import feeds, layouts, lists
 from tests.samples import (
@@ -15,7 +17,7 @@ from tests.samples import (
     order_record,
     pull_document,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_conf
 
 
 def checked(run, folder, feed, bodies):
@@ -50,12 +52,16 @@ def test_history_documents_are_judged_whole(run, landing_dir):
         ("document", good + good),
         ("document", f"{good},{good}"),
         ("document", f"[{good}]"),
+        ("document", good + '], "x": [1'),
+        ("document", good + '], "closed": true} trailing'),
         ("document", good.replace('"', "'")),
         ("document", '{"message": "busy"}'),
         ("document", '{"items": {}}'),
         ("document", "<html>closed</html>"),
         ("record", with_record(avgPrice="n/a")),
         ("record", with_record(avgPrice="NaN")),
+        ("record", with_record(avgPrice="5f")),
+        ("record", with_record(avgPrice="0x1p3")),
         ("record", with_record(avgPrice=True)),
         ("record", good.replace("12.5", "1e999")),
         ("record", with_record(volume=1.5)),
@@ -90,6 +96,13 @@ def test_order_documents_are_judged_whole(run, landing_dir):
     assert_verdicts(run, landing_dir, feeds.ORDERS, "market_orders/a b/orders_{}.json", cases)
 
 
+@pytest.fixture(params=["false", "true"])
+def either_case_rule(spark, request):
+    with session_conf(spark, {"spark.sql.caseSensitive": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_case_rule")
 def test_wallet_pulls_are_judged_whole(run, landing_dir):
     good = pull_document(1, 2)
     cases = [
@@ -107,6 +120,7 @@ def test_wallet_pulls_are_judged_whole(run, landing_dir):
         ("document", good.replace("12.5", "1 & 2")),
         ("document", "<html><body>closed<hr></body></html>"),
         ("record", pull_document(1, {"price": "n/a"})),
+        ("record", pull_document(1, {"price": "12d"})),
         ("record", pull_document(1, {"transactionID": ""})),
         ("record", pull_document(1, {"typeID": None})),
         ("record", pull_document(1, {"transactionDateTime": "2024-01-32 25:00:00"})),
@@ -146,6 +160,34 @@ def test_extra_order_fields_never_reject_a_file(run, landing_dir):
     assert rows_of(rows, "order_id", "escrow") == [(1, 2.5), (2, None), (3, None)]
 
 
+def test_times_with_a_zone_are_converted_to_utc(run, landing_dir):
+    times = ["2024-01-31T11:00:00+02:00", "2024-01-31T09:00:00Z", "2024-01-31T09:00:00"]
+    body = book_document(*(order_record(1, issued=time) for time in times))
+    files = checked(run, landing_dir, feeds.ORDERS, {"market_orders/pull/orders_1.json": body})
+    assert rows_of(feeds.order_rows(feeds.sound_files(files)), "issued") == [(at("31 09:00"),)] * 3
+
+
+def test_every_loose_file_is_seen_once_with_its_own_time(run, landing_dir):
+    packed = [("both.xml", "31 11:30:45"), ("older.xml", "30 08:00"), ("newer.xml", "31 11:59")]
+    rows = [
+        {"file_path": f"market_txns/{name}", "modified_at": at(time), "body": "packed"}
+        for name, time in packed
+    ]
+    land_rows(landing_dir, "wallet_files", schemas.FILES, rows)
+    for name in ["both.xml", "older.xml", "newer.xml", "_pull.xml", "_a=b.xml", ".draft"]:
+        land(landing_dir, f"market_txns/{name}", "loose")
+    land(landing_dir, "market_txns/empty.xml", "")
+    assert sorted(rows_of(run.landing.files(layouts.WALLET), *schemas.FILES.names)) == [
+        ("market_txns/_a=b.xml", at("31 11:30:45"), "loose"),
+        ("market_txns/_pull.xml", at("31 11:30:45"), "loose"),
+        ("market_txns/both.xml", at("31 11:30:45"), "packed"),
+        ("market_txns/empty.xml", at("31 11:30:45"), ""),
+        ("market_txns/newer.xml", at("31 11:59"), "packed"),
+        ("market_txns/older.xml", at("31 11:30:45"), "loose"),
+    ]
+
+
+@pytest.mark.usefixtures("either_case_rule")
 def test_attributes_match_in_any_case_and_keep_their_text(run, landing_dir):
     name = " d'Ürn & \"Kin\" <3> "
     body = pull_document({"transactionID": None, "TRANSACTIONID": 2**62 + 1, "ClientName": name})

@@ -3,13 +3,15 @@
 import csv
 import json
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from spreadscout import Settings
-from spreadscout.plans import documents, loading, scoring, station, upkeep, watchlists
+from spreadscout import Run, Settings
+from spreadscout.plans import documents, loading, publishing, scoring, station, upkeep, watchlists
 from spreadscout.queries import QUERIES
+from spreadscout.sources import filesystem
 from tests.samples import (
     ask,
     at,
@@ -31,13 +33,23 @@ from tests.samples import (
 from tests.support import Stopped, assert_same_rows, rows_of, values_of
 
 
-def exported(table):
-    """The records of a CSV export, in the order that its files hold them."""
-    (folder,) = table.version().folders
-    parts = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
+def exported(export):
+    """The records at an export's fixed path, in the order that its files hold them."""
+    parts = sorted(Path(export.current_path.removeprefix("file:")).glob("*.csv"))
     return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
 
 
+def run_with_stops(job, run, stop_before, steps):
+    """Stop the job before each of the steps, and resume it a month later."""
+    for step in steps:
+        stop_before(step)
+        with pytest.raises(Stopped):
+            job(run)
+        later = Settings(now=datetime(2024, 3, 1))
+        run = Run.resumed(run.run_id, run.landing, run.warehouse, later)
+    job(run)
+
+
 @pytest.fixture
 def pulls(spark, warehouse, landing_dir):
     """A ledger with ids 1, 2 and 5, and pulls whose names and times are in different orders."""
@@ -110,13 +122,12 @@ def test_the_scoring_job_resumes_and_reports_items_without_a_book(
         land(landing_dir, f"market_sides/buy/{item}.json", items_document() if item == 3 else bids)
         land(landing_dir, f"market_sides/sell/{item}.json", asks[:-5] if item == 2 else asks)
     run = replace(run, settings=Settings(top_n=3))
-    stop_before("store_top_books.done")
-    with pytest.raises(Stopped):
-        scoring.scoring_job(run)
-    scoring.scoring_job(run)
+    steps = ["exports/enriched_history/", "export_enriched_history.done", "quarantine/side_files/"]
+    steps += ["export_top_books.done", "store_top_books.done", "opportunity_features/", "job.done"]
+    run_with_stops(scoring.scoring_job, run, stop_before, steps)
 
     books = warehouse.export(scoring.TOP_BOOKS)
-    assert books.version().number == 1
+    assert books.superseded() == {}
     assert [(row["type_id"], row["price"]) for row in exported(books)] == [
         ("1", "8.0"),
         ("1", "10.0"),
@@ -141,7 +152,9 @@ def test_strict_validation_fails_even_after_a_lenient_one(run, warehouse, landin
     assert rows_of(rejects, "source_table", "n_bytes", "body") == [("side_files", 2, "é")]
 
 
-def test_merging_history_keeps_old_days_and_settles(spark, run, warehouse, landing_dir):
+def test_merging_history_keeps_old_days_and_settles(
+    spark, run, warehouse, landing_dir, stop_before
+):
     stored = [day(back, 12.5, order_count=5) for back in (1, 2, 9)]
     warehouse.history.replace(history_of(spark, [*stored, day(3, 11.0, recorded=at("31 11:30"))]))
     prices = [(0, 1.0), (0, 13.0), (1, 12.5), (2, None), (3, 19.0)]
@@ -149,8 +162,11 @@ def test_merging_history_keeps_old_days_and_settles(spark, run, warehouse, landi
     land(landing_dir, "market_history/history_1.json", items_document(*records))
     land(landing_dir, "market_history/10000030/1.json", items_document(history_record(days_ago(0))))
     land(landing_dir, "market_history/77/1.json", items_document(history_record(days_ago(4))))
-    upkeep.merge_history(run)
-    merged = warehouse.history.read()
+    steps = ["merge_report/", "market_history/", "merge_history.done"]
+    run_with_stops(upkeep.merge_history, run, stop_before, steps)
+    merged = warehouse.table(upkeep.HISTORY_REPORT).read()
+    stored = rows_of(warehouse.history.read())
+    assert_same_rows(stored, merged.drop("outcome"))
     assert rows_of(merged.orderBy("trade_date"), "avg_price", "outcome") == [
         (12.5, "kept"),
         (11.0, "kept"),
@@ -159,17 +175,20 @@ def test_merging_history_keeps_old_days_and_settles(spark, run, warehouse, landi
         (13.0, "inserted"),
     ]
     upkeep.merge_history(replace(run, run_id="second"))
-    assert_same_rows(warehouse.history.read().drop("outcome"), merged.drop("outcome"))
+    assert_same_rows(warehouse.history.read(), stored)
 
 
-def test_merging_the_catalog(spark, run, warehouse, landing_dir):
+def test_merging_the_catalog(spark, run, warehouse, landing_dir, stop_before):
     warehouse.catalog.replace(catalog_of(spark, {1: "Coil", 2: None, 3: "Plate", 5: None}))
     header = "typeID,groupID,typeName,description\n"
     newer = f'{header}1,7,x,\n1,7,coil,"two\n9,9,lines"\n2,7,Bolt,\n3,7,,\ntbd,7,Nut,\n'
     land(landing_dir, "lists/catalog/a.csv", newer, "31 10:00")
     land(landing_dir, "lists/catalog/b.csv", f"{header}1,7,Old,\n4,7,Gear,\n", "31 09:00")
-    upkeep.merge_catalog(run)
-    assert sorted(rows_of(warehouse.catalog.read())) == [
+    steps = ["merge_report/", "item_types/", "merge_catalog.done"]
+    run_with_stops(upkeep.merge_catalog, run, stop_before, steps)
+    report = warehouse.table(upkeep.CATALOG_REPORT).read()
+    assert_same_rows(warehouse.catalog.read(), report.drop("outcome"))
+    assert sorted(rows_of(report)) == [
         (1, "coil", "updated"),
         (2, "Bolt", "updated"),
         (3, "Plate", "unchanged"),
@@ -196,11 +215,12 @@ def test_only_a_newer_sound_file_replaces_a_book(spark, run, warehouse, landing_
         assert values_of(warehouse.table(upkeep.CURRENT_BOOKS).read(), "order_id") == [3, 11, 44]
 
 
-def test_compaction_drops_only_exact_copies(spark, run, warehouse):
+def test_compaction_drops_only_exact_copies(spark, run, warehouse, stop_before):
     distinct = [ask(1, 5.0), ask(1, 6.0), ask(None, None, volume=None, recorded=at("30 23:59"))]
     warehouse.orders.replace(orders_of(spark, distinct * 2))
-    upkeep.compact_orders(run)
-    assert_same_rows(warehouse.orders.read(), orders_of(spark, distinct))
+    steps = ["compaction_report/", "000002.json", "000003.json", "compact_orders.done"]
+    run_with_stops(upkeep.compact_orders, run, stop_before, steps)
+    assert_same_rows(warehouse.orders.read().drop("extra_fields"), orders_of(spark, distinct))
     assert_same_rows(
         warehouse.table(upkeep.COMPACTION_REPORT).read(),
         [(1, days_ago(0), 4, 2, 1, 20), (1, days_ago(1), 2, 1, 1, 0)],
@@ -278,3 +298,98 @@ def test_landed_books_keep_every_record_as_it_is(spark, run, warehouse, landing_
         [(3, "unreadable", "missing"), (4, "missing", "missing")],
     )
     assert documents.land_order_books(run).isEmpty()
+
+
+def test_landed_books_keep_numbers_as_they_are_written(spark, run, warehouse, landing_dir):
+    warehouse.watchlist.replace(watchlist_of(spark, turnover=[1]))
+    record = '{"a":1234567890123456.789,"b":[1e400,-0.10],"c":"1e400 \\"2\\""}'
+    for side in ("buy", "sell"):
+        land(landing_dir, f"market_sides/{side}/1.json", f'{{"n":1,"items":[{record}]}}')
+    assert values_of(documents.land_order_books(run), "body") == [f"[{record},{record}]"]
+
+
+def test_a_run_refuses_other_settings(run):
+    station.publish_station_features(run)
+    with pytest.raises(ValueError, match="station_id=60004588"):
+        station.publish_station_features(replace(run, settings=Settings(station_id=7)))
+
+
+def test_a_load_can_skip_the_files_that_it_has_taken(run, warehouse, landing_dir, stop_before):
+    run = replace(run, settings=Settings(new_files_only=True))
+    land(landing_dir, "market_orders/a/orders_1.json", book_document(order_record(1)))
+    land(landing_dir, "market_orders/a/orders_2.json", "[")
+    run_with_stops(loading.load_orders, run, stop_before, ["market_orders/"])
+    land(landing_dir, "market_orders/b/orders_1.json", book_document(order_record(2)), "20 08:00")
+    loading.load_orders(replace(run, run_id="second"))
+    assert values_of(warehouse.orders.read(), "order_id") == [1, 2]
+    assert warehouse.quarantine("order_files").read().count() == 1
+
+
+def test_undeclared_fields_reach_the_warehouse(run, warehouse, landing_dir):
+    record = order_record(1, href="/1", id_str="1", Tag='é"', gone=None, nested={"a": [1, True]})
+    book = book_document(record, order_record(2)).replace('"Tag"', '"escrow": 2.50, "Tag"')
+    land(landing_dir, "market_orders/p/orders_1.json", book)
+    land(landing_dir, "market_txns/a.xml", pull_document({"Memo": ' a,"b"\n<\\ ', "blank": ""}))
+    loading.load_market_data(run)
+    land(landing_dir, "market_txns/b.xml", pull_document({"transactionID": 2, "desk": 7}, 3))
+    loading.sync_ledger(run)
+
+    def extras(table, key):
+        rows = rows_of(table.read(), key, "extra_fields")
+        return {number: text and json.loads(text) for number, text in rows}
+
+    nested = '{"a":[1,true]}'
+    expected = {1: {"escrow": "2.50", "Tag": 'é"', "nested": nested}, 2: None}
+    assert extras(warehouse.orders, "order_id") == expected
+    expected = {1: {"memo": ' a,"b"\n<\\ '}, 2: {"desk": "7"}, 3: None}
+    assert extras(warehouse.ledger, "transactionid") == expected
+    listed = QUERIES["load_extra_fields"](warehouse.spark, str(landing_dir))
+    assert_same_rows(
+        listed.where("table_name = 'orders'").select("record_id", "field_name", "field_value"),
+        [(1, "escrow", "2.50"), (1, "Tag", 'é"'), (1, "nested", nested), (2, None, None)],
+    )
+
+
+def test_supplied_lists_are_put_in_force(spark, run, warehouse, landing_dir, stop_before):
+    warehouse.watchlist.replace(watchlist_of(spark, turnover=[1, 1], active=[2, 3], mine=[9]))
+    land(landing_dir, "lists/turnover/a.csv", "type_id,volume_isk,typeName\ntbd,1,Coil\n")
+    land(landing_dir, "lists/ids/a.csv", "3\n4\n4\n")
+    land(landing_dir, "market_history/10000030/4.json", "x" * 50_000)
+    run_with_stops(watchlists.apply_watchlists, run, stop_before, ["watchlist/", "watchlists.done"])
+    assert sorted(rows_of(warehouse.table(watchlists.LIST_REPLACEMENTS).read())) == [
+        ("active", 2, "dropped", 0),
+        ("active", 3, "kept", 1),
+        ("active", 4, "added", 2),
+        ("mine", 9, "kept", 0),
+        ("turnover", 1, "kept", 0),
+    ]
+    expected = watchlist_of(spark, turnover=[1], active=[3, 4], mine=[9])
+    assert_same_rows(warehouse.watchlist.read(), expected)
+
+
+def test_a_download_batch_may_be_of_any_size(spark, landing_dir, as_if_large):
+    watchlist_of(spark, active=range(3000)).write.parquet(str(landing_dir / "watchlist.parquet"))
+    batch = QUERIES["history_download_batch"](spark, str(landing_dir), Settings(top_n=2823))
+    assert values_of(batch, "list_position") == list(range(1, 2824))
+
+
+def test_editions_appear_whole_and_once(spark, run, warehouse, stop_before, monkeypatch):
+    export = publishing.published_exports(spark, f"{warehouse.root}/published")["history"]
+    warehouse.history.replace(history_of(spark, [day(1, 5.0)]))
+    run_with_stops(publishing.publish_exports, run, stop_before, ["orders/", "exports.done"])
+    warehouse.history.replace(history_of(spark, [day(1, 6.0)]))
+    rename, second = filesystem.rename, replace(run, run_id="second")
+
+    def stop_between_moves(spark, path, new_path):
+        if new_path == export.current_path:
+            monkeypatch.setattr(filesystem, "rename", rename)
+            raise Stopped
+        rename(spark, path, new_path)
+
+    monkeypatch.setattr(filesystem, "rename", stop_between_moves)
+    with pytest.raises(Stopped):
+        publishing.publish_exports(second)
+    assert exported(export) == []
+    publishing.publish_exports(second)
+    assert [row["avg_price"] for row in exported(export)] == ["6.0"]
+    assert list(export.superseded()) == [1] and values_of(export.read(1), "avg_price") == [5]

@@ -42,6 +42,7 @@ SPLITTING = [
     "order_versions",
     "refresh_current_books",
     "return_correlations",
+    "strategy_backtest",
     "stream_history_refresh",
     "trades_against_quotes",
     "watchlist_features",

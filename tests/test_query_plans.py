@@ -1,14 +1,18 @@
 """Properties of the physical plans that the queries rely on to scale."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from spreadscout import Landing
+from spreadscout import Landing, Warehouse
+from spreadscout.operators import features, lifecycles
+from spreadscout.plans import upkeep
 from spreadscout.queries import QUERIES
 from spreadscout.session import shared_folder
 from spreadscout.sources import feeds, layouts
-from tests.support import session_conf
+from tests.samples import HOME, NOW, ask, at, orders_of
+from tests.support import session_conf, values_of
 
 
 @pytest.fixture
@@ -29,11 +33,65 @@ def test_all_horizons_come_from_one_filtered_scan_and_one_shuffle(plan_of):
     assert "GreaterThanOrEqual(trade_date,2024-01-01)" in plan
 
 
-def test_hub_margins_read_no_text_and_shuffle_no_older_snapshot(plan_of):
-    plan = plan_of("hub_margins")
-    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning")
-    assert plan.count("FileScan") == 1
-    assert ":string" not in plan
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """The plans of what a query checkpoints, and last that of its result."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    def explain(query):
+        result = plan_of(query() if callable(query) else query)
+        return "".join([*plans, result])
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+    return explain
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("hub_margins", 1), ("order_lifecycles", 2), ("fill_cost", 2)]
+)
+def test_large_inputs_are_scanned_no_more_often(as_if_large, all_plans_of, name, n_scans):
+    plans = all_plans_of(name)
+    assert plans.count("FileScan") == n_scans
+    assert ":string" not in plans
+
+
+def test_order_versions_scan_a_large_log_twice(spark, data_root, as_if_large, all_plans_of):
+    log = Warehouse(spark, data_root / "sf0.001").orders.read()
+    plans = all_plans_of(lambda: lifecycles.order_versions(log))
+    assert "_salt" in plans and plans.count("FileScan") == 2
+
+
+def test_station_features_scan_each_table_once(spark, data_root, plan_of):
+    stored = Warehouse(spark, data_root / "sf0.001")
+    market = features.Market.at(stored.orders.read(), stored.history.read(), HOME, NOW)
+    assert plan_of(features.station_features(NOW).build(market)).count("FileScan") == 2
+
+
+def test_current_books_shuffle_only_recent_partitions(spark, run, warehouse, as_if_large, plan_of):
+    def capture(day, items):
+        rows = [ask(1, 5.0, type_id=item, recorded=at(f"{day} 06:00")) for item in items]
+        warehouse.orders.append(orders_of(spark, rows))
+
+    capture(20, range(100))
+    capture(25, range(1, 100))
+    upkeep.compact_orders(run)
+    capture(31, range(1, 100))
+    books = QUERIES["current_order_books"](spark, warehouse.root)
+    broadcast, shuffled = plan_of(books).split("SortMergeJoin")
+    assert "Exchange hashpartitioning" not in broadcast
+    for plan, day in [(broadcast, 20), (shuffled, 31)]:
+        assert re.findall(r"PartitionFilters: \[[^]]* = 2024-01-(\d+)", plan) == [str(day)]
+    assert values_of(books, "recorded") == [at("20 06:00")] + [at("31 06:00")] * 99
+
+
+def test_chosen_paths_reach_the_scan_of_side_files(spark, data_root, plan_of):
+    files = Landing(spark, data_root / "sf0.001").files(layouts.SIDES, layouts.side_paths(7))
+    assert "PushedFilters: [In(file_path, [market_sides/buy/7.json," in plan_of(files)
 
 
 @pytest.mark.parametrize("name", ["items_not_landed", "history_download_batch"])

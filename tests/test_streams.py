@@ -3,25 +3,32 @@
 The files are made up, and some are corrupted on purpose.
 """
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spreadscout import Settings, schemas
-from spreadscout.sources import layouts
+from spreadscout.plans import loading, upkeep
+from spreadscout.queries import QUERIES
 from spreadscout.streaming import batches, files, orders, trades
-from spreadscout.streaming.inputs import arriving_orders, arriving_trades
+from spreadscout.streaming.batches import Pace
 from tests.samples import (
     HOME,
     ask,
     at,
     bid,
     book_document,
+    day,
+    history_of,
     history_record,
     items_document,
     land,
     land_rows,
     ledger_of,
     order_record,
+    orders_of,
     pull_document,
     trade,
 )
@@ -30,20 +37,24 @@ from tests.support import Stopped, assert_same_rows, rows_of, values_of
 
 @pytest.fixture
 def stop_after_batch(monkeypatch):
-    """`stop_after_batch(module)` kills its next batch after the writes, before Spark logs it."""
+    """`stop_after_batch()` kills the next batch after its writes, before Spark logs it."""
+    start_batches = batches.start_batches
+
+    def start_failing(stream, warehouse, name, apply, pace):
+        def apply_then_stop(batch, commit):
+            apply(batch, commit)
+            raise Stopped
 
-    def arm(module):
-        def start_failing(stream, warehouse, name, apply, every):
-            def apply_then_stop(batch, commit):
-                apply(batch, commit)
-                raise Stopped
+        monkeypatch.setattr(batches, "start_batches", start_batches)
+        return start_batches(stream, warehouse, name, apply_then_stop, pace)
 
-            monkeypatch.setattr(module, "start_batches", batches.start_batches)
-            return batches.start_batches(stream, warehouse, name, apply_then_stop, every)
+    return lambda: monkeypatch.setattr(batches, "start_batches", start_failing)
 
-        monkeypatch.setattr(module, "start_batches", start_failing)
 
-    return arm
+@pytest.fixture
+def warehouse_dir(warehouse):
+    Path(warehouse.root).mkdir()
+    return Path(warehouse.root)
 
 
 def run_until_stopped(start):
@@ -53,11 +64,11 @@ def run_until_stopped(start):
 
 def test_each_order_file_is_appended_once(run, warehouse, landing_dir, stop_after_batch):
     def start():
-        return files.follow_order_files(run.landing.stream(layouts.ORDERS, 2), warehouse)
+        return files.follow_order_files(run.landing, warehouse, Pace(files_per_batch=2))
 
     land(landing_dir, "market_orders/a/orders_1.json", book_document(*[order_record(1)] * 2))
     land(landing_dir, "market_orders/a/orders_2.json", "[{")
-    stop_after_batch(files)
+    stop_after_batch()
     run_until_stopped(start)
     # Weeks older than the files before it.
     land(landing_dir, "market_orders/b/orders_1.json", book_document(order_record(1)), "02 08:00")
@@ -71,11 +82,11 @@ def test_each_order_file_is_appended_once(run, warehouse, landing_dir, stop_afte
 
 def test_each_pulled_trade_is_added_once(spark, run, warehouse, landing_dir, stop_after_batch):
     def start():
-        return files.follow_wallet_files(run.landing.stream(layouts.WALLET), warehouse)
+        return files.follow_wallet_files(run.landing, warehouse)
 
     warehouse.ledger.replace(ledger_of(spark, [trade(n, "buy", 1, 1.0) for n in (2, 2, 5)]))
     land(landing_dir, "market_txns/a.xml", pull_document(2, 3, 6, 6))
-    stop_after_batch(files)
+    stop_after_batch()
     run_until_stopped(start)
     land(landing_dir, "market_txns/b.xml", pull_document(1, 6))
     start().awaitTermination()
@@ -84,9 +95,10 @@ def test_each_pulled_trade_is_added_once(spark, run, warehouse, landing_dir, sto
 
 def test_only_a_newer_history_file_replaces_an_item(run, warehouse, landing_dir, stop_before):
     def start():
-        arriving = run.landing.stream(layouts.HISTORY)
-        return files.follow_history_files(arriving, warehouse, Settings())
+        return files.follow_history_files(run.landing, warehouse, Settings())
 
+    stored = [day(1, 1.0, 5, type_id=item) for item in (1, 3, 4)]
+    warehouse.history.replace(history_of(warehouse.spark, stored))
     for item in (1, 2, 3):
         land(landing_dir, f"market_history/history_{item}.json", items_document(history_record()))
     start().awaitTermination()
@@ -97,23 +109,29 @@ def test_only_a_newer_history_file_replaces_an_item(run, warehouse, landing_dir,
     stop_before("live_volume_features/")
     run_until_stopped(start)
     start().awaitTermination()
-    history = files.live_history(warehouse).read()
-    assert sorted(rows_of(history, "type_id", "volume")) == [(1, 7), (1, 9), (2, 100)]
+    history = warehouse.history.read()
+    assert sorted(rows_of(history, "type_id", "volume")) == [(1, 7), (1, 9), (2, 100), (4, 5)]
+    published = QUERIES["station_features"](warehouse.spark, warehouse.root)
+    assert_same_rows(published.select("type_id", "volumeunitsavg1week"), [(1, 7), (2, 100), (4, 5)])
     features = files.live_volume_features(warehouse).read()
     assert_same_rows(
         features.select("type_id", "n_records", "volumeunitsavg1week"),
         [(1, 2, 7), (2, 1, 100), (3, 0, None)],
     )
+    with pytest.raises(ValueError, match="now=2024-01-31"):
+        files.follow_history_files(run.landing, warehouse, Settings(now=at("01 00:00")))
+    loading.load_history(run)
+    assert values_of(warehouse.history.read(), "volume") == [100] * 3
 
 
 def test_hub_margins_from_split_and_late_snapshots(
-    run, warehouse, landing_dir, stop_before, stop_after_batch
+    warehouse, warehouse_dir, stop_before, stop_after_batch
 ):
     def start():
-        return orders.follow_hub_margins(arriving_orders(run.landing), warehouse, Settings())
+        return orders.follow_hub_margins(warehouse.orders, warehouse, Settings())
 
     def arrive(*rows):
-        land_rows(landing_dir, "market_orders", schemas.ORDERS, rows)
+        land_rows(warehouse_dir, "market_orders", schemas.ORDERS, rows)
 
     arrive(ask(1, 9.0), bid(2, 4.0), ask(3, 8.0, location_id=7), bid(4, 1.0, type_id=2))
     start().awaitTermination()
@@ -124,7 +142,7 @@ def test_hub_margins_from_split_and_late_snapshots(
     )
     stop_before("live_station_totals/")
     run_until_stopped(start)
-    stop_after_batch(orders)
+    stop_after_batch()
     run_until_stopped(start)
     start().awaitTermination()
     assert_same_rows(
@@ -136,13 +154,13 @@ def test_hub_margins_from_split_and_late_snapshots(
     )
 
 
-def test_late_rows_correct_and_withdraw_alerts(run, warehouse, landing_dir, stop_before):
+def test_late_rows_correct_and_withdraw_alerts(warehouse, warehouse_dir, stop_before):
     def start():
-        return orders.follow_undercuts(arriving_orders(run.landing), warehouse, Settings())
+        return orders.follow_undercuts(warehouse.orders, warehouse, Settings())
 
     def arrive(*quotes):
         rows = [side(1, price, recorded=at(f"31 0{hour}:00")) for side, hour, price in quotes]
-        land_rows(landing_dir, "market_orders", schemas.ORDERS, rows)
+        land_rows(warehouse_dir, "market_orders", schemas.ORDERS, rows)
 
     def alerts():
         table = orders.undercut_alerts(warehouse).read()
@@ -158,14 +176,14 @@ def test_late_rows_correct_and_withdraw_alerts(run, warehouse, landing_dir, stop
     assert alerts() == [(False, 10, 8), (True, 5, 6)]
 
 
-def test_hourly_bars_count_copies_once(run, warehouse, landing_dir, stop_after_batch):
+def test_hourly_bars_count_copies_once(warehouse, warehouse_dir, stop_after_batch):
     def start():
-        return trades.follow_hourly_bars(arriving_trades(run.landing, files_per_batch=1), warehouse)
+        return trades.follow_hourly_bars(warehouse.ledger, warehouse, Pace(files_per_batch=1))
 
     first = [trade(30, "buy", 2, 5.0), trade(60, "buy", 1, 7.0), trade(31, "buy", None, 5.0)]
-    land_rows(landing_dir, "wallet_ledger", schemas.LEDGER, first)
-    land_rows(landing_dir, "wallet_ledger", schemas.LEDGER, [first[0], trade(10, "buy", 3, 6.0)])
-    stop_after_batch(trades)
+    land_rows(warehouse_dir, "wallet_ledger", schemas.LEDGER, first)
+    land_rows(warehouse_dir, "wallet_ledger", schemas.LEDGER, [first[0], trade(10, "buy", 3, 6.0)])
+    stop_after_batch()
     run_until_stopped(start)
     start().awaitTermination()
     assert_same_rows(
@@ -177,19 +195,19 @@ def test_hourly_bars_count_copies_once(run, warehouse, landing_dir, stop_after_b
     )
 
 
-def test_a_late_trade_joins_two_sessions(run, warehouse, landing_dir, stop_after_batch):
+def test_a_late_trade_joins_two_sessions(warehouse, warehouse_dir, stop_after_batch):
     def start():
-        return trades.follow_sessions(arriving_trades(run.landing), warehouse)
+        return trades.follow_sessions(warehouse.ledger, warehouse)
 
     def arrive(*minutes):
         rows = [trade(minute, "sell" if minute == 130 else "buy", 2, 1.0) for minute in minutes]
-        land_rows(landing_dir, "wallet_ledger", schemas.LEDGER, rows)
+        land_rows(warehouse_dir, "wallet_ledger", schemas.LEDGER, rows)
 
     arrive(1, 100, 160, 191)
     start().awaitTermination()
     assert trades.trading_sessions(warehouse).read().count() == 4
     arrive(130, 160)
-    stop_after_batch(trades)
+    stop_after_batch()
     run_until_stopped(start)
     arrive(90, 130)
     start().awaitTermination()
@@ -203,17 +221,60 @@ def test_a_late_trade_joins_two_sessions(run, warehouse, landing_dir, stop_after
     )
 
 
-def test_live_reports_can_follow_the_raw_files(run, warehouse, landing_dir):
-    for pull, price in [("08", 12.0), ("09", 11.0), ("10", "n/a")]:
-        book = book_document(order_record(1, price=price))
-        land(landing_dir, f"market_orders/{pull}/orders_1.json", book, f"31 {pull}:00")
+def test_live_margins_follow_loads_and_compactions(
+    run, warehouse, warehouse_dir, landing_dir, stop_before
+):
+    def orders_per_item():
+        orders.follow_hub_margins(warehouse.orders, warehouse, Settings()).awaitTermination()
+        return dict(rows_of(orders.live_hub_margins(warehouse).read(), "type_id", "n_orders"))
+
+    def land_book(item):
+        book = book_document(order_record(1, item), order_record(2, item))
+        land(landing_dir, f"market_orders/p/orders_{item}.json", book)
+
+    land_rows(warehouse_dir, "market_orders", schemas.ORDERS, [ask(1, 9.0)])
+    land_book(2)
+    stop_before("market_orders/")
+    with pytest.raises(Stopped):
+        loading.load_orders(run)
+    assert orders_per_item() == {1: 1}
+    loading.load_orders(run)
+    land_book(3)
+    upkeep.compact_orders(run)
+    assert orders_per_item() == {1: 1, 2: 2, 3: 2}
+    warehouse.orders.append(orders_of(warehouse.spark, [ask(1, 9.0, type_id=4)]))
+    afresh = QUERIES["stream_hub_margins"](warehouse.spark, warehouse.root)
+    assert dict(rows_of(afresh, "type_id", "n_orders")) == {1: 1, 2: 2, 3: 2, 4: 1}
+
+
+def test_live_bars_follow_a_ledger_that_only_loads_have_written(run, warehouse, landing_dir):
     land(landing_dir, "market_txns/a.xml", pull_document(1, 2))
+    loading.sync_ledger(run)
+    trades.follow_hourly_bars(warehouse.ledger, warehouse).awaitTermination()
     land(landing_dir, "market_txns/b.xml", pull_document(2, 3))
-    streams = [
-        orders.follow_undercuts(arriving_orders(run.landing), warehouse, Settings()),
-        trades.follow_hourly_bars(arriving_trades(run.landing), warehouse),
-    ]
-    for stream in streams:
-        stream.awaitTermination()
-    assert values_of(orders.undercut_alerts(warehouse).read(), "recorded") == [at("31 09:00")]
+    loading.sync_ledger(replace(run, run_id="second"))
+    upkeep.compact_ledger(run)
+    trades.follow_hourly_bars(warehouse.ledger, warehouse).awaitTermination()
     assert values_of(trades.hourly_bars(warehouse).read(), "n_trades") == [3]
+
+
+def test_mixed_landings_load_alike_in_batch_and_stream(spark, run, warehouse, landing_dir):
+    def book(pull, order_id):
+        return f"market_orders/{pull}/orders_1.json", book_document(order_record(order_id))
+
+    def pack(*books):
+        rows = [{"file_path": path, "body": body, "modified_at": when} for path, body in books]
+        land_rows(landing_dir, "order_files", schemas.FILES, rows)
+
+    when = at("31 11:30:45")
+    land(landing_dir, *book("a", 1))
+    files.follow_order_files(run.landing, warehouse).awaitTermination()
+    pack(book("a", 1), book("b", 2), book("c", 3))
+    for loose in [book("c", 3), book("d", 4), book("_e", 5), ("market_orders/f/orders_1.json", "")]:
+        land(landing_dir, *loose)
+    files.follow_order_files(run.landing, warehouse).awaitTermination()
+    assert values_of(warehouse.orders.read(), "order_id") == [1, 2, 3, 4, 5]
+    in_batch = QUERIES["load_order_files"](spark, str(landing_dir)).drop("escrow")
+    assert_same_rows(warehouse.orders.read().drop("extra_fields"), in_batch)
+    rejects = warehouse.quarantine("order_files").read()
+    assert rows_of(rejects, "modified_at", "n_bytes", "reason") == [(when, 0, "document")]

@@ -3,13 +3,14 @@
 import random
 import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spreadscout import Warehouse, schemas
-from spreadscout.sources import keyed_tables
+from spreadscout.sources import filesystem, keyed_tables
 from spreadscout.sources.tables import Commit
 from tests.samples import NOW, ask, bid, ledger_of, orders_of, trade
 from tests.support import Stopped, assert_same_rows, rows_of, values_of
@@ -95,18 +96,53 @@ def test_csv_exports_read_back_exactly(spark, warehouse):
     assert sorted(rows_of(warehouse.export("trades").read())) == sorted(rows_of(ledger))
 
 
-def test_keyed_tables_replace_and_clear_whole_keys_across_folds(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "_MAX_FOLDERS", 3)
-    table = warehouse.keyed_table("groups", "key long, value long", ["key"])
+@pytest.fixture
+def keyed(warehouse):
+    return warehouse.keyed_table("groups", "type_id long, value long", ["type_id"])
 
-    def rows(keys, value):
-        return spark.createDataFrame(pa.table({"key": keys, "value": [value] * len(keys)}))
 
-    table.upsert(rows([1, 1, 2, 3], 10), Commit("stream", 0))
-    table.upsert(rows([1], 11), Commit("stream", 1), clearing=rows([1, 2], 0))
-    table.upsert(rows([4, 4], 12), Commit("stream", 2))
-    table.upsert(rows([4], 99), Commit("stream", 2))
-    table.upsert(rows([3], 13), Commit("stream", 3))
-    assert_same_rows(table.read(), [(1, 11), (3, 13), (4, 12), (4, 12)])
-    assert_same_rows(table.read(matching=rows([2, 3], 0)), [(3, 13)])
-    assert len(table.log.version().folders) == 2
+@pytest.fixture
+def rows(spark):
+    def with_value(keys, value):
+        return spark.createDataFrame(pa.table({"type_id": keys, "value": [value] * len(keys)}))
+
+    return with_value
+
+
+def test_keyed_tables_replace_and_clear_whole_keys_across_folds(keyed, rows, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MAX_WRITES", 2)
+    keyed.upsert(rows([1, 1, 2, 3], 10), Commit("stream", 0))
+    keyed.upsert(rows([1], 11), Commit("stream", 1), clearing=rows([1, 2], 0))
+    keyed.upsert(rows([4, 4], 12), Commit("stream", 2))
+    keyed.upsert(rows([4], 99), Commit("stream", 2))
+    keyed.upsert(rows([3], 13), Commit("stream", 3))
+    assert_same_rows(keyed.read(), [(1, 11), (3, 13), (4, 12), (4, 12)])
+    assert_same_rows(keyed.read(matching=rows([2, 3], 0)), [(3, 13)])
+    assert values_of(keyed.log.read().where("type_id = 1 AND NOT _deleted"), "value") == [11]
+
+
+def test_a_change_to_one_item_reads_and_folds_only_its_partition(keyed, rows, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MAX_WRITES", 2)
+    keyed.upsert(rows(list(range(200)), 0))
+    (own,) = values_of(keyed.log.read_partitioned().where("type_id = 7"), "item_bucket")
+
+    def other_files():
+        return {file for file in keyed.log.read().inputFiles() if f"={own}/" not in file}
+
+    untouched = other_files()
+    # Corrupted on purpose, so that reading any of them fails.
+    for file in untouched:
+        Path(file.removeprefix("file:")).write_text("not Parquet")
+    for value in (1, 2, 3):
+        keyed.upsert(rows([7], value))
+        assert rows_of(keyed.read(matching=rows([7], 0))) == [(7, value)]
+    assert other_files() == untouched and len(untouched) > 20
+    assert len(keyed.log.read().inputFiles()) == len(untouched) + 2
+
+
+def test_a_write_that_stopped_after_its_manifest_is_completed(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(filesystem, "rename", lambda *_: None)
+        table.append(spark.range(2))
+    assert values_of(table.read(), "id") == [0, 1]
