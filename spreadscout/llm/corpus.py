@@ -61,7 +61,7 @@ class Corpus:
             F.max(F.octet_length("text") + 1).cast("long").alias("size"),
         )
         order = [F.asc_nulls_last("first_id"), "digest"]
-        catalog = store(with_offsets(distinct, order, "size"))
+        catalog = store(_with_offsets(distinct, order, "size"))
         # With a multiple of the partitions, the shuffle by digest leaves every block in one piece.
         n_partitions = shuffle_partitions(docs.sparkSession)
         total_bytes = catalog.agg(F.sum("size")).first()[0] or 1
@@ -108,7 +108,7 @@ class Corpus:
         return informed.applyInArrow(apply, schema)
 
 
-def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
+def _with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
     """Add the `offset` at which each row begins when the rows are laid out by `size` in `order`.
 
     Every partition starts at a round number of its own, so it needs no total of the others. The

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from spreadscout.llm import arrays
 from spreadscout.llm.components import connected_components
-from spreadscout.llm.corpus import Corpus, Frequencies, join_by_text, with_offsets
+from spreadscout.llm.corpus import Corpus, Frequencies, join_by_text
 from spreadscout.llm.expressions import digest, or_empty
 from spreadscout.llm.scratch import Store, keep, temporary_tables
 from spreadscout.llm.signatures import Similarity, Tile
+from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import lookup_join, salted_join
 
 # A subset is a row to shuffle, which costs about as much as checking this many list entries.
@@ -171,9 +172,12 @@ def _connect(
 def _in_chunks(sets: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
     """The sets that can link, each with its `chunk`. Sets with one `label` are known to connect."""
     linkable = sets.where(F.col("n_shared") > 0).drop("light_cost", "heavy_cost")
-    placed = with_offsets(linkable, ["family", "label", "id"], "n_shared")
-    chunk = F.expr(f"offset div {chunk_shingles:d}")
-    return store(placed.withColumn("chunk", chunk).drop("family", "offset"))
+    order = ["family", "label", "id"]
+    # Chunks run on across partitions, since the tiles grow with the square of their number.
+    sizes = linkable.select(*order, "n_shared")
+    placed = with_running(sizes, [], order, through=running_sum("n_shared"))
+    chunks = placed.select("id", F.floor(F.col("through") / chunk_shingles).alias("chunk"))
+    return store(linkable.drop("family").join(chunks, "id"))
 
 
 def _list_parts(chunked: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
