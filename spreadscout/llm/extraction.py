@@ -11,9 +11,11 @@ Pages are paired on outlines, which have one checksum per line. Their text is sh
 compressed.
 """
 
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscout.llm.expressions import or_empty, unpack
-from spreadscout.llm.markup import ARTICLE, PLAIN, PROSE, Line, page_lines
+from spreadscout.llm.markup import ARTICLE, MAIN, PLAIN, PROSE, Line, page_lines
 from spreadscout.llm.positions import with_positions
 from spreadscout.llm.scratch import Store, keep, temporary_tables
 from spreadscout.operators.skew import salted_join
@@ -36,6 +38,13 @@ _COPY_SHARE = 0.8
 _STRIP_LINES = 4096
 
 
+class Neighbour(NamedTuple):
+    """A page beside another: how many segments their paths begin with alike, and its outline."""
+
+    nearness: int
+    outline: Sequence[int]
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """The pages without `html`, and with `text` and `n_shared_lines` added or replaced.
 
@@ -60,10 +69,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return unpack(paired, "page", text=found["text"], n_shared_lines=found["n_shared_lines"])
 
 
-def main_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -> tuple[list[str], int]:
-    """A page's main text and its number of shared lines. `neighbours` come nearest first."""
-    is_marked = any(line.kind in (PROSE, ARTICLE) for line in lines)
-    kinds = (PROSE, ARTICLE) if is_marked else (PLAIN,)
+def main_lines(lines: Sequence[Line], neighbours: Sequence[Neighbour]) -> tuple[list[str], int]:
+    """A page's main text, and how many lines differencing deleted."""
+    present = {line.kind for line in lines}
+    kinds = present & {PROSE, ARTICLE} or present & {MAIN} or {PLAIN}
     content = {index: line.text for index, line in enumerate(lines) if line.kind in kinds}
     shared = _template_lines(outline_of(lines), content, neighbours)
     deleted = {index for index in shared if lines[index].kind != PROSE}
@@ -85,9 +94,9 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
 
 
 def _template_lines(
-    outline: Sequence[int], content: dict[int, str], neighbours: Sequence[Sequence[int]]
+    outline: Sequence[int], content: dict[int, str], neighbours: Sequence[Neighbour]
 ) -> set[int]:
-    """The lines shared with the nearest neighbour that is not a copy of the page.
+    """The lines shared with the nearest neighbour that is no copy, or with both if they tie.
 
     If both look like copies, the article may just be short. Then what all three share is taken,
     unless that is everything.
@@ -96,13 +105,12 @@ def _template_lines(
     def share(indexes: set[int]) -> float:
         return sum(len(content.get(index, "")) for index in indexes) / total
 
-    total, with_copies = sum(map(len, content.values())) or 1, []
-    for neighbour in neighbours:
-        shared = set(common_subsequence(outline, neighbour))
-        if share(shared) <= _COPY_SHARE:
-            return shared
-        with_copies.append(shared)
-    in_all = set.intersection(*with_copies) if len(with_copies) > 1 else set()
+    total = sum(map(len, content.values())) or 1
+    aligned = [(near, set(common_subsequence(outline, other))) for near, other in neighbours]
+    if usable := [(near, shared) for near, shared in aligned if share(shared) <= _COPY_SHARE]:
+        nearest = max(near for near, _ in usable)
+        return set.intersection(*(shared for near, shared in usable if near == nearest))
+    in_all = set.intersection(*(shared for _, shared in aligned)) if len(aligned) > 1 else set()
     return in_all if share(in_all) < 1 else set()
 
 
@@ -142,6 +150,10 @@ def _match_lengths(ours: list[int], theirs: list[int]) -> list[int]:
     return lengths
 
 
+def _nearness(path: str, other: str) -> int:
+    return len(commonprefix([re.split("[/?]", path), re.split("[/?]", other)]))
+
+
 def _address(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(or_empty(url), _URL, group) for group in (1, 2))
     return F.regexp_replace(F.lower(host), r"^www\.|:\d*$", "").alias("host"), path.alias("path")
@@ -195,9 +207,9 @@ def _main_text(*columns: str) -> Column:
 
         def extract(page: pa.Scalar, path: str, others: list[dict]) -> tuple[bytes, int]:
             rows = decompress(page.as_py()).decode().split("\n")
-            others.sort(key=lambda other: -len(commonprefix([path, other["path"]])))
             lines = [Line(row[0], row[1:]) for row in rows if row]
-            kept, n_shared = main_lines(lines, [other["outline"] for other in others])
+            beside = [Neighbour(_nearness(path, it["path"]), it["outline"]) for it in others]
+            kept, n_shared = main_lines(lines, beside)
             return " ".join(kept).encode(), n_shared
 
         found = map(extract, packed, paths.to_pylist(), (others.as_py() for others in neighbours))

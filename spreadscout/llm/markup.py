@@ -5,9 +5,13 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# The kinds of line: running text of a marked article, other text of it, text that no markup
-# explains, such text if it is mostly links, and text that is marked as no part of an article.
-PROSE, ARTICLE, PLAIN, LINKS, FURNITURE = "PATLF"
+# The kinds of line, from the surest part of the main text to the surest not to be.
+PROSE = "P"  # Running text of a marked article.
+ARTICLE = "A"  # Its other text.
+MAIN = "M"  # Other text in the marked main region.
+PLAIN = "T"  # Text that no markup explains.
+LINKS = "L"  # Mostly links, outside an article.
+FURNITURE = "F"  # Marked as a menu, advert, comment or the like.
 
 # Elements by what they mean for the text, after the HTML standard.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
@@ -18,7 +22,7 @@ _BLOCKS = _PROSE | frozenset(
     " hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 _FURNITURE = frozenset(
-    "nav header footer aside form menu dialog button select label template svg canvas object audio"
+    "nav header footer aside menu dialog button select label template svg canvas object audio"
     " video".split()
 )
 # Elements whose end tag may be left out, by the start tag that ends them.
@@ -31,7 +35,8 @@ _FURNITURE_WORDS = frozenset(
     " navbar navigation newsletter notice pagination popup promo related share sidebar social"
     " sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]?(body|content|text)")
+_ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)")
+_MAIN_NAME = re.compile(r"main([-_]*content)?")
 # Names like `has-sidebar` or `tag-cookies` describe an element's surroundings or subject.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -59,10 +64,17 @@ class _Element(NamedTuple):
 
     name: str
     furniture: bool = False
+    form: bool = False
+    main: bool = False
     article: bool = False
     prose: bool = False
     link: bool = False
 
+    @property
+    def is_content(self) -> bool:
+        """Whether the text may belong to the main text."""
+        return not self.furniture and not self.form
+
 
 def page_lines(html: str) -> list[Line]:
     """The page's visible blocks in order, with references decoded and white space collapsed."""
@@ -122,35 +134,43 @@ class _Reader:
         worded = [element for text, element in pieces if text and not text.isspace()]
         if not worded:
             return
-        content = next((element for element in worded if not element.furniture), None)
+        content = next((element for element in worded if element.is_content), None)
         if content:
-            pieces = [piece for piece in pieces if not piece[1].furniture]
+            pieces = [piece for piece in pieces if piece[1].is_content]
         line = " ".join("".join([text for text, _ in pieces]).split())
-        if not content:
-            kind = FURNITURE
-        elif content.article:
-            kind = PROSE if content.prose else ARTICLE
-        else:
-            linked = sum(len(text.strip()) for text, element in pieces if element.link)
-            kind = LINKS if 2 * linked > len(line) else PLAIN
-        self.lines.append(Line(kind, line))
+        linked = sum(len(text.strip()) for text, element in pieces if element.link)
+        self.lines.append(Line(_kind(content, 2 * linked > len(line)), line))
+
+
+def _kind(content: _Element | None, mostly_links: bool) -> str:
+    if not content:
+        return FURNITURE
+    if content.article:
+        return PROSE if content.prose and not mostly_links else ARTICLE
+    if mostly_links:
+        return LINKS
+    return MAIN if content.main else PLAIN
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
     # An article's own header holds its title.
     furniture = name in _FURNITURE and not (name == "header" and parent.article)
-    article = name in ("article", "main")
-    if attributes and not parent.furniture and name not in ("html", "body"):
+    main, article = name == "main", name == "article"
+    if attributes and (main or not parent.furniture) and name not in ("html", "body"):
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
         telling = " ".join(label for label in names if not label.startswith(_DESCRIPTIVE))
         marks = _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", telling))
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         furniture = furniture or bool(hidden or (marks - {"header"} if parent.article else marks))
+        main = main or any(map(_MAIN_NAME.fullmatch, names))
         article = article or any(map(_ARTICLE_NAME.fullmatch, names))
+    # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
     return _Element(
         name,
-        parent.furniture or furniture,
+        furniture or (parent.furniture and name != "main"),
+        name == "form" or (parent.form and not main and not article),
+        parent.main or main,
         parent.article or article,
         parent.prose or name in _PROSE,
         parent.link or name == "a",

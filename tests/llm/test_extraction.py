@@ -58,6 +58,8 @@ def test_any_markup_gives_clean_lines(pieces):
         ('<main><p>a <span class="ad">buy</span> b<div id="comments"><p>first!</div>c', "a b c"),
         ('<div class="has-sidebar"><p>a<p hidden>b<p style="display: none">c<form>d</form>', "a"),
         ('<ul><li class="ad">buy<li>item<li><a href="/">Home</a></ul>', "item"),
+        ("<form>Search<main><p>More<article><p>story<form>Reply</form></article></main>", "story"),
+        ('<div class="sidebar-layout">side<main><p>story<p><a>Next</a></main>', "story"),
         ("<p>cut <a href='x", "cut"),
         ("<p>a<script>never ended", "a"),
         pytest.param("<p>&#" + "1" * 5000 + ";", "�", id="overlong reference"),
@@ -68,6 +70,16 @@ def test_markup_rules(page, text):
     assert alone(page) == text
 
 
+def test_a_line_shared_by_chance_with_one_of_two_equally_near_pages_stays():
+    def outline(*paragraphs):
+        return extraction.outline_of(markup.page_lines(unmarked("a", *paragraphs)))
+
+    own = [prose(1, 20), "A common quotation."]
+    lines, quoting = markup.page_lines(unmarked("a", *own)), outline(prose(2, 20), own[1])
+    assert extraction.main_lines(lines, [(2, quoting), (2, outline(prose(3, 20)))]) == (own, 3)
+    assert extraction.main_lines(lines, [(2, quoting), (1, outline(prose(3, 20)))]) == (own[:1], 4)
+
+
 def test_templates_without_markup_are_differenced_away(spark, as_if_large):
     rows, expected = [], []
     for n in range(300):
