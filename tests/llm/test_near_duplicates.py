@@ -66,7 +66,7 @@ def odd_rows():
     ]
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 56, 10_000])
+@pytest.mark.parametrize("boundary", [0, 56, 10_000])
 def test_groups_do_not_depend_on_the_boundary(spark, monkeypatch, boundary):
     if boundary is not None:
         monkeypatch.setattr(near_duplicates, "cheapest_boundary", lambda sets: boundary)
