@@ -5,8 +5,10 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spreadscout import Settings, Warehouse
 from spreadscout.functions.times import instant
 from spreadscout.models import fills, manipulation, segments, volume
 from spreadscout.models.linear import LinearModel
@@ -113,6 +115,17 @@ def test_segments_are_tight_stable_and_repeatable(sample):
     assert segments.fit(published.drop("segment").repartition(5)) == saved
 
 
+def test_segment_traits_have_the_stated_values(sample, data_root):
+    sql = """
+        SELECT type_id, ln(avg(avg_price * volume)), ln(avg(avg_price)), count(DISTINCT trade_date)
+        FROM market_history
+        WHERE trade_date BETWEEN '2024-01-01' AND '2024-01-31' AND avg_price > 0 AND volume > 0
+        GROUP BY type_id"""
+    profiles = segments.item_profiles(sample.warehouse.history.read(), TODAY)
+    _, expected = run_sql(sql, data_root / "sf0.01")
+    assert_same_rows(profiles.select("type_id", *segments.TRAITS), expected)
+
+
 def test_equal_items_share_a_segment(spark):
     rows = [day(1, 5.0, type_id=item) for item in (1, 2, 3)] + [day(1, None, type_id=4)]
     profiles = segments.item_profiles(history_of(spark, rows), TODAY)
@@ -149,3 +162,20 @@ def test_planted_schemes_get_the_highest_manipulation_scores(spark, run, warehou
     assert scores.dropna(subset="manipulation_score").count() == 60
     saved = manipulation.NormalMarket.load(warehouse.model(learning.MANIPULATION_SCORES))
     assert saved.middles.keys() == manipulation.SIGNALS.keys()
+
+
+def test_subtle_schemes_in_the_sample_market_outrank_most_other_items(spark, data_root):
+    stored = Warehouse(spark, data_root / "sf0.1")
+    # Made up for the test: in its latest book, one item in 25 has its asks or bids moved by 30%.
+    scheme, buy = F.pmod(F.hash("type_id"), 50), F.col("buy")
+    is_latest = F.col("recorded") == F.max("recorded").over(Window.partitionBy("type_id"))
+    moved = F.when((scheme == 0) & ~buy, 1.3).when((scheme == 1) & buy, 0.7)
+    factor = F.coalesce(F.when(is_latest, moved), F.lit(1.0))
+    orders = stored.orders.read().withColumn("price", F.col("price") * factor)
+    signals = manipulation.item_signals(orders, stored.history.read(), Settings())
+    scores = manipulation.score(signals, manipulation.fit(signals)).dropna(subset="margin_actual")
+    planted, others = (
+        np.array(values_of(scores.where(chosen), "manipulation_score"))
+        for chosen in (scheme < 2, scheme >= 2)
+    )
+    assert len(planted) > 40 and (planted[:, None] > others).mean() > 0.8
