@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.operators.skew import lookup_join
-from spreadscout.session import materialize
+from spreadscout.session import materialize, rows_per_task
 
-# How many steps towards smaller nodes an edge takes in one round.
-_JUMPS = 3
+# How many steps towards smaller nodes an edge takes in one round, if a step needs no shuffle.
+_FREE_JUMPS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,12 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
         if not n_moved:
             return edges.drop("moved")
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("n"))
+        steps_up = parents.select(F.col("node").alias("top"), F.col("parent").alias("above"))
         look_up = partial(lookup_join, how="left", most_rows=n_edges)
-        hooked = look_up(edges.withColumn("top", F.col("root")), parents, ["node"])
-        for _ in range(_JUMPS):
-            above = look_up(hooked, parents.toDF("top", "above"), ["top"])
-            hooked = above.withColumn("top", F.coalesce("above", "top")).drop("above")
+        climbed = edges.withColumn("top", F.col("root"))
+        for _ in range(_FREE_JUMPS if n_edges <= rows_per_task(edges.sparkSession) else 1):
+            above = look_up(climbed, steps_up, ["top"])
+            climbed = above.withColumn("top", F.coalesce("above", "top")).drop("above")
+        hooked = look_up(climbed, parents, ["node"], sized_by="n")
         is_tie = F.col("root") == F.col("parent")
         edges = _distinct_edges(
             hooked.select(

@@ -37,6 +37,8 @@ from spreadscout.operators.skew import lookup_join, salted_join
 _SUBSET_COST = 8
 # A longer inverted list is charged as this long, since the star of tiles settles most of it.
 _CHARGED_LIST_LENGTH = 32
+# A smaller set fills a chunk as if it had this many shingles, which bounds the sets in a tile.
+_LEAST_WEIGHT = 32
 _POSTINGS_PER_BATCH = 1 << 19
 _SETS = (
     "id long, size long, n_shared long, prefix array<long>, shared array<long>,"
@@ -174,8 +176,8 @@ def _in_chunks(sets: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
     linkable = sets.where(F.col("n_shared") > 0).drop("light_cost", "heavy_cost")
     order = ["family", "label", "id"]
     # Chunks run on across partitions, since the tiles grow with the square of their number.
-    sizes = linkable.select(*order, "n_shared")
-    placed = with_running(sizes, [], order, through=running_sum("n_shared"))
+    sizes = linkable.select(*order, F.greatest("n_shared", F.lit(_LEAST_WEIGHT)).alias("weight"))
+    placed = with_running(sizes, [], order, through=running_sum("weight"))
     chunks = placed.select("id", F.floor(F.col("through") / chunk_shingles).alias("chunk"))
     return store(linkable.drop("family").join(chunks, "id"))
 

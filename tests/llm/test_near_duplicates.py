@@ -76,7 +76,7 @@ def test_groups_do_not_depend_on_the_boundary(spark, monkeypatch, boundary):
 
 def test_dense_overlaps_on_the_large_paths(spark, as_if_large):
     rows = [(n, prose(n, 1 + n % 14, vocabulary=5)) for n in range(300)]
-    found = near_duplicates.group_near_duplicates(table(spark, rows), 2, 60, chunk_shingles=200)
+    found = near_duplicates.group_near_duplicates(table(spark, rows), 2, 60, chunk_shingles=900)
     assert_same_rows(found, brute_force(rows, 2, 60))
 
 
@@ -106,9 +106,9 @@ def test_boundary_lies_where_subsets_stop_paying(spark):
     assert 64 < near_duplicates.cheapest_boundary(sets) <= 1024
 
 
-def test_components_of_a_long_path_and_a_star(spark):
-    path = random.Random(2).sample(range(300), 300)
+def test_components_of_a_long_path_and_a_star(spark, as_if_large):
+    path = random.Random(2).sample(range(60), 60)
     links = [*pairwise(path), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
-    expected = [(node, 0) for node in range(1, 300)]
+    expected = [(node, 0) for node in range(1, 60)]
     expected += [(node, 1000) for node in (*range(1001, 1100), 2000)]
     assert_same_rows(connected_components(table(spark, links, "left long, right long")), expected)
