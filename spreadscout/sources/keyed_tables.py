@@ -91,9 +91,9 @@ class KeyedTable:
             self.log.publish(version, self.log.draft(self._in_few_files(folded)), kept)
 
     def _partition_folders(self, folder: str) -> list[str]:
-        """After a fold, the log names single partitions of its older folders."""
-        is_partition = "=" in posixpath.basename(folder)
-        return [folder] if is_partition else filesystem.subfolders(self.log.spark, folder)
+        """The partitions in a folder of the log, which after a fold may itself be a partition."""
+        is_divided = folder.endswith(f"-by-{self.log.partitioning.column}")
+        return filesystem.subfolders(self.log.spark, folder) if is_divided else [folder]
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
