@@ -61,7 +61,7 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget()) -> DataF
     `turn` counts a conversation's turns. Turns without a number come last, ties go by role and
     text, and repeated rows are repeated turns. A null role or text is empty, and null ids form one
     conversation. The system turn is the first turn, if its role is `system`. Other columns are
-    ignored.
+    ignored, and an empty table gives no windows.
     """
     spans = _gather_spans(_assign_spans(_sectioned_turns(conversations, budget), budget))
     windows = spans.withColumn("context", _context(budget)).where(F.col("span") >= 0)

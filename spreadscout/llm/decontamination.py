@@ -46,7 +46,8 @@ def find_overlaps(
     as sorted strings; and the maximal `spans` of hit words, by word and by code point.
 
     Null and empty texts have no words, on either side. An item without an `item_id` still hits
-    words but is not listed. Every row is scanned on its own, so ids may be null or repeat.
+    words but is not listed. Every row is scanned whole and on its own, so ids and rows may be null
+    or repeat. Other columns pass through. No documents give no rows, and no items give no hits.
 
     The automaton takes up to 600 bytes of each Python worker's memory per byte of benchmark text.
     A benchmark of more than `automaton_bytes` is therefore searched in parts of that size, one

@@ -51,7 +51,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     `text` is the main text's blocks in page order, joined by a space. `n_shared_lines` counts the
     lines that differencing deleted. A null `html` is empty and gives an empty text. A page without
     a host, or alone on its host, has no neighbour and is judged by its markup. Rows that agree in
-    `url` and `html` are one page, and each gets its result.
+    `url` and `html` are one page, and each gets its result. Pages with one URL are ordered by a
+    hash. A page of any length is read whole, other columns pass through, and no rows give no rows.
     """
     key = F.unhex(F.md5(F.concat(F.md5(or_empty("url")), or_empty("html")))).alias("key")
     with temporary_tables(pages.sparkSession) as store:

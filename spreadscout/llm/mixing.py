@@ -53,7 +53,8 @@ def mix_sources(
     counts a document's copies from 0, and `shuffle_key`, by which the rows ascend.
 
     A draw is seeded by `doc_id` and `text`, either of which may be null. Rows that agree in both
-    are drawn equally often.
+    are drawn equally often. A long text weighs by its bytes and is never cut. Other columns pass
+    through, and an empty table gives an empty mix.
     """
     rates = source_rates(docs) if rates is None else rates
     # Wrapped in a struct, a null source matches itself.

@@ -54,7 +54,8 @@ def group_near_duplicates(
     Two documents link at a Jaccard similarity of `percent` or more, and a group is what links
     connect. A null or wordless text has an empty set and links with nothing. Ids may be null or
     repeat: rows are grouped by their texts alone, and a null id names a group only if it has no
-    other. `chunk_shingles` bounds a task's memory and does not change the result.
+    other. Texts of any length count whole, other columns are ignored, and an empty table gives no
+    rows. `chunk_shingles` bounds a task's memory and does not change the result.
     """
     groups = _groups_of_texts(docs, width, percent, chunk_shingles)
     rows = join_by_text(docs.select("doc_id", digest(or_empty("text")).alias("digest")), groups)
@@ -65,7 +66,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, chunk_shingles: int = 200_000
 ) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, unchanged: that of lowest id."""
+    """Exactly one row of each group of `group_near_duplicates`, unchanged: that of lowest id.
+
+    Of repeated rows one stays. Rows without words all stay, as each is a group of its own.
+    """
     groups = _groups_of_texts(docs, width, percent, chunk_shingles)
     has_rivals = (F.col("n_shingles") > 0) & (~F.col("leads") | (F.col("copies") > 1))
     rivals = groups.where(has_rivals).select("digest", "copies", "leads", "component_id")

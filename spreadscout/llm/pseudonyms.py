@@ -56,7 +56,8 @@ def pseudonymize(docs: DataFrame, key: str | bytes, restore: bool = False) -> Da
 
     A finding has the `kind`, and the `start` and `end` in code points, of a replaced value. All
     other text stays as it is, invalid candidates included. A null text stays null and has no
-    findings. Every row is treated on its own. With `restore`, pseudonyms are turned back.
+    findings. Every row is treated whole and on its own, so rows may repeat, and no rows give no
+    rows. Other columns pass through. With `restore`, pseudonyms are turned back.
 
     The key is part of the query plan, so event logs have to be kept as secret as the key.
     """

@@ -78,7 +78,10 @@ def assess(text: Column | str, rules: Rules = Rules()) -> Column:
 
 
 def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents whose `text` is kept, unchanged. Every row is judged on its own."""
+    """The documents whose `text` is kept, with all their columns unchanged.
+
+    Every row is judged on its own, so ids and rows may be null or repeat. No rows give no rows.
+    """
     return docs.where(assess("text", rules)["kept"])
 
 

@@ -39,7 +39,8 @@ def assign_shards(
 
     Rows are laid out by `group`, and within a group by `order`. Rows that tie in both, such as
     repeated rows, take consecutive slots. Null groups form one group, and a `size` that is null
-    or below 1 counts as 1. Columns named `shard` or `slot` are replaced.
+    or below 1 counts as 1. Columns named `shard` or `slot` are replaced, all others pass through,
+    and an empty table gives no rows.
 
     A group larger than the capacity gets a shard of its own, so that one huge group does not make
     all shards huge. With very few groups the last shards stay empty. `probes` is how many groups

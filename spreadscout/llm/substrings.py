@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text is empty. Documents without an id come last, and different texts with the same id
     go by their SHA-256. Rows that agree in id and text are one document, and each gets its result.
-    Columns named `removed` or `kept` are replaced.
+    Texts of any length count whole, and an empty table gives no rows. Columns named `removed` or
+    `kept` are replaced, and all others pass through.
     """
     if length < 8:
         raise ValueError("length must be at least 8")

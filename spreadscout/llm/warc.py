@@ -41,7 +41,8 @@ def archive_pages(
     smallest id is a `response` and the others are `revisit` records that refer to it. Payloads
     below `min_revisit_bytes` are always responses. Null ids come last, ties go by URL, and of
     repeated rows exactly one is the response. A null URL is written as empty, and line breaks in
-    a URL are percent-encoded. `captured` is the records' date in UTC, by default the present.
+    a URL are percent-encoded. Payloads of any length are stored whole, other columns are ignored,
+    and no pages give an empty archive. `captured` is the records' date in UTC, by default now.
     """
     captured = captured or datetime.now(UTC)
     payload = or_empty("html").cast("binary")
