@@ -38,10 +38,11 @@ def above_high_water(pulled: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def not_in_ledger(trades: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of `trades`, which have distinct ids, that the ledger lacks."""
-    # Ids rise with time, so this bound usually spares reading all but the ledger's recent end.
     ids = materialize(trades.select("transactionid"))
-    recent = ledger.where(F.col("transactionid") >= ids.agg(F.min("transactionid")).scalar())
-    stored = lookup_join(recent.select("transactionid"), ids, ["transactionid"], "left_semi")
+    n_ids, lowest = ids.agg(F.count("*"), F.min("transactionid")).first()
+    # Ids rise with time, so this bound usually spares reading all but the ledger's recent end.
+    recent = ledger.where(F.col("transactionid") >= F.lit(lowest)).select("transactionid")
+    stored = lookup_join(recent, ids, ["transactionid"], "left_semi", most_rows=n_ids)
     return trades.join(stored.distinct(), "transactionid", "left_anti")
 
 
