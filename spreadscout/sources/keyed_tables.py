@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,19 +44,17 @@ class KeyedTable:
         self.columns = schema.names[:-2]
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching` in its key columns.
 
-        `matching` needs at least the keys that the table is partitioned by.
+        Only the partitions of `matching` are read. If it lacks the keys to derive them from,
+        `within` has to be a condition on the partition column.
         """
         version = self.log.version()
         changes = self.log.read_partitioned(version)
         if matching is not None and version.folders:
-            column, expression = self.log.partitioning
             shared = [key for key in self.keys if key in matching.columns]
-            # One value per bucket or calendar date.
-            touched = [value for (value,) in matching.selectExpr(expression).distinct().collect()]
-            changes = changes.where(F.col(column).isin(touched) | F.isnull(column))
+            changes = changes.where(self._partitions_of(matching) if within is None else within)
             changes = lookup_join(changes, matching.select(*shared).distinct(), shared, "left_semi")
         if len(version.folders) > 1:
             changes = self._latest(changes)
@@ -78,6 +76,12 @@ class KeyedTable:
         revision = F.lit(self.log.version().number + 1).cast("long")
         self.log.append(self._in_few_files(changes.withColumn("_revision", revision)), commit)
 
+    def _partitions_of(self, rows: DataFrame) -> Column:
+        column, expression = self.log.partitioning
+        # One value per bucket or calendar date.
+        touched = [value for (value,) in rows.selectExpr(expression).distinct().collect()]
+        return F.col(column).isin(touched) | F.isnull(column)
+
     def _fold_crowded_partitions(self) -> None:
         version = self.log.version()
         if len(version.folders) < _MAX_WRITES:

@@ -34,7 +34,8 @@ def trading_sessions(warehouse: Warehouse) -> KeyedTable:
     columns = """
         type_id long, first_trade timestamp_ntz, last_trade timestamp_ntz, n_trades long,
         bought_units long, sold_units long"""
-    return warehouse.keyed_table("trading_sessions", columns, ["type_id", "first_trade"])
+    key = ["type_id", "last_trade"]
+    return warehouse.keyed_table("trading_sessions", columns, key, by_date_of("last_trade"))
 
 
 def follow_hourly_bars(
@@ -99,8 +100,10 @@ def _replayed(batch: DataFrame, table: KeyedTable, commit: Commit) -> bool:
 def _within_reach(table: KeyedTable, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored sessions that were not yet over at their item's earliest arriving trade."""
     earliest = arrived.groupBy("type_id").agg(F.min("first_trade").alias("earliest"))
+    reach = F.min("first_trade") - F.make_dt_interval(mins=F.lit(gap_minutes))
+    first_date = arrived.agg(reach.cast("date")).first()[0]
     return (
-        table.read(matching=earliest)
+        table.read(matching=earliest, within=F.col("date") >= F.lit(first_date))
         .join(earliest, "type_id")
         .where(minutes_between(F.col("last_trade"), F.col("earliest")) <= gap_minutes)
         .drop("earliest")
