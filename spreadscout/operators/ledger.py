@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.operators.running import running_max, with_running
-from spreadscout.operators.skew import lookup_join
+from spreadscout.operators.skew import broadcast_if_few, lookup_join
 from spreadscout.session import materialize
 
 PULL_ORDER = ("modified_at", "file_path")
@@ -38,12 +38,13 @@ def above_high_water(pulled: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def not_in_ledger(trades: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of `trades`, which have distinct ids, that the ledger lacks."""
-    ids = materialize(trades.select("transactionid"))
+    trades = materialize(trades)
+    ids = trades.select("transactionid")
     n_ids, lowest = ids.agg(F.count("*"), F.min("transactionid")).first()
     # Ids rise with time, so this bound usually spares reading all but the ledger's recent end.
     recent = ledger.where(F.col("transactionid") >= F.lit(lowest)).select("transactionid")
     stored = lookup_join(recent, ids, ["transactionid"], "left_semi", most_rows=n_ids)
-    return trades.join(stored.distinct(), "transactionid", "left_anti")
+    return trades.join(broadcast_if_few(stored.distinct(), n_ids), "transactionid", "left_anti")
 
 
 def unseen_trades(pulled: DataFrame, ledger: DataFrame) -> DataFrame:

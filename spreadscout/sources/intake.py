@@ -30,4 +30,7 @@ def take_new_files(files: DataFrame, warehouse: Warehouse, name: str, commit: Co
         offered = offered.join(known, "file_path", "left").where(is_new).drop("known")
     taken.append(offered.withColumn("taken_by", F.lit(taker)), commit)
     chosen = taken.read().where(F.col("taken_by") == taker).drop("taken_by")
-    return lookup_join(files, chosen, chosen.columns, "left_semi").drop("capture")
+    surplus = files.select(F.lit(1).alias("n")).union(chosen.select(F.lit(-1))).agg(F.sum("n"))
+    if surplus.first()[0]:
+        files = lookup_join(files, chosen, chosen.columns, "left_semi")
+    return files.drop("capture")
