@@ -178,10 +178,9 @@ class Table:
         version = self.version()
         if version.includes(commit):
             return
-        known = version.schema or StructType()
-        schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        draft = self.draft(rows)._replace(schema=schema)
-        self.publish(version, draft, version.folders, commit, kind="added")
+        draft, known = self.draft(rows), version.schema or StructType()
+        schema = StructType([*known, *(new for new in draft.schema if new.name not in known.names)])
+        self.publish(version, draft._replace(schema=schema), version.folders, commit, kind="added")
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` where no reader of the table sees them yet."""

@@ -121,6 +121,11 @@ def test_keyed_tables_replace_and_clear_whole_keys_across_folds(keyed, rows, mon
     assert values_of(keyed.log.read().where("type_id = 1 AND NOT _deleted"), "value") == [11]
 
 
+def test_a_keyed_table_that_was_given_no_rows_is_empty(keyed, rows):
+    keyed.upsert(rows([1], 0).limit(0))
+    assert rows_of(keyed.read()) == []
+
+
 def test_a_change_to_one_item_reads_and_folds_only_its_partition(keyed, rows, monkeypatch):
     monkeypatch.setattr(keyed_tables, "_MAX_WRITES", 2)
     keyed.upsert(rows(list(range(200)), 0))
