@@ -1,25 +1,34 @@
 """Estimates over the whole snapshot log, from mergeable summaries of a fixed size."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscout.operators.books import with_capture_date
 
-# A busy station has a sketch from every input split. So many are merged at first, then those.
+# A busy item or station has a sketch from every input split. So many are merged first, then those.
 _SKETCHES_PER_MERGE = 1000
 
 
-def price_quantiles(orders: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The usual price band of each item and side: its 5th, 50th and 95th percentile."""
+def price_quantiles(orders: DataFrame, sketch_size: int = 1400) -> DataFrame:
+    """The usual price band of each item and side: its 5th, 50th and 95th percentile.
+
+    They are prices that occur, read from KLL sketches. Up to `sketch_size` prices they are exact.
+    Beyond that, at the default size, 99 in 100 are within 0.2 percent of their rank.
+    """
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    bands = F.percentile_approx("price", list(levels.values()), math.ceil(1 / rank_error))
+    merged = F.kll_merge_agg_double("prices", sketch_size)
+    bands = F.kll_sketch_get_quantile_double(merged, F.lit(list(levels.values())))
     return (
         orders.where(F.col("price").isNotNull())
-        .groupBy("type_id", "buy")
+        .withColumn("branch", _branch())
+        .groupBy("type_id", "buy", "branch")
         .agg(
             F.count("*").alias("n_prices"),
+            F.kll_sketch_agg_double("price", sketch_size).alias("prices"),
+        )
+        .groupBy("type_id", "buy")
+        .agg(
+            F.sum("n_prices").alias("n_prices"),
             *(bands[index].alias(name) for index, name in enumerate(levels)),
         )
     )
@@ -35,7 +44,7 @@ def distinct_orders(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     week = days.rangeBetween(-6, 0)
     return (
         with_capture_date(orders)
-        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .withColumn("branch", _branch())
         .groupBy("location_id", "capture_date", "branch")
         .agg(
             F.count("*").alias("n_rows"),
@@ -70,3 +79,8 @@ def busiest_books(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
         .withColumn("total_rows", orders.agg(F.count("*")).scalar())
         .where(F.col("n_rows") >= min_share * F.col("total_rows"))
     )
+
+
+def _branch() -> Column:
+    """Which of the first merges takes the sketch of this input split."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)

@@ -30,6 +30,14 @@ def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, data_di
             assert not_dearer >= (level - 0.01) * count - 1
 
 
+def test_quantiles_of_a_hot_item_are_merged_in_branches(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+    rows = spark.range(200_000, numPartitions=10)
+    orders = rows.selectExpr("1L AS type_id", "true AS buy", "double(id) AS price")
+    ((_, _, count, *bands),) = rows_of(sketches.price_quantiles(orders))
+    assert count == 200_000 and bands == pytest.approx([10_000, 100_000, 190_000], abs=2000)
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sql = """
         SELECT location_id, day, count(*) FILTER (age = 0),
