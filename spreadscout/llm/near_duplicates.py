@@ -44,6 +44,7 @@ _SETS = (
     "id long, size long, n_shared long, prefix array<long>, shared array<long>,"
     " family long, light_cost long, heavy_cost long"
 )
+_LINKS = "left long, right long"
 
 
 def group_near_duplicates(
@@ -90,10 +91,8 @@ def similar_pairs(
     """
     with temporary_tables(docs.sparkSession) as store:
         corpus, sets, similarity = _prepare(docs, width, percent, store)
-        chunked = _in_chunks(sets.withColumn("label", F.col("id")), chunk_shingles, store)
-        visits = _all_visits(_list_parts(chunked, similarity, store), similarity)
-        links = _join_tiles(visits, chunked, lambda tile, _: tile.all_links(), similarity)
-        links = links.distinct()
+        tiles = _all_tiles(sets.withColumn("label", F.col("id")), similarity, chunk_shingles, store)
+        links = _join_tiles(tiles, _list_links, similarity, f"{_LINKS}, overlap long")
         texts = sets.join(corpus.catalog.select(F.col("offset").alias("id"), "first_id"), "id")
         for side in ("left", "right"):
             named = texts.select("id", "first_id", "size").toDF(side, f"{side}_id", f"{side}_size")
@@ -103,6 +102,31 @@ def similar_pairs(
         return keep(links.select("left_id", "right_id", "overlap", jaccard))
 
 
+def count_links(
+    docs: DataFrame, width: int = 5, percent: int = 80, chunk_shingles: int = 200_000
+) -> DataFrame:
+    """Per row of `docs`: `doc_id`, `text_id`, and `n_links`, the other rows that it links with.
+
+    `text_id` is the name of its text in `similar_pairs`. Copies and repeated rows count one each,
+    and a row without words has no links. Links are counted within their tiles, so no pair is ever
+    shuffled. Each is checked, though, which takes quadratic time in a group of near copies.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        corpus, sets, similarity = _prepare(docs, width, percent, store)
+        texts = corpus.catalog.select(F.col("offset").alias("id"), "digest", "copies", "first_id")
+        weighted = sets.join(texts.select("id", "copies"), "id").withColumn("label", F.col("id"))
+        tiles = _all_tiles(weighted, similarity, chunk_shingles, store)
+        tallies = _join_tiles(tiles, _tally_links, similarity, "id long, n long")
+        own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        n_links = (own_copies + F.zeroifnull("n")).alias("n_links")
+        counts = keep(
+            texts.join(sets.select("id", "size"), "id")
+            .join(tallies.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
+            .select("digest", "copies", F.col("first_id").alias("text_id"), n_links)
+        )
+    return join_by_text(docs.select("doc_id", digest(or_empty("text")).alias("digest")), counts)
+
+
 def cheapest_boundary(sets: DataFrame) -> int:
     """The size from which sets are heavy, such that subsets and scanned entries are fewest.
 
@@ -160,7 +184,7 @@ def _connect(
     """Each set that links with a set of smaller id, as `node`, and the `root` of its group."""
     chunked = _in_chunks(sets.withColumn("label", F.col("id")), chunk_shingles, store)
     parts = _list_parts(chunked, similarity, store)
-    links = _join_tiles(_star_visits(parts), chunked, Tile.spanning_links, similarity)
+    links = _join_tiles(_tiles(_star_visits(parts), chunked), _span_groups, similarity, _LINKS)
     roots = connected_components(store(links))
     # The star has compared all sets of a list that lies in one or two chunks.
     wide_lists = parts.where(F.col("n_parts") > 2)
@@ -169,10 +193,9 @@ def _connect(
         return roots
     labels = unsettled.join(roots.withColumnRenamed("node", "id"), "id", "left")
     labelled = sets.join(labels.select("id", F.coalesce("root", "id").alias("label")), "id")
-    chunked = _in_chunks(labelled, chunk_shingles, store)
-    visits = _all_visits(_list_parts(chunked, similarity, store), similarity)
-    links = store(_join_tiles(visits, chunked, Tile.spanning_links, similarity))
-    return connected_components(links.select("left", "right").union(roots))
+    tiles = _all_tiles(labelled, similarity, chunk_shingles, store)
+    links = store(_join_tiles(tiles, _span_groups, similarity, _LINKS))
+    return connected_components(links.union(roots))
 
 
 def _in_chunks(sets: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
@@ -258,27 +281,58 @@ def _all_visits(parts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _all_tiles(
+    sets: DataFrame, similarity: Similarity, chunk_shingles: int, store: Store
+) -> DataFrame:
+    """Tiles such that two linked sets of different labels meet in the tile of their own chunks."""
+    chunked = _in_chunks(sets, chunk_shingles, store)
+    return _tiles(_all_visits(_list_parts(chunked, similarity, store), similarity), chunked)
+
+
+def _tiles(visits: DataFrame, chunked: DataFrame) -> DataFrame:
+    """Send the sets with these `ids` from their `home` to the tile of `chunk` and `other_chunk`."""
+    sets = chunked.withColumnRenamed("chunk", "home")
+    return _members(visits, "chunk", "other_chunk").join(sets, "id")
+
+
 def _join_tiles(
-    visits: DataFrame,
-    chunked: DataFrame,
-    find_links: Callable[[Tile, np.ndarray], Iterator[tuple[int, int, int]]],
+    tiles: DataFrame,
+    join: Callable[[Tile, pa.RecordBatch], pa.Table],
     similarity: Similarity,
+    schema: str,
 ) -> DataFrame:
-    """Send the sets with these `ids` to the tile of `chunk` and `other_chunk`, and join them."""
-
-    def join(tile: pa.Table) -> pa.Table:
+    def join_one(tile: pa.Table) -> pa.Table:
         (sets,) = tile.sort_by("id").combine_chunks().to_batches()
-        links = list(find_links(Tile(sets, similarity), sets["label"].to_numpy()))
-        left, right, overlap = np.array(links, dtype=np.int64).reshape(-1, 3).T
-        ids = sets["id"].to_numpy()
-        return pa.table({"left": ids[left], "right": ids[right], "overlap": overlap})
+        return join(Tile(sets, similarity), sets)
 
-    return (
-        _members(visits, "chunk", "other_chunk")
-        .join(chunked.drop("chunk"), "id")
-        .groupBy("chunk", "other_chunk")
-        .applyInArrow(join, "left long, right long, overlap long")
-    )
+    return tiles.groupBy("chunk", "other_chunk").applyInArrow(join_one, schema)
+
+
+def _span_groups(tile: Tile, sets: pa.RecordBatch) -> pa.Table:
+    """Just enough links to connect each group in the tile."""
+    left, right = tile.spanning_links(sets["label"].to_numpy())
+    return pa.table({"left": sets["id"].take(left), "right": sets["id"].take(right)})
+
+
+def _list_links(tile: Tile, sets: pa.RecordBatch) -> pa.Table:
+    rows, partners, overlaps = zip(*tile.links_across(_sides(sets)), strict=True)
+    left = sets["id"].take(np.repeat(rows, [*map(len, partners)]))
+    right = sets["id"].take(np.concatenate(partners))
+    return pa.table({"left": left, "right": right, "overlap": np.concatenate(overlaps)})
+
+
+def _tally_links(tile: Tile, sets: pa.RecordBatch) -> pa.Table:
+    """For each set, the copies of all its partners in the tile."""
+    copies, counts = sets["copies"].to_numpy(), np.zeros(len(sets), dtype=np.int64)
+    for row, partners, _ in tile.links_across(_sides(sets)):
+        counts[row] += copies[partners].sum()
+        counts[partners] += copies[row]
+    return pa.table({"id": sets["id"], "n": counts}).filter(counts > 0)
+
+
+def _sides(sets: pa.RecordBatch) -> np.ndarray:
+    """Sets of one chunk are compared only in its tile with itself, so no link is found twice."""
+    return sets["id" if sets["chunk"][0] == sets["other_chunk"][0] else "home"].to_numpy()
 
 
 def _members(lists: DataFrame, *chunks: str) -> DataFrame:

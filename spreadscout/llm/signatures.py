@@ -90,15 +90,14 @@ class Tile:
         self._shingle_bounds = arrays.bounds_of(self._n_shared)
         self._marked = np.zeros(len(shingles.dictionary), dtype=bool)
 
-    def all_links(self) -> Iterator[tuple[int, int, int]]:
-        """Both rows and the overlap of every link."""
+    def links_across(self, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each row, the later rows of other `sides` that link with it, and their overlaps."""
         rows = np.arange(len(self._sizes))
         for row in rows:
-            for partner, overlap in zip(*self._partners(row, rows > row), strict=True):
-                yield row, partner, overlap
+            yield row, *self._partners(row, (rows > row) & (sides != sides[row]))
 
-    def spanning_links(self, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Ties each row that links reach to the first row of its group, with an overlap of 0.
+    def spanning_links(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that links tie to an earlier row, and the first row of the group of each.
 
         Rows with one label are connected already. The rows of the largest group need not search,
         as their links are found from the other end.
@@ -114,7 +113,8 @@ class Tile:
                 is_joined = np.zeros(len(groups), dtype=bool)
                 is_joined[groups[partners]] = is_joined[groups[row]] = True
                 groups[is_joined[groups]] = is_joined.argmax()
-        return ((groups[row], row, 0) for row in firsts[groups[firsts] != firsts])
+        tied = firsts[groups[firsts] != firsts]
+        return tied, groups[tied]
 
     def _partners(self, row: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The eligible rows that link with `row`, and their overlaps with it."""

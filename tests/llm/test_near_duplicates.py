@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -68,8 +69,7 @@ def odd_rows():
 
 @pytest.mark.parametrize("boundary", [0, 56, 10_000])
 def test_groups_do_not_depend_on_the_boundary(spark, monkeypatch, boundary):
-    if boundary is not None:
-        monkeypatch.setattr(near_duplicates, "cheapest_boundary", lambda sets: boundary)
+    monkeypatch.setattr(near_duplicates, "cheapest_boundary", lambda sets: boundary)
     found = near_duplicates.group_near_duplicates(table(spark, families()), chunk_shingles=400)
     assert_same_rows(found, brute_force(families()))
 
@@ -87,6 +87,20 @@ def test_every_link_is_listed(spark, monkeypatch):
     assert_same_rows(pairs, all_links(rows))
 
 
+def test_links_are_counted_once_for_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "cheapest_boundary", lambda sets: 56)
+    texts = [text for _, text in families()]
+    rows = [*odd_rows(), *enumerate(texts + texts[::7], start=100)]
+    degrees = Counter(end for link in all_links(rows) for end in link[:2])
+    last_to_first = sorted(rows, key=lambda row: samples.nulls_last(row[0]), reverse=True)
+    names = {text or "": doc_id for doc_id, text in last_to_first}
+    docs = samples.with_clashing_columns(table(spark, rows))
+    assert_same_rows(
+        near_duplicates.count_links(docs, chunk_shingles=900),
+        [(doc_id, names[text or ""], degrees[at]) for at, (doc_id, text) in enumerate(rows)],
+    )
+
+
 def test_odd_rows(spark):
     docs = samples.with_clashing_columns(table(spark, odd_rows()))
     assert_same_rows(near_duplicates.group_near_duplicates(docs), brute_force(odd_rows()))
@@ -98,6 +112,7 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert near_duplicates.group_near_duplicates(table(spark, [])).collect() == []
+    assert near_duplicates.count_links(table(spark, [])).collect() == []
 
 
 def test_boundary_lies_where_subsets_stop_paying(spark):
