@@ -55,8 +55,9 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget()) -> DataF
 
     The columns are `conv_id`; `window`, which sorts a conversation's windows; `text`; `n_repeated`,
     the number of leading turns that an earlier window had; `loss_spans`, the `start` and `end` in
-    code points of each new assistant text; `n_tokens`; and `over_budget`. No turn is ever cut or
-    dropped: one that cannot fit stands alone with the system turn, and is marked `over_budget`.
+    code points of each new assistant text; `n_tokens`; `over_budget`; and the window's `section`,
+    one of the conversation's `n_sections`, by which the result is partitioned. No turn is ever cut
+    or dropped: one that cannot fit stands alone with the system turn, and is marked `over_budget`.
 
     `turn` counts a conversation's turns. Turns without a number come last, ties go by role and
     text, and repeated rows are repeated turns. A null role or text is empty, and null ids form one
@@ -75,6 +76,8 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget()) -> DataF
         _loss_spans(F.col("context"), F.col("turns")).alias("loss_spans"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.max_tokens).alias("over_budget"),
+        "section",
+        "n_sections",
     )
 
 
@@ -114,8 +117,32 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     `turns_sha256` covers the role and text of each turn, each followed by a line break, and
     `loss_sha256` all text under the mask. SHA-256 cannot be computed in parts, so this audit,
-    unlike the formatting, needs each conversation to fit in one task.
+    unlike the formatting, needs each conversation to fit in one task. A conversation of a single
+    section is hashed where it was formatted, so only the texts of longer ones are shuffled again.
     """
+
+    def checksums(parts: Column) -> Column:
+        turns, targets = (F.array_join(parts[name], "") for name in ("turns", "targets"))
+        return F.struct(
+            F.sha2(turns, 256).alias("turns_sha256"),
+            F.length(targets).cast("long").alias("loss_chars"),
+            F.sha2(targets, 256).alias("loss_sha256"),
+        )
+
+    is_whole, parts = F.col("n_sections") == 1, F.col("parts")
+    gathered = F.sort_array(F.flatten(F.collect_list(F.when(~is_whole, parts))))
+    settled = F.first(F.when(is_whole, checksums(parts)))
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_windows"))
+    return (
+        _read_sections(windows)
+        .groupBy(F.col("section.conv_id").alias("conv_id"))
+        .agg(F.coalesce(settled, let(gathered, checksums)).alias("checksums"), *totals)
+        .select("conv_id", "n_turns", "checksums.*", "formatted_chars", "n_windows")
+    )
+
+
+def _read_sections(windows: DataFrame) -> DataFrame:
+    """Per section, its counts and its `parts`: the new turns and the targets of each window."""
     text = F.col("text")
     new_turns = F.filter(read_turns(text), lambda _, index: index >= F.col("n_repeated"))
     lines = F.transform("new_turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
@@ -124,30 +151,20 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         F.array_join(read_targets(text, F.col("loss_spans")), "").alias("targets"),
     )
-    targets = F.array_join("parts.targets", "")
     return (
         windows.withColumn("new_turns", new_turns)
-        .groupBy("conv_id")
+        .groupBy("section", "n_sections")
         .agg(
             F.sum(F.size("new_turns")).alias("n_turns"),
             F.sort_array(F.collect_list(part)).alias("parts"),
             F.sum(F.length(text)).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-            F.length(targets).cast("long").alias("loss_chars"),
-            F.sha2(targets, 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_windows",
-        )
     )
 
 
 def _sectioned_turns(conversations: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn with its `section`, the conversation's `system` text and its `first_section`.
+    """Each turn with its `section`, if that is the `first_section`, `n_sections` and `system`.
 
     A section's last turns are also `lent` to the next, as history. This join is the only shuffle
     of the texts, because all later steps work within a section.
@@ -163,7 +180,8 @@ def _sectioned_turns(conversations: DataFrame, budget: Budget) -> DataFrame:
     )
     system_text = F.when(F.col("role") == "system", F.col("text"))
     opening = F.struct("turn", "role", system_text.alias("text"))
-    sections = Window.partitionBy("section.conv_id").orderBy("section")
+    conversation = Window.partitionBy("section.conv_id")
+    sections = conversation.orderBy("section")
     openings = (
         turns.groupBy(section(F.lit(0)).alias("section"))
         .agg(F.min(opening)["text"].alias("system"))
@@ -171,6 +189,7 @@ def _sectioned_turns(conversations: DataFrame, budget: Budget) -> DataFrame:
             "section",
             F.first("system").over(sections).alias("system"),
             (F.row_number().over(sections) == 1).alias("first_section"),
+            F.count("*").over(conversation).alias("n_sections"),
         )
     )
     is_last = F.pmod(turn, budget.section_turns) >= budget.section_turns - budget.history_turns
@@ -224,8 +243,7 @@ def _gather_spans(turns: DataFrame) -> DataFrame:
         turns.groupBy("section", "span")
         .agg(
             F.sort_array(F.collect_list(placed)).alias("placed"),
-            F.first("system").alias("system"),
-            F.first("room").alias("room"),
+            *(F.first(name).alias(name) for name in ("system", "room", "n_sections")),
         )
         .withColumn("turns", F.col("placed.turn"))
     )

@@ -95,5 +95,15 @@ def test_odd_rows_are_read_back(spark):
     assert_same_rows([row[:5] for row in digests.collect()], list(expected_digests(rows)))
 
 
+def test_sections_are_read_back_where_they_were_formatted(spark, as_if_large, capsys):
+    def shuffles_by_section(rows):
+        rows.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning(section#")
+
+    windows = chat.format_windows(table(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS))
+    assert shuffles_by_section(chat.conversation_digests(windows)) == shuffles_by_section(windows)
+    assert shuffles_by_section(windows) > 0
+
+
 def test_no_conversations(spark):
     assert chat.conversation_digests(chat.format_windows(table(spark, [], TURNS))).collect() == []
