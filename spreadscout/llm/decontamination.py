@@ -7,21 +7,20 @@ The documents are never shuffled.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscout.llm import arrays
+from spreadscout.llm.automaton import Automaton
 from spreadscout.llm.expressions import unpack
 from spreadscout.operators.running import running_sum, with_running
 from spreadscout.session import materialize
 
+_AUTOMATON_BYTES = 8 << 20
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # On UTF-8 bytes: lower-cases A to Z and turns every byte outside a word into a space.
 _NORMALISE = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -36,7 +35,7 @@ def find_overlaps(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 18,
+    automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """Add `overlap`, or replace it: what each document's `text` shares with the `benchmark`.
 
@@ -49,9 +48,9 @@ def find_overlaps(
     words but is not listed. Every row is scanned whole and on its own, so ids and rows may be null
     or repeat. Other columns pass through. No documents give no rows, and no items give no hits.
 
-    The automaton takes up to 600 bytes of each Python worker's memory per byte of benchmark text.
-    A benchmark of more than `automaton_bytes` is therefore searched in parts of that size, one
-    pass each, with the same result.
+    The automaton is broadcast. With ten-word windows it takes about 170 bytes per benchmark word,
+    or 30 per byte of prose. A benchmark of more than `automaton_bytes` is therefore searched in
+    parts of that size, one pass each, with the same result.
     """
     scanned = _scan(docs, benchmark, fields, window, automaton_bytes)
     return unpack(scanned, "doc", overlap=F.col("overlap"))
@@ -62,7 +61,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 1 << 18,
+    automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """The documents in which `find_overlaps` hits no word, unchanged."""
     scanned = _scan(docs, benchmark, fields, window, automaton_bytes)
@@ -81,9 +80,8 @@ def _scan(
         if part:
             # Cut here, so that no task needs two automata at once.
             scanned = materialize(scanned)
-        texts = items.where(F.col("part") == part).select("item_id", "text").collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(_build_automaton(texts, window))
-        scanned = scanned.withColumn("overlap", _scanner(automaton)("doc.text", "overlap"))
+        scan = _scanner(items.where(F.col("part") == part), window)
+        scanned = scanned.withColumn("overlap", scan("doc.text", "overlap"))
     return scanned
 
 
@@ -97,78 +95,71 @@ def _in_parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> D
     return materialize(placed.withColumn("part", F.floor(F.col("bytes_before") / part_bytes)))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISE).split()
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The normalised words of the texts, end to end, and the number of the text of each."""
+    data, sizes = arrays.end_to_end(texts.fill_null(""))
+    buffers = map(pa.py_buffer, (arrays.bounds_of(sizes), data.tobytes().translate(_NORMALISE)))
+    return arrays.split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """With a space before and after every word, a match covers whole words only."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+def _build_automaton(texts: pa.Array, window: int) -> Automaton:
+    """The automaton of all windows, each labelled with the number of its text."""
+    words, owners = _words(texts)
+    n_words = np.bincount(owners, minlength=len(texts))
+    n_windows = np.maximum(n_words - window + 1, n_words > 0)
+    starts = arrays.ranges(arrays.bounds_of(n_words)[:-1], n_windows)
+    labels = arrays.owners_of(n_windows)
+    return Automaton.of(words, starts, np.minimum(n_words, window)[labels], labels)
 
 
-def _build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the ids of the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _words(text.encode())
-        length = min(window, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            owners[_spaced(words[first : first + length]), length].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, length), item_ids in owners.items():
-        automaton.add_word(pattern, (length, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+def _scanner(items: DataFrame, window: int) -> Callable[..., Column]:
+    """A function of a text and of its overlap so far, which adds what it shares with `items`."""
+    rows = items.select("item_id", "text").collect()
+    built = _build_automaton(pa.array([row.text for row in rows], pa.string()), window)
+    # Only the arrays are broadcast, since an executor may be unable to import their class.
+    shared = items.sparkSession.sparkContext.broadcast((vars(built), [row.item_id for row in rows]))
 
-
-def _scanner(automaton: Broadcast) -> Callable[..., Column]:
     @F.arrow_udf(_OVERLAP)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        encoded = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-        overlaps = [
-            _overlap(automaton.value, text, found)
-            for text, found in zip(encoded, earlier.to_pylist(), strict=True)
-        ]
+        fields, item_ids = shared.value
+        automaton, overlaps = Automaton(**fields), []
+        for part in arrays.text_slices(texts):
+            overlaps += _overlaps(automaton, item_ids, texts[part], earlier[part])
         return pa.array(overlaps, earlier.type)
 
     return scan
 
 
-def _overlap(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    """One document's overlap, including what `earlier` passes found."""
-    words = _words(text)
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
-    for first_word, end_word, owners in _matches(automaton, words):
-        hits.append((first_word, end_word))
-        item_ids.update(owners)
-    spans = _locate(text.decode(errors="replace"), hits) if hits else []
-    return {
-        "n_words": len(words),
-        "n_hit": sum(end_word - first_word for first_word, end_word, _, _ in spans),
-        "item_ids": sorted(item_ids),
-        "spans": spans,
-    }
-
-
-def _matches(
-    automaton: ahocorasick.Automaton, words: Sequence[bytes]
-) -> Iterator[tuple[int, int, Sequence[str]]]:
-    """The range of words and the item ids of every occurrence of a window."""
-    if not len(automaton):
-        return
-    spaced, counted_to, end_word = _spaced(words), 0, 0
-    for last_char, (length, owners) in automaton.iter(spaced):
-        end_word += spaced.count(" ", counted_to, last_char)
-        counted_to = last_char
-        yield end_word - length, end_word, owners
-
-
-def _locate(text: str, hits: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+def _overlaps(
+    automaton: Automaton, item_ids: Sequence[str | None], texts: pa.Array, earlier: pa.Array
+) -> Iterator[dict]:
+    """Each text's overlap, including what `earlier` passes found."""
+    words, owners = _words(texts)
+    matches = automaton.find(words, owners)
+    word_bounds = arrays.bounds_of(np.bincount(owners, minlength=len(texts))).tolist()
+    match_bounds = np.searchsorted(matches.ends, word_bounds, "right").tolist()
+    for row, overlap in enumerate(earlier.to_pylist()):
+        start, end = word_bounds[row : row + 2]
+        overlap = overlap or {"n_words": end - start, "n_hit": 0, "item_ids": [], "spans": []}
+        own = slice(*match_bounds[row : row + 2])
+        if own.start < own.stop:
+            hits = (np.column_stack([matches.firsts[own], matches.ends[own]]) - start).tolist()
+            hits += [[span["first_word"], span["end_word"]] for span in overlap["spans"]]
+            spans = _locate(texts[row].as_buffer().to_pybytes().decode(errors="replace"), hits)
+            found = {item_ids[label] for label in automaton.labels_of(matches.states[own])}
+            overlap |= {
+                "n_hit": sum(span["end_word"] - span["first_word"] for span in spans),
+                "item_ids": sorted(found.union(overlap["item_ids"]) - {None}),
+                "spans": spans,
+            }
+        yield overlap
+
+
+def _locate(text: str, hits: list[list[int]]) -> list[dict[str, int]]:
     """The union of ranges of words, each with its range of code points in the original text."""
     firsts, ends = arrays.merge_spans(*np.array(sorted(hits)).T)
     places = [word.span() for word in _WORD.finditer(text)]
     return [
-        (first, end, places[first][0], places[end - 1][1])
+        {"first_word": first, "end_word": end, "start": places[first][0], "end": places[end - 1][1]}
         for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)
     ]

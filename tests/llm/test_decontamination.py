@@ -60,6 +60,16 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert samples.keeps_clashing_columns(kept)
 
 
+def test_a_benchmark_of_megabytes_takes_one_pass(spark, capsys):
+    items = [(n, prose(n, 100)) for n in range(3000)]
+    rows = [(n, f"Seen: {' '.join(text.split()[40:52])}.") for n, text in items[::500]]
+    found = find_overlaps(table(spark, rows), table(spark, items, ITEMS))
+    found.explain()
+    assert "ExistingRDD[doc#" not in capsys.readouterr().out
+    overlaps = found.select("doc_id", "overlap.n_hit", "overlap.item_ids")
+    assert_same_rows(overlaps, [(n, 12, [str(n)]) for n, _ in rows])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, [(1, "text")]), table(spark, [], ITEMS)).count() == 1
     assert find_overlaps(table(spark, []), table(spark, [(1, "text")], ITEMS)).collect() == []
