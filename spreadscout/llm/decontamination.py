@@ -86,11 +86,11 @@ def _scan(
 
 
 def _in_parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> DataFrame:
-    """The items' texts, each with its `part`. A part exceeds `part_bytes` by less than one text."""
+    """The items' texts, each with its `part`. A part exceeds `part_bytes` by less than one item."""
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array_compact(F.array(*fields))).alias("text")
     ).distinct()
-    bytes_before = running_sum(F.octet_length("text") + 1).before()
+    bytes_before = running_sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1).before()
     placed = with_running(texts, [], ["text", "item_id"], bytes_before=bytes_before)
     return materialize(placed.withColumn("part", F.floor(F.col("bytes_before") / part_bytes)))
 
