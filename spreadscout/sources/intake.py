@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadscout.operators.skew import lookup_join
+from spreadscout.session import cached
 from spreadscout.sources.landing import precedence
 from spreadscout.sources.tables import Commit, Table
 from spreadscout.sources.warehouse import Warehouse
@@ -22,15 +23,20 @@ def take_new_files(files: DataFrame, warehouse: Warehouse, name: str, commit: Co
     taken = Table(warehouse.spark, f"{warehouse.root}/taken/{name}", StructType.fromDDL(_TAKEN))
     taker, second = f"{commit.writer}/{commit.sequence}", F.col("capture.second")
     files = files.withColumn("capture", precedence())
-    offered = files.groupBy("file_path").agg(F.max("capture").alias("capture"))
-    if taken.exists():
-        recent = taken.read().where(second >= (offered.agg(F.min(second)).first()[0] or 0))
-        known = recent.groupBy("file_path").agg(F.max(second).alias("known"))
-        is_new = F.isnull("known") | (second > F.col("known"))
-        offered = offered.join(known, "file_path", "left").where(is_new).drop("known")
-    taken.append(offered.withColumn("taken_by", F.lit(taker)), commit)
-    chosen = taken.read().where(F.col("taken_by") == taker).drop("taken_by")
-    surplus = files.select(F.lit(1).alias("n")).union(chosen.select(F.lit(-1))).agg(F.sum("n"))
-    if surplus.first()[0]:
+    newest = files.groupBy("file_path").agg(
+        F.max("capture").alias("capture"), F.count("*").alias("n")
+    )
+    # A stream's batch reads the bodies even where only paths are used, so it is listed just once.
+    with cached(newest) as offered:
+        new = offered.drop("n")
+        if taken.exists():
+            recent = taken.read().where(second >= (offered.agg(F.min(second)).first()[0] or 0))
+            known = recent.groupBy("file_path").agg(F.max(second).alias("known"))
+            is_new = F.isnull("known") | (second > F.col("known"))
+            new = new.join(known, "file_path", "left").where(is_new).drop("known")
+        taken.append(new.withColumn("taken_by", F.lit(taker)), commit)
+        chosen = taken.read().where(F.col("taken_by") == taker).drop("taken_by")
+        (surplus,) = offered.select("n").union(chosen.select(F.lit(-1))).agg(F.sum("n")).first()
+    if surplus:
         files = lookup_join(files, chosen, chosen.columns, "left_semi")
     return files.drop("capture")
