@@ -4,7 +4,7 @@ from bisect import bisect_right
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscout import schemas
@@ -14,6 +14,9 @@ from spreadscout.operators.running import running_sum, with_running
 from spreadscout.operators.skew import lookup_join, salted_join
 from spreadscout.session import materialize, rows_per_task
 
+# The column that says how many equal rows a compacted row stands for.
+COPIES = "_copies"
+
 
 def latest_books(orders: DataFrame) -> DataFrame:
     """The rows of each item's latest snapshot.
@@ -95,39 +98,42 @@ def with_capture_date(orders: DataFrame) -> DataFrame:
 
 
 def compact(orders: DataFrame) -> DataFrame:
-    """Each distinct order row once, with its `capture_date`, partitioned for writing.
+    """Each distinct order row once, with its `COPIES` and `capture_date`, partitioned for writing.
 
     Even ranges give a quiet date one file and split a busy one. Sorting by item lets a reader of
     single items skip most of each file.
     """
     layout = ["capture_date", "type_id", "recorded", "order_id", "price"]
-    distinct = with_capture_date(orders.dropDuplicates(schemas.ORDERS.names))
+    distinct = with_capture_date(_merge_copies(orders, F.count("*")))
     return distinct.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
 
-def not_in_log(landed: DataFrame, log: DataFrame) -> DataFrame:
-    """The distinct `landed` rows that the log lacks. Only their own snapshots are compared."""
-    row = F.struct(*schemas.ORDERS.names)
-    earliest = landed.agg(F.min("recorded")).scalar()
-    recent = log.where(F.col("recorded") >= earliest)
-    stored = lookup_join(recent, landed.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
-    known = stored.select(row.alias("_row")).distinct()
-    distinct = landed.withColumn("_row", row).dropDuplicates(["_row"])
-    return distinct.join(known, "_row", "left_anti").drop("_row")
+def _merge_copies(orders: DataFrame, copies: Column) -> DataFrame:
+    """One row of each group that is equal in the declared columns, with the aggregate `copies`."""
+    columns, declared = orders.drop(COPIES).columns, schemas.ORDERS.names
+    others = (F.first(name).alias(name) for name in columns if name not in declared)
+    return orders.groupBy(*declared).agg(copies.alias(COPIES), *others).select(*columns, COPIES)
+
 
+def not_in_log(landed: DataFrame, compacted: DataFrame) -> DataFrame:
+    """The distinct `landed` rows that the log lacked before the two were `compacted` together.
+
+    Such a row has no copies left once the landed ones are taken away. Only the landed snapshots
+    are compared, and earlier dates are not read.
+    """
+    earliest = landed.agg(F.min("recorded").cast("date")).scalar()
+    recent = compacted.where(F.col("capture_date") >= earliest).select(*landed.columns, COPIES)
+    merged = lookup_join(recent, landed.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
+    both = landed.withColumn(COPIES, F.lit(-1)).unionByName(merged)
+    return _merge_copies(both, F.sum(COPIES)).where(F.col(COPIES) <= 0).drop(COPIES)
 
-def compaction_report(original: DataFrame, compacted: DataFrame) -> DataFrame:
+
+def compaction_report(compacted: DataFrame) -> DataFrame:
     """Per item and capture date, how many rows went into a compaction and what came out."""
-    kept = F.col("kept")
-    snapshots = (
-        compacted.select(*SNAPSHOT_KEY, "volume", F.lit(True).alias("kept"))
-        .union(original.select(*SNAPSHOT_KEY, F.lit(None), F.lit(False)))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.count_if(~kept).alias("rows_in"),
-            F.count_if(kept).alias("rows_kept"),
-            F.zeroifnull(F.sum("volume")).alias("units_kept"),
-        )
+    snapshots = compacted.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum(COPIES).alias("rows_in"),
+        F.count("*").alias("rows_kept"),
+        F.zeroifnull(F.sum("volume")).alias("units_kept"),
     )
     return (
         with_capture_date(snapshots)

@@ -66,12 +66,14 @@ def compact_orders(run: Run) -> None:
         landed = feeds.order_rows(files, EXTRAS)
         rows = stored.unionByName(landed, allowMissingColumns=True)
         draft = log.draft(books.compact(rows))
+        # The draft counts each row's copies, so the old log need not be read again.
+        compacted = log.read_draft(draft)
         # Written once and before the log changes, so that a restart cannot alter it.
-        report = books.compaction_report(rows, log.read_draft(draft))
+        report = books.compaction_report(compacted)
         run.warehouse.table(COMPACTION_REPORT).replace(report, run.commit)
         # Streams follow appends and not rewrites, so they are told of the new rows first.
-        log.append(books.not_in_log(landed, stored), run.commit)
-        log.publish(log.version(), draft)
+        log.append(books.not_in_log(landed, compacted), run.commit)
+        log.publish(log.version(), draft.without(books.COPIES))
 
 
 @stage

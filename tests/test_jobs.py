@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from spreadscout import Run, Settings
+from spreadscout import Run, Settings, schemas
 from spreadscout.plans import documents, loading, publishing, scoring, station, upkeep, watchlists
 from spreadscout.queries import QUERIES
 from spreadscout.sources import filesystem
@@ -229,6 +229,37 @@ def test_compaction_drops_only_exact_copies(spark, run, warehouse, stop_before):
     assert folders == ["capture_date=2024-01-30", "capture_date=2024-01-31"]
 
 
+def test_compaction_appends_only_rows_that_the_log_lacked(run, warehouse, landing_dir):
+    def land_book(pull, *records, modified="31 11:30"):
+        land(landing_dir, f"market_orders/{pull}/orders_1.json", book_document(*records), modified)
+
+    log, report = warehouse.orders, warehouse.table(upkeep.COMPACTION_REPORT)
+    blank = order_record(None, price=None, volume=None, range=None)
+    land_book("a", order_record(1), order_record(1), order_record(2, escrow=3.0), blank)
+    loading.load_orders(run, extra_fields={"escrow": schemas.DOUBLE})
+    loaded = log.version()
+    land_book("a", order_record(1), blank, blank, {**blank, "range": ""})
+    land_book("b", *[order_record(1, price=13.0, note="x")] * 2)
+    land_book("c", order_record(1), modified="29 23:59")
+    upkeep.compact_orders(run)
+    announced = log.version(loaded.number + 1)
+    appended = log.read_version(replace(announced, folders=announced.folders[-1:]))
+    assert_same_rows(
+        appended.select("order_id", "price", "order_range", "recorded", "extra_fields"),
+        [
+            (None, None, "", at("31 11:30"), None),
+            (1, 13, "region", at("31 11:30"), '{"note":"x"}'),
+            (1, 12, "region", at("29 23:59"), None),
+        ],
+    )
+    earlier = (1, days_ago(2), 1, 1, 1, 40)
+    assert_same_rows(report.read(), [(1, days_ago(0), 10, 5, 1, 120), earlier])
+    upkeep.compact_orders(replace(run, run_id="second"))
+    assert sorted(rows_of(report.read(), "rows_in", "rows_kept")) == [(2, 1), (11, 5)]
+    assert log.read().columns == [*schemas.ORDERS.names, "escrow", "extra_fields"]
+    assert rows_of(log.read().dropna(subset="escrow"), "order_id", "escrow") == [(2, 3.0)]
+
+
 def test_the_turnover_list_is_exported_in_order_and_applied(spark, run, warehouse):
     volumes = [(1, 10), (1, 10), (2, 30), (3, 30), (4, 50), (5, 15)]
     warehouse.history.replace(history_of(spark, [day(7, 1.0, n, type_id=i) for i, n in volumes]))
