stream_hourly_trades: write a batch's bars in few files

Symptom: Most of the stream's CPU went into writing and reopening tiny Parquet files, one for every task and date.
Evidence: Spark turns adaptive execution off for a stream with state and then drops the table's rebalance hint; on 0.01 GB, writing the bars and reading them back in 261 tasks took 9 of 12 JVM CPU seconds.
Fix: While a batch is applied, use the adaptive setting of the session that started the stream, so that a date gets one file and only a busy date is split; state and checkpoints stay as they were.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 328 s, shuffle 0.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1213 -> 594 s, shuffle 1.81 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 145 -> 201 MB; with hot keys, at 1 GB of input CPU 859 -> 329 s, shuffle 0.30 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -1,14 +1,17 @@
 """Running a stream into warehouse tables so that each batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadscout.sources.tables import Commit
 from spreadscout.sources.warehouse import Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,7 +54,8 @@ def start_batches(
         own_session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # Batch numbers restart with a new checkpoint, and the query id changes along with them.
         query_id = own_session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, Commit(f"{name}/{query_id}", batch_id))
+        with _adaptive_like(warehouse.spark, own_session):
+            apply(batch, Commit(f"{name}/{query_id}", batch_id))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
@@ -61,3 +65,19 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def _adaptive_like(parent: SparkSession, own_session: SparkSession) -> Iterator[None]:
+    """Give a stream's session the adaptive execution of its parent for the length of the block.
+
+    Spark turns it off for a stream with state, and then ignores `rebalance` hints, so that every
+    task writes a file into every partition of a table. The batch itself is planned before the
+    block, so its state stays partitioned as it was.
+    """
+    before = own_session.conf.get(_ADAPTIVE)
+    own_session.conf.set(_ADAPTIVE, parent.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        own_session.conf.set(_ADAPTIVE, before)

@@ -62,6 +62,32 @@ def run_until_stopped(start):
         start().awaitTermination()
 
 
+def partition_of_each_file(table):
+    return sorted(Path(file).parent.name for file in table.read().inputFiles())
+
+
+@pytest.fixture
+def two_busy_days(warehouse_dir):
+    """A trade every half hour for two days, each in an item of its own."""
+    rows = [trade(minute, "buy", 1, 5.0, typeid=minute) for minute in range(0, 2 * 24 * 60, 30)]
+    land_rows(warehouse_dir, "wallet_ledger", schemas.LEDGER, rows)
+
+
+@pytest.fixture
+def odd_trades(warehouse_dir):
+    """Three files: trades with nulls and copies, no rows, and the same again with an id reused."""
+    rows = [
+        trade(1, "buy", 2, 5.0),
+        trade(2, "buy", 3, 6.0, typeid=None),
+        trade(3, "sell", 4, 7.0, typeid=2, transactiondatetime=None),
+        trade(4, None, 1, 1.0),
+        trade(5, "buy", 1, None),
+    ]
+    reused = trade(1, "buy", 1, 4.0, transactiondatetime=at("20 00:31"))
+    for file in (rows * 2, [], [*rows, reused]):
+        land_rows(warehouse_dir, "wallet_ledger", schemas.LEDGER, file)
+
+
 def test_each_order_file_is_appended_once(run, warehouse, landing_dir, stop_after_batch):
     def start():
         return files.follow_order_files(run.landing, warehouse, Pace(files_per_batch=2))
@@ -195,6 +221,27 @@ def test_hourly_bars_count_copies_once(warehouse, warehouse_dir, stop_after_batc
     )
 
 
+def test_a_batch_of_bars_takes_one_file_per_date(warehouse, two_busy_days):
+    trades.follow_hourly_bars(warehouse.ledger, warehouse).awaitTermination()
+    bars = trades.hourly_bars(warehouse)
+    assert partition_of_each_file(bars) == ["date=2024-01-20", "date=2024-01-21"]
+    assert values_of(bars.read(), "n_trades") == [1] * 96
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_hourly_bars_keep_null_keys_and_reused_ids(warehouse, odd_trades, files_per_batch):
+    pace = Pace(files_per_batch=files_per_batch)
+    trades.follow_hourly_bars(warehouse.ledger, warehouse, pace).awaitTermination()
+    assert_same_rows(
+        trades.hourly_bars(warehouse).read().drop("last_trade"),
+        [
+            (1, "buy", at("20 00:00"), 2, 3, 14, 4, 5, 4),
+            (None, "buy", at("20 00:00"), 1, 3, 18, 6, 6, 6),
+            (2, "sell", None, 1, 4, 28, 7, 7, 7),
+        ],
+    )
+
+
 def test_a_late_trade_joins_two_sessions(warehouse, warehouse_dir, stop_after_batch):
     def start():
         return trades.follow_sessions(warehouse.ledger, warehouse)
