@@ -268,6 +268,27 @@ def test_a_late_trade_joins_two_sessions(warehouse, warehouse_dir, stop_after_ba
     )
 
 
+def test_a_batch_of_sessions_takes_one_file_per_date(warehouse, two_busy_days):
+    trades.follow_sessions(warehouse.ledger, warehouse).awaitTermination()
+    table = trades.trading_sessions(warehouse)
+    assert partition_of_each_file(table) == ["date=2024-01-20", "date=2024-01-21"]
+    assert values_of(table.read(), "n_trades") == [1] * 96
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_sessions_keep_null_keys_and_reused_ids(warehouse, odd_trades, files_per_batch):
+    pace = Pace(files_per_batch=files_per_batch)
+    trades.follow_sessions(warehouse.ledger, warehouse, pace).awaitTermination()
+    assert_same_rows(
+        trades.trading_sessions(warehouse).read(),
+        [
+            (1, at("20 00:01"), at("20 00:31"), 2, 3, 0),
+            (None, at("20 00:02"), at("20 00:02"), 1, 3, 0),
+            (2, None, None, 1, 0, 4),
+        ],
+    )
+
+
 def test_live_margins_follow_loads_and_compactions(
     run, warehouse, warehouse_dir, landing_dir, stop_before
 ):
