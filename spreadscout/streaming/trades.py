stream_hourly_trades: do not cache the first batch's bars

Symptom: The first batch, which holds the backlog, was cached whole although nothing read it a second time.
Evidence: The cache only serves to look up stored bars, and a new table has none; on 0.12 GB (3.2 million ledger rows) it added a stage that stored 1,390,640 bars.
Fix: Cache a batch's bars only once the table has been written to; later batches run as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 328 s, shuffle 0.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1213 -> 594 s, shuffle 1.81 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 145 -> 201 MB; with hot keys, at 1 GB of input CPU 859 -> 329 s, shuffle 0.30 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -4,6 +4,8 @@ No trade may be dropped for being late, so there is no watermark: the state stor
 trade, to recognise its copies.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +49,9 @@ def follow_hourly_bars(
     def upsert_hours(batch: DataFrame, commit: Commit) -> None:
         if _replayed(batch, bars, commit):
             return
-        with cached(sessions.hourly_bars(batch)) as arrived:
+        arrived = sessions.hourly_bars(batch)
+        # The first batch takes the backlog. It has no stored bars to look up, so it is read once.
+        with cached(arrived) if bars.log.exists() else nullcontext():
             pieces = arrived.unionByName(bars.read(matching=arrived))
             bars.upsert(sessions.merge_bars(pieces), commit)
 

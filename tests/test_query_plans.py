@@ -12,7 +12,19 @@ from spreadscout.queries import QUERIES
 from spreadscout.session import shared_folder
 from spreadscout.sources import feeds, layouts
 from spreadscout.sources.tables import Table
-from tests.samples import HOME, NOW, ask, at, book_document, land, order_record, orders_of
+from spreadscout.streaming import trades
+from tests.samples import (
+    HOME,
+    NOW,
+    ask,
+    at,
+    book_document,
+    land,
+    ledger_of,
+    order_record,
+    orders_of,
+    trade,
+)
 from tests.support import session_conf, values_of
 
 
@@ -90,26 +102,38 @@ def test_current_books_shuffle_only_recent_partitions(spark, run, warehouse, as_
     assert values_of(books, "recorded") == [at("20 06:00")] + [at("31 06:00")] * 99
 
 
-def test_compaction_scans_the_old_log_once(
-    spark, run, warehouse, landing_dir, plan_of, monkeypatch
-):
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """A list that gets the plan of every write to a table."""
     draft, plans = Table.draft, []
 
     def explain_and_draft(table, rows):
         plans.append(plan_of(rows))
         return draft(table, rows)
 
+    monkeypatch.setattr(Table, "draft", explain_and_draft)
+    return plans
+
+
+def test_compaction_scans_the_old_log_once(spark, run, warehouse, landing_dir, written_plans):
     warehouse.orders.replace(orders_of(spark, [ask(1, 5.0)]))
     land(landing_dir, "market_orders/a/orders_1.json", book_document(order_record(2)))
-    monkeypatch.setattr(Table, "draft", explain_and_draft)
     upkeep.compact_orders(run)
-    scans = [line for line in "".join(plans).splitlines() if "FileScan parquet" in line]
+    scans = [line for line in "".join(written_plans).splitlines() if "FileScan parquet" in line]
     assert len([scan for scan in scans if "market_orders/data-" in scan]) == 1
     for_report, for_new_rows = (scan for scan in scans if "market_orders/draft-" in scan)
     assert ":string" not in for_report
     assert re.search(r"PartitionFilters: \[[^]]*capture_date#\d+ >=", for_new_rows)
 
 
+def test_bars_are_cached_only_to_look_up_stored_ones(spark, warehouse, written_plans):
+    for minute, is_cached in [(1, False), (2, True)]:
+        warehouse.ledger.append(ledger_of(spark, [trade(minute, "buy", 1, 5.0)]))
+        trades.follow_hourly_bars(warehouse.ledger, warehouse).awaitTermination()
+        assert ("InMemoryTableScan" in written_plans[-1]) == is_cached
+    assert values_of(trades.hourly_bars(warehouse).read(), "n_trades") == [2]
+
+
 def test_chosen_paths_reach_the_scan_of_side_files(spark, data_root, plan_of):
     files = Landing(spark, data_root / "sf0.001").files(layouts.SIDES, layouts.side_paths(7))
     assert "PushedFilters: [In(file_path, [market_sides/buy/7.json," in plan_of(files)
