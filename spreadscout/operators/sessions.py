stream_hourly_trades: shuffle bars in time order

Symptom: With the rebalance before the write, the stream needed 4.2 times its input in disk.
Evidence: On 0.12 GB (3.2 million ledger rows) the two shuffles of bars wrote 182 and 87 MB; they were sorted by item, so neighbouring rows shared few bytes.
Fix: Group by hour and side first, which puts equal hours and close times and ids together; the columns and their order stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 328 s, shuffle 0.31 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1213 -> 594 s, shuffle 1.81 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 145 -> 201 MB; with hot keys, at 1 GB of input CPU 859 -> 329 s, shuffle 0.30 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -26,13 +26,15 @@ def hourly_bars(trades: DataFrame) -> DataFrame:
 
 def merge_bars(pieces: DataFrame) -> DataFrame:
     """Combine bars that each cover some of the trades of an hour."""
-    return pieces.groupBy(*BAR_KEY).agg(
+    # Spark sorts by these keys before it shuffles, and bars in time order compress better.
+    merged = pieces.groupBy("hour_start", "transactiontype", "type_id").agg(
         *(F.sum(name).alias(name) for name in ("n_trades", "units", "value_isk")),
         F.min("low_price").alias("low_price"),
         F.max("high_price").alias("high_price"),
         F.max_by("last_price", "last_trade").alias("last_price"),
         F.max("last_trade").alias("last_trade"),
     )
+    return merged.select(*BAR_KEY, *merged.drop(*BAR_KEY).columns)
 
 
 def bursts(trades: DataFrame, gap_minutes: int) -> DataFrame:

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from spreadscout import Landing, Warehouse
-from spreadscout.operators import features, lifecycles
+from spreadscout.operators import features, lifecycles, sessions
+from spreadscout.operators.trades import real_trades
 from spreadscout.plans import upkeep
 from spreadscout.queries import QUERIES
 from spreadscout.session import shared_folder
@@ -126,6 +127,12 @@ def test_compaction_scans_the_old_log_once(spark, run, warehouse, landing_dir, w
     assert re.search(r"PartitionFilters: \[[^]]*capture_date#\d+ >=", for_new_rows)
 
 
+def test_bars_are_combined_in_time_order_before_their_shuffle(spark, plan_of):
+    bars = sessions.hourly_bars(real_trades(ledger_of(spark, [trade(1, "buy", 1, 5.0)])))
+    assert re.search(r"SortAggregate\(key=\[hour_start#.*partial_sum", plan_of(bars))
+    assert tuple(bars.columns[:3]) == sessions.BAR_KEY
+
+
 def test_bars_are_cached_only_to_look_up_stored_ones(spark, warehouse, written_plans):
     for minute, is_cached in [(1, False), (2, True)]:
         warehouse.ledger.append(ledger_of(spark, [trade(minute, "buy", 1, 5.0)]))
