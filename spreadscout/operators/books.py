@@ -17,6 +17,8 @@ from spreadscout.session import materialize, rows_per_task
 # The column that says how many equal rows a compacted row stands for.
 COPIES = "_copies"
 
+_FILE_ORDER = ("type_id", "recorded", "order_id", "price")
+
 
 def latest_books(orders: DataFrame) -> DataFrame:
     """The rows of each item's latest snapshot.
@@ -103,16 +105,18 @@ def compact(orders: DataFrame) -> DataFrame:
     Even ranges give a quiet date one file and split a busy one. Sorting by item lets a reader of
     single items skip most of each file.
     """
-    layout = ["capture_date", "type_id", "recorded", "order_id", "price"]
+    layout = ["capture_date", *_FILE_ORDER]
     distinct = with_capture_date(_merge_copies(orders, F.count("*")))
     return distinct.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
 
 def _merge_copies(orders: DataFrame, copies: Column) -> DataFrame:
     """One row of each group that is equal in the declared columns, with the aggregate `copies`."""
-    columns, declared = orders.drop(COPIES).columns, schemas.ORDERS.names
-    others = (F.first(name).alias(name) for name in columns if name not in declared)
-    return orders.groupBy(*declared).agg(copies.alias(COPIES), *others).select(*columns, COPIES)
+    # Spark sorts by these keys before it shuffles, and an item's rows compress better together.
+    keys = [*_FILE_ORDER, *(name for name in schemas.ORDERS.names if name not in _FILE_ORDER)]
+    columns = orders.drop(COPIES).columns
+    others = (F.first(name).alias(name) for name in columns if name not in keys)
+    return orders.groupBy(*keys).agg(copies.alias(COPIES), *others).select(*columns, COPIES)
 
 
 def not_in_log(landed: DataFrame, compacted: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from spreadscout import Landing, Warehouse
 from spreadscout.operators import features, lifecycles, sessions
+from spreadscout.operators.books import compact
 from spreadscout.operators.trades import real_trades
 from spreadscout.plans import upkeep
 from spreadscout.queries import QUERIES
@@ -127,6 +128,11 @@ def test_compaction_scans_the_old_log_once(spark, run, warehouse, landing_dir, w
     assert re.search(r"PartitionFilters: \[[^]]*capture_date#\d+ >=", for_new_rows)
 
 
+def test_compaction_combines_copies_by_item_before_its_shuffle(spark, plan_of):
+    orders = orders_of(spark, [ask(1, 5.0)]).selectExpr("*", "'{}' AS extra_fields")
+    assert re.search(r"SortAggregate\(key=\[type_id#.*partial_count", plan_of(compact(orders)))
+
+
 def test_bars_are_combined_in_time_order_before_their_shuffle(spark, plan_of):
     bars = sessions.hourly_bars(real_trades(ledger_of(spark, [trade(1, "buy", 1, 5.0)])))
     assert re.search(r"SortAggregate\(key=\[hour_start#.*partial_sum", plan_of(bars))
