@@ -126,7 +126,9 @@ def not_in_log(landed: DataFrame, compacted: DataFrame) -> DataFrame:
     are compared, and earlier dates are not read.
     """
     earliest = landed.agg(F.min("recorded").cast("date")).scalar()
-    recent = compacted.where(F.col("capture_date") >= earliest).select(*landed.columns, COPIES)
+    # A row that was both landed and stored has two copies at least.
+    repeated = compacted.where(F.col(COPIES) > 1)
+    recent = repeated.where(F.col("capture_date") >= earliest).select(*landed.columns, COPIES)
     merged = lookup_join(recent, landed.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
     both = landed.withColumn(COPIES, F.lit(-1)).unionByName(merged)
     return _merge_copies(both, F.sum(COPIES)).where(F.col(COPIES) <= 0).drop(COPIES)

@@ -126,6 +126,7 @@ def test_compaction_scans_the_old_log_once(spark, run, warehouse, landing_dir, w
     for_report, for_new_rows = (scan for scan in scans if "market_orders/draft-" in scan)
     assert ":string" not in for_report
     assert re.search(r"PartitionFilters: \[[^]]*capture_date#\d+ >=", for_new_rows)
+    assert "GreaterThan(_copies,1)" in for_new_rows
 
 
 def test_compaction_combines_copies_by_item_before_its_shuffle(spark, plan_of):
